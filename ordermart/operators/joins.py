@@ -1,0 +1,32 @@
+"""Joins and unions."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on keys of the same name, null matching null; ``how`` is inner or any left join.
+
+    This is also the join to use where one key may hold much of the left side. Adaptive execution
+    splits a hot key only if both sides come straight from a shuffle and no later step leans on the
+    join's partitioning. A plain join next to an aggregation on the same key shares that
+    aggregation's shuffle and so cannot be split; null-safe keys always get shuffles of their own.
+    """
+    aliases = {key: f"_right_{key}" for key in keys}
+    condition = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
+    return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+
+
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames; a column that a frame lacks is null in its rows."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def overall(frame: DataFrame, aggregate: Column) -> Column:
+    """An aggregate over a whole frame, usable as a value in any other frame."""
+    return frame.select(aggregate).scalar()
