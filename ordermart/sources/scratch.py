@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,5 +49,19 @@ def materialize(frame: DataFrame, label: str = "step") -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame on the executors for the length of a block; lost parts are recomputed.
+
+    It is computed on entry, so that joins inside the block are planned on its real size.
+    """
+    frame = frame.persist()
+    try:
+        frame.write.format("noop").mode("append").save()
+        yield frame
+    finally:
+        frame.unpersist()
+
+
 def _unique(label: str) -> str:
     return f"{label}-{uuid.uuid4().hex[:12]}"

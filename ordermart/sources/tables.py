@@ -16,6 +16,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from ordermart.operators.joins import join_null_safe
 from ordermart.sources import schemas
 
 _INTEGERS_BY_WIDTH = [ByteType(), ShortType(), IntegerType(), LongType()]
@@ -46,6 +47,21 @@ class Marketplace:
         """The same marketplace with other rows in the tables named."""
         return Marketplace(lambda name: tables[name] if name in tables else self.table(name))
 
+    def restricted_to(self, orders: DataFrame) -> "Marketplace":
+        """These orders with only their own buyers, items, payments and reviews.
+
+        Spark broadcasts the ids of a batch that it finds small enough, and the large tables are
+        then filtered while they are scanned instead of being shuffled.
+        """
+
+        def open_table(name: str) -> DataFrame:
+            if name == schemas.ORDERS:
+                return orders
+            key = "buyer_id" if name == schemas.USERS else "order_id"
+            return join_null_safe(self.table(name), orders.select(key), [key], "left_semi")
+
+        return Marketplace(open_table)
+
     def verify(self) -> None:
         """Open all five source tables now, so that a bad schema stops a job before it writes."""
         for name in schemas.SOURCE_TABLES:
