@@ -2,7 +2,8 @@
 
 ``NAME.sql`` beside a query's code states its result in the most direct way, with no thought for
 scale, and the tests hold the Spark job to it. A file that builds on other definitions names them
-on a line ``-- uses: first, second`` and reads them like tables.
+on a line ``-- uses: first, second`` and reads them like tables. With ``first as market_orders``,
+a definition stands in for a source table in all that follows it.
 """
 
 import re
@@ -30,5 +31,8 @@ def with_used_definitions(statement: str) -> str:
     used = _USES.search(statement)
     if not used:
         return statement
-    tables = ",\n".join(f"{name} AS (\n{sql_definition(name)})" for name in used[1].split(", "))
-    return f"WITH {tables}\nSELECT * FROM (\n{statement})\n"
+    tables = []
+    for entry in used[1].split(", "):
+        name, _, alias = entry.partition(" as ")
+        tables.append(f"{alias or name} AS (\n{sql_definition(name)})")
+    return f"WITH {', '.join(tables)}\nSELECT * FROM (\n{statement})\n"

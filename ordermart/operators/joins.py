@@ -1,4 +1,4 @@
-"""Joins and unions."""
+"""Joining, stacking and summing frames."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -27,6 +27,12 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def sum_by(counts: DataFrame, *keys: str) -> DataFrame:
+    """One row per key, with every other column summed under its own name."""
+    sums = (F.expr(f"sum({name}) AS {name}") for name in counts.columns if name not in keys)
+    return counts.groupBy(*keys).agg(*sums)
+
+
 def overall(frame: DataFrame, aggregate: Column) -> Column:
     """An aggregate over a whole frame, usable as a value in any other frame."""
     return frame.select(aggregate).scalar()

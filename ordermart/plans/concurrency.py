@@ -1,0 +1,22 @@
+"""Running independent Spark actions side by side."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+_MAX_CONCURRENT_ACTIONS = 5
+
+
+def for_each_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Apply ``action`` to every item, so that one job's last tasks do not idle the cluster."""
+    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [job.result() for job in running]

@@ -7,7 +7,7 @@ stacked and summed per id, and a link is broken where an id has rows on one side
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import stack
+from ordermart.operators.joins import stack, sum_by
 from ordermart.sources.schemas import ITEMS, ORDERS, PAYMENTS, REVIEWS, USERS
 from ordermart.sources.tables import Marketplace
 
@@ -50,8 +50,8 @@ def source_integrity_audit(tables: Marketplace) -> DataFrame:
             "int(region IS NULL) AS null_region",
         ),
     ]
-    order_findings = _findings(_summed(stack(per_order), "order_id"), _RULES_PER_ORDER)
-    buyer_findings = _findings(_summed(stack(per_buyer), "buyer_id"), _RULES_PER_BUYER)
+    order_findings = _findings(sum_by(stack(per_order), "order_id"), _RULES_PER_ORDER)
+    buyer_findings = _findings(sum_by(stack(per_buyer), "buyer_id"), _RULES_PER_BUYER)
     return order_findings.unionByName(buyer_findings)
 
 
@@ -78,17 +78,12 @@ def _payment_numbers(tables: Marketplace) -> DataFrame:
     rows = _distinct_rows(tables, PAYMENTS, "bad_installments", "payment_installments >= 1", number)
     is_tied = f"order_id IS NOT NULL AND {number} IS NOT NULL AND {PAYMENTS} > 1"
     return (
-        _summed(rows, "order_id", number)
+        sum_by(rows, "order_id", number)
         .withColumn("tied_sequence", F.expr(f"if({is_tied}, {PAYMENTS}, 0)"))
         .drop(number)
     )
 
 
-def _summed(counts: DataFrame, *keys: str) -> DataFrame:
-    sums = (F.expr(f"sum({name}) AS {name}") for name in counts.columns if name not in keys)
-    return counts.groupBy(*keys).agg(*sums)
-
-
 def _findings(per_id: DataFrame, rules: dict[tuple[str, str], str]) -> DataFrame:
     findings = ", ".join(
         f"""struct(

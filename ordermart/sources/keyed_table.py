@@ -46,7 +46,7 @@ class KeyedTable:
 
     @property
     def notes(self) -> dict[str, Any]:
-        """What the job recorded with its latest write."""
+        """What the job has recorded along with its writes."""
         return self._properties["notes"]
 
     def has_applied(self, batch: Batch) -> bool:
@@ -73,7 +73,7 @@ class KeyedTable:
         if removing is not None:
             removals = removing.selectExpr(*self.keys, f"{step} AS _step", "false AS _present")
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._write_changes(changes, below=self._layers, batch=batch, notes=notes)
+        self._write_changes(changes, below=self._layers, batch=batch, notes=self.notes | notes)
         if len(self._layers) > _MAX_CHANGE_SETS:
             self._compact()
 
