@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.orders import is_delivered, order_segment
 from ordermart.functions.times import date_of
 from ordermart.mart.orders import by_order, with_buyer, with_rating
-from ordermart.operators.joins import join_null_safe
+from ordermart.operators.frames import join_null_safe
 from ordermart.operators.ordered import scan_groups
 from ordermart.sources.scratch import materialize
 from ordermart.sources.tables import Marketplace

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.numbers import MONEY_TOTAL
 from ordermart.functions.orders import is_canceled, is_closed
 from ordermart.functions.times import days, hours_between, seconds_between
-from ordermart.operators.joins import join_null_safe
+from ordermart.operators.frames import join_null_safe
 from ordermart.operators.ordered import scan_groups
 from ordermart.sources.scratch import materialize
 

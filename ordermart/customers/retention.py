@@ -11,7 +11,7 @@ from ordermart.customers.purchases import earliest_orders
 from ordermart.functions.numbers import money_total, ratio
 from ordermart.functions.orders import order_segment
 from ordermart.functions.times import days, days_between, month_of, months_apart, quarter_of
-from ordermart.operators.joins import overall
+from ordermart.operators.frames import overall
 from ordermart.sources.scratch import materialize
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.numbers import ratio
 from ordermart.functions.times import epoch_seconds
 from ordermart.mart.breakdowns import known_people
-from ordermart.operators.joins import join_null_safe, overall
+from ordermart.operators.frames import join_null_safe, overall
 from ordermart.operators.ordered import scan_groups
 from ordermart.operators.quantiles import exact_quantiles
 from ordermart.sources.scratch import materialize

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.numbers import ratio
+from ordermart.operators.frames import spread
 
 _BUCKETS = 4096
 _MAX_DRAWS = 12
@@ -42,10 +43,8 @@ def region_cost_intervals(
         )
     )
 
-    # Few rows are about to become many, so they are spread over all tasks first.
-    tasks = int(mart.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shifts = (
-        buckets.repartition(tasks, "lot")
+        spread(buckets, "lot")
         .selectExpr("*", f"explode(sequence(1, {int(resamples)})) AS resample")
         .withColumn("ticket", F.xxhash64("lot", "resample"))
         .withColumn("draws", _poisson_draws(F.col("ticket")))

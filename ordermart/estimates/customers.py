@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.times import month_of, quarter_of
-from ordermart.operators.joins import overall
+from ordermart.operators.frames import overall
 from ordermart.sources.scratch import materialize
 
 # 2**14 registers: 16 KB at most, with a standard error of 0.8%.

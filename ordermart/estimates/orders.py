@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.orders import is_delivered
 from ordermart.mart.orders import item_totals, with_buyer
-from ordermart.operators.joins import overall
+from ordermart.operators.frames import overall
 from ordermart.sources.scratch import materialize
 from ordermart.sources.tables import Marketplace
 

@@ -7,7 +7,7 @@ from ordermart.functions.numbers import flag
 from ordermart.functions.orders import is_canceled, is_delivered
 from ordermart.functions.times import date_of, hours_between, month_of
 from ordermart.mart.orders import by_order, with_buyer
-from ordermart.operators.joins import overall
+from ordermart.operators.frames import overall
 
 # Each stage after the purchase: the name of its count, of its mean wait, and its time column.
 _STAGES = (

@@ -1,10 +1,13 @@
-"""Joining, stacking and summing frames."""
+"""Small helpers to join, stack, sum and make frames."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def join_null_safe(
@@ -36,3 +39,23 @@ def sum_by(counts: DataFrame, *keys: str) -> DataFrame:
 def overall(frame: DataFrame, aggregate: Column) -> Column:
     """An aggregate over a whole frame, usable as a value in any other frame."""
     return frame.select(aggregate).scalar()
+
+
+def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
+    """Hash a frame over all shuffle partitions, for a step that makes many rows out of few.
+
+    Adaptive execution judges a stage by its input and would run such a step in very few tasks.
+    """
+    return frame.repartition(shuffle_partitions(frame.sparkSession), *keys)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a large shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows at hand, such as a model's parameters, as a frame that needs no Python worker."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

@@ -11,7 +11,7 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import join_null_safe, stack
+from ordermart.operators.frames import join_null_safe, stack
 from ordermart.sources.scratch import materialize
 
 _MAX_PASSES = 100

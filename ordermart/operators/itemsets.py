@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import join_null_safe
+from ordermart.operators.frames import join_null_safe, spread
 from ordermart.sources.scratch import materialize
 
 BLOCK_ITEMS = 64
@@ -72,10 +72,8 @@ def _grow(occurrences: DataFrame, partners: DataFrame, itemset: list[str]) -> Da
         .selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
     )
     offered = partners.selectExpr("basket", newest, f"pmod(hash({newest}), blocks) AS block")
-    # The output outgrows the input, so neither side may be broadcast or merged into fewer tasks.
-    tasks = int(partners.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = ["basket", "block"]
-    joined = growing.repartition(tasks, *key).join(offered.hint("merge"), key)
+    # Spark's size estimates overlook the explode, so it must not choose a broadcast by them.
+    joined = spread(growing, "basket", "block").join(offered.hint("merge"), ["basket", "block"])
     return joined.where(F.col(newest) > F.col(prefix[-1]))
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import join_null_safe
+from ordermart.operators.frames import join_null_safe, shuffle_partitions
 from ordermart.sources.scratch import materialize
 
 # Session setting: groups of fewer rows than this are not worth cutting.
@@ -140,7 +140,7 @@ def _cuts_of_large_groups(
     """Cut points that leave no slice much above half a task's share of the rows, if any needs it."""
     spark = rows.sparkSession
     row_count = rows.count()
-    slices = min(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_CUTS // 2)
+    slices = min(2 * shuffle_partitions(spark), _MAX_CUTS // 2)
     min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
     slice_rows = max(math.ceil(row_count / slices), min_rows)
     if row_count <= slice_rows:

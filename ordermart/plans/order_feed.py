@@ -7,7 +7,7 @@ in any order; of an order's changes, the one with the greatest ``change_id`` is
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import stack
+from ordermart.operators.frames import stack
 from ordermart.operators.ordered import scan_groups
 from ordermart.sources.keyed_table import KeyedTable
 from ordermart.sources.schemas import ORDER_COLUMNS

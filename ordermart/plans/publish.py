@@ -9,8 +9,8 @@ from ordermart.config import STANDARD, MartConfig
 from ordermart.mart.customers import user_feature_mart
 from ordermart.mart.reports import PUBLISHED, Report
 from ordermart.mart.storage import read_mart, write_mart
-from ordermart.operators.joins import stack
-from ordermart.plans.concurrency import for_each_concurrently
+from ordermart.operators.frames import stack
+from ordermart.concurrency import for_each_concurrently
 from ordermart.sources.csv_files import read_result_csv
 from ordermart.sources.tables import load_tables
 from ordermart.sources.versions import Version, VersionedOutput, store_table

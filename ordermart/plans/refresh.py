@@ -25,7 +25,7 @@ from ordermart.mart.customers import (
     merge_totals,
     order_totals,
 )
-from ordermart.operators.joins import join_null_safe, stack
+from ordermart.operators.frames import join_null_safe, stack
 from ordermart.plans.order_feed import as_unchanged, newest_changes
 from ordermart.sources.keyed_table import KeyedTable
 from ordermart.sources.scratch import materialize

@@ -17,8 +17,8 @@ from ordermart.mart.customers import (
 )
 from ordermart.mart.orders import with_buyer
 from ordermart.mart.storage import read_mart, write_mart
-from ordermart.operators.joins import stack
-from ordermart.plans.concurrency import for_each_concurrently
+from ordermart.operators.frames import stack
+from ordermart.concurrency import for_each_concurrently
 from ordermart.sources.scratch import materialize
 from ordermart.sources.tables import Marketplace
 from ordermart.sources.versions import VersionedOutput

@@ -10,7 +10,7 @@ from ordermart.functions.numbers import ratio
 from ordermart.functions.orders import is_delivered
 from ordermart.operators.graph import connected_components, pagerank
 from ordermart.operators.itemsets import frequent_itemsets, item_columns
-from ordermart.operators.joins import join_null_safe, stack
+from ordermart.operators.frames import join_null_safe, stack
 from ordermart.sources.scratch import materialize
 from ordermart.sources.tables import Marketplace
 

@@ -7,7 +7,7 @@ from ordermart.functions.numbers import money_total, ratio
 from ordermart.functions.orders import is_canceled, is_closed, is_delivered, repaired_score
 from ordermart.functions.times import date_of
 from ordermart.mart.orders import by_order, with_buyer
-from ordermart.operators.joins import join_null_safe, stack
+from ordermart.operators.frames import join_null_safe, stack
 from ordermart.sources.scratch import materialize
 from ordermart.sources.tables import Marketplace
 

@@ -7,7 +7,7 @@ stacked and summed per id, and a link is broken where an id has rows on one side
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import stack, sum_by
+from ordermart.operators.frames import stack, sum_by
 from ordermart.sources.schemas import ITEMS, ORDERS, PAYMENTS, REVIEWS, USERS
 from ordermart.sources.tables import Marketplace
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from ordermart.operators.joins import stack
+from ordermart.operators.frames import stack
 from ordermart.sources.schemas import SOURCE_TABLES
 from ordermart.sources.tables import Marketplace
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.operators.joins import stack
+from ordermart.operators.frames import stack
 from ordermart.quality import audit, reconciliation
 from ordermart.quality.profile import source_profile
 from ordermart.quality.quarantine import quarantine_orders

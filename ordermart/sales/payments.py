@@ -7,7 +7,7 @@ from ordermart.config import Bands
 from ordermart.functions.numbers import band, ratio
 from ordermart.functions.orders import is_canceled, is_delivered, payment_position
 from ordermart.mart.orders import by_order, item_totals, with_buyer
-from ordermart.operators.joins import overall
+from ordermart.operators.frames import overall
 from ordermart.operators.ordered import scan_groups
 from ordermart.operators.quantiles import exact_quantiles
 from ordermart.sources.scratch import materialize

@@ -4,14 +4,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.numbers import money_total, ratio
-from ordermart.functions.orders import is_canceled
+from ordermart.functions.orders import is_canceled, is_delivered
 from ordermart.functions.times import date_of, month_of
 from ordermart.mart.orders import with_buyer, with_delivered_cost
-from ordermart.operators.joins import overall, stack
+from ordermart.operators.frames import overall, stack
 from ordermart.sources.scratch import materialize
 from ordermart.sources.tables import Marketplace
 
 
+def daily_orders(tables: Marketplace) -> DataFrame:
+    """Orders, deliveries and cancellations per region and purchase date."""
+    return (
+        with_buyer(tables.orders.where("order_purchase_ts IS NOT NULL"), tables.users, "left")
+        .groupBy("region", date_of("order_purchase_ts").alias("purchase_date"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if(is_delivered()).alias("delivered_orders"),
+            F.count_if(is_canceled()).alias("canceled_orders"),
+        )
+    )
+
+
 def region_monthly_trend(tables: Marketplace) -> DataFrame:
     """Orders, cancellations, revenue and its growth per region and month, empty months included."""
     orders = with_buyer(tables.orders.where("order_purchase_ts IS NOT NULL"), tables.users, "left")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermart.operators.joins import join_null_safe
+from ordermart.operators.frames import join_null_safe
 from ordermart.sources.versions import Version, VersionedOutput
 
 Batch = int | str

@@ -16,7 +16,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from ordermart.operators.joins import join_null_safe
+from ordermart.operators.frames import join_null_safe
 from ordermart.sources import schemas
 
 _INTEGERS_BY_WIDTH = [ByteType(), ShortType(), IntegerType(), LongType()]

@@ -8,7 +8,7 @@ from ordermart.functions.orders import is_canceled
 from ordermart.functions.times import epoch_seconds
 from ordermart.mart.customers import MART_KEY, finish_mart, merge_totals, order_totals
 from ordermart.mart.orders import dated_orders_of_people, with_buyer
-from ordermart.operators.joins import stack
+from ordermart.operators.frames import stack
 from ordermart.sources.scratch import cached
 from ordermart.sources.tables import Marketplace
 from ordermart.streaming.jobs import MergingJob, StreamJob

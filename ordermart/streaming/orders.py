@@ -8,7 +8,7 @@ from ordermart.functions.numbers import flag
 from ordermart.functions.orders import is_delivered, repaired_score, score_is_inflated
 from ordermart.functions.times import date_of
 from ordermart.mart.orders import by_order, payment_rows, payment_traits
-from ordermart.operators.joins import stack
+from ordermart.operators.frames import stack
 from ordermart.sources.schemas import REVIEWS, SCHEMAS
 from ordermart.streaming.jobs import MergingJob, StatefulJob
 

@@ -7,30 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermart.functions.numbers import ratio
-from ordermart.functions.orders import is_canceled, is_delivered
-from ordermart.functions.times import date_of
 from ordermart.mart.orders import with_buyer
-from ordermart.operators.joins import sum_by
+from ordermart.operators.frames import sum_by
 from ordermart.plans.order_feed import as_unchanged, newest_changes, superseding
+from ordermart.sales.trends import daily_orders
 from ordermart.sources.keyed_table import KeyedTable
 from ordermart.sources.scratch import cached
 from ordermart.sources.tables import Marketplace
 from ordermart.streaming.jobs import MergingJob, StreamJob, with_stored_rows
 
 
-def daily_orders(tables: Marketplace) -> DataFrame:
-    """Orders, deliveries and cancellations per region and purchase date."""
-    return (
-        with_buyer(tables.orders.where("order_purchase_ts IS NOT NULL"), tables.users, "left")
-        .groupBy("region", date_of("order_purchase_ts").alias("purchase_date"))
-        .agg(
-            F.count("*").alias("orders"),
-            F.count_if(is_delivered()).alias("delivered_orders"),
-            F.count_if(is_canceled()).alias("canceled_orders"),
-        )
-    )
-
-
 class DailyOrdersJob(StreamJob):
     """:func:`daily_orders` of a stream; a late order counts on its own date."""
 
