@@ -13,10 +13,12 @@ Result = TypeVar("Result")
 _MAX_CONCURRENT_ACTIONS = 5
 
 
-def for_each_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Apply ``action`` to every item, so that one job's last tasks do not idle the cluster."""
+def for_each_concurrently(action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Apply ``action`` to every item, so that one job's last tasks do not idle the cluster.
+
+    The jobs stay in the caller's job group and scheduler pool.
+    """
+    session = SparkSession.active()
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(session)(action), item) for item in items]
         return [job.result() for job in running]

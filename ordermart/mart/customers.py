@@ -177,5 +177,6 @@ def finish_mart(totals: DataFrame, config: MartConfig) -> DataFrame:
 
 
 def _customer_totals(tables: Marketplace, config: MartConfig) -> DataFrame:
+    tables.verify()
     users = in_scope(tables.users, top_regions(tables.users, tables.orders, config), config)
     return merge_totals(order_totals(with_buyer(tables.orders, users), tables, config))

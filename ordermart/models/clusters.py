@@ -57,7 +57,7 @@ def fit_clusters(customers: DataFrame, k: int, starts: int = 3) -> DataFrame:
         def fit(seed: int) -> KMeansModel:
             return KMeans(k=k, seed=seed, weightCol="weight", tol=1e-3, maxIter=30).fit(points)
 
-        models = for_each_concurrently(spark, fit, range(starts))
+        models = for_each_concurrently(fit, range(starts))
     best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
     centres = sorted(centre.round(_DECIMALS).tolist() for centre in best.clusterCenters())
     features = [(name, *scales[name], list(values)) for name, values in zip(scales, zip(*centres))]

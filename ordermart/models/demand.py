@@ -50,10 +50,10 @@ def region_demand_forecast(daily_orders: DataFrame, start: date, days: int = 28)
 
 
 def _marketplace_history(past: DataFrame) -> np.ndarray:
-    """All regions' orders on each day of the past year, or since the first order if that is less."""
-    too_old = -_HISTORY_DAYS - 1
-    totals = dict(past.groupBy(F.greatest("day", F.lit(too_old))).sum("orders").collect())
-    first_day = max(min(totals, default=-1), -_HISTORY_DAYS)
+    """All regions' orders on each day since the first order of the past year."""
+    past_year = past.where(F.col("day") >= -_HISTORY_DAYS)
+    totals = dict(past_year.groupBy("day").sum("orders").collect())
+    first_day = min(totals, default=-1)
     return np.array([totals.get(day, 0) for day in range(first_day, 0)], dtype=float)
 
 

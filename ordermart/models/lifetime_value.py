@@ -31,6 +31,8 @@ _CHANCES = np.geomspace(0.004, 0.98, 16)
 _EM_STEPS = 200
 # A customer's own habits are blended with this many orders, or months, of the average customer.
 _PRIOR_WEIGHT = 2
+# A steeper trend in order cost than about 20% a year is taken for the noise of a short history.
+_MAX_DAILY_DRIFT = 0.0005
 
 
 def lifetime_value_forecast(
@@ -40,7 +42,7 @@ def lifetime_value_forecast(
 
     ``lifetime_value`` is all expected future spending, discounted to ``as_of``. Only purchases up
     to that day are used; by default it is the day of the latest one. A cancelled order counts as
-    an order that cost nothing.
+    an order that cost nothing. Amounts are at the price level expected for the coming year.
     """
     customers = materialize(_customer_histories(priced_purchases, as_of), "customers")
     patterns = customers.groupBy(_PATTERN).count().orderBy(_PATTERN).collect()
@@ -74,9 +76,9 @@ def _customer_histories(priced_purchases: DataFrame, as_of: date | None) -> Data
     )
     today = F.lit(as_of) if as_of else overall(purchases, F.max("day"))
     modelled_age = f"least(months_ago, {_MAX_MONTHS_AGO})"
+    past = purchases.withColumn("days_ago", F.date_diff(today, "day")).where("days_ago >= 0")
     return (
-        purchases.withColumn("days_ago", F.date_diff(today, "day"))
-        .where("days_ago >= 0")
+        _at_next_years_prices(past)
         .groupBy("user_id", F.expr(f"int(days_ago div {_MONTH_DAYS})").alias("months_ago"))
         .agg(
             F.count("*").alias("orders"),
@@ -96,6 +98,15 @@ def _customer_histories(priced_purchases: DataFrame, as_of: date | None) -> Data
     )
 
 
+def _at_next_years_prices(purchases: DataFrame) -> DataFrame:
+    """Carry each order's cost along the marketplace's cost trend to the middle of next year."""
+    slope = F.zeroifnull(F.regr_slope(F.ln("total_price"), -F.col("days_ago")))
+    drift = F.greatest(F.least(slope, F.lit(_MAX_DAILY_DRIFT)), F.lit(-_MAX_DAILY_DRIFT))
+    days_ahead = F.least("days_ago", F.lit(_MAX_MONTHS_AGO * _MONTH_DAYS)) + 6 * _MONTH_DAYS
+    growth = F.exp(overall(purchases, drift) * days_ahead)
+    return purchases.withColumn("total_price", F.col("total_price") * growth)
+
+
 def _outlooks(patterns: list[tuple], yearly_discount: float) -> list[tuple]:
     """For each pattern: the chance of being active, and the buying months to expect."""
     if not patterns:

@@ -52,7 +52,7 @@ def publish_mart_and_reports(
             report.export(mart, f"{output_dir}/{output}", made_from=version.name)
         return _control_totals(report, read_result_csv(spark, f"{output_dir}/{output}", report.schema))
 
-    totals = stack(for_each_concurrently(spark, publish, PUBLISHED))
+    totals = stack(for_each_concurrently(publish, PUBLISHED))
     return store_table(totals, f"{output_dir}/control_totals", made_from=version.name)
 
 

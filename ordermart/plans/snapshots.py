@@ -61,7 +61,7 @@ class MartSnapshots:
             so_far = in_scope(so_far, busiest_by_totals(so_far, self._config), self._config)
             write_mart(finish_mart(merge_totals(so_far), self._config), self._path(day))
 
-        for_each_concurrently(self._spark, build, sorted(set(dates)))
+        for_each_concurrently(build, sorted(set(dates)))
 
     def exists(self, day: date) -> bool:
         """Whether the snapshot of this date is complete."""

@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let a cached micro-batch shrink to as few partitions as its size needs.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Batches and passes repeat the same plans; keep their generated code instead of recompiling.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

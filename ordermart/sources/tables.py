@@ -16,6 +16,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from ordermart.concurrency import for_each_concurrently
 from ordermart.operators.frames import join_null_safe
 from ordermart.sources import schemas
 
@@ -64,8 +65,7 @@ class Marketplace:
 
     def verify(self) -> None:
         """Open all five source tables now, so that a bad schema stops a job before it writes."""
-        for name in schemas.SOURCE_TABLES:
-            self.table(name)
+        for_each_concurrently(self.table, schemas.SOURCE_TABLES)
 
     @property
     def orders(self) -> DataFrame:

@@ -1,13 +1,18 @@
-"""Fixtures: one local Spark session and the data sets that many tests share."""
+"""Fixtures: one local Spark session, the shared data sets, and the results of whole queries."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
 
 from ordermart import build_session
+from ordermart.catalog import all_queries
+from ordermart.operators.ordered import MIN_SLICE_ROWS_SETTING
 from tests.marketplaces import messy_marketplace, worked_example
-from tests.support import Shop
+from tests.support import Shop, plan_of
 
 
 @pytest.fixture(scope="session")
@@ -15,7 +20,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "8",
@@ -29,26 +35,55 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_data():
-    """The folder that holds the sample tables in three sizes."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def data_dirs(tmp_path_factory):
+    """Folders of source tables by name: the samples in three sizes, and made-up marketplaces."""
+    samples = Path(os.environ["TEST_DATA_DIR"])
+    made_up = {
+        "messy": messy_marketplace(seed=7),
+        "example": worked_example(),
+        "single": Shop().order("o1", purchased="2024-08-01 00:00:00"),
+        "empty": Shop(),
+    }
+    return {
+        **{size: str(samples / size) for size in ("sf0.001", "sf0.01", "sf0.1")},
+        **{name: shop.write(tmp_path_factory.mktemp(name)) for name, shop in made_up.items()},
+    }
 
 
-@pytest.fixture(scope="session")
-def sample_dir(sample_data):
-    return str(sample_data / "sf0.01")
+class Result(NamedTuple):
+    name: str
+    data_dir: str
+    table: pa.Table
+    plan: str
 
+    @property
+    def rows(self) -> list[dict]:
+        return self.table.to_pylist()
 
-@pytest.fixture(scope="session")
-def messy_dir(tmp_path_factory):
-    return messy_marketplace(seed=7).write(tmp_path_factory.mktemp("messy"))
 
+@pytest.fixture(scope="module")
+def running_queries(request, spark, data_dirs):
+    """Start every query that the module's selected tests ask for, a few at a time."""
+    queries = all_queries()
+    # The messy marketplace is small, but its hot groups are to be cut up as if it were not.
+    slicing = spark.newSession()
+    slicing.conf.set(MIN_SLICE_ROWS_SETTING, "5")
 
-@pytest.fixture(scope="session")
-def example_dir(tmp_path_factory):
-    return worked_example().write(tmp_path_factory.mktemp("example"))
+    def run(name: str, data: str) -> Result:
+        frame = queries[name](slicing if data == "messy" else spark, data_dirs[data])
+        return Result(name, data_dirs[data], frame.toArrow(), plan_of(frame))
 
+    cases = dict.fromkeys(
+        test.callspec.params["result"]
+        for test in request.session.items
+        if test.module is request.module and "result" in test.fixturenames
+    )
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
-    return Shop().write(tmp_path_factory.mktemp("empty"))
+
+@pytest.fixture
+def result(request, running_queries) -> Result:
+    """The outcome of the query that :func:`tests.support.runs` names."""
+    return running_queries[request.param].result()

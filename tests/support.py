@@ -1,18 +1,26 @@
 """Helpers to build small marketplaces and to compare results."""
 
 import math
+from collections.abc import Iterable
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import count, product
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ordermart.definitions import sql_definition
+from ordermart import Marketplace, load_tables
+from ordermart.definitions import sql_definition, with_used_definitions
+from ordermart.sources.files import Folder
 from ordermart.sources.schemas import CHANGES, ITEMS, ORDERS, PAYMENTS, REVIEWS, SCHEMAS, USERS
 from ordermart.sources.tables import table_path
 
@@ -117,6 +125,9 @@ class Shop:
             write_rows(name, rows, table_path(folder, name))
         return str(folder)
 
+    def load(self, spark: SparkSession, folder: Path) -> Marketplace:
+        return load_tables(spark, self.write(folder / "tables"))
+
 
 def write_rows(table: str, rows: list[dict], path) -> None:
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[table])), path)
@@ -143,6 +154,12 @@ def defined_rows(name: str, data_dir: str) -> list[dict]:
     return run_sql(sql_definition(name), data_dir).to_pylist()
 
 
+def select(statement: str, data_dir: str, uses: str = "placed_orders") -> list[tuple]:
+    """The rows of a statement over the source tables and the definitions that it ``uses``."""
+    table = run_sql(with_used_definitions(f"-- uses: {uses}\n{statement}\n"), data_dir)
+    return [tuple(row.values()) for row in table.to_pylist()]
+
+
 def assert_matches_definition(frame: DataFrame, name: str, data_dir: str) -> None:
     assert_same_table(frame.toArrow(), run_sql(sql_definition(name), data_dir))
 
@@ -181,10 +198,53 @@ def settings(spark: SparkSession, overrides: dict[str, str]):
                 spark.conf.set(name, value)
 
 
-def executed_plan(frame: DataFrame) -> str:
-    """Run the frame and return the physical plan that adaptive execution settled on."""
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan; once the frame has run, the one that adaptive execution settled on."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def runs(names: str | Iterable[str], *data_sets: str):
+    """Give a test the ``result`` of each named query on each of the data sets."""
+    cases = product([names] if isinstance(names, str) else names, data_sets)
+    return pytest.mark.parametrize("result", list(cases), indirect=True, ids="-".join)
+
+
+def exact_pagerank(edges: list[tuple]) -> dict:
+    """The scores of an undirected graph of (a, b, weight), by solving the linear system."""
+    nodes = sorted({node for edge in edges for node in edge[:2]})
+    index = {node: number for number, node in enumerate(nodes)}
+    weights = np.zeros((len(nodes), len(nodes)))
+    for a, b, weight in edges:
+        weights[index[a], index[b]] = weights[index[b], index[a]] = weight
+    system = np.eye(len(nodes)) - 0.85 * weights / weights.sum(axis=0)
+    return dict(zip(nodes, np.linalg.solve(system, np.full(len(nodes), 0.15 / len(nodes)))))
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_before_commit(output: str, after: int = 0):
+    """Expect the block to be killed when it has written, but not committed, a version of an output.
+
+    The output is named by the end of its path; ``after`` of its commits go through first.
+    """
+    commit = Folder.write_text
+    commits = count()
+
+    def commit_or_stop(folder: Folder, name: str, text: str) -> None:
+        if folder.path.endswith(output) and next(commits) >= after:
+            raise Stopped("stopped on purpose")
+        commit(folder, name, text)
+
+    with patch.object(Folder, "write_text", commit_or_stop):
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped on purpose"):
+            yield
+
+
+def committed_versions(location: Path) -> list[str]:
+    return sorted(commit.parent.name for commit in location.glob("v*/_COMMIT"))
 
 
 def _same_value(got, wanted) -> bool:
