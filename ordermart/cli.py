@@ -15,7 +15,7 @@ from ordermart.session import build_session
 from ordermart.sources.csv_files import write_result_csv
 from ordermart.sources.schemas import CHANGES, ORDERS, PAYMENTS, REVIEWS
 from ordermart.sources.tables import load_tables
-from ordermart.sources.versions import store_table
+from ordermart.sources.versions import VersionedOutput, store_table
 from ordermart.streaming.customers import CustomerMartJob, PurchaseSessionsJob
 from ordermart.streaming.inputs import read_stream
 from ordermart.streaming.orders import (
@@ -85,7 +85,8 @@ def _backfill(options: argparse.Namespace) -> None:
     """Build the missing quarterly snapshots of the mart."""
     spark = build_session()
     snapshots = MartSnapshots(spark, options.output, _mart_config(options))
-    snapshots.backfill(load_tables(spark, options.data), quarter_starts(options.first, options.last))
+    dates = quarter_starts(options.first, options.last)
+    snapshots.backfill(load_tables(spark, options.data), dates)
 
 
 def _quarantine(options: argparse.Namespace) -> None:
@@ -103,6 +104,11 @@ def _stream(options: argparse.Namespace) -> None:
     job_class(spark, options.output, *static).run(stream, options.every)
 
 
+def _unused(options: argparse.Namespace) -> None:
+    """Print the folders of a stored table or export that are no longer needed."""
+    print(*VersionedOutput(build_session(), options.location).unused(), sep="\n")
+
+
 def _mart_config(options: argparse.Namespace) -> MartConfig:
     return MartConfig(
         top_regions=None if options.all_regions else options.top_regions,
@@ -141,4 +147,5 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=_STREAM_JOBS)
     stream.add_argument("--landing", required=True, help="folder that new files arrive in")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    add("unused", _unused).add_argument("location")
     return parser

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from ordermart.customers.purchases import earliest_orders
 from ordermart.functions.numbers import money_total, ratio
 from ordermart.functions.orders import order_segment
-from ordermart.functions.times import days, days_between, month_of, months_apart, quarter_of
+from ordermart.functions.times import (
+    days,
+    days_between,
+    month_of,
+    months_apart,
+    quarter_of,
+    quarters_from,
+)
 from ordermart.operators.frames import overall
 from ordermart.sources.scratch import materialize
 
@@ -115,7 +122,7 @@ def segment_transitions(purchases: DataFrame) -> DataFrame:
     )
     transitions = (
         moves.withColumn("idle_until", F.coalesce("idle_until", overall(moves, F.max("quarter"))))
-        .selectExpr("*", "explode(sequence(quarter, idle_until, INTERVAL 3 MONTH)) AS quarter_start")
+        .withColumn("quarter_start", F.explode(quarters_from("quarter", "idle_until")))
         .withColumn("from_segment", F.expr("if(quarter_start = quarter, moved_from, to_segment)"))
         .groupBy("quarter_start", "from_segment", "to_segment")
         .agg(F.sum("users").alias("users"))

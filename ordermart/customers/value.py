@@ -20,18 +20,20 @@ def rfm_scores(mart: DataFrame) -> DataFrame:
     A score is 1 plus the number of exact quintiles that the value lies above. So only twelve
     thresholds have to be found, and the customers themselves are scored without a shuffle.
     """
+    # As microseconds, orders and cents, all three fit one integer column without loss.
     measures = {
-        "recency": epoch_seconds("last_order_ts"),
+        "recency": epoch_seconds("last_order_ts") * 1_000_000,
         "frequency": F.col("total_orders"),
-        "monetary": F.col("total_order_costs"),
+        "monetary": F.col("total_order_costs") * 100,
     }
-    comparable = (value.cast("decimal(25,6)").alias(name) for name, value in measures.items())
+    comparable = (value.cast("long").alias(name) for name, value in measures.items())
     dated = known_people(mart).where("last_order_ts IS NOT NULL")
     customers = materialize(dated.select("user_id", "region", *comparable), "customers")
 
     values = customers.unpivot([], list(measures), "measure", "value")
     quintiles = exact_quantiles(values, ["measure"], "value", _QUINTILES, interpolate=False)
-    by_measure = F.map_from_entries(F.collect_list(F.struct("measure", F.array(*_QUINTILES))))
+    thresholds = F.array(*_QUINTILES).cast("array<bigint>")
+    by_measure = F.map_from_entries(F.collect_list(F.struct("measure", thresholds)))
     scores = (
         f"1 + size(filter(quintiles['{name}'], quintile -> quintile < {name})) AS {name}_score"
         for name in measures

@@ -43,13 +43,14 @@ def region_cost_intervals(
         )
     )
 
+    drawn_deviation, drawn_rows = F.expr("sum(draws * deviation)"), F.expr("sum(draws * rows)")
     shifts = (
         spread(buckets, "lot")
         .selectExpr("*", f"explode(sequence(1, {int(resamples)})) AS resample")
         .withColumn("ticket", F.xxhash64("lot", "resample"))
         .withColumn("draws", _poisson_draws(F.col("ticket")))
         .groupBy("region", "mart_rows", "mean", "resample")
-        .agg((F.expr("try_divide(sum(draws * deviation), sum(draws * rows))") * _UNIT).alias("shift"))
+        .agg((ratio(drawn_deviation, drawn_rows) * _UNIT).alias("shift"))
         .groupBy("region", "mart_rows", "mean")
         .agg(F.sort_array(F.collect_list("shift")).alias("shifts"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.times import month_of, quarter_of
+from ordermart.functions.times import month_of, quarter_of, quarters_from
 from ordermart.operators.frames import overall
 from ordermart.sources.scratch import materialize
 
@@ -25,7 +25,7 @@ def customer_sketches(orders: DataFrame) -> DataFrame:
 
 
 def approx_distinct_customers(sketches: DataFrame) -> DataFrame:
-    """Orders and estimated people per region and month, with all totals, from the sketches alone."""
+    """Orders and estimated people per region and month and in all totals, from sketches alone."""
     return sketches.cube("region", "purchase_month").agg(
         F.sum("orders").alias("orders"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_users"),
@@ -41,16 +41,17 @@ def approx_customer_overlap(orders: DataFrame) -> DataFrame:
     sketch = F.theta_sketch_agg(F.xxhash64("user_id"), _THETA_PRECISION)
     quarters = orders.groupBy(quarter_of("order_purchase_ts").alias("quarter"))
     quarters = materialize(quarters.agg(sketch.alias("sketch")), "quarters")
+    in_either, in_both = F.theta_union("a", "b", _THETA_PRECISION), F.theta_intersection("a", "b")
     return (
         quarters.toDF("quarter_a", "a")
         .withColumn("last_quarter", overall(quarters, F.max("quarter")))
-        .selectExpr("*", "explode(sequence(quarter_a, last_quarter, INTERVAL 3 MONTH)) AS quarter_b")
+        .withColumn("quarter_b", F.explode(quarters_from("quarter_a", "last_quarter")))
         .where("quarter_b > quarter_a")
         .join(quarters.toDF("quarter_b", "b"), "quarter_b")
         .select(
             "quarter_a",
             "quarter_b",
-            F.theta_sketch_estimate(F.theta_union("a", "b", _THETA_PRECISION)).alias("approx_either"),
-            F.theta_sketch_estimate(F.theta_intersection("a", "b")).alias("approx_both"),
+            F.theta_sketch_estimate(in_either).alias("approx_either"),
+            F.theta_sketch_estimate(in_both).alias("approx_both"),
         )
     )

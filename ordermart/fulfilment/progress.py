@@ -56,7 +56,7 @@ def open_order_backlog(orders: DataFrame, users: DataFrame) -> DataFrame:
             F.col("order_estimated_delivery_dt").alias("promised"),
         )
         .where("opens IS NOT NULL AND (closes IS NULL OR closes > opens)")
-        .withColumn("late", F.expr("promised IS NOT NULL AND (closes IS NULL OR closes > promised)"))
+        .withColumn("late", F.expr("coalesce(closes > promised, promised IS NOT NULL)"))
     )
     daily_changes = (
         spans.selectExpr(

@@ -14,7 +14,9 @@ DURATION = "interval day to second"
 _EXACT_SECONDS = "decimal(18,6)"
 
 # Duration text: '3 days 01:02:03.25', '1 day', '00:00:07'.
-_DURATION_TEXT = r"^(?=\d)(?:(\d+) days?(?: (?=\d)|\z))?(?:(\d\d):([0-5]\d):([0-5]\d(?:\.\d{1,6})?))?\z"
+_DAYS_TEXT = r"(\d+) days?(?: (?=\d)|\z)"
+_CLOCK_TEXT = r"(\d\d):([0-5]\d):([0-5]\d(?:\.\d{1,6})?)"
+_DURATION_TEXT = rf"^(?=\d)(?:{_DAYS_TEXT})?(?:{_CLOCK_TEXT})?\z"
 
 
 def date_of(time: str) -> Column:
@@ -32,6 +34,11 @@ def quarter_of(time: str) -> Column:
     return F.trunc(date_of(time), "quarter")
 
 
+def quarters_from(first: str, last: str) -> Column:
+    """The array of quarter starts from one to another, both included."""
+    return F.sequence(first, last, F.expr("INTERVAL 3 MONTH"))
+
+
 def months_apart(earlier: Column | str, later: Column | str) -> Column:
     """The number of calendar months from one date's month to another's."""
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)

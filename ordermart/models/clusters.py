@@ -5,9 +5,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.concurrency import for_each_concurrently
 from ordermart.mart.breakdowns import known_people
 from ordermart.operators.frames import small_frame, spread
-from ordermart.concurrency import for_each_concurrently
 from ordermart.sources.scratch import cached, materialize
 from ordermart.sources.versions import store_table
 
@@ -55,7 +55,9 @@ def fit_clusters(customers: DataFrame, k: int, starts: int = 3) -> DataFrame:
     with cached(points) as points:
 
         def fit(seed: int) -> KMeansModel:
-            return KMeans(k=k, seed=seed, weightCol="weight", tol=1e-3, maxIter=30).fit(points)
+            # Unlike the block solver, the row solver copes with fewer distinct points than k.
+            learner = KMeans(k=k, seed=seed, weightCol="weight", tol=1e-3, maxIter=30, solver="row")
+            return learner.fit(points)
 
         models = for_each_concurrently(fit, range(starts))
     best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))

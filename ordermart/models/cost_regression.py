@@ -56,7 +56,8 @@ def order_cost_regression(mart: DataFrame) -> DataFrame:
 
 def _least_squares(rows: int, means: np.ndarray, covariance: np.ndarray) -> list[tuple]:
     """Regress the last variable on the others and an intercept."""
-    among_terms, with_target, variance = covariance[:-1, :-1], covariance[:-1, -1], covariance[-1, -1]
+    among_terms, with_target = covariance[:-1, :-1], covariance[:-1, -1]
+    variance = covariance[-1, -1]
     deviations = np.sqrt(np.diag(among_terms))
     correlation = among_terms / np.outer(deviations, deviations)
     if np.linalg.eigvalsh(correlation).min() < _DEPENDENCE_TOLERANCE:

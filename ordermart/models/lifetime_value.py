@@ -1,9 +1,9 @@
 """How much each customer is still going to spend.
 
-This is a buy-till-you-die model in discrete time (Fader, Hardie and Shang, 2010). In each month
-of 30 days a customer may leave for good, with a chance of their own, and otherwise buys with
+This is a buy-till-you-die model in discrete time (Fader, Hardie and Shang, 2010). In each period
+of 15 days a customer may leave for good, with a chance of their own, and otherwise buys with
 another chance of their own. All that the model needs to know of a customer is a *pattern*: in how
-many months they bought again, in which month last, and for how long they have been known. Spark
+many periods they bought again, in which one last, and for how long they have been known. Spark
 reduces the purchases to a count per pattern, of which the calendar allows only so many. The mix of
 the two chances is fitted to those counts on a grid, and the forecasts are joined back by pattern.
 """
@@ -19,17 +19,19 @@ from ordermart.functions.times import date_of
 from ordermart.operators.frames import overall, small_frame
 from ordermart.sources.scratch import materialize
 
-_MONTH_DAYS = 30
-# Older purchases count as made in this month, which keeps the patterns below 40,000.
-_MAX_MONTHS_AGO = 60
-_PATTERN = ["repeat_months", "last_month", "known_months"]
+_PERIOD_DAYS = 15
+_PERIODS_PER_YEAR = 24
+# Older purchases count as made in this period. A person's periods then fit the bits of one integer,
+# and there are at most 42,000 patterns to collect and broadcast.
+_MAX_PERIODS_AGO = 62
+_PATTERN = ["repeat_periods", "last_period", "known_periods"]
 _OUTLOOK = (
-    "repeat_months int, last_month int, known_months int, "
-    "probability_active double, months_next_year double, months_discounted double"
+    "repeat_periods int, last_period int, known_periods int, "
+    "probability_active double, periods_next_year double, periods_discounted double"
 )
 _CHANCES = np.geomspace(0.004, 0.98, 16)
 _EM_STEPS = 200
-# A customer's own habits are blended with this many orders, or months, of the average customer.
+# A customer's own habits are blended with this many orders, or periods, of the average customer.
 _PRIOR_WEIGHT = 2
 # A steeper trend in order cost than about 20% a year is taken for the noise of a short history.
 _MAX_DAILY_DRIFT = 0.0005
@@ -45,7 +47,7 @@ def lifetime_value_forecast(
     an order that cost nothing. Amounts are at the price level expected for the coming year.
     """
     customers = materialize(_customer_histories(priced_purchases, as_of), "customers")
-    patterns = customers.groupBy(_PATTERN).count().orderBy(_PATTERN).collect()
+    patterns = sorted(customers.groupBy(_PATTERN).count().collect())
     outlooks = small_frame(customers.sparkSession, _outlooks(patterns, yearly_discount), _OUTLOOK)
 
     def blended(amount: str, per: str) -> Column:
@@ -54,32 +56,30 @@ def lifetime_value_forecast(
 
     return (
         customers.join(F.broadcast(outlooks), _PATTERN)
-        .withColumn("expected_order_cost", blended("spent", per="orders"))
-        .withColumn("orders_per_month", blended("orders", per="active_months"))
+        .withColumn("order_cost", blended("spent", per="orders"))
+        .withColumn("orders_per_period", blended("orders", per="active_periods"))
         .selectExpr(
             "user_id",
             "orders",
             "days_since_last_order",
             "probability_active",
-            "expected_order_cost",
-            "months_next_year * orders_per_month AS expected_orders_next_year",
-            "months_next_year * orders_per_month * expected_order_cost AS expected_spend_next_year",
-            "months_discounted * orders_per_month * expected_order_cost AS lifetime_value",
+            "order_cost AS expected_order_cost",
+            "periods_next_year * orders_per_period AS expected_orders_next_year",
+            "periods_next_year * orders_per_period * order_cost AS expected_spend_next_year",
+            "periods_discounted * orders_per_period * order_cost AS lifetime_value",
         )
     )
 
 
 def _customer_histories(priced_purchases: DataFrame, as_of: date | None) -> DataFrame:
-    purchases = materialize(
-        priced_purchases.select("user_id", date_of("order_purchase_ts").alias("day"), "total_price"),
-        "purchases",
-    )
+    dated = priced_purchases.withColumn("day", date_of("order_purchase_ts"))
+    purchases = materialize(dated.select("user_id", "day", "total_price"), "purchases")
     today = F.lit(as_of) if as_of else overall(purchases, F.max("day"))
-    modelled_age = f"least(months_ago, {_MAX_MONTHS_AGO})"
     past = purchases.withColumn("days_ago", F.date_diff(today, "day")).where("days_ago >= 0")
+    age = f"least(periods_ago, {_MAX_PERIODS_AGO})"
     return (
         _at_next_years_prices(past)
-        .groupBy("user_id", F.expr(f"int(days_ago div {_MONTH_DAYS})").alias("months_ago"))
+        .groupBy("user_id", F.expr(f"int(days_ago div {_PERIOD_DAYS})").alias("periods_ago"))
         .agg(
             F.count("*").alias("orders"),
             F.sum("total_price").alias("spent"),
@@ -88,12 +88,12 @@ def _customer_histories(priced_purchases: DataFrame, as_of: date | None) -> Data
         .groupBy("user_id")
         .agg(
             F.sum("orders").alias("orders"),
-            F.greatest(F.sum("spent"), F.lit(0)).cast("double").alias("spent"),
+            F.greatest(F.sum("spent"), F.lit(0.0)).alias("spent"),
             F.min("days_ago").alias("days_since_last_order"),
-            F.count("*").alias("active_months"),
-            F.expr(f"bit_count(bit_or(shiftleft(1L, {modelled_age}))) - 1 AS repeat_months"),
-            F.expr(f"max({modelled_age}) - min({modelled_age}) AS last_month"),
-            F.expr(f"max({modelled_age}) AS known_months"),
+            F.count("*").alias("active_periods"),
+            F.expr(f"bit_count(bit_or(shiftleft(1L, {age}))) - 1 AS repeat_periods"),
+            F.expr(f"max({age}) - min({age}) AS last_period"),
+            F.expr(f"max({age}) AS known_periods"),
         )
     )
 
@@ -102,21 +102,22 @@ def _at_next_years_prices(purchases: DataFrame) -> DataFrame:
     """Carry each order's cost along the marketplace's cost trend to the middle of next year."""
     slope = F.zeroifnull(F.regr_slope(F.ln("total_price"), -F.col("days_ago")))
     drift = F.greatest(F.least(slope, F.lit(_MAX_DAILY_DRIFT)), F.lit(-_MAX_DAILY_DRIFT))
-    days_ahead = F.least("days_ago", F.lit(_MAX_MONTHS_AGO * _MONTH_DAYS)) + 6 * _MONTH_DAYS
-    growth = F.exp(overall(purchases, drift) * days_ahead)
+    age = F.least("days_ago", F.lit(_MAX_PERIODS_AGO * _PERIOD_DAYS))
+    growth = F.exp(overall(purchases, drift) * (age + _PERIODS_PER_YEAR * _PERIOD_DAYS / 2))
     return purchases.withColumn("total_price", F.col("total_price") * growth)
 
 
 def _outlooks(patterns: list[tuple], yearly_discount: float) -> list[tuple]:
-    """For each pattern: the chance of being active, and the buying months to expect."""
+    """For each pattern: the chance of being active, and the buying periods to expect."""
     if not patterns:
         return []
     repeats, last, known, people = np.array(patterns, dtype=float).T[:, :, None]
     buy, leave = (chances.ravel() for chances in np.meshgrid(_CHANCES, _CHANCES))
 
     # The chance of each pattern (rows) for each kind of customer (columns).
-    up_to_last = buy**repeats * (1 - buy) ** (last - repeats) * (1 - leave) ** last
-    idle = (1 - buy) * (1 - leave)
+    stay = 1 - leave
+    idle = stay * (1 - buy)
+    up_to_last = (stay * buy) ** repeats * idle ** (last - repeats)
     stayed = up_to_last * idle ** (known - last)
     likelihood = stayed + (up_to_last - stayed) * leave / (1 - idle)
 
@@ -126,9 +127,8 @@ def _outlooks(patterns: list[tuple], yearly_discount: float) -> list[tuple]:
         mix *= (shares / (likelihood @ mix)) @ likelihood
     active = stayed * mix / (likelihood @ mix)[:, None]
 
-    stay = 1 - leave
-    next_year = buy * stay * (1 - stay**12) / leave
-    kept_value = stay / (1 + yearly_discount) ** (1 / 12)
+    next_year = buy * stay * (1 - stay**_PERIODS_PER_YEAR) / leave
+    kept_value = stay / (1 + yearly_discount) ** (1 / _PERIODS_PER_YEAR)
     discounted = buy * kept_value / (1 - kept_value)
     forecasts = np.c_[active.sum(axis=1).clip(max=1), active @ next_year, active @ discounted]
     return [(*pattern[:3], *forecast) for pattern, forecast in zip(patterns, forecasts.tolist())]

@@ -36,13 +36,11 @@ class Features:
 
     def vectorize(self, rows: DataFrame) -> DataFrame:
         """Add the vector column ``features``."""
-        inputs = {
-            **{f"number_{name}": f"zeroifnull(double({sql}))" for name, sql in self.numbers.items()},
-            **{
-                f"category_{name}": f"coalesce('is ' || string({sql}), 'missing')"
-                for name, sql in self.categories.items()
-            },
-        }
+        inputs = {}
+        for name, sql in self.numbers.items():
+            inputs[f"number_{name}"] = f"zeroifnull(double({sql}))"
+        for name, sql in self.categories.items():
+            inputs[f"category_{name}"] = f"coalesce('is ' || string({sql}), 'missing')"
         hasher = FeatureHasher(
             inputCols=list(inputs), outputCol="features", numFeatures=_HASHED_FEATURES
         )

@@ -63,16 +63,20 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -
     solution, relative to its size. An undirected graph has a real spectrum, so Chebyshev
     acceleration (Golub and Varga, 1961) applies and saves about two steps in three.
     """
-    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, target)", "weight")
-    nodes = materialize(
-        arcs.groupBy("node").agg(
-            F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
-        ),
-        "nodes",
+    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (name, target_name)", "weight")
+    degrees = arcs.groupBy("name").agg(
+        F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
+    )
+    # The iteration shuffles integers instead of names; storing them makes them stable.
+    nodes = materialize(degrees.withColumn("node", F.monotonically_increasing_id()), "nodes")
+    shares = (
+        arcs.join(nodes, "name")
+        .join(nodes.selectExpr("name AS target_name", "node AS target"), "target_name")
+        .selectExpr("node", "target", "weight / strength AS share")
     )
-    shares = arcs.join(nodes, "node").selectExpr("node", "target", "weight / strength AS share")
     # Each node also has an arc to itself without a share, on which its own values travel along.
-    arcs = materialize(stack([shares, nodes.withColumn("target", F.col("node"))]), "arcs")
+    loops = nodes.selectExpr("node", "node AS target", "strength")
+    arcs = materialize(stack([shares, loops]).sortWithinPartitions("node"), "arcs")
 
     # Masses are scores times the number of nodes, so that they average 1.
     state = nodes.selectExpr("node", "1D AS mass", "1D AS previous")
@@ -84,7 +88,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -
         node_count, error = state.select(F.count("*"), F.expr(_RESIDUAL_BOUND)).first()
         if not node_count or error / (1 - damping) <= tolerance:
             score = F.expr("previous + residual") / max(node_count, 1)
-            return state.select("node", "neighbours", score.alias("score"))
+            named = state.join(nodes, "node")
+            return named.select(F.col("name").alias("node"), "neighbours", score.alias("score"))
     raise RuntimeError(f"PageRank did not converge in {_MAX_PASSES} passes")
 
 
@@ -105,7 +110,7 @@ def _chebyshev_momenta(damping: float) -> Iterator[float]:
 
 
 def _spread(state: DataFrame, arcs: DataFrame, damping: float, momentum: float) -> DataFrame:
-    own_values = ("neighbours", "strength", "mass", "previous")
+    own_values = ("strength", "mass", "previous")
     gathered = (
         join_null_safe(arcs, state.select("node", "mass", "previous"), ["node"])
         .groupBy("target")
@@ -116,7 +121,6 @@ def _spread(state: DataFrame, arcs: DataFrame, damping: float, momentum: float)
     )
     return gathered.selectExpr(
         "target AS node",
-        "neighbours",
         "strength",
         "received - mass AS residual",
         f"previous + {momentum}D * (received - previous) AS mass",

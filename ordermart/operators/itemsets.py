@@ -2,14 +2,14 @@
 
 Sets grow one item at a time, and only from sets that are already frequent (Agrawal and Srikant,
 1994). Unlike Spark ML's FP-growth this can stop at a given size, so three equal baskets of 200
-items do not cost 2**200 sets. An ordinary basket offers each set at most ``BLOCK_ITEMS`` further
+items do not cost 2**200 sets. An ordinary basket offers each set at most one block of further
 items. Two rules keep larger, *bulk* baskets from being spelled out pair by pair, without dropping
 or capping any:
 
 * Whatever is in two baskets is also in one that is not its largest. So a set never grows within
   its largest bulk basket; the sets that grow from it elsewhere are looked up there afterwards.
   One basket with a third of all rows thus costs linear work.
-* Any further bulk basket is cut into blocks of items, and each block is a join key of its own.
+* Any further bulk basket is joined in blocks, which spreads its work over the tasks.
 """
 
 from collections.abc import Iterator
@@ -17,11 +17,10 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.frames import join_null_safe, spread
+from ordermart.operators.blocks import crowded_keys, join_in_blocks, with_blocks
+from ordermart.operators.frames import join_null_safe
 from ordermart.sources.scratch import materialize
 
-BLOCK_ITEMS = 64
-
 
 def item_columns(size: int) -> list[str]:
     """The columns that hold a set of this size, in ascending order of its items."""
@@ -54,11 +53,9 @@ def frequent_itemsets(
 
 def _frequent_members(contents: DataFrame, item_counts: DataFrame, min_baskets: int) -> DataFrame:
     """The frequent items of each basket, with the number of ``blocks`` the basket is cut into."""
-    blocks = F.ceil(F.count("*") / BLOCK_ITEMS).cast("int").alias("blocks")
-    bulk_baskets = materialize(contents.groupBy("basket").agg(blocks).where("blocks > 1"), "bulk")
     frequent_items = item_counts.where(F.col("baskets") >= min_baskets).select("item")
-    members = contents.join(frequent_items, "item", "left_semi").join(bulk_baskets, "basket", "left")
-    return materialize(members.fillna({"blocks": 1}), "members")
+    members = contents.select("basket", "item").join(frequent_items, "item", "left_semi")
+    return materialize(with_blocks(members, crowded_keys(contents, "basket"), "basket"), "members")
 
 
 def _grow(occurrences: DataFrame, partners: DataFrame, itemset: list[str]) -> DataFrame:
@@ -66,14 +63,8 @@ def _grow(occurrences: DataFrame, partners: DataFrame, itemset: list[str]) -> Da
     *prefix, newest = itemset
     largest = F.max_by("basket", F.struct("blocks", "basket")).alias("spared")
     spared = occurrences.where("blocks > 1").groupBy(prefix).agg(largest)
-    growing = (
-        join_null_safe(occurrences, spared, prefix, "left")
-        .where("basket IS DISTINCT FROM spared")
-        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
-    )
-    offered = partners.selectExpr("basket", newest, f"pmod(hash({newest}), blocks) AS block")
-    # Spark's size estimates overlook the explode, so it must not choose a broadcast by them.
-    joined = spread(growing, "basket", "block").join(offered.hint("merge"), ["basket", "block"])
+    growing = join_null_safe(occurrences, spared, prefix, "left").where("NOT basket <=> spared")
+    joined = join_in_blocks(growing, partners, "basket", deal_by=newest)
     return joined.where(F.col(newest) > F.col(prefix[-1]))
 
 

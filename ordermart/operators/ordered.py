@@ -48,12 +48,11 @@ def scan_groups(
     if cuts is None:
         return rows.withColumns(scan.over(group_by, order_by))
 
-    sliced = cuts.assign_slices(rows, position)
-    slice_key = [*group_by, "_slice"]
-    within_slices = sliced.withColumns(scan.over(slice_key, order_by))
-    carried = scan.carried_into_slices(sliced.where("_slice IS NOT NULL"), position)
+    sliced = cuts.assign_slices(rows, position, "left")
+    within_slices = sliced.withColumns(scan.over([*group_by, "_slice"], order_by))
+    carried = scan.carried_into_slices(cuts.assign_slices(rows, position, "inner"), position)
     # A cut adds at most two slices, so this side has no more than 2 * _MAX_CUTS rows.
-    joined = join_null_safe(within_slices, F.broadcast(carried), slice_key, "left")
+    joined = within_slices.join(F.broadcast(carried), "_slice", "left")
     return joined.withColumns(scan.completed()).drop("_slice", "_carried")
 
 
@@ -83,7 +82,8 @@ class _Scan:
     def carried_into_slices(self, sliced: DataFrame, position: Column) -> DataFrame:
         """What each slice inherits from the others: the same scan over one summary per slice."""
         at_end = F.min_by if self.descending else F.max_by
-        summaries = sliced.groupBy(*self.group_by, "_slice").agg(
+        summaries = sliced.groupBy("_slice").agg(
+            *(F.any_value(name).alias(name) for name in self.group_by),
             *(F.sum(value).alias(name) for name, value in self.sum_before.items()),
             *(F.sum(value).alias(name) for name, value in self.sum_overall.items()),
             *(
@@ -95,7 +95,6 @@ class _Scan:
         of_summaries = ({name: F.col(name) for name in request} for request in requests)
         across = _Scan(self.group_by, self.descending, *of_summaries)
         return summaries.withColumns(across.over(self.group_by, ["_slice"])).select(
-            *self.group_by,
             "_slice",
             F.struct(*self.sum_before, *self.sum_overall, *self.last_before).alias("_carried"),
         )
@@ -114,30 +113,35 @@ class _Scan:
 
 @dataclass(frozen=True)
 class _Cuts:
-    """``count`` rows, at most ``_MAX_CUTS``, of a group and a position ``_cut`` in it."""
+    """``count`` rows, at most ``_MAX_CUTS``, each a numbered position ``_cut`` in a group."""
 
     points: DataFrame
     group_by: Sequence[str]
     count: int
 
-    def assign_slices(self, rows: DataFrame, position: Column) -> DataFrame:
-        """Add ``_slice``, the number of cuts below the row; null in groups without cuts."""
-        sorted_cuts = F.sort_array(F.collect_set("_cut")).alias("_cuts")
-        by_group = self.points.groupBy(*self.group_by).agg(sorted_cuts, F.lit(0).alias("_slice"))
-        rows = join_null_safe(rows, F.broadcast(by_group), self.group_by, "left")
-        found = F.col("_slice")
+    def assign_slices(self, rows: DataFrame, position: Column, how: str) -> DataFrame:
+        """Add ``_slice``, an id that rises along each group; a left join keeps uncut groups."""
+        by_group = self.points.groupBy(*self.group_by).agg(
+            F.sort_array(F.collect_set("_cut")).alias("_cuts"),
+            (F.min("_number") * (self.count + 1)).alias("_first_slice"),
+        )
+        rows = join_null_safe(rows, F.broadcast(by_group), self.group_by, how)
+        rows = rows.withColumns({"_position": position, "_cuts_below": F.lit(0)})
         # A binary search, spelled out step by step so that it stays in generated code.
         for power in reversed(range(self.count.bit_length())):
-            further = found + 2**power
-            is_below = F.get("_cuts", further - 1) < position
-            rows = rows.withColumn("_slice", F.when(is_below, further).otherwise(found))
-        return rows.drop("_cuts")
+            further = f"_cuts_below + {2**power}"
+            step = f"if(get(_cuts, {further} - 1) < _position, {further}, _cuts_below)"
+            rows = rows.withColumn("_cuts_below", F.expr(step))
+        # The one-row explode keeps the optimizer from tracing the slice back through these steps,
+        # which would take time exponential in their number.
+        rows = rows.withColumn("_slice", F.expr("explode(array(_first_slice + _cuts_below))"))
+        return rows.drop("_cuts", "_first_slice", "_position", "_cuts_below")
 
 
 def _cuts_of_large_groups(
     rows: DataFrame, group_by: Sequence[str], position: Column
 ) -> _Cuts | None:
-    """Cut points that leave no slice much above half a task's share of the rows, if any needs it."""
+    """Cuts that leave no slice much above half a task's share of the rows, if any are needed."""
     spark = rows.sparkSession
     row_count = rows.count()
     slices = min(2 * shuffle_partitions(spark), _MAX_CUTS // 2)
@@ -150,6 +154,7 @@ def _cuts_of_large_groups(
     sample = rows.select(*group_by, position.alias("_cut")).sample(stride / slice_rows, seed=0)
     place = F.row_number().over(Window.partitionBy(*group_by).orderBy("_cut"))
     ends_slice = sample.withColumn("_ends_slice", place % stride == 0).where("_ends_slice")
-    points = materialize(ends_slice.drop("_ends_slice").limit(_MAX_CUTS), "cuts")
+    numbered = ends_slice.limit(_MAX_CUTS).withColumn("_number", F.monotonically_increasing_id())
+    points = materialize(numbered, "cuts")
     count = points.count()
     return _Cuts(points, group_by, count) if count else None

@@ -5,13 +5,14 @@ the distinct values are counted and ranked across tasks, and only those at the w
 """
 
 from collections.abc import Mapping, Sequence
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.ordered import scan_groups
 
+_PARTS = 10_000
+
 
 def exact_quantiles(
     frame: DataFrame,
@@ -45,25 +46,32 @@ def exact_quantiles(
         sum_overall={"value_count": F.col("_copies"), **{name: F.col(f"_{name}") for name in sums}},
     )
 
-    def holds(rank: str) -> str:
-        return f"{rank} BETWEEN _below AND _below + _copies - 1"
+    # The copies of a value fill the positions from _first to _last. Only a value that is less than
+    # a whole step away from a quantile's position can be one of its two neighbours.
+    positions = ", ".join(_position(share, interpolate) for share in quantiles.values())
+    neighbours = ranked.selectExpr(
+        "*",
+        f"_below * {_PARTS} AS _first",
+        f"(_below + _copies - 1) * {_PARTS} AS _last",
+        f"posexplode(array({positions})) AS (_quantile, _position)",
+    ).where(f"_position > _first - {_PARTS} AND _position < _last + {_PARTS}")
+
+    def interpolated(number: int) -> Column:
+        own = f"FILTER (WHERE _quantile = {number})"
+        lower, upper = f"min({value}) {own}", f"max({value}) {own}"
+        fraction = f"CAST(max(_position) {own} % {_PARTS} / {_PARTS} AS decimal(5,4))"
+        return F.expr(f"{lower} + ({upper} - {lower}) * {fraction}")
 
-    wanted, results = [], []
-    for name, share in quantiles.items():
-        position = _position(share, interpolate)
-        neighbours = [holds(f"floor({position})"), holds(f"ceil({position})")]
-        lower, upper = (f"max({value}) FILTER (WHERE {rank})" for rank in neighbours)
-        fraction = f"CAST({position} % 1 AS decimal(7,6))"
-        wanted += neighbours
-        results.append(F.expr(f"{lower} + ({upper} - {lower}) * {fraction}").alias(name))
-    return ranked.where(" OR ".join(wanted)).groupBy(*group_by, "value_count", *sums).agg(*results)
+    return neighbours.groupBy(*group_by, "value_count", *sums).agg(
+        *(interpolated(number).alias(name) for number, name in enumerate(quantiles))
+    )
 
 
 def _position(share: float, interpolate: bool) -> str:
-    """SQL for a quantile's position among the sorted values, from 0, in exact arithmetic."""
-    exact = Decimal(str(share))
-    if not 0 <= exact <= 1 or exact != round(exact, 6):
-        raise ValueError(f"a quantile lies between 0 and 1 and has up to six decimals: {share}")
+    """SQL for a quantile's position among the sorted values, from 0, in whole ``_PARTS``."""
+    parts = round(share * _PARTS)
+    if not 0 <= share <= 1 or parts / _PARTS != share:
+        raise ValueError(f"a quantile lies between 0 and 1 and has up to four decimals: {share}")
     if interpolate:
-        return f"({exact:f} * (value_count - 1))"
-    return f"greatest(ceil({exact:f} * value_count) - 1, 0)"
+        return f"({parts} * (value_count - 1))"
+    return f"(greatest({parts} * value_count - 1, 0) div {_PARTS} * {_PARTS})"

@@ -28,7 +28,7 @@ def newest_changes(changes: DataFrame, *more_keys: str) -> DataFrame:
 
 
 def superseding(changes: DataFrame, table: KeyedTable) -> DataFrame:
-    """Of one change per order, those newer than the table's row, which comes along as ``stored``."""
+    """Of one change per order, those newer than the table's row, which is added as ``stored``."""
     stored = table.read(matching=changes.select("order_id"))
     return changes.join(
         stored.selectExpr("order_id", "struct(*) AS stored"), "order_id", "left"

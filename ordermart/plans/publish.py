@@ -5,12 +5,12 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.concurrency import for_each_concurrently
 from ordermart.config import STANDARD, MartConfig
 from ordermart.mart.customers import user_feature_mart
 from ordermart.mart.reports import PUBLISHED, Report
 from ordermart.mart.storage import read_mart, write_mart
 from ordermart.operators.frames import stack
-from ordermart.concurrency import for_each_concurrently
 from ordermart.sources.csv_files import read_result_csv
 from ordermart.sources.tables import load_tables
 from ordermart.sources.versions import Version, VersionedOutput, store_table
@@ -50,7 +50,8 @@ def publish_mart_and_reports(
         output = f"csv/{report.name}"
         if not is_made_from(version, output):
             report.export(mart, f"{output_dir}/{output}", made_from=version.name)
-        return _control_totals(report, read_result_csv(spark, f"{output_dir}/{output}", report.schema))
+        records = read_result_csv(spark, f"{output_dir}/{output}", report.schema)
+        return _control_totals(report, records)
 
     totals = stack(for_each_concurrently(publish, PUBLISHED))
     return store_table(totals, f"{output_dir}/control_totals", made_from=version.name)

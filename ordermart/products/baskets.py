@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.numbers import ratio
 from ordermart.functions.orders import is_delivered
+from ordermart.operators.frames import join_null_safe, stack
 from ordermart.operators.graph import connected_components, pagerank
 from ordermart.operators.itemsets import frequent_itemsets, item_columns
-from ordermart.operators.frames import join_null_safe, stack
 from ordermart.sources.scratch import materialize
 from ordermart.sources.tables import Marketplace
 
@@ -29,7 +29,8 @@ class Baskets:
     @cached_property
     def item_counts(self) -> DataFrame:
         """Each ``item`` with the number of ``baskets`` that hold it."""
-        return materialize(self.contents.groupBy("item").agg(F.count("*").alias("baskets")), "items")
+        counts = self.contents.groupBy("item").agg(F.count("*").alias("baskets"))
+        return materialize(counts, "items")
 
     def itemsets(self, min_baskets: int, max_size: int) -> list[DataFrame]:
         """The frequent sets of each size from 2 up; see :func:`frequent_itemsets`."""

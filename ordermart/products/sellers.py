@@ -7,6 +7,7 @@ from ordermart.functions.numbers import money_total, ratio
 from ordermart.functions.orders import is_canceled, is_closed, is_delivered, repaired_score
 from ordermart.functions.times import date_of
 from ordermart.mart.orders import by_order, with_buyer
+from ordermart.operators.blocks import crowded_keys, join_in_blocks, with_blocks
 from ordermart.operators.frames import join_null_safe, stack
 from ordermart.sources.scratch import materialize
 from ordermart.sources.tables import Marketplace
@@ -58,7 +59,10 @@ def seller_rating_at_purchase(tables: Marketplace) -> DataFrame:
         .groupBy("order_id", F.col("review_creation_date").alias("day"))
         .agg(F.count("*").alias("reviews"), F.sum(repaired_score()).alias("points"))
     )
-    seller_scores = sales.drop("day").join(scores, "order_id")
+    crowded = crowded_keys(sales, "order_id")
+    scores, sellers = (with_blocks(rows, crowded, "order_id") for rows in (scores, sales))
+    seller_scores = join_in_blocks(scores, sellers.drop("day"), "order_id", deal_by="seller_id")
+
     earlier_days = (
         Window.partitionBy("seller_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     )

@@ -1,7 +1,7 @@
 """Broken links, repeated rows and out-of-range values in the source tables.
 
-No raw row is joined. Every table is first reduced to counts per order or per buyer; these are
-stacked and summed per id, and a link is broken where an id has rows on one side only.
+No raw row is joined. Each row becomes a few counts under its order or buyer id, these are summed
+per id across the tables, and a link is broken where an id has rows on one side only.
 """
 
 from pyspark.sql import DataFrame
@@ -11,18 +11,19 @@ from ordermart.operators.frames import stack, sum_by
 from ordermart.sources.schemas import ITEMS, ORDERS, PAYMENTS, REVIEWS, USERS
 from ordermart.sources.tables import Marketplace
 
-_CHILD_TABLES = (ITEMS, PAYMENTS, REVIEWS)
+# The tables that hang on an order, each with the name of its rule on values and what is valid.
+_CHILD_TABLES = {
+    ITEMS: ("bad_price", "price > 0"),
+    PAYMENTS: ("bad_installments", "payment_installments >= 1"),
+    REVIEWS: ("bad_score", "review_score BETWEEN 1 AND 5"),
+}
 
 # (table, rule) and how many of one id's rows break it. A table's name stands for its row count.
 _RULES_PER_ORDER = {
-    **{(table, "unknown_order"): f"if({ORDERS} IS NULL, {table}, 0)" for table in _CHILD_TABLES},
-    **{(table, "repeated_row"): f"{table} - distinct_{table}" for table in _CHILD_TABLES},
     (ORDERS, "no_items"): f"if({ITEMS} IS NULL, {ORDERS}, 0)",
     (ORDERS, "no_payment"): f"if({PAYMENTS} IS NULL, {ORDERS}, 0)",
-    (ITEMS, "bad_price"): "bad_price",
-    (PAYMENTS, "bad_installments"): "bad_installments",
-    (PAYMENTS, "tied_sequence"): "tied_sequence",
-    (REVIEWS, "bad_score"): "bad_score",
+    **{(table, "unknown_order"): f"if({ORDERS} IS NULL, {table}, 0)" for table in _CHILD_TABLES},
+    **{(table, rule): rule for table, (rule, _) in _CHILD_TABLES.items()},
 }
 _RULES_PER_BUYER = {
     (ORDERS, "unknown_buyer"): f"if({USERS} IS NULL, {ORDERS}, 0)",
@@ -35,56 +36,48 @@ _RULES_PER_BUYER = {
 
 def source_integrity_audit(tables: Marketplace) -> DataFrame:
     """One row per table and rule, with the number of rows that break it, zeros included."""
-    per_order = [
-        tables.orders.selectExpr("order_id", f"1 AS {ORDERS}"),
-        _distinct_rows(tables, ITEMS, "bad_price", "price > 0"),
-        _distinct_rows(tables, REVIEWS, "bad_score", "review_score BETWEEN 1 AND 5"),
-        _payment_numbers(tables),
-    ]
-    per_buyer = [
-        tables.orders.selectExpr("buyer_id", f"1 AS {ORDERS}"),
-        tables.users.selectExpr(
-            "buyer_id",
-            f"1 AS {USERS}",
-            "int(user_id IS NULL) AS null_user",
-            "int(region IS NULL) AS null_region",
-        ),
-    ]
-    order_findings = _findings(sum_by(stack(per_order), "order_id"), _RULES_PER_ORDER)
-    buyer_findings = _findings(sum_by(stack(per_buyer), "buyer_id"), _RULES_PER_BUYER)
-    return order_findings.unionByName(buyer_findings)
-
-
-def _distinct_rows(
-    tables: Marketplace, name: str, value_rule: str, is_valid: str, *kept: str
-) -> DataFrame:
-    """One row of counts for each set of identical rows in a child table."""
-    table = tables.table(name)
-    return (
-        table.groupBy(table.columns)
-        .agg(F.count("*").alias(name))
-        .selectExpr(
-            "order_id",
-            *kept,
-            name,
-            f"1 AS distinct_{name}",
-            f"if({is_valid}, 0, {name}) AS {value_rule}",
-        )
+    tables.verify()
+    return stack(
+        [
+            _findings(_counts_per_order(tables), _RULES_PER_ORDER),
+            _findings(_counts_per_buyer(tables), _RULES_PER_BUYER),
+            *(_repeated_rows(tables.table(name), name) for name in _CHILD_TABLES),
+            _tied_payments(tables.payments),
+        ]
     )
 
 
-def _payment_numbers(tables: Marketplace) -> DataFrame:
-    number = "payment_sequential"
-    rows = _distinct_rows(tables, PAYMENTS, "bad_installments", "payment_installments >= 1", number)
-    is_tied = f"order_id IS NOT NULL AND {number} IS NOT NULL AND {PAYMENTS} > 1"
-    return (
-        sum_by(rows, "order_id", number)
-        .withColumn("tied_sequence", F.expr(f"if({is_tied}, {PAYMENTS}, 0)"))
-        .drop(number)
+def _counts_per_order(tables: Marketplace) -> DataFrame:
+    counts = [tables.orders.selectExpr("order_id", f"1 AS {ORDERS}")]
+    for name, (rule, is_valid) in _CHILD_TABLES.items():
+        row_counts = (f"1 AS {name}", f"if({is_valid}, 0, 1) AS {rule}")
+        counts.append(tables.table(name).selectExpr("order_id", *row_counts))
+    return sum_by(stack(counts), "order_id")
+
+
+def _counts_per_buyer(tables: Marketplace) -> DataFrame:
+    orders = tables.orders.selectExpr("buyer_id", f"1 AS {ORDERS}")
+    users = tables.users.selectExpr(
+        "buyer_id",
+        f"1 AS {USERS}",
+        "int(user_id IS NULL) AS null_user",
+        "int(region IS NULL) AS null_region",
     )
+    return sum_by(stack([orders, users]), "buyer_id")
+
+
+def _repeated_rows(table: DataFrame, name: str) -> DataFrame:
+    copies = table.groupBy(table.columns).agg(F.count("*").alias(name))
+    return _findings(copies, {(name, "repeated_row"): f"{name} - 1"})
+
+
+def _tied_payments(payments: DataFrame) -> DataFrame:
+    numbers = payments.groupBy("order_id", "payment_sequential").agg(F.count("*").alias(PAYMENTS))
+    is_tie = f"order_id IS NOT NULL AND payment_sequential IS NOT NULL AND {PAYMENTS} > 1"
+    return _findings(numbers, {(PAYMENTS, "tied_sequence"): f"if({is_tie}, {PAYMENTS}, 0)"})
 
 
-def _findings(per_id: DataFrame, rules: dict[tuple[str, str], str]) -> DataFrame:
+def _findings(counts: DataFrame, rules: dict[tuple[str, str], str]) -> DataFrame:
     findings = ", ".join(
         f"""struct(
             '{table}' AS table_name,
@@ -94,4 +87,4 @@ def _findings(per_id: DataFrame, rules: dict[tuple[str, str], str]) -> DataFrame
         )"""
         for (table, rule), bad_rows in rules.items()
     )
-    return per_id.selectExpr(f"array({findings}) AS findings").selectExpr("inline(findings)")
+    return counts.selectExpr(f"array({findings}) AS findings").selectExpr("inline(findings)")

@@ -31,7 +31,8 @@ def payment_paths(orders: DataFrame, payments: DataFrame) -> DataFrame:
     )
     label = F.coalesce("position.payment_type", F.lit("?"))
     steps = scan_groups(steps, ["order_id"], ["position"], last_before={"previous": label})
-    new_run = F.when(~label.eqNullSafe(F.col("previous")), F.struct("position", label.alias("label")))
+    step = F.struct("position", label.alias("label"))
+    new_run = F.when(~label.eqNullSafe(F.col("previous")), step)
     paths = steps.groupBy("order_id").agg(
         F.array_join(F.sort_array(F.collect_list(new_run))["label"], " > ").alias("payment_path"),
         F.max("installments").alias("installments"),

@@ -70,7 +70,8 @@ def rolling_active_customers(orders: DataFrame, spans: tuple[int, ...] = (1, 7,
     next one. People then simply add up: they are counted per (day, how long it lasts), and only
     these counts are spread over the following days, with no distinct count over a sliding window.
     """
-    visits = orders.select("region", "user_id", date_of("order_purchase_ts").alias("day")).distinct()
+    day = date_of("order_purchase_ts").alias("day")
+    visits = orders.select("region", "user_id", day).distinct()
     next_day = F.lead("day").over(Window.partitionBy("region", "user_id").orderBy("day"))
     spells = materialize(
         visits.withColumn("lasts", F.least(F.date_diff(next_day, "day"), F.lit(max(spans))))

@@ -37,7 +37,7 @@ _READING = {
     "enforceSchema": False,
     "unescapedQuoteHandling": "RAISE_ERROR",
     # Spark reads "" as null unless null has a spelling of its own. Empty fields stay null.
-    "nullValue": "￿null￿",
+    "nullValue": "\uffffnull\uffff",
 }
 
 

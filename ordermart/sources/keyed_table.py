@@ -24,6 +24,8 @@ class KeyedTable:
     batch's id is committed together with its rows, so each batch takes effect exactly once. When
     change sets pile up they are folded into one, or into the base once they reach a quarter of its
     size; a large table is thus never rewritten for a small batch.
+
+    An instance sees the table as it first found it, together with its own writes.
     """
 
     def __init__(self, spark: SparkSession, location: str, keys: Sequence[str]):
@@ -47,7 +49,7 @@ class KeyedTable:
     @property
     def notes(self) -> dict[str, Any]:
         """What the job has recorded along with its writes."""
-        return self._properties["notes"]
+        return self._current.properties["notes"]
 
     def has_applied(self, batch: Batch) -> bool:
         """Whether the batch has already taken effect."""
@@ -55,8 +57,9 @@ class KeyedTable:
 
     def create(self, rows: DataFrame, batch: Batch | None = None, **notes: Any) -> None:
         """Make ``rows`` the whole content of the table."""
+        schema = rows.schema.jsonValue()
         self._version = self._output.publish(
-            rows.write.parquet, schema=rows.schema.jsonValue(), below=[], batch=batch, notes=notes
+            rows.write.parquet, schema=schema, builds_on=[], batch=batch, notes=notes
         )
 
     def upsert(
@@ -68,12 +71,13 @@ class KeyedTable:
         if not self.exists():
             self.create(rows, batch, **notes)
             return
+        # Of a key's entries the one with the highest step counts; a batch takes two steps.
         step = 2 * len(self._layers)
         changes = rows.selectExpr(*self._schema.names, f"{step + 1} AS _step", "true AS _present")
         if removing is not None:
             removals = removing.selectExpr(*self.keys, f"{step} AS _step", "false AS _present")
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._write_changes(changes, below=self._layers, batch=batch, notes=self.notes | notes)
+        self._write_changes(changes, builds_on=self._layers, batch=batch, notes=self.notes | notes)
         if len(self._layers) > _MAX_CHANGE_SETS:
             self._compact()
 
@@ -85,35 +89,35 @@ class KeyedTable:
                 return rows
             return join_null_safe(rows, matching, matching.columns, "left_semi")
 
-        base = wanted(self._read_layers(self._layers[:1], self._schema))
-        if len(self._layers) == 1:
+        base_folder, *change_folders = self._layers
+        base = wanted(self._read_layers([base_folder], self._schema))
+        if not change_folders:
             return base
-        changes = wanted(self._changes())
+        changes = wanted(self._read_changes(change_folders))
         untouched = join_null_safe(base, changes.select(self.keys), self.keys, "left_anti")
         changed = self._newest(changes).where("_present").select(base.columns)
         return untouched.unionByName(changed)
 
     @property
-    def _properties(self) -> dict[str, Any]:
-        if self._version is None:
-            self._version = self._output.require_current()
-        return self._version.properties
+    def _current(self) -> Version:
+        return self._version or self._output.require_current()
 
     @property
     def _schema(self) -> StructType:
-        return StructType.fromJson(self._properties["schema"])
+        return StructType.fromJson(self._current.properties["schema"])
 
     @property
     def _layers(self) -> list[str]:
         """The folders of the base and of the change sets on top of it, oldest first."""
-        return [*self._properties["below"], self._version.name]
+        version = self._current
+        return [*version.properties["builds_on"], version.name]
 
     def _read_layers(self, layers: list[str], schema: StructType) -> DataFrame:
         return self._spark.read.schema(schema).parquet(*map(self._output.folder.child, layers))
 
-    def _changes(self) -> DataFrame:
+    def _read_changes(self, layers: list[str]) -> DataFrame:
         schema = self._schema.add("_step", "integer").add("_present", "boolean")
-        return self._read_layers(self._layers[1:], schema)
+        return self._read_layers(layers, schema)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         values = [name for name in changes.columns if name not in self.keys]
@@ -122,7 +126,7 @@ class KeyedTable:
 
     def _write_changes(self, changes: DataFrame, **properties: Any) -> None:
         self._version = self._output.publish(
-            changes.write.parquet, **{**self._properties, **properties}
+            changes.write.parquet, **{**self._current.properties, **properties}
         )
 
     def _compact(self) -> None:
@@ -130,5 +134,5 @@ class KeyedTable:
         if sum(change_bytes) >= _MAX_CHANGE_SHARE * base_bytes:
             self.create(self.read(), self.last_batch, **self.notes)
         else:
-            folded = self._newest(self._changes()).withColumn("_step", F.lit(1))
-            self._write_changes(folded, below=self._layers[:1])
+            folded = self._newest(self._read_changes(self._layers[1:]))
+            self._write_changes(folded.withColumn("_step", F.lit(1)), builds_on=self._layers[:1])

@@ -58,8 +58,9 @@ class Marketplace:
         def open_table(name: str) -> DataFrame:
             if name == schemas.ORDERS:
                 return orders
-            key = "buyer_id" if name == schemas.USERS else "order_id"
-            return join_null_safe(self.table(name), orders.select(key), [key], "left_semi")
+            is_users = name == schemas.USERS
+            ids = orders.select("buyer_id").distinct() if is_users else orders.select("order_id")
+            return join_null_safe(self.table(name), ids, ids.columns, "left_semi")
 
         return Marketplace(open_table)
 

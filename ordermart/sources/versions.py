@@ -8,8 +8,8 @@ the current version when a small commit file appears in it::
     mart/v000002-51c7/part-*.parquet, _COMMIT      current
     mart/v000003-0be2/_temporary/                  stopped, never read
 
-Nothing is deleted; how long replaced versions stay is up to the owner of the storage. One job at
-a time may write to a location.
+Nothing is ever deleted here; :meth:`VersionedOutput.unused` tells the owner of the storage what
+may go. One job at a time may write to a location.
 """
 
 import json
@@ -29,7 +29,10 @@ _VERSION_GLOB = "v" + "[0-9]" * 6 + "*-*"
 
 @dataclass(frozen=True)
 class Version:
-    """A complete output: its folder and what the writing job recorded about it."""
+    """A complete output: its folder and what the writing job recorded about it.
+
+    The property ``builds_on`` names earlier versions whose files are still part of this one.
+    """
 
     name: str
     path: str
@@ -41,6 +44,7 @@ class VersionedOutput:
 
     def __init__(self, spark: SparkSession, location: str):
         self.folder = Folder(spark, location)
+        self._last_number: int | None = None
 
     def current(self) -> Version | None:
         """The newest complete version, if there is one."""
@@ -60,12 +64,24 @@ class VersionedOutput:
 
     def publish(self, write: Callable[[str], None], **properties: Any) -> Version:
         """Let ``write`` fill a new folder, then make that folder the current version."""
-        number = 1 + max(map(_number, self._names_newest_first()), default=0)
-        name = f"v{number:06d}-{uuid.uuid4().hex[:4]}"
+        if self._last_number is None:
+            self._last_number = max(map(_number, self._names_newest_first()), default=0)
+        self._last_number += 1
+        name = f"v{self._last_number:06d}-{uuid.uuid4().hex[:4]}"
         write(self.folder.child(name))
         self.folder.write_text(f"{name}/{_COMMIT_FILE}", json.dumps(properties))
         return Version(name, self.folder.child(name), properties)
 
+    def unused(self) -> list[str]:
+        """The folders of replaced and abandoned versions, which no new reader will open."""
+        current = self.require_current()
+        needed = current.properties.get("builds_on", [])
+        return [
+            self.folder.child(name)
+            for name in reversed(self._names_newest_first())
+            if _number(name) < _number(current.name) and name not in needed
+        ]
+
     def _names_newest_first(self) -> list[str]:
         return sorted(self.folder.names(_VERSION_GLOB), key=_number, reverse=True)
 

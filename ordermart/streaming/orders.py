@@ -35,7 +35,8 @@ class CleanReviewsJob(StatefulJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         version = F.struct("review_creation_date", "review_answer_timestamp", "review_score")
-        latest = stream.where(_IS_IDENTIFIED).groupBy(*self.keys).agg(F.max(version).alias("latest"))
+        reviews = stream.where(_IS_IDENTIFIED).groupBy(*self.keys)
+        latest = reviews.agg(F.max(version).alias("latest"))
         return latest.select(*self.keys, "latest.*").select(
             *self.keys,
             repaired_score().alias("review_score"),

@@ -58,9 +58,8 @@ class CancelRateAlertsJob(MergingJob):
     def totals_of(self, batch: DataFrame) -> DataFrame:
         days = daily_orders(self._tables.replacing(market_orders=batch)).where("region IS NOT NULL")
         starts = F.sequence(F.date_sub("purchase_date", self._window_days - 1), "purchase_date")
-        return self.merge(
-            days.select("region", F.explode(starts).alias("window_start"), "orders", "canceled_orders")
-        )
+        windows = days.withColumn("window_start", F.explode(starts))
+        return self.merge(windows.select(*self.keys, "orders", "canceled_orders"))
 
     def merge(self, totals: DataFrame) -> DataFrame:
         return sum_by(totals, *self.keys)

@@ -52,7 +52,7 @@ _REGIONS = {
     " две\nстроки ": 14,
     "": 9,
     None: 8,
-    "Север ": 3,
+    "Север\u00a0": 3,
     "СЕВЕР": 2,
 }
 _STATUSES = {DELIVERED: 60, CANCELED: 20, PENDING: 10, None: 4, "Доставлен": 3, "Отменено ": 3}

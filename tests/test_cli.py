@@ -43,6 +43,13 @@ def test_run_stores_parquet_or_csv(spark, command, tmp_path):
     assert file.read_text().split() == ["region,cnt", "North,5", "East,3", "South,3"]
 
 
+def test_unused_lists_all_but_the_current_version(command, tmp_path, capsys):
+    for _ in range(2):
+        command("run", "payment_rows")
+    main(["unused", str(tmp_path)])
+    assert capsys.readouterr().out.split() == [str(min(tmp_path.iterdir()))]
+
+
 def test_publish_takes_the_mart_settings(spark, command, tmp_path):
     command("publish", "--all-regions", "--keep-unrated")
     mart = read_mart(spark, tmp_path / "mart")

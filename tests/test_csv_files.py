@@ -64,7 +64,7 @@ def test_the_bytes_of_an_export(spark, tmp_path):
 
 def test_awkward_text_comes_back_unchanged(spark, tmp_path):
     texts = [None, "", " ", "007", "null", "#", '"', '""', "\\", 'a\\"b', "a,b", "\t"]
-    texts += ["a\nb", "a\r\nb", "a\rb", "ё", "нет ", "﻿x", "я" * 50_000]
+    texts += ["a\nb", "a\r\nb", "a\rb", "е\u0308", "нет\u00a0", "\ufeffx", "я" * 50_000]
     frame = small_frame(spark, [(text, text) for text in texts], "first string, last string")
     write_result_csv(frame, tmp_path)
     assert tuples_of(read_result_csv(spark, tmp_path, frame.schema)) == tuples_of(frame)

@@ -58,7 +58,9 @@ def assert_overlap(row: dict, either: int, both: int) -> None:
 def test_sketches_keep_their_accuracy_and_size_with_a_million_people(spark):
     def quarter(first_user: int, last_user: int, start: str):
         return spark.range(first_user, last_user).selectExpr(
-            "string(id) AS user_id", "'North' AS region", f"TIMESTAMP_NTZ '{start}' AS order_purchase_ts"
+            "string(id) AS user_id",
+            "'North' AS region",
+            f"TIMESTAMP_NTZ '{start}' AS order_purchase_ts",
         )
 
     made_up = quarter(0, 520_000, "2023-01-01").union(quarter(490_000, 1_000_000, "2023-10-01"))
@@ -114,7 +116,8 @@ def assert_interval(row: dict, values: list[float]) -> None:
     assert row["std_error"] >= 0 and row["ci_low"] <= row["ci_high"]
     if len(values) >= 100:
         assert row["std_error"] == pytest.approx(error, rel=0.2)
-        for reach in (row["avg_costs_per_order"] - row["ci_low"], row["ci_high"] - row["avg_costs_per_order"]):
+        centre = row["avg_costs_per_order"]
+        for reach in (centre - row["ci_low"], row["ci_high"] - centre):
             assert 0.8 * error <= reach <= 3.5 * error
 
 
@@ -142,7 +145,8 @@ def test_intervals_of_odd_regions_do_not_depend_on_row_order(spark):
 @runs("offer_test_split", "sf0.1", "messy")
 def test_trial_arms_are_balanced_in_size_and_spending(result):
     people = select(
-        "SELECT user_id, main_region, total_orders, total_order_costs::DOUBLE FROM person_feature_rollup",
+        """SELECT user_id, main_region, total_orders, total_order_costs::DOUBLE
+        FROM person_feature_rollup""",
         result.data_dir,
         uses="person_feature_rollup",
     )

@@ -89,7 +89,8 @@ def test_regions_that_tie_are_taken_by_name(spark, tmp_path):
 
 def test_the_null_region_takes_a_place_but_has_no_rows(spark, tmp_path):
     mart = user_feature_mart(example_with_null("region", "North").load(spark, tmp_path))
-    assert tuples_of(mart, "user_id", "region") == [("u1", "South"), ("u3", "South"), ("u4", "East")]
+    customers = tuples_of(mart, "user_id", "region")
+    assert customers == [("u1", "South"), ("u3", "South"), ("u4", "East")]
 
 
 def test_unidentified_people_have_no_cancellations_and_no_transfer_flag(spark, tmp_path):
@@ -123,8 +124,8 @@ def test_the_first_payment_goes_by_number_then_type_with_nulls_last(spark, tmp_p
 
 def test_half_a_cent_goes_away_from_zero(spark, tmp_path):
     shop = Shop()
-    for number, (user, price) in enumerate([("up", 1), ("up", 1.01), ("down", -1), ("down", -1.01)]):
-        shop.order(f"o{number}", user, items=[(price, 0)])
+    for user, price in [("up", 1), ("up", 1.01), ("down", -1), ("down", -1.01)]:
+        shop.order(f"costing {price}", user, items=[(price, 0)])
     mart = user_feature_mart(shop.load(spark, tmp_path))
     means = dict(tuples_of(mart, "user_id", "avg_order_cost"))
     assert means == {"up": money(1.01), "down": money(-1.01)}

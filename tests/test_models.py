@@ -46,7 +46,9 @@ CLASSIFIERS = {
             order_purchase_ts > began + INTERVAL 24 HOUR
             AND order_purchase_ts <= began + INTERVAL 180 DAY
         )::INT
-        FROM (SELECT *, min(order_purchase_ts) OVER (PARTITION BY user_id) AS began FROM placed_orders)
+        FROM (
+            SELECT *, min(order_purchase_ts) OVER (PARTITION BY user_id) AS began FROM placed_orders
+        )
         WHERE user_id IS NOT NULL AND began >= DATE '2024-01-01' AND began < DATE '2024-07-01'
         GROUP BY user_id""",
         0.59,
@@ -97,7 +99,9 @@ def test_delivery_times_beat_the_usual_time(result):
 def test_the_cost_regression_equals_a_direct_fit(result):
     observations = np.array(
         select(
-            """WITH input AS (FROM customer_feature_mart WHERE user_id IS NOT NULL AND avg_order_cost > 0)
+            """WITH input AS (
+                FROM customer_feature_mart WHERE user_id IS NOT NULL AND avg_order_cost > 0
+            )
             SELECT ln(avg_order_cost), 1, used_installments, used_money_transfer,
                 num_orders_with_promo > 0, ln(total_orders),
                 region = (SELECT region FROM input GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
@@ -216,7 +220,8 @@ def test_the_outcomes_of_scored_orders_do_not_affect_their_scores(spark, tmp_pat
         scored = orders.cancellation_risk(altered, CUTOFF, tmp_path)
     elif result.name == "low_rating_model":
         unreviewed = tables.reviews.join(tables.orders.where(LATER), "order_id", "left_anti")
-        scored = orders.low_rating_risk(tables.replacing(order_reviews=unreviewed), CUTOFF, tmp_path)
+        altered = tables.replacing(order_reviews=unreviewed)
+        scored = orders.low_rating_risk(altered, CUTOFF, tmp_path)
     else:
         scored = orders.delivery_time_estimate(later_become(**delays), CUTOFF, tmp_path)
 
@@ -232,7 +237,8 @@ def test_a_stored_model_brings_its_features_and_copes_with_the_unseen(spark, tmp
     fit_regressor(training, features, "2 * size + if(place = 'far', 6, 0)", tmp_path)
     rows = [(1, "far"), (1, "near"), (None, "near"), (1, "unseen"), (1, None)]
     unseen = small_frame(spark, rows, "size int, place string")
-    predicted = {row[:2]: row[2] for row in tuples_of(StoredModel(spark, tmp_path).predict(unseen, "y"))}
+    scored = StoredModel(spark, tmp_path).predict(unseen, "predicted")
+    predicted = {row[:2]: row[2] for row in tuples_of(scored)}
     assert [predicted[row] for row in rows[:3]] == pytest.approx([8, 2, 0], abs=0.1)
     assert all(2 < predicted[row] < 8 for row in rows[3:])
 
@@ -339,7 +345,8 @@ def test_uplift_recovers_effects_that_were_planted(spark, tmp_path):
         region = pick.choice(["North", "South"])
         for visit in range(12):
             financed, promo = pick.random() < 0.5, pick.random() < 0.5
-            cost = 100 * pick.lognormvariate(0, 0.2) * (1.5 if financed and region == "North" else 1)
+            usual_cost = 150 if financed and region == "North" else 100
+            cost = usual_cost * pick.lognormvariate(0, 0.2)
             shop.order(
                 f"o{person}-{visit}",
                 f"u{person}",

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ordermart.operators import itemsets
+from ordermart.operators import blocks
 from ordermart.operators.frames import join_null_safe, small_frame
 from ordermart.operators.graph import connected_components, pagerank
 from ordermart.operators.ordered import MIN_SLICE_ROWS_SETTING, scan_groups
@@ -77,6 +77,13 @@ def test_a_single_group_is_walked_by_many_tasks(spark):
     assert max(sizes) < 200_000 / 6
 
 
+def test_a_group_can_be_cut_for_thousands_of_tasks(spark):
+    rows = spark.range(60_000, numPartitions=2).selectExpr("'hot' AS name", "id")
+    with settings(spark, {**SLICING, "spark.sql.shuffle.partitions": "4000"}):
+        scanned = scan_groups(rows, ["name"], ["id"], sum_before={"place": F.lit(1)})
+        assert scanned.where("place = id").count() == 60_000
+
+
 def test_a_null_safe_join_between_aggregations_has_its_hot_key_split(spark):
     rows = spark.range(300_000, numPartitions=8).selectExpr(
         "if(id % 3 = 0, 0, id % 5000) AS key", "xxhash64(id) AS value"
@@ -131,7 +138,7 @@ def test_a_quantile_outside_the_range_is_refused(spark):
 
 @pytest.mark.parametrize("min_baskets", [2, 4])
 def test_frequent_itemsets_with_several_bulk_baskets(spark, monkeypatch, min_baskets):
-    monkeypatch.setattr(itemsets, "BLOCK_ITEMS", 4)
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 4)
     pick = random.Random(5)
     sizes = [24, 12, 12, 9, 5, *(pick.randint(1, 4) for _ in range(60))]
     baskets = [sorted({0, *pick.sample(range(24), size)}) for size in sizes]
@@ -149,7 +156,8 @@ def test_a_basket_of_everything_is_counted_but_not_paired_up(spark):
     everything = spark.range(200_000).selectExpr("-1L AS basket", "id AS item")
     couples = spark.range(200_000).selectExpr("id div 2 AS basket", "id AS item")
     pairs = Baskets(everything.union(couples)).pairs()
-    assert pairs.count() == pairs.where("a % 2 = 0 AND b = a + 1 AND together = 2").count() == 100_000
+    right = pairs.where("a % 2 = 0 AND b = a + 1 AND together = 2")
+    assert pairs.count() == right.count() == 100_000
 
 
 def test_connected_components_of_a_long_chain_a_hub_and_a_ring(spark):

@@ -112,7 +112,8 @@ def test_the_refreshed_mart_follows_the_regions_and_takes_in_late_changes(spark,
     data_dir = shop.write(tmp_path / "second")
     mart.refresh(load_tables(spark, data_dir))
     assert {region for (region,) in tuples_of(mart.read(), "region")} == {"North", "South", "East"}
-    assert_matches_definition(durations_as_seconds(mart.read()), "mart_incremental_refresh", data_dir)
+    refreshed = durations_as_seconds(mart.read())
+    assert_matches_definition(refreshed, "mart_incremental_refresh", data_dir)
 
     with pytest.raises(ValueError, match="other settings"):
         other = RefreshedMart(spark, tmp_path / "out", MartConfig(top_regions=2))
@@ -126,7 +127,8 @@ def test_a_long_backlog_is_refreshed_in_several_plans(spark, data_dirs, tmp_path
     mart.refresh(tables)
     assert len(committed_versions(tmp_path / "plans")) == 2
     changed = tables.replacing(market_orders=apply_changes(tables.orders, tables.changes))
-    assert_same_rows(tuples_of(mart.read()), tuples_of(user_feature_mart(changed, WHOLE_MARKETPLACE)))
+    rebuilt = user_feature_mart(changed, WHOLE_MARKETPLACE)
+    assert_same_rows(tuples_of(mart.read()), tuples_of(rebuilt))
 
 
 @runs("mart_snapshot_backfill", "sf0.001", "messy")
@@ -138,7 +140,8 @@ def test_each_snapshot_is_the_mart_of_the_orders_before_it(result):
             WITH market_orders AS (FROM market_orders WHERE order_purchase_ts < DATE '{day}')
             FROM ({sql_definition("customer_feature_mart")})
         """
-        expected += [(day, *row.values()) for row in run_sql(statement, result.data_dir).to_pylist()]
+        mart = run_sql(statement, result.data_dir).to_pylist()
+        expected += [(day, *row.values()) for row in mart]
     assert_same_rows([tuple(row.values()) for row in result.rows], expected)
 
 

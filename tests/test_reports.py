@@ -109,6 +109,7 @@ def test_the_top_customer_export_starts_with_the_highest_cost(spark, data_dirs,
     report = reports.TOP_CUSTOMERS
     report.export(user_feature_mart(load_tables(spark, data_dirs["sf0.01"])), tmp_path)
     assert len(list(tmp_path.glob("v*/*.csv"))) == 1
-    costs = [row["avg_order_cost"] for row in rows_of(read_result_csv(spark, tmp_path, report.schema))]
+    records = rows_of(read_result_csv(spark, tmp_path, report.schema))
+    costs = [record["avg_order_cost"] for record in records]
     assert len(costs) == 15
     assert costs == sorted(costs, reverse=True)

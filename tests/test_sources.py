@@ -15,7 +15,7 @@ from ordermart.sources.keyed_table import KeyedTable
 from ordermart.sources.schemas import ITEMS, ORDERS, PAYMENTS, SCHEMAS
 from ordermart.sources.scratch import materialize, shared_folder
 from ordermart.sources.tables import SourceSchemaError, table_path
-from ordermart.sources.versions import read_table, store_table
+from ordermart.sources.versions import VersionedOutput, read_table, store_table
 from tests.marketplaces import worked_example
 from tests.support import stopped_before_commit, tuples_of
 
@@ -60,7 +60,7 @@ def test_a_missing_table_is_named(spark, tmp_path):
         (ORDERS, "order_purchase_ts", pa.timestamp("ms", "UTC")),
     ],
 )
-def test_a_narrower_type_is_read_without_change(spark, data_dirs, tmp_path, table, column, stored_as):
+def test_a_narrower_type_is_read_unchanged(spark, data_dirs, tmp_path, table, column, stored_as):
     narrower = load_tables(spark, example_with(tmp_path, table, column, stored_as)).table(table)
     assert narrower.schema == SCHEMAS[table]
     assert tuples_of(narrower) == tuples_of(load_tables(spark, data_dirs["example"]).table(table))
@@ -126,7 +126,10 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, monkeypatch, m
         rows = tuples_of(table.read())
         assert (len(rows), dict(rows)) == (len(expected), expected)
 
-    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+    in_use = {Path(file).parent.name for file in table.read().inputFiles()}
+    unused = {Path(folder).name for folder in VersionedOutput(spark, tmp_path).unused()}
+    assert len(in_use) <= 3
+    assert unused == {folder.name for folder in tmp_path.iterdir()} - in_use
     wanted = small_frame(spark, [(key,) for key in keys[:4] * 2], "key string")
     found = dict(tuples_of(table.read(matching=wanted)))
     assert found == {key: value for key, value in expected.items() if key in keys[:4]}
