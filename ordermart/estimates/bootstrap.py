@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.numbers import ratio
-from ordermart.operators.frames import spread
 
 _BUCKETS = 4096
 _MAX_DRAWS = 12
@@ -45,7 +44,8 @@ def region_cost_intervals(
 
     drawn_deviation, drawn_rows = F.expr("sum(draws * deviation)"), F.expr("sum(draws * rows)")
     shifts = (
-        spread(buckets, "lot")
+        # Few rows are about to become many, so they are spread over all cores first.
+        buckets.repartition(mart.sparkSession.sparkContext.defaultParallelism, "lot")
         .selectExpr("*", f"explode(sequence(1, {int(resamples)})) AS resample")
         .withColumn("ticket", F.xxhash64("lot", "resample"))
         .withColumn("draws", _poisson_draws(F.col("ticket")))

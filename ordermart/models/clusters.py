@@ -1,5 +1,7 @@
 """Behavioural customer segments, learned from the mart by k-means."""
 
+import math
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermart.concurrency import for_each_concurrently
 from ordermart.mart.breakdowns import known_people
-from ordermart.operators.frames import small_frame, spread
+from ordermart.operators.frames import small_frame
 from ordermart.sources.scratch import cached, materialize
 from ordermart.sources.versions import store_table
 
@@ -21,6 +23,7 @@ _FEATURES = {
 _MODEL = "feature string, mean double, deviation double, centres array<double>"
 # Sums differ in their last bits from run to run; the stored model must not.
 _DECIMALS = 10
+_CUSTOMERS_PER_TASK = 500_000
 
 Scales = dict[str, tuple[float, float]]
 
@@ -48,8 +51,9 @@ def fit_clusters(customers: DataFrame, k: int, starts: int = 3) -> DataFrame:
         return small_frame(spark, [], _MODEL)
 
     # The seeded start draws by position, so the points are put in an order of their own.
+    tasks = math.ceil(customers.count() / _CUSTOMERS_PER_TASK)
     distinct = customers.groupBy(*_FEATURES).agg(F.count("*").alias("weight"))
-    distinct = spread(distinct, F.xxhash64(*_FEATURES)).sortWithinPartitions(*_FEATURES)
+    distinct = distinct.repartition(tasks, F.xxhash64(*_FEATURES)).sortWithinPartitions(*_FEATURES)
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
     points = assembler.transform(_standardised(distinct, scales)).select("features", "weight")
     with cached(points) as points:

@@ -2,13 +2,13 @@
 
 Adaptive execution splits a join by the bytes that go in, so it overlooks a key whose few megabytes
 multiply into billions of rows. Here such a key's rows on one side are dealt into blocks, the other
-side's rows are repeated for each block, and every block is a join key of its own.
+side's rows are repeated for each block, and every block is a join key of its own. No row then has
+more than about ``BLOCK_ROWS`` partners, and the bytes that go in are a fair measure of the work.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.frames import spread
 from ordermart.sources.scratch import materialize
 
 BLOCK_ROWS = 64
@@ -30,5 +30,4 @@ def join_in_blocks(repeated: DataFrame, dealt: DataFrame, key: str, deal_by: str
     every_block = repeated.withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
     one_block = dealt.withColumn("block", F.pmod(F.hash(deal_by), F.col("blocks"))).drop("blocks")
     # Spark's size estimates overlook the explode, so it must not choose a broadcast by them.
-    joined = spread(every_block, key, "block").join(one_block.hint("merge"), [key, "block"])
-    return joined.drop("block")
+    return every_block.join(one_block.hint("merge"), [key, "block"]).drop("block")

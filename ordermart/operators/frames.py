@@ -41,19 +41,6 @@ def overall(frame: DataFrame, aggregate: Column) -> Column:
     return frame.select(aggregate).scalar()
 
 
-def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
-    """Hash a frame over all shuffle partitions, for a step that makes many rows out of few.
-
-    Adaptive execution judges a stage by its input and would run such a step in very few tasks.
-    """
-    return frame.repartition(shuffle_partitions(frame.sparkSession), *keys)
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session spreads a large shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows at hand, such as a model's parameters, as a frame that needs no Python worker."""
     fields = StructType.fromDDL(schema)

@@ -24,8 +24,8 @@ class Folder:
         """Whether the entry exists."""
         return self._files.exists(self._entry(name))
 
-    def bytes_in(self, name: str) -> int:
-        """The size of everything under an entry."""
+    def size(self, name: str = "") -> int:
+        """The bytes under an entry, or under the whole folder."""
         return self._files.getContentSummary(self._entry(name)).getLength()
 
     def read_text(self, name: str) -> str:

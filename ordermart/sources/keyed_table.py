@@ -130,7 +130,7 @@ class KeyedTable:
         )
 
     def _compact(self) -> None:
-        base_bytes, *change_bytes = map(self._output.folder.bytes_in, self._layers)
+        base_bytes, *change_bytes = map(self._output.folder.size, self._layers)
         if sum(change_bytes) >= _MAX_CHANGE_SHARE * base_bytes:
             self.create(self.read(), self.last_batch, **self.notes)
         else:

@@ -8,6 +8,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.session import session_settings
 from ordermart.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -50,18 +51,27 @@ def materialize(frame: DataFrame, label: str = "step") -> DataFrame:
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
+def cached(frame: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
     """Keep a frame on the executors for the length of a block; lost parts are recomputed.
 
-    It is computed on entry, so that joins inside the block are planned on its real size.
+    If ``eager``, it is computed on entry, so that joins in the block are planned on its real size.
     """
-    frame = frame.persist()
+    # Otherwise even a tiny batch keeps every shuffle partition, and is written as that many files.
+    may_shrink = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with session_settings(frame.sparkSession, may_shrink):
+        frame = frame.persist()
     try:
-        frame.write.format("noop").mode("append").save()
+        if eager:
+            compute(frame)
         yield frame
     finally:
         frame.unpersist()
 
 
+def compute(frame: DataFrame) -> None:
+    """Run a frame for its side effects and discard the rows."""
+    frame.write.format("noop").mode("append").save()
+
+
 def _unique(label: str) -> str:
     return f"{label}-{uuid.uuid4().hex[:12]}"

@@ -4,10 +4,13 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.sources.files import Folder
 from ordermart.sources.schemas import SCHEMAS
 from ordermart.sources.scratch import scratch_path
 from ordermart.sources.tables import read_source_table, table_path
 
+_BYTES_PER_STATE_PARTITION = 256 * 2**20
+
 
 def read_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -31,3 +34,9 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int =
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
         rows = spark.read.schema(rows.schema).parquet(folder)
     return read_stream(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
+
+
+def state_partitions_for(spark: SparkSession, data_dir: str, table: str) -> int:
+    """Enough state partitions to remember all of a table, and at least one for each core."""
+    size = Folder(spark, table_path(data_dir, table)).size()
+    return max(math.ceil(size / _BYTES_PER_STATE_PARTITION), spark.sparkContext.defaultParallelism)

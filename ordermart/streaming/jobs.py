@@ -7,14 +7,13 @@ adaptive execution, to split a hot join key and to avoid shuffling a static tabl
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ordermart.session import session_settings
 from ordermart.sources.keyed_table import KeyedTable
-from ordermart.sources.scratch import cached
+from ordermart.sources.scratch import cached, compute
 
 # State that never expires belongs on disk rather than on the executors' heap.
 _STATE_DEFAULTS = {
@@ -51,13 +50,11 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Process what has arrived and stop, or go on at an interval such as ``"1 minute"``."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _session_defaults(self.spark, _STATE_DEFAULTS):
-            return [
-                sink.trigger(**trigger).start(
-                    checkpointLocation=f"{self.location}/checkpoints/{name}"
-                )
-                for name, sink in self.sinks(stream).items()
-            ]
+        checkpoints = f"{self.location}/checkpoints"
+        return [
+            sink.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
+            for name, sink in self.sinks(stream).items()
+        ]
 
     def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
         """:meth:`start` the job, wait for it to end and return the table."""
@@ -76,12 +73,28 @@ class StreamJob(ABC):
 
 
 class StatefulJob(StreamJob):
-    """A job whose :meth:`transform` is a streaming aggregation that emits the changed rows."""
+    """A job whose :meth:`transform` is a streaming aggregation that emits the changed rows.
+
+    The number of ``state_partitions`` is fixed for good at the first start. It defaults to the
+    session's shuffle partitions, and every batch pays a little for each of them.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, state_partitions: int | None = None):
+        super().__init__(spark, location)
+        self._state_partitions = state_partitions
+
+    def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+        spark = stream.sparkSession
+        settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+        if self._state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self._state_partitions)
+        with session_settings(spark, settings):
+            return super().start(stream, every)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has_applied(batch_id):
             # The state store moves on only if the batch is computed, even when it is a replay.
-            batch.write.format("noop").mode("append").save()
+            compute(batch)
         self.table.upsert(batch, batch_id)
 
 
@@ -109,15 +122,14 @@ class MergingJob(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self._totals.has_applied(batch_id):
             return
-        with cached(self.totals_of(batch)) as added:
-            merged = self.merge(with_stored_rows(added, self._totals)).persist()
-            try:
-                # The totals go last: a replay after a stop in between starts from the old ones.
-                removing = merged if self.withdraws_rows else None
-                self.table.upsert(self.finish(merged), batch_id, removing)
-                self._totals.upsert(merged, batch_id)
-            finally:
-                merged.unpersist()
+        with (
+            cached(self.totals_of(batch)) as added,
+            cached(self.merge(with_stored_rows(added, self._totals)), eager=False) as merged,
+        ):
+            # The totals go last: a replay after a stop in between starts from the old ones.
+            removing = merged if self.withdraws_rows else None
+            self.table.upsert(self.finish(merged), batch_id, removing)
+            self._totals.upsert(merged, batch_id)
 
 
 def with_stored_rows(rows: DataFrame, table: KeyedTable) -> DataFrame:
@@ -125,16 +137,3 @@ def with_stored_rows(rows: DataFrame, table: KeyedTable) -> DataFrame:
     if not table.exists():
         return rows
     return rows.unionByName(table.read(matching=rows.select(table.keys)))
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Fill in settings that the user has not made; a query copies them when it starts."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

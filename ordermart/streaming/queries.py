@@ -7,7 +7,7 @@ from ordermart.sources.schemas import CHANGES, ORDERS, PAYMENTS, REVIEWS
 from ordermart.sources.scratch import scratch_path
 from ordermart.sources.tables import load_tables
 from ordermart.streaming.customers import CustomerMartJob, PurchaseSessionsJob
-from ordermart.streaming.inputs import replay_table
+from ordermart.streaming.inputs import replay_table, state_partitions_for
 from ordermart.streaming.orders import (
     CleanReviewsJob,
     PaymentProfileJob,
@@ -49,13 +49,15 @@ def stream_order_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_payment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's payment profile, kept current from the payment stream."""
-    job = PaymentProfileJob(spark, scratch_path(spark, "payment-profiles"))
+    partitions = state_partitions_for(spark, data_dir, PAYMENTS)
+    job = PaymentProfileJob(spark, scratch_path(spark, "payment-profiles"), partitions)
     return job.run(replay_table(spark, data_dir, PAYMENTS))
 
 
 def stream_review_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review stream landed as one current, repaired version per review and order."""
-    job = CleanReviewsJob(spark, scratch_path(spark, "clean-reviews"))
+    partitions = state_partitions_for(spark, data_dir, REVIEWS)
+    job = CleanReviewsJob(spark, scratch_path(spark, "clean-reviews"), partitions)
     return job.run(replay_table(spark, data_dir, REVIEWS))
 
 

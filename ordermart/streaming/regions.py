@@ -94,17 +94,23 @@ class StatusCountsJob(StreamJob):
             return
         incoming = _standings(newest_changes(batch), self._tables.restricted_to(batch).users)
         with cached(incoming) as incoming, cached(superseding(incoming, self._orders)) as newer:
-            moves = newer.selectExpr(
-                """stack(2,
-                    region, order_status, orders,
-                    stored.region, stored.order_status, -zeroifnull(stored.orders)
-                ) AS (region, order_status, orders)"""
-            )
-            counts = sum_by(with_stored_rows(sum_by(moves, *self.keys), self.table), *self.keys)
             # The orders go last: a replay after a stop in between starts from the old ones.
-            self.table.upsert(counts.where("orders > 0"), batch_id, counts.where("orders = 0"))
+            self._recount(newer, batch_id)
             self._orders.upsert(newer, batch_id)
 
+    def _recount(self, newer: DataFrame, batch_id: int) -> None:
+        """Count each changed order where it is now, and uncount it where it was stored."""
+        moves = newer.selectExpr(
+            """stack(2,
+                region, order_status, orders,
+                stored.region, stored.order_status, -zeroifnull(stored.orders)
+            ) AS (region, order_status, orders)"""
+        )
+        # There is one row per region and status, so the table is simply written anew.
+        if not self.table.has_applied(batch_id):
+            counts = sum_by(moves.unionByName(self.table.read()), *self.keys)
+            self.table.create(counts.where("orders > 0"), batch_id)
+
 
 def _standings(changes: DataFrame, users: DataFrame) -> DataFrame:
     """Where each order is counted after a change; ``orders`` is 0 for a deleted one."""

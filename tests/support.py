@@ -182,22 +182,6 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
         assert same, f"{got} != {wanted}"
 
 
-@contextmanager
-def settings(spark: SparkSession, overrides: dict[str, str]):
-    """Run a block under other session settings."""
-    before = {name: spark.conf.get(name, None) for name in overrides}
-    for name, value in overrides.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def plan_of(frame: DataFrame) -> str:
     """The physical plan; once the frame has run, the one that adaptive execution settled on."""
     return frame._jdf.queryExecution().executedPlan().toString()

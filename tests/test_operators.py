@@ -14,7 +14,8 @@ from ordermart.operators.graph import connected_components, pagerank
 from ordermart.operators.ordered import MIN_SLICE_ROWS_SETTING, scan_groups
 from ordermart.operators.quantiles import exact_quantiles
 from ordermart.products.baskets import Baskets
-from tests.support import assert_same_rows, exact_pagerank, plan_of, settings, tuples_of
+from ordermart.session import session_settings
+from tests.support import assert_same_rows, exact_pagerank, plan_of, tuples_of
 
 SLICING = {MIN_SLICE_ROWS_SETTING: "3"}
 
@@ -37,7 +38,7 @@ def skewed_rows(size: int = 400) -> list[tuple]:
 def test_scan_groups(spark, descending, session):
     rows = skewed_rows()
     value = F.col("value")
-    with settings(spark, session):
+    with session_settings(spark, session):
         scanned = scan_groups(
             small_frame(spark, rows, "name string, position int, value int"),
             ["name"],
@@ -67,7 +68,7 @@ def test_a_single_group_is_walked_by_many_tasks(spark):
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with settings(spark, many_tasks):
+    with session_settings(spark, many_tasks):
         scanned = scan_groups(rows, ["name"], ["id"], sum_before={"place": F.lit(1)})
         tasks = scanned.groupBy(F.spark_partition_id().alias("task")).agg(
             F.count("*").alias("rows"), F.expr("count_if(place != id) AS wrong")
@@ -79,7 +80,7 @@ def test_a_single_group_is_walked_by_many_tasks(spark):
 
 def test_a_group_can_be_cut_for_thousands_of_tasks(spark):
     rows = spark.range(60_000, numPartitions=2).selectExpr("'hot' AS name", "id")
-    with settings(spark, {**SLICING, "spark.sql.shuffle.partitions": "4000"}):
+    with session_settings(spark, {**SLICING, "spark.sql.shuffle.partitions": "4000"}):
         scanned = scan_groups(rows, ["name"], ["id"], sum_before={"place": F.lit(1)})
         assert scanned.where("place = id").count() == 60_000
 
@@ -95,7 +96,7 @@ def test_a_null_safe_join_between_aggregations_has_its_hot_key_split(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
-    with settings(spark, small_thresholds):
+    with session_settings(spark, small_thresholds):
         least = rows.groupBy("key").agg(F.min("value").alias("least"))
         joined = join_null_safe(rows, least, ["key"]).where("value > least").groupBy("key").count()
         assert sum(count for _, count in joined.collect()) == 300_000 - 5000
@@ -106,7 +107,7 @@ def test_a_null_safe_join_between_aggregations_has_its_hot_key_split(spark):
 def test_exact_quantiles(spark, interpolate, method):
     rows = skewed_rows()
     shares = {"least": 0, "low": 0.125, "median": 0.5, "high": 0.75, "greatest": 1}
-    with settings(spark, SLICING):
+    with session_settings(spark, SLICING):
         found = exact_quantiles(
             small_frame(spark, rows, "name string, position int, value double"),
             ["name"],

@@ -8,8 +8,9 @@ from ordermart import MartConfig, load_tables, user_feature_mart
 from ordermart.config import Bands
 from ordermart.mart import reports
 from ordermart.mart.storage import write_mart
+from ordermart.session import session_settings
 from ordermart.sources.csv_files import read_csv_text, read_result_csv
-from tests.support import assert_same_rows, plan_of, rows_of, settings, tuples_of
+from tests.support import assert_same_rows, plan_of, rows_of, tuples_of
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +54,7 @@ def test_unrated_customers_can_be_left_out_of_the_cohort_rating(spark, data_dirs
 
 
 def test_the_cohort_year_reaches_the_parquet_scan(spark, mart):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(reports.monthly_cohorts(mart))
     assert "GreaterThanOrEqual(first_order_ts,2023-01-01" in plan
     assert "LessThan(first_order_ts,2024-01-01" in plan
