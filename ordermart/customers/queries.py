@@ -34,6 +34,11 @@ def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.segment_transitions(purchases(load_tables(spark, data_dir)))
 
 
+def customer_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's buyers as new, retained or won back, and how many lapsed."""
+    return retention.customer_growth_accounting(purchases(load_tables(spark, data_dir)))
+
+
 def customer_order_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every purchase in its customer's history."""
     return history.customer_order_sequence(priced_purchases(load_tables(spark, data_dir)))

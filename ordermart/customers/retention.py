@@ -131,6 +131,35 @@ def segment_transitions(purchases: DataFrame) -> DataFrame:
     return transitions.withColumn("share", ratio("users", F.sum("users").over(same_start)))
 
 
+def customer_growth_accounting(purchases: DataFrame) -> DataFrame:
+    """Each month's buyers split into new, retained and won back, and last month's who stayed away.
+
+    A month's ``active_users`` are those of the month before, plus new and won back, minus lapsed.
+    """
+    history = Window.partitionBy("user_id").orderBy("month")
+    absence = months_apart(F.lag("month").over(history), "month")
+    monthly = materialize(
+        purchases.select("user_id", month_of("order_purchase_ts").alias("month"))
+        .distinct()
+        .withColumn("absence", absence)
+        .groupBy("month")
+        .agg(
+            F.count("*").alias("active_users"),
+            F.expr("count_if(absence IS NULL) AS new_users"),
+            F.expr("count_if(absence = 1) AS retained_users"),
+            F.expr("count_if(absence > 1) AS won_back_users"),
+        ),
+        "monthly",
+    )
+    carried_over = monthly.selectExpr("add_months(month, 1) AS month", "active_users AS before")
+    return (
+        monthly.join(carried_over, "month", "full")
+        .where(F.col("month") <= overall(monthly, F.max("month")))
+        .fillna(0)
+        .selectExpr(*monthly.columns, "before - retained_users AS lapsed_users")
+    )
+
+
 def _first_purchases(purchases: DataFrame, traits: list[str]) -> DataFrame:
     """Each person's first purchase, with the times of their second and of anyone's latest."""
     purchases = materialize(

@@ -71,3 +71,26 @@ def delivery_delay_ratings(tables: Marketplace) -> DataFrame:
             ratio(F.count_if(score <= LOW_RATING), F.count(score)).alias("low_rating_share"),
         )
     )
+
+
+def delivery_promise_gap(orders: DataFrame, users: DataFrame, target: float = 0.95) -> DataFrame:
+    """Per region, the days to add to every promise so that the ``target`` share of them is kept.
+
+    A negative number says that the promises could be shortened by so many days.
+    """
+    promised_days = F.date_diff("order_estimated_delivery_dt", date_of("order_purchase_ts"))
+    regions = exact_quantiles(
+        with_buyer(timed_deliveries(orders), users, "left").withColumn("days_late", days_late()),
+        ["region"],
+        "days_late",
+        {"days_to_add": target},
+        interpolate=False,
+        sums={"promised_days": promised_days, "kept": flag(days_late() <= 0)},
+    )
+    return regions.select(
+        "region",
+        F.col("value_count").alias("orders"),
+        ratio("promised_days", "value_count").alias("avg_promised_days"),
+        ratio("kept", "value_count").alias("kept_share"),
+        F.col("days_to_add").cast("int"),
+    )

@@ -27,3 +27,9 @@ def delivery_speed_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_delay_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How ratings fall with lateness against the promised date, by region."""
     return delivery.delivery_delay_ratings(load_tables(spark, data_dir))
+
+
+def delivery_promise_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how many days each region's promises must move for 95% of them to be kept."""
+    tables = load_tables(spark, data_dir)
+    return delivery.delivery_promise_gap(tables.orders, tables.users)

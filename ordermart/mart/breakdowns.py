@@ -11,7 +11,7 @@ from ordermart.functions.times import month_of
 from ordermart.mart.storage import durations_as_seconds
 from ordermart.sources.scratch import materialize
 
-CORRELATED_FEATURES = (
+MAIN_FEATURES = (
     "avg_order_cost",
     "avg_order_rating",
     "lifetime_seconds",
@@ -105,7 +105,7 @@ def region_segment_cube(mart: DataFrame) -> DataFrame:
 
 
 def mart_feature_correlations(
-    mart: DataFrame, features: tuple[str, ...] = CORRELATED_FEATURES
+    mart: DataFrame, features: tuple[str, ...] = MAIN_FEATURES
 ) -> DataFrame:
     """Pearson's coefficient for each two features in each region; null if one is constant."""
     feature_pairs = ", ".join(

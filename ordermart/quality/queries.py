@@ -1,14 +1,19 @@
 """The data-quality jobs, each run over a folder of source tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators.frames import stack
-from ordermart.quality import audit, reconciliation
+from ordermart.plans.snapshots import MartSnapshots
+from ordermart.quality import audit, drift, reconciliation, spellings
 from ordermart.quality.profile import source_profile
 from ordermart.quality.quarantine import quarantine_orders
 from ordermart.sources.scratch import scratch_path
 from ordermart.sources.tables import load_tables
 
+DRIFT_DATES = (date(2024, 1, 1), date(2025, 1, 1))
+
 
 def source_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls and distinct values of each column of the five source tables."""
@@ -34,3 +39,15 @@ def order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, the orders and value that reach the mart, and why the rest do not."""
     return reconciliation.mart_order_reconciliation(load_tables(spark, data_dir))
+
+
+def category_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regions, statuses and payment types that only look like the usual spelling."""
+    return spellings.category_near_misses(load_tables(spark, data_dir))
+
+
+def mart_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the distributions of the mart's main features moved during 2024."""
+    snapshots = MartSnapshots(spark, scratch_path(spark, "snapshots"))
+    snapshots.backfill(load_tables(spark, data_dir), DRIFT_DATES)
+    return drift.mart_feature_drift(*map(snapshots.read, DRIFT_DATES))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.customers.purchases import priced_purchases
 from ordermart.mart.orders import dated_orders_of_people
 from ordermart.sales import payments, trends
 from ordermart.sources.tables import load_tables
@@ -17,6 +18,11 @@ def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.rolling_active_customers(dated_orders_of_people(load_tables(spark, data_dir)))
 
 
+def region_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each region's yearly growth comes from customers, frequency or order cost."""
+    return trends.region_revenue_bridge(priced_purchases(load_tables(spark, data_dir)))
+
+
 def payment_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequences of payment types in use, with their instalments and cancellations."""
     tables = load_tables(spark, data_dir)

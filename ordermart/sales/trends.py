@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.numbers import money_total, ratio
 from ordermart.functions.orders import is_canceled, is_delivered
-from ordermart.functions.times import date_of, month_of
+from ordermart.functions.times import date_of, month_of, quarter_of
 from ordermart.mart.orders import with_buyer, with_delivered_cost
 from ordermart.operators.frames import overall, stack
 from ordermart.sources.scratch import materialize
@@ -86,3 +86,34 @@ def rolling_active_customers(orders: DataFrame, spans: tuple[int, ...] = (1, 7,
         .groupBy("region", "report_date")
         .agg(*(F.expr(f"sum(if(age < {span}, people, 0)) AS active_{span}d") for span in spans))
     )
+
+
+def region_revenue_bridge(priced_purchases: DataFrame) -> DataFrame:
+    """Each quarter's change in revenue on the year before, split by what brought it about.
+
+    Revenue is customers times orders per customer times cost per order. These are changed from last
+    year's value to this year's in that order, so the three effects add up to the whole change. They
+    are null for a quarter without purchases a year earlier.
+    """
+    quarters = (
+        priced_purchases.groupBy("region", quarter_of("order_purchase_ts").alias("quarter"))
+        .agg(
+            F.count_distinct("user_id").alias("customers"),
+            F.count("*").alias("orders"),
+            money_total("total_price").alias("revenue"),
+        )
+        .selectExpr("*", "orders / customers AS frequency", "double(revenue) / orders AS cost")
+    )
+    same_season = Window.partitionBy("region", F.quarter("quarter")).orderBy(F.year("quarter"))
+    figures = F.struct("customers", "frequency", "cost")
+    compared = quarters.withColumn("was", F.first(figures).over(same_season.rangeBetween(-1, -1)))
+    return compared.selectExpr(
+        "region",
+        "quarter",
+        "customers",
+        "orders",
+        "revenue",
+        "(customers - was.customers) * was.frequency * was.cost AS customer_effect",
+        "customers * (frequency - was.frequency) * was.cost AS frequency_effect",
+        "orders * (cost - was.cost) AS order_cost_effect",
+    )

@@ -154,6 +154,13 @@ def defined_rows(name: str, data_dir: str) -> list[dict]:
     return run_sql(sql_definition(name), data_dir).to_pylist()
 
 
+def mart_before(cutoff: date, data_dir: str) -> pa.Table:
+    """The mart by its definition, from the orders purchased before a date."""
+    earlier = f"FROM market_orders WHERE order_purchase_ts < DATE '{cutoff}'"
+    mart = sql_definition("customer_feature_mart")
+    return run_sql(f"WITH market_orders AS ({earlier}) FROM ({mart})", data_dir)
+
+
 def select(statement: str, data_dir: str, uses: str = "placed_orders") -> list[tuple]:
     """The rows of a statement over the source tables and the definitions that it ``uses``."""
     table = run_sql(with_used_definitions(f"-- uses: {uses}\n{statement}\n"), data_dir)

@@ -6,7 +6,6 @@ import pytest
 
 from ordermart import MartConfig, load_tables, user_feature_mart
 from ordermart.config import WHOLE_MARKETPLACE
-from ordermart.definitions import sql_definition
 from ordermart.mart.reports import PUBLISHED
 from ordermart.mart.storage import durations_as_seconds
 from ordermart.plans import refresh
@@ -24,7 +23,7 @@ from tests.support import (
     assert_matches_definition,
     assert_same_rows,
     committed_versions,
-    run_sql,
+    mart_before,
     runs,
     stopped_before_commit,
     tuples_of,
@@ -136,11 +135,7 @@ def test_each_snapshot_is_the_mart_of_the_orders_before_it(result):
     dates = [date(year, month, 1) for year in (2023, 2024) for month in (1, 4, 7, 10)]
     expected = []
     for day in [*dates, date(2025, 1, 1)]:
-        statement = f"""
-            WITH market_orders AS (FROM market_orders WHERE order_purchase_ts < DATE '{day}')
-            FROM ({sql_definition("customer_feature_mart")})
-        """
-        mart = run_sql(statement, result.data_dir).to_pylist()
+        mart = mart_before(day, result.data_dir).to_pylist()
         expected += [(day, *row.values()) for row in mart]
     assert_same_rows([tuple(row.values()) for row in result.rows], expected)
 

@@ -33,3 +33,8 @@ def test_nothing_comes_of_an_empty_marketplace(result):
 def test_one_order_is_enough_to_get_finite_numbers(result):
     numbers = [value for row in result.rows for value in row.values() if isinstance(value, float)]
     assert all(abs(number) < float("inf") for number in numbers)
+
+
+@runs(["second_order_conversion", "repurchase_survival", "top_customers_per_region"], "messy")
+def test_the_first_rows_of_a_group_are_picked_before_the_shuffle(result):
+    assert re.search(r"WindowGroupLimit .* Partial", result.plan)
