@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ordermart.sources.versions import VersionedOutput
 
 _HASHED_FEATURES = 2**14
-_MAX_ITERATIONS = 40
+_MAX_ITERATIONS = 25
 # The ridge penalty, as the number of rows it takes for a category to earn half of its own effect.
 _PRIOR_ROWS = 40
 # A yes-or-no label with a rare yes carries about a tenth of the information of a number.

@@ -27,6 +27,15 @@ from ordermart.operators.frames import join_null_safe
 from ordermart.sources.scratch import materialize
 from ordermart.sources.tables import Marketplace
 
+_ORDER_FACTS = (
+    "order_id",
+    "region",
+    "order_status",
+    "order_purchase_ts",
+    "order_delivered_ts",
+    "order_estimated_delivery_dt",
+)
+
 
 def _log(amount: str) -> str:
     return f"log1p(greatest({amount}, 0))"
@@ -86,7 +95,7 @@ def describe_orders(orders: DataFrame, tables: Marketplace) -> DataFrame:
 
 def cancellation_risk(tables: Marketplace, score_from: date, location: str) -> DataFrame:
     """The chance that each paid, closed order was going to be cancelled, as seen at checkout."""
-    closed = with_buyer(tables.orders.where(is_closed()), tables.users, "left")
+    closed = _with_region(tables.orders.where(is_closed()), tables)
     paid = describe_orders(closed, tables).where("used_promo_in_order IS NOT NULL")
     examples = paid.withColumn("label", flag(is_canceled()))
     scored = _classify_later_orders(examples, AT_CHECKOUT, score_from, location)
@@ -95,7 +104,7 @@ def cancellation_risk(tables: Marketplace, score_from: date, location: str) -> D
 
 def low_rating_risk(tables: Marketplace, score_from: date, location: str) -> DataFrame:
     """The chance of a low rating for each delivered order, also for those without a review."""
-    delivered = with_buyer(tables.orders.where(is_delivered()), tables.users, "left")
+    delivered = _with_region(tables.orders.where(is_delivered()), tables)
     examples = with_rating(describe_orders(delivered, tables), tables.reviews).withColumn(
         "label", (F.col("avg_review_score") <= LOW_RATING).cast("int")
     )
@@ -110,7 +119,7 @@ def repeat_purchase_chance(
 
     Another order within 24 hours is part of the same purchase and does not count.
     """
-    orders = materialize(dated_orders_of_people(tables), "orders")
+    orders = materialize(dated_orders_of_people(tables).select("user_id", *_ORDER_FACTS), "orders")
     firsts = earliest_orders(orders.where(date_of("order_purchase_ts") < score_before), 1)
     firsts = materialize(firsts, "first-orders")
 
@@ -134,7 +143,7 @@ def delivery_time_estimate(tables: Marketplace, score_from: date, location: str)
     The model fits the logarithm. It so aims at the typical time, not at a mean that a few lost
     parcels pull up, and it learns only from orders that had arrived by ``score_from``.
     """
-    deliveries = with_buyer(timed_deliveries(tables.orders), tables.users, "left")
+    deliveries = _with_region(timed_deliveries(tables.orders), tables)
     examples = materialize(describe_orders(deliveries, tables), "examples")
     arrived = examples.where(date_of("order_delivered_ts") < score_from)
     fit_regressor(arrived, AT_CHECKOUT, "log1p(delivery_days)", location)
@@ -146,6 +155,10 @@ def delivery_time_estimate(tables: Marketplace, score_from: date, location: str)
     )
 
 
+def _with_region(orders: DataFrame, tables: Marketplace) -> DataFrame:
+    return with_buyer(orders, tables.users, "left").select(*_ORDER_FACTS)
+
+
 def _classify_later_orders(
     examples: DataFrame, features: Features, score_from: date, location: str
 ) -> DataFrame:

@@ -113,6 +113,20 @@ def load_catalog_tables(spark: SparkSession, database: str) -> Marketplace:
     return Marketplace(open_table)
 
 
+def store_bucketed_tables(tables: Marketplace, database: str, buckets: int) -> None:
+    """Copy the five source tables into a database, each bucketed and sorted by its join key.
+
+    Read back with :func:`load_catalog_tables`, items, payments and reviews are reduced to orders
+    and joined without a shuffle, and the buyers stay in place too. The tables must not exist yet.
+    A bucket is read by one task, so keep to plain files if a single order dominates a table.
+    """
+    for name in schemas.SOURCE_TABLES:
+        key = "buyer_id" if name == schemas.USERS else "order_id"
+        # Rebalancing gathers each bucket in few files, yet splits a key with very many rows.
+        rows = tables.table(name).hint("rebalance", buckets, key)
+        rows.write.bucketBy(buckets, key).sortBy(key).saveAsTable(f"{database}.{name}")
+
+
 def read_source_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table with its declared schema. No value is dropped, trimmed or repaired."""
     path = table_path(data_dir, name)

@@ -1,5 +1,8 @@
 """Order-level tables kept current from the streams of payments and reviews."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -21,8 +24,24 @@ class PaymentProfileJob(StatefulJob):
     keys = ("order_id",)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        payments = payment_rows(stream).where("order_id IS NOT NULL").dropDuplicates()
-        return by_order(payments).agg(*payment_traits(), F.count("*").alias("payments"))
+        payments = _without_local_copies(payment_rows(stream).where("order_id IS NOT NULL"))
+        distinct = by_order(payments.dropDuplicates())
+        return distinct.agg(*payment_traits(), F.count("*").alias("payments"))
+
+
+def _without_local_copies(stream: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch of each task.
+
+    Deduplication of a stream has no map-side step of its own, so a storm of retries of one payment
+    would otherwise be shuffled, copy by copy, to a single task.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_rows, stream.schema)
 
 
 class CleanReviewsJob(StatefulJob):

@@ -1,6 +1,7 @@
 """Loading the source tables, scratch space, versioned outputs and keyed tables."""
 
 import random
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,16 +9,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from ordermart import load_catalog_tables, load_tables
+from ordermart import load_catalog_tables, load_tables, user_feature_mart
+from ordermart.config import WHOLE_MARKETPLACE
 from ordermart.operators.frames import small_frame
+from ordermart.session import session_settings
 from ordermart.sources import keyed_table
 from ordermart.sources.keyed_table import KeyedTable
 from ordermart.sources.schemas import ITEMS, ORDERS, PAYMENTS, SCHEMAS
 from ordermart.sources.scratch import materialize, shared_folder
-from ordermart.sources.tables import SourceSchemaError, table_path
+from ordermart.sources.tables import SourceSchemaError, store_bucketed_tables, table_path
 from ordermart.sources.versions import VersionedOutput, read_table, store_table
 from tests.marketplaces import worked_example
-from tests.support import stopped_before_commit, tuples_of
+from tests.support import assert_same_rows, plan_of, stopped_before_commit, tuples_of
 
 
 def example_with(folder: Path, table: str, column: str, stored_as: pa.DataType | None) -> str:
@@ -75,6 +78,17 @@ def test_tables_can_come_from_a_catalog(spark, data_dirs):
     assert tuples_of(load_catalog_tables(spark, "shop").payments) == tuples_of(payments)
 
 
+def test_the_mart_of_bucketed_tables_shuffles_only_the_orders(spark, data_dirs):
+    tables = load_tables(spark, data_dirs["messy"])
+    spark.sql("CREATE DATABASE bucketed")
+    store_bucketed_tables(tables, "bucketed", buckets=8)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        mart = user_feature_mart(load_catalog_tables(spark, "bucketed"), WHOLE_MARKETPLACE)
+        shuffle_keys = re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(mart))
+    assert shuffle_keys == ["user_id", "order_id", "buyer_id"]
+    assert_same_rows(tuples_of(mart), tuples_of(user_feature_mart(tables, WHOLE_MARKETPLACE)))
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
