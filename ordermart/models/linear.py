@@ -14,6 +14,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.sources.scratch import cached
 from ordermart.sources.versions import VersionedOutput
 
 _HASHED_FEATURES = 2**14
@@ -68,14 +69,17 @@ def _fit(
     location: str,
 ) -> None:
     labelled = training.withColumn("label", F.expr(label)).where("label IS NOT NULL")
-    rows = labelled.count()
-
-    def write_model(folder: str) -> None:
-        if rows:
+    model = None
+    with cached(features.vectorize(labelled).select("features", "label"), eager=False) as vectors:
+        if rows := vectors.count():
             estimator.setParams(
                 regParam=penalty / rows, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-5
             )
-            estimator.fit(features.vectorize(labelled)).save(f"{folder}/model")
+            model = estimator.fit(vectors)
+
+    def write_model(folder: str) -> None:
+        if model is not None:
+            model.save(f"{folder}/model")
 
     VersionedOutput(training.sparkSession, location).publish(
         write_model,
