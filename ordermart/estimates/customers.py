@@ -43,11 +43,12 @@ def approx_customer_overlap(orders: DataFrame) -> DataFrame:
     quarters = materialize(quarters.agg(sketch.alias("sketch")), "quarters")
     in_either, in_both = F.theta_union("a", "b", _THETA_PRECISION), F.theta_intersection("a", "b")
     return (
-        quarters.toDF("quarter_a", "a")
+        quarters.select(F.col("quarter").alias("quarter_a"))
         .withColumn("last_quarter", overall(quarters, F.max("quarter")))
         .withColumn("quarter_b", F.explode(quarters_from("quarter_a", "last_quarter")))
         .where("quarter_b > quarter_a")
         .join(quarters.toDF("quarter_b", "b"), "quarter_b")
+        .join(quarters.toDF("quarter_a", "a"), "quarter_a")
         .select(
             "quarter_a",
             "quarter_b",

@@ -16,10 +16,11 @@ from ordermart.functions.orders import (
     first_payment_is,
     is_canceled,
     is_closed,
+    is_delivered,
     used_installments,
     used_promo,
 )
-from ordermart.mart.orders import by_order, with_buyer, with_delivered_cost, with_rating
+from ordermart.mart.orders import by_order, item_totals, order_rating, review_totals, with_buyer
 from ordermart.sources.tables import Marketplace
 
 MART_KEY = ("user_id", "region")
@@ -32,10 +33,10 @@ _TOTALS = {
     "total_orders": ("sum", "if(is_counted, 1L, 0L)"),
     "rating_sum": ("sum", "if(is_counted, avg_review_score, NULL)"),
     "scored_orders": ("sum", "if(is_counted AND avg_review_score IS NOT NULL, 1L, 0L)"),
-    "num_orders_with_rating": ("sum", "if(is_counted AND has_review, 1L, 0L)"),
+    "num_orders_with_rating": ("sum", "if(is_counted AND count_review IS NOT NULL, 1L, 0L)"),
     "canceled_orders": ("sum", "if(is_canceled, 1L, 0L)"),
-    "cost_sum": ("sum", "if(is_counted, total_price, NULL)"),
-    "priced_orders": ("sum", "if(is_counted AND total_price IS NOT NULL, 1L, 0L)"),
+    "cost_sum": ("sum", "if(is_delivered, total_price, NULL)"),
+    "priced_orders": ("sum", "if(is_delivered AND total_price IS NOT NULL, 1L, 0L)"),
     "num_installment_orders": ("sum", "if(is_counted, used_installments_in_order, 0L)"),
     "num_orders_with_promo": ("sum", "if(is_counted, used_promo_in_order, 0L)"),
     "transfer_orders": ("sum", "if(first_paid_by_transfer, 1L, 0L)"),
@@ -118,19 +119,29 @@ def user_transfer_flag(order_flags: DataFrame) -> DataFrame:
     return order_flags.groupBy(*MART_KEY).agg(F.max("money_flag").alias("used_money_transfer"))
 
 
-def order_totals(orders: DataFrame, tables: Marketplace, config: MartConfig) -> DataFrame:
-    """Add to each order what it contributes to its customer's totals."""
+def paid_order_measures(tables: Marketplace, config: MartConfig) -> DataFrame:
+    """All that the mart needs from payments, items and reviews, as one row per paid order."""
     payments = by_order(tables.payments).agg(
         first_payment_is(config.transfer_type).alias("first_paid_by_transfer"),
         used_promo(config).alias("used_promo_in_order"),
         used_installments().alias("used_installments_in_order"),
     )
-    facts = orders.join(payments, "order_id", "left")
-    facts = with_rating(with_delivered_cost(facts, tables.items, config), tables.reviews, config)
+    costs, ratings = item_totals(tables.items), order_rating(review_totals(tables.reviews, config))
+    return payments.join(costs, "order_id", "left").join(ratings, "order_id", "left")
+
+
+def order_totals(orders: DataFrame, measures: DataFrame, config: MartConfig) -> DataFrame:
+    """Add to each order what it contributes to its customer's totals."""
     is_paid = F.col("used_promo_in_order").isNotNull()
-    return facts.withColumns(
-        {"is_counted": is_closed(config) & is_paid, "is_canceled": is_canceled(config)}
-    ).selectExpr(*orders.columns, *(f"{part} AS {name}" for name, (_, part) in _TOTALS.items()))
+    facts = orders.join(measures, "order_id", "left").withColumns(
+        {
+            "is_counted": is_closed(config) & is_paid,
+            "is_delivered": is_delivered(config),
+            "is_canceled": is_canceled(config),
+        }
+    )
+    parts = (f"{part} AS {name}" for name, (_, part) in _TOTALS.items())
+    return facts.selectExpr(*orders.columns, *parts)
 
 
 def merge_totals(totals: DataFrame, *more_keys: str) -> DataFrame:
@@ -179,4 +190,5 @@ def finish_mart(totals: DataFrame, config: MartConfig) -> DataFrame:
 def _customer_totals(tables: Marketplace, config: MartConfig) -> DataFrame:
     tables.verify()
     users = in_scope(tables.users, top_regions(tables.users, tables.orders, config), config)
-    return merge_totals(order_totals(with_buyer(tables.orders, users), tables, config))
+    orders = with_buyer(tables.orders, users)
+    return merge_totals(order_totals(orders, paid_order_measures(tables, config), config))

@@ -127,13 +127,10 @@ def order_rating(totals: DataFrame) -> DataFrame:
 
 
 def with_rating(orders: DataFrame, reviews: DataFrame, config: MartConfig = STANDARD) -> DataFrame:
-    """Add ``avg_review_score``, which only closed orders have, and ``has_review``."""
+    """Add ``avg_review_score``, which only delivered and cancelled orders have."""
     rated = orders.join(order_rating(review_totals(reviews, config)), "order_id", "left")
-    return rated.select(
-        *orders.columns,
-        F.when(is_closed(config), F.col("avg_review_score")).alias("avg_review_score"),
-        F.col("count_review").isNotNull().alias("has_review"),
-    )
+    rating = F.when(is_closed(config), F.col("avg_review_score"))
+    return rated.select(*orders.columns, rating.alias("avg_review_score"))
 
 
 def order_features(tables: Marketplace, config: MartConfig = STANDARD) -> DataFrame:

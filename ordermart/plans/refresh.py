@@ -24,6 +24,7 @@ from ordermart.mart.customers import (
     finish_mart,
     merge_totals,
     order_totals,
+    paid_order_measures,
 )
 from ordermart.operators.frames import join_null_safe, stack
 from ordermart.plans.order_feed import as_unchanged, newest_changes
@@ -63,6 +64,7 @@ class RefreshedMart:
 
         A change that arrives after its day has been applied is taken in with the next new day.
         """
+        tables.verify()
         if not self._mart.exists():
             self._create(tables)
         if self._mart.notes["config"] != asdict(self._config):
@@ -86,7 +88,8 @@ class RefreshedMart:
         """A deleted order, or one without a known buyer, has a row that belongs to no region."""
         buyers = tables.users.selectExpr("buyer_id", *MART_KEY, "1L AS has_buyer")
         orders = orders.withColumn("buyer_id", F.expr("if(is_deleted, NULL, buyer_id)"))
-        totals = order_totals(orders.join(buyers, "buyer_id", "left"), tables, self._config)
+        measures = paid_order_measures(tables, self._config)
+        totals = order_totals(orders.join(buyers, "buyer_id", "left"), measures, self._config)
         placed = F.zeroifnull("has_buyer")
         return totals.withColumn("placed_orders", placed).select(*_LEDGER_COLUMNS, *kept)
 

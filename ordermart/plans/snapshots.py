@@ -15,6 +15,7 @@ from ordermart.mart.customers import (
     in_scope,
     merge_totals,
     order_totals,
+    paid_order_measures,
 )
 from ordermart.mart.orders import with_buyer
 from ordermart.mart.storage import read_mart, write_mart
@@ -50,10 +51,12 @@ class MartSnapshots:
         """Build or replace snapshots, reading the source tables once for all of them."""
         if not dates:
             return
+        tables.verify()
         purchase_date = date_of("order_purchase_ts")
         first_seen = F.coalesce(*(F.when(purchase_date < day, day) for day in sorted(dates)))
         orders = with_buyer(tables.orders.where(purchase_date < max(dates)), tables.users)
-        totals = order_totals(orders.withColumn("first_seen", first_seen), tables, self._config)
+        measures = paid_order_measures(tables, self._config)
+        totals = order_totals(orders.withColumn("first_seen", first_seen), measures, self._config)
         periods = materialize(merge_totals(totals, "first_seen"), "periods")
 
         def build(day: date) -> None:

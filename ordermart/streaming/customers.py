@@ -1,15 +1,23 @@
 """Customer tables kept current from the stream of orders."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.config import WHOLE_MARKETPLACE, MartConfig
 from ordermart.functions.orders import is_canceled
 from ordermart.functions.times import epoch_seconds
-from ordermart.mart.customers import MART_KEY, finish_mart, merge_totals, order_totals
+from ordermart.mart.customers import (
+    MART_KEY,
+    finish_mart,
+    merge_totals,
+    order_totals,
+    paid_order_measures,
+)
 from ordermart.mart.orders import dated_orders_of_people, with_buyer
 from ordermart.operators.frames import stack
-from ordermart.sources.scratch import cached
+from ordermart.sources.scratch import cached, materialize
 from ordermart.sources.tables import Marketplace
 from ordermart.streaming.jobs import MergingJob, StreamJob
 
@@ -36,9 +44,15 @@ class CustomerMartJob(MergingJob):
         self._tables = tables
         self._config = config
 
+    @cached_property
+    def _measures(self) -> DataFrame:
+        """Payments, items and reviews are reduced once per run, not once per batch."""
+        return materialize(paid_order_measures(self._tables, self._config), "measures")
+
     def totals_of(self, batch: DataFrame) -> DataFrame:
-        tables = self._tables.restricted_to(batch)
-        return merge_totals(order_totals(with_buyer(batch, tables.users), tables, self._config))
+        measures = self._measures.join(batch.select("order_id"), "order_id", "left_semi")
+        orders = with_buyer(batch, self._tables.users)
+        return merge_totals(order_totals(orders, measures, self._config))
 
     def merge(self, totals: DataFrame) -> DataFrame:
         return merge_totals(totals)

@@ -1,9 +1,11 @@
 """What the streaming jobs share: a checkpoint, a stored table and exactly-once batches.
 
-Rows can arrive months late and must still count, so no job sets a watermark. A job that needs only
-its stream keeps its running values in Spark's state store. A job that also needs large static
-tables keeps them in a table and works inside the micro-batch, because only there can Spark use
-adaptive execution, to split a hot join key and to avoid shuffling a static table for few rows.
+Rows can arrive months late and must still count, so no job sets a watermark. A job that is a plain
+aggregation of its stream keeps its running values in Spark's state store. A job that joins keeps
+them in a table and works inside the micro-batch, because only there can Spark use adaptive
+execution, to split a hot join key and to avoid shuffling a static table for few rows.
+
+Static tables are read as they were when the job started; restart it to see their new rows.
 """
 
 from abc import ABC, abstractmethod
@@ -45,7 +47,7 @@ class StreamJob(ABC):
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's outputs by name; each has a checkpoint of its own."""
         updates = self.transform(stream).writeStream.outputMode("update")
-        return {"table": updates.foreachBatch(self.apply_batch)}
+        return {"table": updates.foreachBatch(self._apply_in_turn)}
 
     def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Process what has arrived and stop, or go on at an interval such as ``"1 minute"``."""
@@ -71,6 +73,15 @@ class StreamJob(ABC):
         """The table as of the last finished batch."""
         return self.table.read()
 
+    def _apply_in_turn(self, batch: DataFrame, batch_id: int) -> None:
+        last = -1 if self.table.last_batch is None else self.table.last_batch
+        if batch_id not in (last, last + 1):
+            raise RuntimeError(
+                f"in {self.location} the checkpoint is at batch {batch_id} and the table "
+                f"at {last}; they do not belong together, so start afresh in a new location"
+            )
+        self.apply_batch(batch, batch_id)
+
 
 class StatefulJob(StreamJob):
     """A job whose :meth:`transform` is a streaming aggregation that emits the changed rows.
