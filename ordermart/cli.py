@@ -44,8 +44,12 @@ _STREAM_JOBS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
-    options = _parser().parse_args(arguments)
-    options.command(options)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    try:
+        options.command(options)
+    except (ValueError, FileNotFoundError) as error:
+        parser.exit(1, f"{parser.prog}: error: {error}\n")
 
 
 def _list(options: argparse.Namespace) -> None:
@@ -70,7 +74,8 @@ def _run(options: argparse.Namespace) -> None:
 def _publish(options: argparse.Namespace) -> None:
     """Store the mart and export it with the four reports as CSV."""
     config = _mart_config(options)
-    publish_mart_and_reports(build_session(), options.data, options.output, config).show()
+    totals = publish_mart_and_reports(build_session(), options.data, options.output, config)
+    totals.show(truncate=False)
 
 
 def _refresh(options: argparse.Namespace) -> None:
@@ -96,11 +101,17 @@ def _quarantine(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     """Keep a table current from Parquet files that land in LANDING/<table name>."""
+    needs_static_tables = options.job in _JOBS_WITH_STATIC_TABLES
+    if needs_static_tables and not options.data:
+        raise ValueError(f"{options.job} needs --data for its static tables")
     spark = build_session()
     job_class, tables = _STREAM_JOBS[options.job]
-    streams = [read_stream(spark, f"{options.landing}/{table}", table) for table in tables]
+    streams = [
+        read_stream(spark, f"{options.landing}/{table}", table, options.files_per_batch)
+        for table in tables
+    ]
     stream = streams[0] if len(streams) == 1 else deliveries_and_reviews(*streams)
-    static = [load_tables(spark, options.data)] if options.job in _JOBS_WITH_STATIC_TABLES else []
+    static = [load_tables(spark, options.data)] if needs_static_tables else []
     job_class(spark, options.output, *static).run(stream, options.every)
 
 
@@ -143,9 +154,11 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--first", required=True, type=date.fromisoformat, metavar="DATE")
     backfill.add_argument("--last", required=True, type=date.fromisoformat, metavar="DATE")
     add("quarantine", _quarantine, data, output)
-    stream = add("stream", _stream, data, output)
+    stream = add("stream", _stream, output)
     stream.add_argument("job", choices=_STREAM_JOBS)
     stream.add_argument("--landing", required=True, help="folder that new files arrive in")
+    stream.add_argument("--data", help="folder of the static tables, for jobs that join them")
+    stream.add_argument("--files-per-batch", type=int, metavar="N")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     add("unused", _unused).add_argument("location")
     return parser

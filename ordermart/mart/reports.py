@@ -101,10 +101,12 @@ class Report:
     compute: Callable[[DataFrame], DataFrame]
     schema: StructType
     cost_column: str
+    sort_by: str | None = None
 
     def export(self, mart: DataFrame, location: str, **properties: Any) -> None:
         """Replace the CSV export of this result."""
-        write_result_csv(seconds_as_durations(self.compute(mart)), location, **properties)
+        rows = seconds_as_durations(self.compute(mart))
+        write_result_csv(rows.sort(self.sort_by) if self.sort_by else rows, location, **properties)
 
 
 WHOLE_MART = Report("customer_feature_mart", lambda mart: mart, MART_SCHEMA, "avg_order_cost")
@@ -117,7 +119,8 @@ FREQUENCY_SEGMENTS = Report(
         avg_orders=DoubleType(),
         avg_costs=DoubleType(),
     ),
-    "avg_costs",
+    cost_column="avg_costs",
+    sort_by="avg_orders",
 )
 TOP_CUSTOMERS = Report("top_customers", top_customers, MART_SCHEMA, "avg_order_cost")
 REGION_STATS = Report(
@@ -132,7 +135,8 @@ REGION_STATS = Report(
         promo_ratio=DoubleType(),
         cancel_ratio=DoubleType(),
     ),
-    "avg_costs_per_order",
+    cost_column="avg_costs_per_order",
+    sort_by="region",
 )
 MONTHLY_COHORTS = Report(
     "monthly_cohorts",
@@ -146,6 +150,7 @@ MONTHLY_COHORTS = Report(
         money_transfer_ratio=DoubleType(),
         avg_lifetime=DayTimeIntervalType(),
     ),
-    "avg_costs",
+    cost_column="avg_costs",
+    sort_by="month",
 )
 PUBLISHED = (WHOLE_MART, FREQUENCY_SEGMENTS, TOP_CUSTOMERS, REGION_STATS, MONTHLY_COHORTS)

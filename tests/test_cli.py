@@ -35,6 +35,12 @@ def test_an_unknown_query_is_refused(command):
         command("run", "no_such_query")
 
 
+def test_bad_input_ends_with_a_message(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["publish", "--data", str(tmp_path), "--output", str(tmp_path)])
+    assert "error: table market_orders cannot be read" in capsys.readouterr().err
+
+
 def test_run_stores_parquet_or_csv(spark, command, tmp_path):
     command("run", "top_regions")
     assert tuples_of(read_table(spark, tmp_path)) == [("East", 3), ("North", 5), ("South", 3)]
