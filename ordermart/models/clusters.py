@@ -60,7 +60,7 @@ def fit_clusters(customers: DataFrame, k: int, starts: int = 3) -> DataFrame:
 
         def fit(seed: int) -> KMeansModel:
             # Unlike the block solver, the row solver copes with fewer distinct points than k.
-            learner = KMeans(k=k, seed=seed, weightCol="weight", tol=1e-3, maxIter=30, solver="row")
+            learner = KMeans(k=k, seed=seed, weightCol="weight", tol=1e-3, maxIter=80, solver="row")
             return learner.fit(points)
 
         models = for_each_concurrently(fit, range(starts))

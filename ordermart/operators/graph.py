@@ -5,6 +5,7 @@ gathered into a list, so a hub costs no more memory than any other node. Every p
 stored table, which bounds both the plan and the work that a lost executor takes with it.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -15,7 +16,13 @@ from ordermart.operators.frames import join_null_safe, stack
 from ordermart.sources.scratch import materialize
 
 _MAX_PASSES = 100
-_STEPS_PER_PASS = 6
+_MAX_STEPS_PER_PASS = 8
+# Divided by 1 - damping, either term bounds the relative error of PageRank's masses: the first
+# measures residuals against the teleported mass, the second against the nodes' strengths.
+_RESIDUAL_BOUND = """least(
+    max(abs(residual)),
+    try_divide(max(abs(residual) / strength), greatest(min(previous / strength), 0))
+)"""
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -63,6 +70,28 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -
     solution, relative to its size. An undirected graph has a real spectrum, so Chebyshev
     acceleration (Golub and Varga, 1961) applies and saves about two steps in three.
     """
+    nodes, arcs = _numbered_graph(edges)
+    # Masses are scores times the number of nodes, so that they average 1.
+    state = nodes.selectExpr("node", "1D AS mass", "1D AS previous")
+    momenta = _chebyshev_momenta(damping)
+    error_left_per_step = damping / (1 + math.sqrt(1 - damping**2))
+    steps_needed = _MAX_STEPS_PER_PASS
+    for _ in range(_MAX_PASSES):
+        for momentum in islice(momenta, min(steps_needed, _MAX_STEPS_PER_PASS)):
+            state = _step(state, arcs, damping, momentum)
+        state = materialize(state, "pagerank")
+        node_count, error = state.select(F.count("*"), F.expr(_RESIDUAL_BOUND)).first()
+        excess = error / (1 - damping) / tolerance if node_count else 0
+        if excess <= 1:
+            score = F.expr("previous + residual") / max(node_count, 1)
+            named = state.join(nodes, "node")
+            return named.select(F.col("name").alias("node"), "neighbours", score.alias("score"))
+        steps_needed = math.ceil(-math.log(excess, error_left_per_step))
+    raise RuntimeError(f"PageRank did not converge in {_MAX_PASSES} passes")
+
+
+def _numbered_graph(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes, and the arcs both ways with the ``share`` of its node's mass that each carries."""
     arcs = edges.selectExpr("stack(2, a, b, b, a) AS (name, target_name)", "weight")
     degrees = arcs.groupBy("name").agg(
         F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
@@ -76,29 +105,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -
     )
     # Each node also has an arc to itself without a share, on which its own values travel along.
     loops = nodes.selectExpr("node", "node AS target", "strength")
-    arcs = materialize(stack([shares, loops]).sortWithinPartitions("node"), "arcs")
-
-    # Masses are scores times the number of nodes, so that they average 1.
-    state = nodes.selectExpr("node", "1D AS mass", "1D AS previous")
-    momenta = _chebyshev_momenta(damping)
-    for _ in range(_MAX_PASSES):
-        for momentum in islice(momenta, _STEPS_PER_PASS):
-            state = _spread(state, arcs, damping, momentum)
-        state = materialize(state, "pagerank")
-        node_count, error = state.select(F.count("*"), F.expr(_RESIDUAL_BOUND)).first()
-        if not node_count or error / (1 - damping) <= tolerance:
-            score = F.expr("previous + residual") / max(node_count, 1)
-            named = state.join(nodes, "node")
-            return named.select(F.col("name").alias("node"), "neighbours", score.alias("score"))
-    raise RuntimeError(f"PageRank did not converge in {_MAX_PASSES} passes")
-
-
-# Divided by 1 - damping, either term bounds the relative error of every previous mass: the first
-# measures residuals against the teleported mass, the second against the nodes' strengths.
-_RESIDUAL_BOUND = """least(
-    max(abs(residual)),
-    try_divide(max(abs(residual) / strength), greatest(min(previous / strength), 0))
-)"""
+    return nodes, materialize(stack([shares, loops]), "arcs")
 
 
 def _chebyshev_momenta(damping: float) -> Iterator[float]:
@@ -109,7 +116,7 @@ def _chebyshev_momenta(damping: float) -> Iterator[float]:
         yield momentum
 
 
-def _spread(state: DataFrame, arcs: DataFrame, damping: float, momentum: float) -> DataFrame:
+def _step(state: DataFrame, arcs: DataFrame, damping: float, momentum: float) -> DataFrame:
     own_values = ("strength", "mass", "previous")
     gathered = (
         join_null_safe(arcs, state.select("node", "mass", "previous"), ["node"])

@@ -103,11 +103,14 @@ def load_tables(spark: SparkSession, data_dir: str) -> Marketplace:
     return Marketplace(lambda name: read_source_table(spark, data_dir, name))
 
 
-def load_catalog_tables(spark: SparkSession, database: str) -> Marketplace:
-    """The marketplace held in a database of any Spark catalog."""
+def load_catalog_tables(spark: SparkSession, database: str, **renamed: str) -> Marketplace:
+    """The marketplace held in a database of any Spark catalog.
+
+    A table that goes by another name there is given like ``market_orders="orders"``.
+    """
 
     def open_table(name: str) -> DataFrame:
-        stored = _open_checked(name, lambda: spark.table(f"{database}.{name}"))
+        stored = _open_checked(name, lambda: spark.table(f"{database}.{renamed.get(name, name)}"))
         return stored.to(schemas.SCHEMAS[name])
 
     return Marketplace(open_table)

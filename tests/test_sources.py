@@ -72,10 +72,9 @@ def test_a_narrower_type_is_read_unchanged(spark, data_dirs, tmp_path, table, co
 def test_tables_can_come_from_a_catalog(spark, data_dirs):
     payments = load_tables(spark, data_dirs["example"]).payments
     spark.sql("CREATE DATABASE IF NOT EXISTS shop")
-    payments.selectExpr("1 AS extra", *reversed(payments.columns)).write.saveAsTable(
-        f"shop.{PAYMENTS}"
-    )
-    assert tuples_of(load_catalog_tables(spark, "shop").payments) == tuples_of(payments)
+    payments.selectExpr("1 AS extra", *reversed(payments.columns)).write.saveAsTable("shop.paid")
+    tables = load_catalog_tables(spark, "shop", order_payments="paid")
+    assert tuples_of(tables.payments) == tuples_of(payments)
 
 
 def test_the_mart_of_bucketed_tables_shuffles_only_the_orders(spark, data_dirs):
