@@ -11,6 +11,7 @@ from ordermart.sources.scratch import materialize
 _HLL_PRECISION = 14
 # 2**15 kept hashes: about 256 KB, exact up to that many people and within 0.6% beyond.
 _THETA_PRECISION = 15
+_MERGE_GROUPS = 64
 
 
 def customer_sketches(orders: DataFrame) -> DataFrame:
@@ -39,8 +40,16 @@ def approx_customer_overlap(orders: DataFrame) -> DataFrame:
     counts. What is paired up is one sketch per calendar quarter, however many orders there are.
     """
     sketch = F.theta_sketch_agg(F.xxhash64("user_id"), _THETA_PRECISION)
-    quarters = orders.groupBy(quarter_of("order_purchase_ts").alias("quarter"))
-    quarters = materialize(quarters.agg(sketch.alias("sketch")), "quarters")
+    # The tasks' sketches are merged in two levels, or one task per quarter would merge them all.
+    merge_group = (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
+    quarters = materialize(
+        orders.select("user_id", quarter_of("order_purchase_ts").alias("quarter"), merge_group)
+        .groupBy("quarter", "merge_group")
+        .agg(sketch.alias("sketch"))
+        .groupBy("quarter")
+        .agg(F.theta_union_agg("sketch", _THETA_PRECISION).alias("sketch")),
+        "quarters",
+    )
     in_either, in_both = F.theta_union("a", "b", _THETA_PRECISION), F.theta_intersection("a", "b")
     return (
         quarters.select(F.col("quarter").alias("quarter_a"))

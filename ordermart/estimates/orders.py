@@ -9,14 +9,14 @@ from ordermart.operators.frames import overall
 from ordermart.sources.scratch import materialize
 from ordermart.sources.tables import Marketplace
 
-_RANK_ACCURACY = 10_000
+_RANK_ACCURACY = 1_000
 _COUNTERS = 2**15
 
 
 def approx_order_cost_quantiles(
     tables: Marketplace, percents: tuple[int, ...] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Quantiles of delivered order cost per region, each off by at most 0.01% in rank."""
+    """Quantiles of delivered order cost per region, each off by at most 0.1% in rank."""
     delivered = with_buyer(tables.orders.where(is_delivered()), tables.users, "left")
     costs = delivered.join(item_totals(tables.items), "order_id").where("total_price IS NOT NULL")
     shares = [percent / 100 for percent in percents]

@@ -63,6 +63,7 @@ class RefreshedMart:
         """Store the mart of ``tables.orders`` if there is none, then apply the new days' changes.
 
         A change that arrives after its day has been applied is taken in with the next new day.
+        Changes that are applied may be dropped from the feed; leaving them in only costs time.
         """
         tables.verify()
         if not self._mart.exists():

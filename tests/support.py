@@ -31,6 +31,15 @@ CARD = "банковская карта"
 PROMO = "промокод"
 TRANSFER = "денежный перевод"
 
+# Makes adaptive execution treat a few megabytes as it would treat terabytes.
+SMALL_SKEW_THRESHOLDS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.shuffle.partitions": "40",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+}
+
 
 def at(moment: str | datetime | None) -> datetime | None:
     return datetime.fromisoformat(moment) if isinstance(moment, str) else moment

@@ -9,11 +9,14 @@ from ordermart.config import STANDARD, Bands
 from ordermart.mart.customers import order_transfer_flag, top_regions
 from ordermart.mart.orders import first_payment
 from ordermart.mart.storage import MART_SCHEMA, read_mart, write_mart
+from ordermart.session import session_settings
 from ordermart.sources.schemas import USERS
 from tests.marketplaces import worked_example
 from tests.support import (
     CARD,
+    DELIVERED,
     PROMO,
+    SMALL_SKEW_THRESHOLDS,
     TRANSFER,
     Shop,
     assert_same_rows,
@@ -81,6 +84,31 @@ def test_each_child_table_is_scanned_once_and_only_for_its_used_columns(spark, d
         assert not any(column in scan for scan in scans)
 
 
+def test_a_buyer_with_a_third_of_the_orders_is_split_over_tasks(spark, data_dirs):
+    numbers = spark.range(150_000, numPartitions=8)
+    tables = load_tables(spark, data_dirs["example"]).replacing(
+        market_orders=numbers.selectExpr(
+            "md5(string(id)) AS order_id",
+            "string(if(id % 3 = 0, 0, id)) AS buyer_id",
+            f"'{DELIVERED}' AS order_status",
+            "TIMESTAMP_NTZ '2023-06-01' AS order_purchase_ts",
+        ),
+        market_users=numbers.selectExpr(
+            "string(id) AS buyer_id", "string(id) AS user_id", "'North' AS region"
+        ),
+        order_payments=numbers.selectExpr(
+            "md5(string(id)) AS order_id",
+            "1 AS payment_sequential",
+            f"'{CARD}' AS payment_type",
+            "1 AS payment_installments",
+        ),
+    )
+    with session_settings(spark, SMALL_SKEW_THRESHOLDS):
+        regulars = user_feature_mart(tables).where("total_orders > 1")
+        assert [row["total_orders"] for row in rows_of(regulars)] == [50_000]
+    assert "skew=true" in plan_of(regulars)
+
+
 def test_regions_that_tie_are_taken_by_name(spark, tmp_path):
     tables = worked_example().order("o14", "u6", "West").load(spark, tmp_path)
     regions = tuples_of(top_regions(tables.users, tables.orders))

@@ -15,7 +15,13 @@ from ordermart.operators.ordered import MIN_SLICE_ROWS_SETTING, scan_groups
 from ordermart.operators.quantiles import exact_quantiles
 from ordermart.products.baskets import Baskets
 from ordermart.session import session_settings
-from tests.support import assert_same_rows, exact_pagerank, plan_of, tuples_of
+from tests.support import (
+    SMALL_SKEW_THRESHOLDS,
+    assert_same_rows,
+    exact_pagerank,
+    plan_of,
+    tuples_of,
+)
 
 SLICING = {MIN_SLICE_ROWS_SETTING: "3"}
 
@@ -89,14 +95,7 @@ def test_a_null_safe_join_between_aggregations_has_its_hot_key_split(spark):
     rows = spark.range(300_000, numPartitions=8).selectExpr(
         "if(id % 3 = 0, 0, id % 5000) AS key", "xxhash64(id) AS value"
     )
-    small_thresholds = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.shuffle.partitions": "40",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with session_settings(spark, small_thresholds):
+    with session_settings(spark, SMALL_SKEW_THRESHOLDS):
         least = rows.groupBy("key").agg(F.min("value").alias("least"))
         joined = join_null_safe(rows, least, ["key"]).where("value > least").groupBy("key").count()
         assert sum(count for _, count in joined.collect()) == 300_000 - 5000
