@@ -10,11 +10,14 @@ spenders preferring instalments, but not a one-off large basket that prompts a p
 are for ranking customers; confirm their size with a randomised trial.
 """
 
+import operator
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.concurrency import for_each_concurrently
 from ordermart.customers.purchases import purchases
 from ordermart.functions.numbers import flag
 from ordermart.functions.times import date_of
@@ -77,8 +80,11 @@ def offer_uplift(
     observed = F.date_add("day", return_days) <= overall(visits, F.max("day"))
     returned = F.when(observed, flag(F.col("days_to_next") <= return_days))
     examples = visits.withColumns({"history": F.col("before"), "returned": returned})
-    fit_regressor(examples, _FEATURES, "log_cost", f"{location}/cost")
-    fit_classifier(examples, _FEATURES, "returned", f"{location}/return")
+    fits = [
+        partial(fit_regressor, examples, _FEATURES, "log_cost", f"{location}/cost"),
+        partial(fit_classifier, examples, _FEATURES, "returned", f"{location}/return"),
+    ]
+    for_each_concurrently(operator.call, fits)
 
     today = visits.where("days_to_next IS NULL").withColumn("history", F.col("after"))
     return _choose_offers(_scenarios(today, location), offer_costs)
