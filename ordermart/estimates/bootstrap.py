@@ -16,52 +16,55 @@ from ordermart.functions.numbers import ratio
 
 _BUCKETS = 4096
 _MAX_DRAWS = 12
-# Deviations are summed as whole multiples of this, so that the order of addition cannot matter.
-_UNIT = 1e-6
+# Deviations are summed as whole units, so that the order of addition cannot matter. The unit is
+# this small unless the region's largest deviation would then be more than so many units.
+_FINEST_UNIT = 1e-6
+_MAX_UNITS = 2**44
 
 
 def region_cost_intervals(
     mart: DataFrame, resamples: int = 1000, confidence: float = 0.95, seed: int = 0
 ) -> DataFrame:
     """Per region: the mean cost per order, its standard error and a percentile interval."""
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "user_id"), _BUCKETS).alias("bucket")
-    exact_cost = F.expr("CAST(try_divide(total_order_costs, total_orders) AS decimal(28,12))")
-    region = Window.partitionBy("region")
-    buckets = (
-        mart.groupBy("region", bucket)
-        .agg(F.count("*").alias("rows"), F.sum(exact_cost).alias("costs"))
-        .withColumn("mart_rows", F.sum("rows").over(region))
-        .withColumn("mean", ratio(F.sum("costs").over(region), "mart_rows"))
-        .select(
-            "region",
-            "mart_rows",
-            "mean",
-            "rows",
-            F.round(F.expr("costs - rows * mean") / _UNIT).cast("long").alias("deviation"),
-            F.xxhash64(F.lit(seed), "region", "bucket").alias("lot"),
-        )
-    )
-
-    drawn_deviation, drawn_rows = F.expr("sum(draws * deviation)"), F.expr("sum(draws * rows)")
-    shifts = (
-        # Few rows are about to become many, so they are spread over all cores first.
-        buckets.repartition(mart.sparkSession.sparkContext.defaultParallelism, "lot")
+    # Few rows are about to become many, so they are spread over all cores first.
+    cores = mart.sparkSession.sparkContext.defaultParallelism
+    regions = (
+        _buckets(mart, seed)
+        .repartition(cores, "lot")
         .selectExpr("*", f"explode(sequence(1, {int(resamples)})) AS resample")
         .withColumn("ticket", F.xxhash64("lot", "resample"))
         .withColumn("draws", _poisson_draws(F.col("ticket")))
-        .groupBy("region", "mart_rows", "mean", "resample")
-        .agg((ratio(drawn_deviation, drawn_rows) * _UNIT).alias("shift"))
+        .groupBy("region", "mart_rows", "mean", "unit", "resample")
+        .agg(F.expr("unit * try_divide(sum(draws * deviation), sum(draws * rows)) AS shift"))
         .groupBy("region", "mart_rows", "mean")
         .agg(F.sort_array(F.collect_list("shift")).alias("shifts"))
     )
-    tail = (1 - confidence) / 2
-    return shifts.select(
+    mean, shifts, tail = F.col("mean"), F.col("shifts"), (1 - confidence) / 2
+    return regions.select(
         "region",
         "mart_rows",
-        F.col("mean").alias("avg_costs_per_order"),
-        _standard_deviation(F.col("shifts")).alias("std_error"),
-        (F.col("mean") + _point(F.col("shifts"), tail)).alias("ci_low"),
-        (F.col("mean") + _point(F.col("shifts"), 1 - tail)).alias("ci_high"),
+        mean.alias("avg_costs_per_order"),
+        _standard_deviation(shifts).alias("std_error"),
+        (mean + _point(shifts, tail)).alias("ci_low"),
+        (mean + _point(shifts, 1 - tail)).alias("ci_high"),
+    )
+
+
+def _buckets(mart: DataFrame, seed: int) -> DataFrame:
+    """Each bucket's ``rows``, and their total ``deviation`` from the region's ``mean``."""
+    bucket = F.pmod(F.xxhash64(F.lit(seed), "user_id"), _BUCKETS).alias("bucket")
+    exact_cost = F.expr("CAST(try_divide(total_order_costs, total_orders) AS decimal(28,12))")
+    region = Window.partitionBy("region")
+    excess = F.expr("costs - rows * mean")
+    unit = F.greatest(F.max(F.abs(excess)).over(region) / _MAX_UNITS, F.lit(_FINEST_UNIT))
+    return (
+        mart.groupBy("region", bucket)
+        .agg(F.count("*").alias("rows"), F.sum(exact_cost).alias("costs"))
+        .withColumn("mart_rows", F.sum("rows").over(region))
+        .withColumn("mean", ratio(F.sum("costs").over(region), "mart_rows"))
+        .withColumn("unit", unit)
+        .withColumn("deviation", F.round(excess / F.col("unit")).cast("long"))
+        .withColumn("lot", F.xxhash64(F.lit(seed), "region", "bucket"))
     )
 
 

@@ -44,6 +44,15 @@ def test_durations_are_spelled_and_read(spark):
     assert dict(tuples_of(converted)) == DURATIONS
 
 
+def test_any_duration_comes_back_from_its_text(spark):
+    part = "pmod(hash(id, {0}), {0}) * pmod(hash({0}, id), 2)".format
+    spans = spark.range(20_000).selectExpr(
+        f"make_dt_interval({part(4000)}, {part(24)}, {part(60)}, {part(60_000_000)} / 1e6) AS span"
+    )
+    unchanged = spans.where(text_to_interval(interval_to_text(F.col("span"))) == F.col("span"))
+    assert unchanged.count() == 20_000
+
+
 def test_the_bytes_of_an_export(spark, tmp_path):
     rows = [
         ('Край "Юг", дальний', at("2023-03-12 02:30:00.999999"), timedelta(days=2), money(5)),

@@ -132,8 +132,9 @@ def test_intervals_agree_with_the_standard_error(result):
 
 def test_intervals_of_odd_regions_do_not_depend_on_row_order(spark):
     costs = {"all alike": [10] * 300, "one whale": [10] * 299 + [1_000_000], "alone": [7]}
+    costs["one typing error"] = [10] * 299 + [9 * 10**15]
     rows = [(f"u{n}", region, cost) for region in costs for n, cost in enumerate(costs[region])]
-    mart = small_frame(spark, rows, "user_id string, region string, cost int").selectExpr(
+    mart = small_frame(spark, rows, "user_id string, region string, cost bigint").selectExpr(
         "*", "CAST(cost AS decimal(18,2)) AS total_order_costs", "3L AS total_orders"
     )
     intervals = region_cost_intervals(mart)
