@@ -54,6 +54,7 @@ def _buckets(mart: DataFrame, seed: int) -> DataFrame:
     """Each bucket's ``rows``, and their total ``deviation`` from the region's ``mean``."""
     bucket = F.pmod(F.xxhash64(F.lit(seed), "user_id"), _BUCKETS).alias("bucket")
     exact_cost = F.expr("CAST(try_divide(total_order_costs, total_orders) AS decimal(28,12))")
+    # This window sees a region's buckets, at most _BUCKETS, and never its rows.
     region = Window.partitionBy("region")
     excess = F.expr("costs - rows * mean")
     unit = F.greatest(F.max(F.abs(excess)).over(region) / _MAX_UNITS, F.lit(_FINEST_UNIT))

@@ -73,6 +73,7 @@ def installment_cost_comparison(tables: Marketplace) -> DataFrame:
         {"median_cost": 0.5},
         sums={"revenue": F.col("total_price")},
     ).withColumn("avg_cost", ratio("revenue", "value_count"))
+    # By now a region has one row per band.
     cost_in_full = F.max(F.when(F.col("plan_band") == PAID_IN_FULL, F.col("avg_cost")))
     return bands.select(
         "region",

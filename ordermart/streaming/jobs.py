@@ -62,6 +62,7 @@ class StreamJob(ABC):
         """:meth:`start` the job, wait for it to end and return the table."""
         queries = self.start(stream, every)
         try:
+            # Each query is asked in turn, so that a failure of any of them is noticed.
             while not all([query.awaitTermination(1) for query in queries]):
                 continue
         finally:
