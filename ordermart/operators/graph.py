@@ -2,7 +2,8 @@
 
 Edges are rows with the columns ``a`` and ``b``, each given once. No node's neighbours are ever
 gathered into a list, so a hub costs no more memory than any other node. Every pass ends in a
-stored table, which bounds both the plan and the work that a lost executor takes with it.
+stored table, which bounds both the plan and the work that a lost executor takes with it, and frees
+the table of the pass before.
 """
 
 import math
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.frames import join_null_safe, stack
-from ordermart.sources.scratch import materialize
+from ordermart.sources.scratch import materialize, release
 
 _MAX_PASSES = 100
 _MAX_STEPS_PER_PASS = 8
@@ -34,7 +35,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS component")
     for _ in range(_MAX_PASSES):
-        links = materialize(_small_star(_large_star(links)), "components")
+        earlier, links = links, materialize(_small_star(_large_star(links)), "components")
+        release(earlier)
         if links.where("moved").isEmpty():
             centres = links.selectExpr("component AS node", "component").distinct()
             return links.drop("moved").unionByName(centres)
@@ -77,12 +79,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -
     error_left_per_step = damping / (1 + math.sqrt(1 - damping**2))
     steps_needed = _MAX_STEPS_PER_PASS
     for _ in range(_MAX_PASSES):
+        earlier = state
         for momentum in islice(momenta, min(steps_needed, _MAX_STEPS_PER_PASS)):
             state = _step(state, arcs, damping, momentum)
         state = materialize(state, "pagerank")
+        release(earlier)
         node_count, error = state.select(F.count("*"), F.expr(_RESIDUAL_BOUND)).first()
         excess = error / (1 - damping) / tolerance if node_count else 0
         if excess <= 1:
+            release(arcs)
             score = F.expr("previous + residual") / max(node_count, 1)
             named = state.join(nodes, "node")
             return named.select(F.col("name").alias("node"), "neighbours", score.alias("score"))

@@ -37,11 +37,15 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        """Make a new small UTF-8 file, which appears whole or not at all."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Make a new small file, which appears whole or not at all."""
         draft = self._entry(f"{name}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._files.rename(draft, self._entry(name)):
@@ -55,5 +59,9 @@ class Folder:
         self._files.deleteOnExit(self._entry(name))
         return self.child(name)
 
+    def remove(self, name: str) -> None:
+        """Delete an entry that this application made, with all that it holds."""
+        self._files.delete(self._entry(name), True)
+
     def _entry(self, name: str):
         return self._hadoop_path(self.child(name))

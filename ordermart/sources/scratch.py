@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _workspaces: dict[tuple[str, str], str] = {}
 _workspaces_lock = Lock()
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,7 +49,20 @@ def materialize(frame: DataFrame, label: str = "step") -> DataFrame:
     spark = frame.sparkSession
     path = scratch_path(spark, label)
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _scratch_tables[table] = path
+    return table
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the scratch tables of frames that :func:`materialize` returned and nothing reads again.
+
+    Any other frame is left alone, so only files that this application wrote can ever be removed.
+    """
+    for frame in frames:
+        if path := _scratch_tables.pop(frame, None):
+            workspace, _, name = path.rpartition("/")
+            Folder(frame.sparkSession, workspace).remove(name)
 
 
 @contextmanager
