@@ -6,11 +6,15 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from ordermart.catalog import TOPICS, all_queries, queries_of
-from ordermart.config import STANDARD, MartConfig
+from ordermart.config import STANDARD, MartConfig, ReportSettings
+from ordermart.mart.reports import standing_reports
+from ordermart.mart.storage import MART_TABLE, publish_mart_table, read_mart, read_mart_table
+from ordermart.plans.erasure import erase_inactive_customers
 from ordermart.plans.publish import publish_mart_and_reports
 from ordermart.plans.refresh import RefreshedMart
 from ordermart.plans.snapshots import MartSnapshots, quarter_starts
 from ordermart.quality.quarantine import quarantine_orders
+from ordermart.quality.regions import repair_regions
 from ordermart.session import build_session
 from ordermart.sources.csv_files import write_result_csv
 from ordermart.sources.schemas import CHANGES, ORDERS, PAYMENTS, REVIEWS
@@ -73,13 +77,39 @@ def _run(options: argparse.Namespace) -> None:
 
 def _publish(options: argparse.Namespace) -> None:
     """Store the mart and export it with the four reports as CSV."""
-    config = _mart_config(options)
-    totals = publish_mart_and_reports(build_session(), options.data, options.output, config)
+    settings = (_mart_config(options), _report_settings(options))
+    totals = publish_mart_and_reports(build_session(), options.data, options.output, *settings)
     totals.show(truncate=False)
 
 
+def _report(options: argparse.Namespace) -> None:
+    """Export one report as CSV from a stored mart, without opening any source table."""
+    spark = build_session()
+    report = standing_reports(_report_settings(options))[options.report]
+    mart = read_mart(spark, options.mart) if options.mart else read_mart_table(spark, options.table)
+    report.export(mart, options.output)
+
+
+def _register(options: argparse.Namespace) -> None:
+    """Publish a stored or refreshed mart under a table name, for plain SQL."""
+    publish_mart_table(read_mart(build_session(), options.mart), options.output, options.table)
+
+
+def _erase(options: argparse.Namespace) -> None:
+    """Store the source tables and a mart without the people who have long been inactive."""
+    spark = build_session()
+    tables, mart = load_tables(spark, options.data), read_mart(spark, options.mart)
+    erase_inactive_customers(tables, mart, options.output, options.before).show(truncate=False)
+
+
+def _repair_regions(options: argparse.Namespace) -> None:
+    """Store the buyers with misspelt and missing regions repaired."""
+    repairs = repair_regions(load_tables(build_session(), options.data).users, options.output)
+    repairs.groupBy("repair").count().show()
+
+
 def _refresh(options: argparse.Namespace) -> None:
-    """Apply the new days of the change feed to a stored mart."""
+    """Apply the new changes of the feed to a stored mart."""
     spark = build_session()
     mart = RefreshedMart(spark, options.output, _mart_config(options))
     mart.refresh(load_tables(spark, options.data))
@@ -127,13 +157,21 @@ def _mart_config(options: argparse.Namespace) -> MartConfig:
     )
 
 
+def _report_settings(options: argparse.Namespace) -> ReportSettings:
+    return ReportSettings(options.year, options.min_orders, options.k)
+
+
 def _parser() -> argparse.ArgumentParser:
-    data, output, mart = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    data, output, mart, reports = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     data.add_argument("--data", required=True, help="folder of the source tables")
     output.add_argument("--output", required=True, help="folder that the job keeps its results in")
     mart.add_argument("--top-regions", type=int, default=STANDARD.top_regions, metavar="N")
     mart.add_argument("--all-regions", action="store_true", help="no limit on regions")
     mart.add_argument("--keep-unrated", action="store_true", help="leave missing ratings null")
+    usual = ReportSettings()
+    reports.add_argument("--year", type=int, default=usual.year, help="year of the cohorts")
+    reports.add_argument("--min-orders", type=int, default=usual.min_orders, metavar="N")
+    reports.add_argument("--k", type=int, default=usual.k, help="number of top customers")
 
     parser = argparse.ArgumentParser(prog="ordermart", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -148,7 +186,19 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", choices=all_queries(), metavar="QUERY")
     run.add_argument("--output", help="folder to store the result in")
     run.add_argument("--csv", action="store_true", help="store CSV instead of Parquet")
-    add("publish", _publish, data, output, mart)
+    add("publish", _publish, data, output, mart, reports)
+    report = add("report", _report, output, reports)
+    report.add_argument("report", choices=standing_reports())
+    source = report.add_mutually_exclusive_group(required=True)
+    source.add_argument("--mart", help="folder of the stored mart")
+    source.add_argument("--table", help="name of the mart in the catalog")
+    register = add("register", _register, output)
+    register.add_argument("--mart", required=True, help="folder of the stored mart")
+    register.add_argument("--table", default=MART_TABLE, help="NAME or DATABASE.NAME")
+    erase = add("erase", _erase, data, output)
+    erase.add_argument("--mart", required=True, help="folder of the stored mart")
+    erase.add_argument("--before", required=True, type=date.fromisoformat, metavar="DATE")
+    add("repair-regions", _repair_regions, data, output)
     add("refresh", _refresh, data, output, mart)
     backfill = add("backfill", _backfill, data, output, mart)
     backfill.add_argument("--first", required=True, type=date.fromisoformat, metavar="DATE")
@@ -159,6 +209,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True, help="folder that new files arrive in")
     stream.add_argument("--data", help="folder of the static tables, for jobs that join them")
     stream.add_argument("--files-per-batch", type=int, metavar="N")
-    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    stream.add_argument("--every", help="keep a job without --data running, e.g. '1 minute'")
     add("unused", _unused).add_argument("location")
     return parser

@@ -30,6 +30,21 @@ class MartConfig:
             raise ValueError("score_divisor must be at least 1")
 
 
+@dataclass(frozen=True)
+class ReportSettings:
+    """The ``year`` of the cohorts, and the ``k`` top customers among those with ``min_orders``."""
+
+    year: int = 2023
+    min_orders: int = 3
+    k: int = 15
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.year < 9999:
+            raise ValueError("year must lie between 1 and 9998")
+        if self.k < 0:
+            raise ValueError("k must not be negative")
+
+
 @dataclass(frozen=True)
 class Bands:
     """Named ranges of a number: ``labels[i]`` reaches up to ``upper_bounds[i]``, inclusive."""

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.customers import audiences, history, retention, value
+from ordermart.customers import audiences, history, retention, trials, value
 from ordermart.customers.purchases import priced_purchases, purchases
 from ordermart.mart.breakdowns import person_feature_rollup
 from ordermart.mart.customers import user_feature_mart
@@ -69,3 +69,9 @@ def offer_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart's customers split at random into balanced test and control groups."""
     mart = user_feature_mart(load_tables(spark, data_dir))
     return audiences.offer_test_split(person_feature_rollup(mart))
+
+
+def offer_trial_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the trial's offers did to repeat buying and spending, with 95% confidence intervals."""
+    tables = load_tables(spark, data_dir)
+    return trials.offer_trial_readout(tables.offers, priced_purchases(tables))

@@ -1,41 +1,55 @@
 """Bootstrap confidence intervals for the regional mean cost per order.
 
-This is the Poisson bootstrap over random buckets (Chamandy et al., 2012). A region's rows are
-dealt into buckets by hash, and each resample draws every bucket a Poisson(1) number of times. In a
-small region a bucket is a single row. In a large one the sums of random buckets vary just as sums
-of rows do, so the mart is read once and the resampling costs the same at any size.
+This is the Poisson bootstrap (Chamandy et al., 2012). Each resample draws every row a Poisson(1)
+number of times, decided by a hash of the row, the resample and the seed. The draws are summed where
+the rows lie, so a task hands on one total per region and resample, however large the region is.
 """
 
 import math
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.numbers import ratio
+from ordermart.operators.frames import join_null_safe
+from ordermart.sources.scratch import materialize
 
-_BUCKETS = 4096
 _MAX_DRAWS = 12
 # Deviations are summed as whole units, so that the order of addition cannot matter. The unit is
-# this small unless the region's largest deviation would then be more than so many units.
+# this small unless the region's costs would then add up to more than so many units.
 _FINEST_UNIT = 1e-6
-_MAX_UNITS = 2**44
+_MAX_UNITS = 2**57
 
 
 def region_cost_intervals(
     mart: DataFrame, resamples: int = 1000, confidence: float = 0.95, seed: int = 0
 ) -> DataFrame:
     """Per region: the mean cost per order, its standard error and a percentile interval."""
-    # Few rows are about to become many, so they are spread over all cores first.
-    cores = mart.sparkSession.sparkContext.defaultParallelism
-    regions = (
-        _buckets(mart, seed)
-        .repartition(cores, "lot")
-        .selectExpr("*", f"explode(sequence(1, {int(resamples)})) AS resample")
+    exact_cost = F.expr("CAST(try_divide(total_order_costs, total_orders) AS decimal(28,12))")
+    lot = F.xxhash64(F.lit(seed), "region", F.isnull("user_id"), "user_id")
+    rows = materialize(mart.select("region", lot.alias("lot"), exact_cost.alias("cost")), "costs")
+    scales = rows.groupBy("region").agg(
+        F.count("*").alias("mart_rows"),
+        ratio(F.sum("cost"), F.count("*")).alias("mean"),
+        F.greatest(ratio(F.sum(F.abs("cost")), F.lit(_MAX_UNITS)), F.lit(_FINEST_UNIT)).alias("unit"),
+    )
+    scales = materialize(scales, "scales")
+    # Few rows are about to become many, so they are spread over all tasks first.
+    tasks = int(mart.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    resampled = (
+        join_null_safe(rows, scales, ["region"])
+        .selectExpr("region", "lot", "bigint(rint((cost - mean) / unit)) AS deviation")
+        .repartition(tasks, "lot")
+        .withColumn("resample", F.expr(f"explode(sequence(1, {int(resamples)}))"))
         .withColumn("ticket", F.xxhash64("lot", "resample"))
         .withColumn("draws", _poisson_draws(F.col("ticket")))
-        .groupBy("region", "mart_rows", "mean", "unit", "resample")
-        .agg(F.expr("unit * try_divide(sum(draws * deviation), sum(draws * rows)) AS shift"))
+        .groupBy("region", "resample")
+        .agg(F.expr("try_divide(sum(draws * deviation), sum(draws)) AS units"))
+    )
+    regions = (
+        join_null_safe(resampled, scales, ["region"])
+        .withColumn("shift", F.expr("units * unit"))
         .groupBy("region", "mart_rows", "mean")
         .agg(F.sort_array(F.collect_list("shift")).alias("shifts"))
     )
@@ -50,25 +64,6 @@ def region_cost_intervals(
     )
 
 
-def _buckets(mart: DataFrame, seed: int) -> DataFrame:
-    """Each bucket's ``rows``, and their total ``deviation`` from the region's ``mean``."""
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "user_id"), _BUCKETS).alias("bucket")
-    exact_cost = F.expr("CAST(try_divide(total_order_costs, total_orders) AS decimal(28,12))")
-    # This window sees a region's buckets, at most _BUCKETS, and never its rows.
-    region = Window.partitionBy("region")
-    excess = F.expr("costs - rows * mean")
-    unit = F.greatest(F.max(F.abs(excess)).over(region) / _MAX_UNITS, F.lit(_FINEST_UNIT))
-    return (
-        mart.groupBy("region", bucket)
-        .agg(F.count("*").alias("rows"), F.sum(exact_cost).alias("costs"))
-        .withColumn("mart_rows", F.sum("rows").over(region))
-        .withColumn("mean", ratio(F.sum("costs").over(region), "mart_rows"))
-        .withColumn("unit", unit)
-        .withColumn("deviation", F.round(excess / F.col("unit")).cast("long"))
-        .withColumn("lot", F.xxhash64(F.lit(seed), "region", "bucket"))
-    )
-
-
 def _poisson_draws(ticket: Column) -> Column:
     """Turn a uniform 64-bit integer into a Poisson(1) count."""
     chances = accumulate(math.exp(-1) / math.factorial(draws) for draws in range(_MAX_DRAWS))

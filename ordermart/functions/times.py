@@ -34,7 +34,7 @@ def quarter_of(time: str) -> Column:
     return F.trunc(date_of(time), "quarter")
 
 
-def quarters_from(first: str, last: str) -> Column:
+def quarters_from(first: Column | str, last: Column | str) -> Column:
     """The array of quarter starts from one to another, both included."""
     return F.sequence(first, last, F.expr("INTERVAL 3 MONTH"))
 

@@ -1,10 +1,6 @@
 """Running this package's vectorised kernels in the executors' Python workers."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
-from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -12,33 +8,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.sources.files import Folder
-from ordermart.sources.scratch import scratch_path
+from ordermart.workers import supply_workers
 
 CHUNK_BYTES = 1 << 21
 
-_LIBRARY = Path(__file__).resolve().parents[1]
-_supplied_applications: set[str] = set()
-_supply_lock = Lock()
-
-
-def supply_workers(spark: SparkSession) -> None:
-    """Send the library to the executors, once per application, so that they need not install it."""
-    context = spark.sparkContext
-    with _supply_lock:
-        # A library that is no folder was itself submitted as an archive.
-        if context.applicationId in _supplied_applications or not _LIBRARY.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in sorted(_LIBRARY.rglob("*.py")):
-                archive.writestr(module.relative_to(_LIBRARY.parent).as_posix(), module.read_bytes())
-        folder = Folder(spark, scratch_path(spark, "library"))
-        name = f"{_LIBRARY.name}-modules.zip"
-        folder.write_bytes(name, content.getvalue())
-        context.addPyFile(folder.child(name))
-        _supplied_applications.add(context.applicationId)
-
 
 def kernel_text(text: Column | str) -> Column:
     """A text as kernels take it: null is empty, and bytes that are not UTF-8 become U+FFFD."""

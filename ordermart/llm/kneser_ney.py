@@ -17,11 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.llm.kernels import chunks, kernel_text
 from ordermart.llm.ragged import Ragged, characters, ranges
 from ordermart.llm.storage import store
-from ordermart.llm.workers import chunks, kernel_text, supply_workers
 from ordermart.operators.frames import join_null_safe, stack
 from ordermart.sources.scratch import release
+from ordermart.workers import supply_workers
 
 # Below the lowest order, every letter of Unicode is equally likely.
 ALPHABET_SIZE = 150_000

@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.llm.kernels import map_texts
 from ordermart.llm.kneser_ney import CharacterModels, count_ngrams, estimate_models
 from ordermart.llm.ragged import matrix_rows
 from ordermart.llm.storage import store
-from ordermart.llm.workers import map_texts
 from ordermart.sources.scratch import release
 
 UNDETERMINED = "und"

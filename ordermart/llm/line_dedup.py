@@ -21,7 +21,7 @@ from ordermart.operators.frames import join_null_safe
 from ordermart.sources.scratch import release
 
 _WHITE_SPACE = " \t\x0b\x0c\r"
-_CHARACTER_BYTES = 4
+_UNIT_BYTES = {"UTF-16BE": 2, "UTF-32": 4}
 # Shingles that are reduced in generated code before an aggregation buffer is touched.
 _SHINGLES_PER_ROW = 16
 _DOCUMENT = ["doc_id", "text_hash"]
@@ -104,7 +104,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _shingle_blocks(
-    rows: DataFrame, names: list[str], settings: LineSettings
+    rows: DataFrame, names: list[str], settings: LineSettings, encoding: str
 ) -> tuple[DataFrame, dict[str, list[str]]]:
     """Expand rows into blocks of positions, and give SQL for the named lines' shingles in a block.
 
@@ -112,34 +112,39 @@ def _shingle_blocks(
     fixed-width encoding a shingle is a slice at a known offset. Positions past the end of a line
     repeat its last shingle, which changes no set.
     """
-    width = settings.shingle_chars * _CHARACTER_BYTES
-    stride = _SHINGLES_PER_ROW * _CHARACTER_BYTES
+    unit = _UNIT_BYTES[encoding]
+    width, stride = settings.shingle_chars * unit, _SHINGLES_PER_ROW * unit
     lasts = {f"last_{name}": F.greatest(F.length(name) - width + 1, F.lit(1)) for name in names}
-    encoded = rows.withColumns({name: F.encode(name, "UTF-32") for name in names}).withColumns(lasts)
+    encoded = rows.withColumns({name: F.encode(name, encoding) for name in names})
     starts = F.expr(f"explode(sequence(1, greatest(1, {', '.join(lasts)}), {stride}))")
     shingles = {
         name: [
             f"substring({name}, least(start + {offset}, last_{name}), {width})"
-            for offset in range(0, stride, _CHARACTER_BYTES)
+            for offset in range(0, stride, unit)
         ]
         for name in names
     }
-    return encoded.withColumn("start", starts), shingles
+    return encoded.withColumns(lasts).withColumn("start", starts), shingles
 
 
 def _shingled(rows: DataFrame, names: list[str], settings: LineSettings) -> DataFrame:
     """Replace the named lines by the 64-bit hashes of all their shingles."""
     keys = [name for name in rows.columns if name not in names]
     # Dealing out the lines first spares the aggregation a shuffle of the much larger hashes.
-    blocks, shingles = _shingle_blocks(spread(rows, *keys), names, settings)
+    blocks, shingles = _shingle_blocks(spread(rows, *keys), names, settings, "UTF-32")
     hashes = {name: ", ".join(f"xxhash64({one})" for one in shingles[name]) for name in names}
-    sets = (F.expr(f"flatten(collect_list(array({hashes[name]}))) AS {name}") for name in names)
-    return blocks.groupBy(*keys).agg(*sets)
+    # The aggregation may sort its input, which therefore must not hold the lines any more.
+    hashed = blocks.selectExpr(*keys, *(f"array({hashes[name]}) AS {name}" for name in names))
+    return hashed.groupBy(*keys).agg(*(F.flatten(F.collect_list(name)).alias(name) for name in names))
 
 
 def _signatures(lines: DataFrame, settings: LineSettings) -> DataFrame:
-    """The ``bands`` of each distinct line, over all of its shingles."""
-    blocks, shingles = _shingle_blocks(lines.select("id", "line"), ["line"], settings)
+    """The ``bands`` of each distinct line, over all of its shingles.
+
+    UTF-16 halves the bytes to hash. A character that it spells in two units merely makes a shingle
+    shorter here, where candidates are proposed; links are confirmed on whole characters.
+    """
+    blocks, shingles = _shingle_blocks(lines.select("id", "line"), ["line"], settings, "UTF-16BE")
     hashes = {f"hash_{place}": f"hash({one})" for place, one in enumerate(shingles["line"])}
     hashed = blocks.selectExpr("id", *(f"{value} AS {name}" for name, value in hashes.items()))
 

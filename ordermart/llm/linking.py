@@ -4,12 +4,13 @@ Two items are linked if the Jaccard similarity of their shingle sets reaches a t
 items that share a bucket end up compared, connected through others, or proved too different:
 
 1. Each member is compared with one central member, the pivot. That joins up a family of near
-   copies of any size in linear work.
+   copies of any size in linear work. How the member differs from the pivot is stored, and gives
+   its exact overlap with any other member, so no content is fetched a second time.
 2. What remains are pairs across the resulting components. Where few members lie outside a bucket's
    main component, these few are compared with the rest.
 3. A bucket of many outsiders, as boilerplate makes them, is replaced by buckets on its members'
    rarest shingles. Prefix and position filters (Xiao et al., 2008) lose no link, and the shared
-   boilerplate, being the most frequent, pairs nothing up.
+   boilerplate pairs nothing up.
 """
 
 from collections.abc import Callable
@@ -19,7 +20,6 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.llm.expressions import once
 from ordermart.llm.storage import store, stored_steps
 from ordermart.operators.blocks import crowded_keys, join_in_blocks, with_blocks
 from ordermart.operators.frames import join_null_safe, stack
@@ -35,8 +35,8 @@ class Similarity:
     """When two items are linked.
 
     ``shingled(rows, names)`` turns the named columns of contents into arrays of shingle hashes,
-    which may repeat; the other columns tell the rows apart. ``screen`` may discard hopeless pairs,
-    with columns ``a`` and ``b``, before their contents are fetched.
+    which may repeat; the other columns tell the rows apart. ``screen`` may discard hopeless pairs
+    of ids ``a`` and ``b`` before their sets are compared, and keeps the columns as they are.
     """
 
     threshold: float
@@ -47,14 +47,15 @@ class Similarity:
         if not 0 < self.threshold <= 1:
             raise ValueError(f"the threshold must be above 0 and at most 1, not {self.threshold}")
 
-    def reached(self, common: Column, union: Column) -> Column:
-        """Whether ``common / union`` reaches the threshold, in exact integer arithmetic."""
+    def reached(self, common: Column, first_size: Column, second_size: Column) -> Column:
+        """Whether two sets with so much in common are similar, in exact integer arithmetic."""
         ratio = Fraction(self.threshold).limit_denominator(1_000_000)
-        return common.cast("long") * ratio.denominator >= union.cast("long") * ratio.numerator
+        union = first_size.cast("long") + second_size - common
+        return common.cast("long") * ratio.denominator >= union * ratio.numerator
 
 
 def shared_buckets(signatures: DataFrame) -> DataFrame:
-    """Store the (``id``, ``bucket``) rows for those of each item's ``bands`` that another has too."""
+    """Store (``id``, ``bucket``) for those of each item's ``bands`` that another item has too."""
     members = signatures.select("id", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1")
     shared = store(shared.select("bucket"), "buckets")
@@ -63,11 +64,12 @@ def shared_buckets(signatures: DataFrame) -> DataFrame:
     return members
 
 
-def with_both_sides(pairs: DataFrame, items: DataFrame) -> DataFrame:
+def with_both_sides(pairs: DataFrame, items: DataFrame, *shared_keys: str) -> DataFrame:
     """Add the columns of ``items``, which is keyed by ``id``, as ``name_a`` and ``name_b``."""
     for side in ("a", "b"):
-        names = [side if name == "id" else f"{name}_{side}" for name in items.columns]
-        pairs = join_null_safe(pairs, items.toDF(*names), [side])
+        names = {name: f"{name}_{side}" for name in items.columns if name not in shared_keys}
+        renamed = items.withColumnsRenamed(names | {"id": side})
+        pairs = join_null_safe(pairs, renamed, [side, *shared_keys])
     return pairs
 
 
@@ -78,47 +80,69 @@ def linked_components(members: DataFrame, contents: DataFrame, similarity: Simil
     ``content`` of every ``id`` in it. The result reads neither of them.
     """
     members = _with_pivots(members)
-    spokes = members.selectExpr("least(id, pivot) AS a", "greatest(id, pivot) AS b")
-    links = _confirmed(spokes, contents, similarity)
-    components = _components(links)
-    release(links)
-
-    unsettled = store(_mixed_buckets(_labelled(members.drop("pivot"), components)), "unsettled")
-    release(members)
-    most_outsiders = unsettled.agg(F.max("outsiders")).first()[0]
-    if not most_outsiders:
-        return components
-    pairs = _outsider_pairs(unsettled.where(F.col("outsiders") <= _FEW_OUTSIDERS))
-    if most_outsiders > _FEW_OUTSIDERS:
-        crowd = unsettled.where(F.col("outsiders") > _FEW_OUTSIDERS).select("id", "component")
-        pairs = stack([pairs, _rare_shingle_pairs(crowd.distinct(), contents, similarity)])
-    links = _confirmed(pairs, contents, similarity)
-    if not links.isEmpty():
-        components = _components(stack([components.toDF("a", "b"), links]))
-    release(unsettled, links)
+    differences = _differences(members, contents, similarity)
+    is_link = similarity.reached(F.col("core"), F.col("size"), F.col("pivot_size"))
+    components = _components(differences.where(is_link).select("id", "pivot"))
+
+    unsettled = store(_mixed_buckets(_labelled(members, components)), "unsettled")
+    if most_outsiders := unsettled.agg(F.max("outsiders")).first()[0]:
+        pairs = _outsider_pairs(unsettled.where(F.col("outsiders") <= _FEW_OUTSIDERS))
+        if most_outsiders > _FEW_OUTSIDERS:
+            crowd = unsettled.where(F.col("outsiders") > _FEW_OUTSIDERS)
+            pairs = stack([pairs, _rare_shingle_pairs(crowd, differences, similarity)])
+        links = _confirmed(pairs, differences, similarity)
+        if not links.isEmpty():
+            components = _components(components.union(links))
+        release(links)
+    release(members, differences, unsettled)
     return components
 
 
 def _with_pivots(members: DataFrame) -> DataFrame:
     """The members but one of each bucket, with that ``pivot``: the one in most shared buckets."""
     ranked = members.withColumn("reach", F.count("*").over(Window.partitionBy("id")))
-    pivots = ranked.groupBy("bucket").agg(F.expr("min_by(id, struct(-reach, id)) AS pivot"))
+    pivots = ranked.groupBy("bucket").agg(
+        F.expr("min_by(id, struct(-reach, id)) AS pivot"), F.expr("count(*) = 2 AS is_pair")
+    )
     return store(join_null_safe(members, pivots, ["bucket"]).where("id != pivot"), "pivots")
 
 
-def _confirmed(pairs: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+def _differences(members: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Store what each ``id`` has ``added`` to and ``dropped`` from a ``pivot``'s set, and sizes.
+
+    A member that is hopelessly far from its pivot may still resemble a third, so it can be screened
+    out only where there is none.
+    """
+    spokes = members.groupBy(F.col("id").alias("a"), F.col("pivot").alias("b"))
+    spokes = spokes.agg(F.bool_and("is_pair").alias("is_pair"))
+    spokes = stack([similarity.screen(spokes.where("is_pair")), spokes.where("NOT is_pair")])
+    sets = with_both_sides(spokes.select("a", "b"), contents)
+    sets = similarity.shingled(sets, ["content_a", "content_b"]).selectExpr(
+        "a AS id",
+        "b AS pivot",
+        "array_size(array_distinct(content_a)) AS size",
+        "array_except(content_a, content_b) AS added",
+        "array_except(content_b, content_a) AS dropped",
+    )
+    core = F.col("size") - F.size("added")
+    sized = sets.withColumns({"core": core, "pivot_size": core + F.size("dropped")})
+    return store(sized, "differences")
+
+
+def _confirmed(pairs: DataFrame, differences: DataFrame, similarity: Similarity) -> DataFrame:
     """Store the pairs whose whole shingle sets are similar enough."""
-    compared = with_both_sides(similarity.screen(pairs.distinct()), contents)
-    compared = similarity.shingled(compared, ["content_a", "content_b"])
-    common = F.size(F.array_intersect("content_a", "content_b"))
-    union = F.size(F.array_union("content_a", "content_b"))
-    links = compared.where(similarity.reached(common, union)).select("a", "b")
-    return store(links.hint("rebalance"), "links")
+    compared = with_both_sides(similarity.screen(pairs.distinct()), differences, "pivot")
+    common = F.expr(
+        """core_a - size(array_except(dropped_b, dropped_a))
+        + size(array_intersect(added_a, added_b))"""
+    )
+    links = compared.where(similarity.reached(common, F.col("size_a"), F.col("size_b")))
+    return store(links.select("a", "b").distinct(), "links")
 
 
 def _components(links: DataFrame) -> DataFrame:
     with stored_steps(links.sparkSession):
-        return connected_components(links).selectExpr("node AS id", "component")
+        return connected_components(links.toDF("a", "b")).selectExpr("node AS id", "component")
 
 
 def _labelled(items: DataFrame, components: DataFrame) -> DataFrame:
@@ -127,7 +151,7 @@ def _labelled(items: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """Members of buckets that span components, with the ``main`` one and the others' members."""
+    """Members of buckets that span components, with the ``main`` one and its ``outsiders``."""
     sizes = members.groupBy("bucket", "component").count()
     buckets = sizes.groupBy("bucket").agg(
         F.expr("max_by(component, struct(count, component)) AS main"),
@@ -144,18 +168,20 @@ def _outsider_pairs(members: DataFrame) -> DataFrame:
 
 def _across_components(met: DataFrame) -> DataFrame:
     apart = met.where("component != other_component")
-    return apart.selectExpr("least(id, other) AS a", "greatest(id, other) AS b")
+    return apart.selectExpr("least(id, other) AS a", "greatest(id, other) AS b", "pivot")
 
 
-def _rare_shingle_pairs(crowd: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+def _rare_shingle_pairs(
+    crowd: DataFrame, differences: DataFrame, similarity: Similarity
+) -> DataFrame:
     """Pairs across components whose rarest common shingle leaves room for enough overlap."""
-    prefixes = _prefixes(contents.join(crowd, "id"), similarity)
+    prefixes = _prefixes(crowd, differences, similarity)
     members = store(_mixed_buckets(prefixes), "prefix-members")
     release(prefixes)
 
     # The smaller set of a link holds that shingle so early that an equally large partner would do.
     # So each bucket has an early and a late lane, and two late members never meet.
-    early = similarity.reached(F.col("rest"), 2 * F.col("size") - F.col("rest"))
+    early = similarity.reached(F.col("rest"), F.col("size"), F.col("size"))
     outsiders = members.where("component != main").select(
         "bucket",
         F.explode(F.array_distinct(F.array(F.lit(True), ~early))).alias("meets_early"),
@@ -167,28 +193,32 @@ def _rare_shingle_pairs(crowd: DataFrame, contents: DataFrame, similarity: Simil
 
     crowded = crowded_keys(outsiders, "lane")
     members, outsiders = (with_blocks(side, crowded, "lane") for side in (members, outsiders))
-    common = F.least("rest", "other_rest")
-    possible = similarity.reached(common, F.col("size") + F.col("other_size") - common)
+    possible = similarity.reached(F.least("rest", "other_rest"), F.col("size"), F.col("other_size"))
     return _across_components(join_in_blocks(members, outsiders, "lane", "other").where(possible))
 
 
-def _prefixes(items: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each item's rarest shared shingles as its ``bucket``s, with the ``rest`` of its set from there.
+def _prefixes(crowd: DataFrame, differences: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each member's rarest shared shingles as ``bucket``s, with the ``rest`` of its set from there.
 
-    Shingles are ordered by their frequency among ``items``. The first one that two linked sets have
-    in common is followed by the rest of their overlap, so it lies near the start of both.
+    The members around one pivot put their shingles in one order: first those that the pivot lacks,
+    by frequency, and then the core that they share with it. The first shingle that two linked sets
+    have in common is followed by the rest of their overlap, so it lies near the start of both. The
+    core is what made the crowd; it is never spelled out, but stands as a single, null shingle.
     """
-    sets = similarity.shingled(items, ["content"])
-    sets = sets.withColumn("shingles", once(F.array_distinct("content")))
-    sets = sets.withColumn("size", F.size("shingles"))
-    held = sets.select("id", "component", "size", F.explode("shingles").alias("bucket"))
-    held = store(held, "shingles")
+    sets = crowd.select("id", "pivot", "component").distinct().join(differences, ["id", "pivot"])
+    shingles = F.explode(F.array_append("added", None)).alias("shingle")
+    held = sets.select("id", "pivot", "component", "size", "core", shingles)
+    held = store(held.withColumn("bucket", F.xxhash64("pivot", "shingle")), "shingles")
 
     shared = held.groupBy("bucket").count().where("count > 1")
-    from_the_end = Window.partitionBy("id").orderBy(F.desc("count"), F.desc("bucket"))
-    ranked = join_null_safe(held, shared, ["bucket"]).select(
-        "id", "component", "size", "bucket", F.row_number().over(from_the_end).alias("rest")
+    from_the_core = Window.partitionBy("id", "pivot").orderBy(
+        F.isnotnull("shingle"), F.desc("count"), "bucket"
     )
-    prefixes = store(ranked.where(similarity.reached(F.col("rest"), F.col("size"))), "prefixes")
+    rest = F.col("core") + F.count("shingle").over(from_the_core)
+    ranked = join_null_safe(held, shared, ["bucket"])
+    ranked = ranked.select("id", "pivot", "component", "size", "bucket", rest.alias("rest"))
+    # At best, the partner consists of that rest and nothing else.
+    in_prefix = similarity.reached(F.col("rest"), F.col("size"), F.col("rest"))
+    prefixes = store(ranked.where(in_prefix), "prefixes")
     release(held)
     return prefixes

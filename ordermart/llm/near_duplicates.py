@@ -17,10 +17,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.llm.kernels import map_texts
 from ordermart.llm.linking import Similarity, linked_components, shared_buckets, with_both_sides
 from ordermart.llm.ragged import Ragged, matrix_rows, ranges, words
 from ordermart.llm.storage import store
-from ordermart.llm.workers import map_texts
 from ordermart.operators.frames import join_null_safe
 from ordermart.sources.scratch import release
 
@@ -131,7 +131,8 @@ def _plausible_pairs(
     error = math.sqrt(agreement * (1 - agreement) / settings.permutations) / (1 - chance)
     estimate = estimated_similarity(F.col("packed_a"), F.col("packed_b"), settings)
     compared = with_both_sides(pairs, signatures.select("id", "packed"))
-    return compared.where(estimate >= settings.threshold - _SCREEN_MARGIN * error).select("a", "b")
+    plausible = estimate >= settings.threshold - _SCREEN_MARGIN * error
+    return compared.where(plausible).select(pairs.columns)
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from ordermart.llm.proximity_graph import NO_NODE, build_edges, largest_products
 from ordermart.llm.ragged import Ragged, matrix_rows, ranges
 from ordermart.llm.storage import spread, store
-from ordermart.llm.workers import supply_workers
 from ordermart.operators.frames import join_null_safe
 from ordermart.sources.scratch import release
+from ordermart.workers import supply_workers
 
 _INDEX = "dimension int, shard long, node int, ids array<long>, vector array<double>, edges array<int>"
 

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from ordermart.llm.statistics import text_statistics
 from ordermart.llm.storage import store
-from ordermart.llm.workers import supply_workers
 from ordermart.operators.frames import join_null_safe
 from ordermart.sources.scratch import release
+from ordermart.workers import supply_workers
 
 FEATURES = (
     "log1p(n_words)",

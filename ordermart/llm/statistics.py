@@ -8,9 +8,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from ordermart.llm.kernels import map_texts
 from ordermart.llm.ragged import Ragged, characters, numbered_parts, ranges, words
 from ordermart.llm.storage import store
-from ordermart.llm.workers import map_texts
 
 _CHARACTER_CLASSES = {
     "n_symbols": lambda character: character in "#*$%&|<>",

@@ -13,8 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from ordermart.llm.kernels import chunks, kernel_text
 from ordermart.llm.ragged import Ragged, ranges
-from ordermart.llm.workers import chunks, kernel_text, supply_workers
+from ordermart.workers import supply_workers
 
 TOKEN_TYPE = np.dtype("<u4")
 

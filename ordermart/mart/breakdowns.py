@@ -108,19 +108,22 @@ def mart_feature_correlations(
     mart: DataFrame, features: tuple[str, ...] = MAIN_FEATURES
 ) -> DataFrame:
     """Pearson's coefficient for each two features in each region; null if one is constant."""
-    feature_pairs = ", ".join(
-        f"struct('{a}' AS feature_a, '{b}' AS feature_b, {a} AS x, {b} AS y)"
-        for a, b in combinations(features, 2)
-    )
-    observations = (
+
+    def correlation(a: str, b: str) -> str:
+        x, y = f"nvl2({b}, {a}, NULL)", f"nvl2({a}, {b}, NULL)"
+        # The variance of a constant can come out a hair above zero, so its range decides.
+        both_vary = f"min({x}) < max({x}) AND min({y}) < max({y})"
+        pearson = f"try_divide(covar_pop({a}, {b}), stddev_pop({x}) * stddev_pop({y}))"
+        return f"""struct(
+            '{a}' AS feature_a, '{b}' AS feature_b,
+            count({x}) AS n_rows, if({both_vary}, {pearson}, NULL) AS correlation
+        )"""
+
+    pairs = F.array(*(F.expr(correlation(a, b)) for a, b in combinations(features, 2)))
+    return (
         durations_as_seconds(known_people(mart))
         .selectExpr("region", *(f"double({name}) AS {name}" for name in features))
-        .selectExpr("region", f"inline(array({feature_pairs}))")
-        .withColumns({"x": F.expr("nvl2(y, x, NULL)"), "y": F.expr("nvl2(x, y, NULL)")})
-    )
-    # The variance of a constant can come out a hair above zero, so its range decides.
-    both_vary = F.expr("min(x) < max(x) AND min(y) < max(y)")
-    pearson = F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))")
-    return observations.groupBy("region", "feature_a", "feature_b").agg(
-        F.count("x").alias("n_rows"), F.when(both_vary, pearson).alias("correlation")
+        .groupBy("region")
+        .agg(pairs.alias("pairs"))
+        .select("region", F.inline("pairs"))
     )

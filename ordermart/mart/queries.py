@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.config import WHOLE_MARKETPLACE
+from ordermart.config import WHOLE_MARKETPLACE, ReportSettings
 from ordermart.mart import breakdowns, customers, orders, reports
 from ordermart.mart.customers import user_feature_mart
-from ordermart.mart.storage import MART_SCHEMA, durations_as_seconds, write_mart
+from ordermart.mart.storage import MART_SCHEMA, durations_as_seconds, read_mart, write_mart
+from ordermart.operators.frames import stack
 from ordermart.sources.csv_files import read_csv_text, read_result_csv, write_result_csv
 from ordermart.sources.scratch import scratch_path
 from ordermart.sources.tables import load_tables
@@ -116,6 +117,18 @@ def monthly_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _exported_report(reports.MONTHLY_COHORTS, spark, data_dir)
 
 
+def stored_mart_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every number of the four reports on a stored mart, for 2024 and the 25 best regulars."""
+    location = scratch_path(spark, "mart")
+    write_mart(_mart(spark, data_dir), location)
+    mart = read_mart(spark, location)
+    chosen = reports.standing_reports(ReportSettings(year=2024, min_orders=5, k=25))
+    return stack(
+        reports.report_cells(name, report.run(mart, scratch_path(spark, name)))
+        for name, report in chosen.items()
+    )
+
+
 def mart_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart exported as CSV, with every field as the text that the files hold."""
     return read_csv_text(spark, _exported_mart(spark, data_dir), MART_SCHEMA.names)
@@ -162,5 +175,4 @@ def _exported_mart(spark: SparkSession, data_dir: str) -> str:
 
 def _exported_report(report: reports.Report, spark: SparkSession, data_dir: str) -> DataFrame:
     mart = _stored_mart(spark, data_dir)
-    report.export(mart, scratch_path(spark, report.name))
-    return durations_as_seconds(report.compute(mart))
+    return durations_as_seconds(report.run(mart, scratch_path(spark, report.name)))

@@ -5,27 +5,30 @@ total orders. A mart row is a person in one region, so a person can count in sev
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DayTimeIntervalType,
     DoubleType,
     IntegerType,
     LongType,
+    NumericType,
     StringType,
     StructType,
 )
 
-from ordermart.config import ORDER_SEGMENTS, Bands
+from ordermart.config import ORDER_SEGMENTS, Bands, ReportSettings
 from ordermart.functions.numbers import ratio
 from ordermart.functions.orders import cost_per_order, order_segment
 from ordermart.functions.times import exact_seconds
-from ordermart.mart.storage import MART_SCHEMA, seconds_as_durations
+from ordermart.mart.storage import MART_SCHEMA, durations_as_seconds, seconds_as_durations
 from ordermart.sources.csv_files import write_result_csv
 from ordermart.sources.schemas import schema_of
+from ordermart.sources.scratch import materialize
 
 
 def frequency_segments(mart: DataFrame, segments: Bands = ORDER_SEGMENTS) -> DataFrame:
@@ -39,15 +42,7 @@ def frequency_segments(mart: DataFrame, segments: Bands = ORDER_SEGMENTS) -> Dat
 
 def top_customers(mart: DataFrame, min_orders: int = 3, k: int = 15) -> DataFrame:
     """The ``k`` rows with the highest average order cost among those with enough orders."""
-    return (
-        mart.where(F.col("total_orders") >= min_orders)
-        .orderBy(
-            F.desc_nulls_first("avg_order_cost"),
-            F.asc_nulls_last("user_id"),
-            F.asc_nulls_last("region"),
-        )
-        .limit(k)
-    )
+    return mart.where(F.col("total_orders") >= min_orders).orderBy(*_dearest_first()).limit(k)
 
 
 def region_stats(mart: DataFrame) -> DataFrame:
@@ -105,7 +100,16 @@ class Report:
 
     def export(self, mart: DataFrame, location: str, **properties: Any) -> None:
         """Replace the CSV export of this result."""
-        rows = seconds_as_durations(self.compute(mart))
+        self._write(self.compute(mart), location, **properties)
+
+    def run(self, mart: DataFrame, location: str) -> DataFrame:
+        """Compute this result once, replace its CSV export, and return it."""
+        result = materialize(self.compute(mart), self.name)
+        self._write(result, location)
+        return result
+
+    def _write(self, result: DataFrame, location: str, **properties: Any) -> None:
+        rows = seconds_as_durations(result)
         write_result_csv(rows.sort(self.sort_by) if self.sort_by else rows, location, **properties)
 
 
@@ -154,3 +158,41 @@ MONTHLY_COHORTS = Report(
     sort_by="month",
 )
 PUBLISHED = (WHOLE_MART, FREQUENCY_SEGMENTS, TOP_CUSTOMERS, REGION_STATS, MONTHLY_COHORTS)
+
+
+def standing_reports(settings: ReportSettings = ReportSettings()) -> dict[str, Report]:
+    """The four reports by name, under these settings."""
+    top = partial(top_customers, min_orders=settings.min_orders, k=settings.k)
+    reports = (
+        FREQUENCY_SEGMENTS,
+        replace(TOP_CUSTOMERS, compute=top),
+        REGION_STATS,
+        replace(MONTHLY_COHORTS, compute=partial(monthly_cohorts, year=settings.year)),
+    )
+    return {report.name: report for report in reports}
+
+
+def report_cells(name: str, result: DataFrame) -> DataFrame:
+    """One row per number in a report's result, so that all reports fit one table."""
+    result = durations_as_seconds(result)
+    if name == TOP_CUSTOMERS.name:
+        # This window sees the few rows of the finished list.
+        place = F.row_number().over(Window.orderBy(*_dearest_first()))
+        key, customer = place, [F.col("user_id"), F.col("region")]
+    else:
+        key, customer = F.col(result.columns[0]), [F.lit(None).cast("string")] * 2
+    measures = [field.name for field in result.schema[1:] if isinstance(field.dataType, NumericType)]
+    cells = F.map_from_arrays(F.lit(measures), F.array(*(F.col(own).cast("double") for own in measures)))
+    rows = result.select(key.cast("string"), cells, *customer)
+    return rows.toDF("row_key", "cells", "user_id", "region").select(
+        F.lit(name).alias("report"),
+        "row_key",
+        F.explode("cells").alias("measure", "value"),
+        "user_id",
+        "region",
+    )
+
+
+def _dearest_first() -> list[Column]:
+    ties = (F.asc_nulls_last(name) for name in ("user_id", "region"))
+    return [F.desc_nulls_first("avg_order_cost"), *ties]

@@ -6,6 +6,7 @@ seconds in a column ending in ``_seconds``, which every client can compute with.
 
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -19,7 +20,9 @@ from pyspark.sql.types import (
 )
 
 from ordermart.functions.times import seconds, seconds_to_interval
+from ordermart.mart.customers import MART_KEY
 from ordermart.sources.csv_files import import_csv
+from ordermart.sources.keyed_table import KeyedTable
 from ordermart.sources.schemas import duration_columns, schema_of
 from ordermart.sources.versions import VersionedOutput, store_table
 
@@ -43,7 +46,10 @@ MART_SCHEMA = schema_of(
     used_cancel=IntegerType(),
 )
 
+MART_TABLE = "product_user_features"
+
 _SECONDS = "_seconds"
+_PUBLISHED_FROM = "ordermart.location"
 
 
 def write_mart(mart: DataFrame, location: str, **properties: Any) -> DataFrame:
@@ -56,9 +62,50 @@ def write_mart(mart: DataFrame, location: str, **properties: Any) -> DataFrame:
 
 
 def read_mart(spark: SparkSession, location: str) -> DataFrame:
-    """The stored mart."""
-    version = VersionedOutput(spark, location).require_current()
-    return spark.read.schema(MART_SCHEMA).parquet(version.path)
+    """The mart at a location: a stored one, a refreshed one, or a plain folder of Parquet files."""
+    table = KeyedTable(spark, location, MART_KEY)
+    if table.exists():
+        return _as_mart(table.read(), location)
+    try:
+        rows = spark.read.parquet(str(location))
+    except AnalysisException as error:
+        raise FileNotFoundError(f"no mart has been stored in {location}") from error
+    return _as_mart(rows, location)
+
+
+def read_mart_table(spark: SparkSession, table: str = MART_TABLE) -> DataFrame:
+    """The mart under a name in the session's catalog, such as ``analytics.customers``."""
+    if not spark.catalog.tableExists(table):
+        raise FileNotFoundError(f"the catalog has no table {table}")
+    return _as_mart(spark.table(table), table)
+
+
+def publish_mart_table(mart: DataFrame, location: str, table: str = MART_TABLE) -> None:
+    """Make ``table``, which may name its database, show exactly these rows to plain SQL.
+
+    The rows go to a new folder under ``location``, and only then is the name pointed at it, so a
+    failure leaves the previous rows readable. A table that was not published from this location is
+    never touched. Other sessions that have read the table see the change after ``REFRESH TABLE``.
+    """
+    spark = mart.sparkSession
+    output = VersionedOutput(spark, location)
+    name = ".".join("`{}`".format(part.replace("`", "``")) for part in table.split("."))
+    exists = spark.catalog.tableExists(name)
+    if exists:
+        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+        if properties.get(_PUBLISHED_FROM) != output.folder.path:
+            raise ValueError(f"table {table} exists and was not published from {location}")
+
+    write_mart(mart, location)
+    folder = _sql_text(output.folder.qualified(output.require_current().name))
+    if exists:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {folder}")
+    else:
+        spark.sql(
+            f"CREATE TABLE {name} ({MART_SCHEMA.toDDL()}) USING parquet LOCATION {folder} "
+            f"TBLPROPERTIES ('{_PUBLISHED_FROM}' = {_sql_text(output.folder.path)})"
+        )
+    spark.catalog.refreshTable(name)
 
 
 def import_mart_csv(spark: SparkSession, source: str, location: str) -> DataFrame:
@@ -78,3 +125,13 @@ def seconds_as_durations(frame: DataFrame) -> DataFrame:
     names = [name for name in frame.columns if name.endswith(_SECONDS)]
     converted = frame.withColumns({name: seconds_to_interval(F.col(name)) for name in names})
     return converted.withColumnsRenamed({name: name.removesuffix(_SECONDS) for name in names})
+
+
+def _as_mart(rows: DataFrame, source: str) -> DataFrame:
+    if missing := [name for name in MART_SCHEMA.names if name not in rows.columns]:
+        raise ValueError(f"{source} is no mart: it lacks {', '.join(missing)}")
+    return rows.to(MART_SCHEMA)
+
+
+def _sql_text(text: str) -> str:
+    return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))

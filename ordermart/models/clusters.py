@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermart.concurrency import for_each_concurrently
 from ordermart.mart.breakdowns import known_people
+from ordermart.models.convergence import converged
 from ordermart.operators.frames import small_frame
 from ordermart.sources.scratch import cached, materialize
 from ordermart.sources.versions import store_table
@@ -20,10 +21,11 @@ _FEATURES = {
     "installment_share": "num_installment_orders / total_orders",
     "promo_share": "num_orders_with_promo / total_orders",
 }
-_MODEL = "feature string, mean double, deviation double, centres array<double>"
+_MODEL = "feature string, mean double, deviation double, centres array<double>, converged boolean"
 # Sums differ in their last bits from run to run; the stored model must not.
 _DECIMALS = 10
 _CUSTOMERS_PER_TASK = 500_000
+_MAX_ITERATIONS = 300
 
 Scales = dict[str, tuple[float, float]]
 
@@ -43,7 +45,8 @@ def behaviour_features(mart: DataFrame) -> DataFrame:
 def fit_clusters(customers: DataFrame, k: int, starts: int = 3) -> DataFrame:
     """One row per feature: its mean, its deviation and each centre's standardised value of it.
 
-    K-means can settle on a poor split, so the best of several seeded ``starts`` is kept.
+    K-means can settle on a poor split, so the best of several seeded ``starts`` is kept. Every row
+    says whether that one ``converged``.
     """
     spark = customers.sparkSession
     scales = _scales(customers)
@@ -60,13 +63,16 @@ def fit_clusters(customers: DataFrame, k: int, starts: int = 3) -> DataFrame:
 
         def fit(seed: int) -> KMeansModel:
             # Unlike the block solver, the row solver copes with fewer distinct points than k.
-            learner = KMeans(k=k, seed=seed, weightCol="weight", tol=1e-3, maxIter=80, solver="row")
-            return learner.fit(points)
+            learner = KMeans(k=k, seed=seed, weightCol="weight", tol=1e-3, solver="row")
+            return learner.setMaxIter(_MAX_ITERATIONS).fit(points)
 
         models = for_each_concurrently(fit, range(starts))
     best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
     centres = sorted(centre.round(_DECIMALS).tolist() for centre in best.clusterCenters())
-    features = [(name, *scales[name], list(values)) for name, values in zip(scales, zip(*centres))]
+    settled = converged("k-means", best.summary.numIter, _MAX_ITERATIONS)
+    features = [
+        (name, *scales[name], list(values), settled) for name, values in zip(scales, zip(*centres))
+    ]
     return small_frame(spark, features, _MODEL)
 
 

@@ -2,7 +2,8 @@
 
 One region's days are too noisy to show a trend or a weekly rhythm, so both are learned from all
 regions together. Each region then contributes only its level: its recent orders relative to that
-common shape. A region with a single order gets a forecast like any other.
+common shape. A region with a single order gets a forecast like any other. Every past day counts,
+with a weight that fades with its age.
 """
 
 from datetime import date
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 
 from ordermart.sources.scratch import materialize
 
-_HISTORY_DAYS = 364
-_MIN_DAYS_FOR_TREND = 56
+_SHAPE_HALF_LIFE_DAYS = 182
 _LEVEL_HALF_LIFE_DAYS = 42
+# The ridge on the slope: a history of four weeks earns half of its own trend.
+_SLOPE_PENALTY = 28**3 / 12
 # Orders added to each weekday on both sides of its ratio, which pulls thin evidence towards 1.
 _WEEKDAY_PRIOR_ORDERS = 20
 
@@ -32,7 +34,7 @@ def region_demand_forecast(daily_orders: DataFrame, start: date, days: int = 28)
     counts = materialize(counts.where(F.col("day") < days), "daily-orders")
     past = counts.where("day < 0")
 
-    shape = _common_shape(_marketplace_history(past), days)
+    shape = _common_shape(past, days)
     ages = np.arange(len(shape) - days, 0, -1)
     weighted_shape = float(shape[:-days] @ 0.5 ** (ages / _LEVEL_HALF_LIFE_DAYS))
     weighted_orders = F.sum(F.col("orders") * F.pow(2.0, F.col("day") / _LEVEL_HALF_LIFE_DAYS))
@@ -49,23 +51,27 @@ def region_demand_forecast(daily_orders: DataFrame, start: date, days: int = 28)
     )
 
 
-def _marketplace_history(past: DataFrame) -> np.ndarray:
-    """All regions' orders on each day since the first order of the past year."""
-    past_year = past.where(F.col("day") >= -_HISTORY_DAYS)
-    totals = dict(past_year.groupBy("day").sum("orders").collect())
-    first_day = min(totals, default=-1)
-    return np.array([totals.get(day, 0) for day in range(first_day, 0)], dtype=float)
+def _common_shape(past: DataFrame, days_ahead: int) -> np.ndarray:
+    """A linear trend times weekday factors, from the first order's day to the last one ahead.
 
+    It is fitted to the days on which the marketplace traded, from weighted sums per weekday.
+    """
+    traded = past.groupBy("day").agg(F.sum("orders").alias("orders"))
+    weight, day = F.pow(2.0, F.col("day") / _SHAPE_HALF_LIFE_DAYS), F.col("day").cast("double")
+    terms = (F.lit(1), day, day * day, F.col("orders"), day * F.col("orders"))
+    weekdays = traded.groupBy(F.pmod("day", F.lit(7)).alias("weekday"))
+    weekdays = weekdays.agg(F.min("day"), *(F.sum(weight * term) for term in terms)).collect()
+    sums, first_day = np.zeros((len(terms), 7)), -1
+    for weekday, earliest, *own_sums in weekdays:
+        sums[:, weekday], first_day = own_sums, min(first_day, earliest)
 
-def _common_shape(history: np.ndarray, days_ahead: int) -> np.ndarray:
-    """A linear trend times weekday factors, over the history's days and those ahead."""
-    known = len(history)
-    timeline = np.arange(known + days_ahead)
-    degree = 1 if known >= _MIN_DAYS_FOR_TREND else 0
-    trend = np.polyval(np.polyfit(timeline[:known], history, degree), timeline).clip(min=0)
-    weekday = timeline % 7
-    seen, expected = (
-        np.bincount(weekday[:known], orders, minlength=7) + _WEEKDAY_PRIOR_ORDERS
-        for orders in (history, trend[:known])
-    )
-    return trend * (seen / expected)[weekday]
+    timeline = np.arange(first_day, days_ahead)
+    weights, days, squares, orders, products = sums
+    if not weights.any():
+        return np.zeros(len(timeline))
+    mean_day, mean_orders = days.sum() / weights.sum(), orders.sum() / weights.sum()
+    slope = (products - mean_day * orders).sum() / ((squares - mean_day * days).sum() + _SLOPE_PENALTY)
+    level = mean_orders - slope * mean_day
+    expected = (level * weights + slope * days).clip(min=0)
+    factors = (orders + _WEEKDAY_PRIOR_ORDERS) / (expected + _WEEKDAY_PRIOR_ORDERS)
+    return (level + slope * timeline).clip(min=0) * factors[timeline % 7]

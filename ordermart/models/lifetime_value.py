@@ -4,37 +4,41 @@ This is a buy-till-you-die model in discrete time (Fader, Hardie and Shang, 2010
 of 15 days a customer may leave for good, with a chance of their own, and otherwise buys with
 another chance of their own. All that the model needs to know of a customer is a *pattern*: in how
 many periods they bought again, in which one last, and for how long they have been known. Spark
-reduces the purchases to a count per pattern, of which the calendar allows only so many. The mix of
-the two chances is fitted to those counts on a grid, and the forecasts are joined back by pattern.
+reduces the purchases to a count per pattern. The mix of the two chances, on a grid, is fitted by
+Newton's method from sums over those counts, and the forecasts are joined back by pattern.
 """
 
+from collections.abc import Iterator
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.numbers import ratio
 from ordermart.functions.times import date_of
-from ordermart.operators.frames import overall, small_frame
+from ordermart.models.convergence import converged
+from ordermart.operators.frames import overall
 from ordermart.sources.scratch import materialize
+from ordermart.workers import supply_workers
 
 _PERIOD_DAYS = 15
 _PERIODS_PER_YEAR = 24
-# Older purchases count as made in this period. A person's periods then fit the bits of one integer,
-# and there are at most 42,000 patterns to collect and broadcast.
-_MAX_PERIODS_AGO = 62
 _PATTERN = ["repeat_periods", "last_period", "known_periods"]
 _OUTLOOK = (
     "repeat_periods int, last_period int, known_periods int, "
     "probability_active double, periods_next_year double, periods_discounted double"
 )
 _CHANCES = np.geomspace(0.004, 0.98, 16)
-_EM_STEPS = 200
+_BUY, _LEAVE = (chances.ravel() for chances in np.meshgrid(_CHANCES, _CHANCES))
+# The fit imagines so many further customers, spread over all kinds, so that none is ruled out.
+_PRIOR_CUSTOMERS = 16
+_MAX_NEWTON_STEPS = 60
 # A customer's own habits are blended with this many orders, or periods, of the average customer.
 _PRIOR_WEIGHT = 2
-# A steeper trend in order cost than about 20% a year is taken for the noise of a short history.
-_MAX_DAILY_DRIFT = 0.0005
+# Before any evidence, order costs are expected to drift by about 20% a year, either way.
+_USUAL_DAILY_DRIFT = 0.0005
 
 
 def lifetime_value_forecast(
@@ -47,15 +51,16 @@ def lifetime_value_forecast(
     an order that cost nothing. Amounts are at the price level expected for the coming year.
     """
     customers = materialize(_customer_histories(priced_purchases, as_of), "customers")
-    patterns = sorted(customers.groupBy(_PATTERN).count().collect())
-    outlooks = small_frame(customers.sparkSession, _outlooks(patterns, yearly_discount), _OUTLOOK)
+    patterns = materialize(customers.groupBy(_PATTERN).count(), "patterns")
+    supply_workers(patterns.sparkSession)
+    outlooks = materialize(_outlooks(patterns, _fitted_mix(patterns), yearly_discount), "outlooks")
 
     def blended(amount: str, per: str) -> Column:
         average = overall(customers, ratio(F.sum(amount), F.sum(per)))
         return (F.col(amount) + _PRIOR_WEIGHT * average) / (F.col(per) + _PRIOR_WEIGHT)
 
     return (
-        customers.join(F.broadcast(outlooks), _PATTERN)
+        customers.join(outlooks, _PATTERN)
         .withColumn("order_cost", blended("spent", per="orders"))
         .withColumn("orders_per_period", blended("orders", per="active_periods"))
         .selectExpr(
@@ -76,7 +81,6 @@ def _customer_histories(priced_purchases: DataFrame, as_of: date | None) -> Data
     purchases = materialize(dated.select("user_id", "day", "total_price"), "purchases")
     today = F.lit(as_of) if as_of else overall(purchases, F.max("day"))
     past = purchases.withColumn("days_ago", F.date_diff(today, "day")).where("days_ago >= 0")
-    age = f"least(periods_ago, {_MAX_PERIODS_AGO})"
     return (
         _at_next_years_prices(past)
         .groupBy("user_id", F.expr(f"int(days_ago div {_PERIOD_DAYS})").alias("periods_ago"))
@@ -91,44 +95,104 @@ def _customer_histories(priced_purchases: DataFrame, as_of: date | None) -> Data
             F.greatest(F.sum("spent"), F.lit(0.0)).alias("spent"),
             F.min("days_ago").alias("days_since_last_order"),
             F.count("*").alias("active_periods"),
-            F.expr(f"bit_count(bit_or(shiftleft(1L, {age}))) - 1 AS repeat_periods"),
-            F.expr(f"max({age}) - min({age}) AS last_period"),
-            F.expr(f"max({age}) AS known_periods"),
+            F.expr("int(count(*) - 1) AS repeat_periods"),
+            F.expr("max(periods_ago) - min(periods_ago) AS last_period"),
+            F.max("periods_ago").alias("known_periods"),
         )
     )
 
 
 def _at_next_years_prices(purchases: DataFrame) -> DataFrame:
-    """Carry each order's cost along the marketplace's cost trend to the middle of next year."""
-    slope = F.zeroifnull(F.regr_slope(F.ln("total_price"), -F.col("days_ago")))
-    drift = F.greatest(F.least(slope, F.lit(_MAX_DAILY_DRIFT)), F.lit(-_MAX_DAILY_DRIFT))
-    age = F.least("days_ago", F.lit(_MAX_PERIODS_AGO * _PERIOD_DAYS))
-    growth = F.exp(overall(purchases, drift) * (age + _PERIODS_PER_YEAR * _PERIOD_DAYS / 2))
+    """Carry each order's cost along the marketplace's cost trend to the middle of next year.
+
+    The trend is shrunk by its standard error, so that a short or noisy history has hardly any.
+    """
+    points = (F.ln("total_price"), -F.col("days_ago"))
+    noise = (F.regr_syy(*points) + 1) / (F.regr_count(*points) + 1)
+    drift = F.zeroifnull(F.regr_sxy(*points) / (F.regr_sxx(*points) + noise / _USUAL_DAILY_DRIFT**2))
+    days_to_go = F.col("days_ago") + _PERIODS_PER_YEAR * _PERIOD_DAYS / 2
+    growth = F.exp(overall(purchases, drift) * days_to_go)
     return purchases.withColumn("total_price", F.col("total_price") * growth)
 
 
-def _outlooks(patterns: list[tuple], yearly_discount: float) -> list[tuple]:
-    """For each pattern: the chance of being active, and the buying periods to expect."""
-    if not patterns:
-        return []
-    repeats, last, known, people = np.array(patterns, dtype=float).T[:, :, None]
-    buy, leave = (chances.ravel() for chances in np.meshgrid(_CHANCES, _CHANCES))
-
-    # The chance of each pattern (rows) for each kind of customer (columns).
-    stay = 1 - leave
-    idle = stay * (1 - buy)
-    up_to_last = (stay * buy) ** repeats * idle ** (last - repeats)
+def _likelihoods(patterns: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The chance of each pattern (rows) for each kind of customer, and that of it without leaving.
+
+    Each row has a factor of its own, which keeps a long history from vanishing and cancels in use.
+    """
+    repeats, last, known = (patterns[name].to_numpy()[:, None] for name in _PATTERN)
+    idle = (1 - _LEAVE) * (1 - _BUY)
+    log_chance = repeats * np.log((1 - _LEAVE) * _BUY) + (last - repeats) * np.log(idle)
+    up_to_last = np.exp(log_chance - log_chance.max(axis=1, keepdims=True))
     stayed = up_to_last * idle ** (known - last)
-    likelihood = stayed + (up_to_last - stayed) * leave / (1 - idle)
+    return stayed + (up_to_last - stayed) * _LEAVE / (1 - idle), stayed
+
+
+def _fitted_mix(patterns: DataFrame) -> np.ndarray:
+    """The likeliest share of each kind of customer. Each step is one pass over the patterns."""
+    people = patterns.agg(F.sum("count")).first()[0]
+    mix = np.full(len(_BUY), 1 / len(_BUY))
+    steps = 0
+    while people and steps < _MAX_NEWTON_STEPS:
+        factors, gain = _newton_step(mix, _joint_memberships(patterns, mix))
+        mix = mix * factors / (mix @ factors)
+        if gain < 1e-6 * people:
+            break
+        steps += 1
+    converged("the lifetime value model", steps, _MAX_NEWTON_STEPS)
+    return mix
 
-    mix = np.full(len(buy), 1 / len(buy))
-    shares = people.ravel() / people.sum()
-    for _ in range(_EM_STEPS):
-        mix *= (shares / (likelihood @ mix)) @ likelihood
-    active = stayed * mix / (likelihood @ mix)[:, None]
 
-    next_year = buy * stay * (1 - stay**_PERIODS_PER_YEAR) / leave
+def _joint_memberships(patterns: DataFrame, mix: np.ndarray) -> np.ndarray:
+    """Over all people, the outer product of their chances of being of each kind."""
+    shape = (len(mix), len(mix))
+
+    def partition_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape)
+        for batch in batches:
+            joint = _likelihoods(batch)[0] * mix
+            chances = joint / joint.sum(axis=1, keepdims=True)
+            total += chances.T @ (chances * batch["count"].to_numpy()[:, None])
+        yield pa.record_batch({"total": [total.tobytes()]})
+
+    totals = patterns.mapInArrow(partition_sum, "total binary").rdd
+    return totals.map(lambda row: np.frombuffer(row.total)).treeReduce(np.add).reshape(shape)
+
+
+def _newton_step(mix: np.ndarray, curvature: np.ndarray) -> tuple[np.ndarray, float]:
+    """Factors on the shares that maximise the prior plus the log-likelihood's quadratic model.
+
+    Also returns about how much that gains. No share falls by more than nine tenths at once, because
+    the model does not hold that far out.
+    """
+    prior = _PRIOR_CUSTOMERS / len(mix)
+    slope = curvature.sum(axis=1) - (curvature.sum() + _PRIOR_CUSTOMERS) * mix
+    factors = np.ones(len(mix))
+    for _ in range(_MAX_NEWTON_STEPS):
+        gradient = slope - curvature @ (factors - 1) + prior / factors
+        step = np.linalg.solve(curvature + np.diag(prior / factors**2), gradient)
+        factors += step / max(1, np.max(-step / factors) / 0.9)
+        if gradient @ step < 1e-6:
+            break
+    return 0.1 + 0.9 * factors, float((slope + prior) @ (factors - 1))
+
+
+def _outlooks(patterns: DataFrame, mix: np.ndarray, yearly_discount: float) -> DataFrame:
+    """For each pattern: the chance of being active, and the buying periods to expect."""
+    stay = 1 - _LEAVE
     kept_value = stay / (1 + yearly_discount) ** (1 / _PERIODS_PER_YEAR)
-    discounted = buy * kept_value / (1 - kept_value)
-    forecasts = np.c_[active.sum(axis=1).clip(max=1), active @ next_year, active @ discounted]
-    return [(*pattern[:3], *forecast) for pattern, forecast in zip(patterns, forecasts.tolist())]
+    next_year = _BUY * stay * (1 - stay**_PERIODS_PER_YEAR) / _LEAVE
+    discounted = _BUY * kept_value / (1 - kept_value)
+
+    def forecast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            likelihood, stayed = _likelihoods(batch)
+            active = stayed * mix / (likelihood @ mix)[:, None]
+            outlook = {
+                "probability_active": active.sum(axis=1).clip(max=1),
+                "periods_next_year": active @ next_year,
+                "periods_discounted": active @ discounted,
+            }
+            yield pa.record_batch({name: batch[name] for name in _PATTERN} | outlook)
+
+    return patterns.mapInArrow(forecast, _OUTLOOK)

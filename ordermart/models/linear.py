@@ -14,11 +14,12 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.models.convergence import converged
 from ordermart.sources.scratch import cached
 from ordermart.sources.versions import VersionedOutput
 
 _HASHED_FEATURES = 2**14
-_MAX_ITERATIONS = 25
+_MAX_ITERATIONS = 200
 # The ridge penalty, as the number of rows it takes for a category to earn half of its own effect.
 _PRIOR_ROWS = 40
 # A yes-or-no label with a rare yes carries about a tenth of the information of a number.
@@ -69,13 +70,14 @@ def _fit(
     location: str,
 ) -> None:
     labelled = training.withColumn("label", F.expr(label)).where("label IS NOT NULL")
-    model = None
+    model, iterations = None, 0
     with cached(features.vectorize(labelled).select("features", "label"), eager=False) as vectors:
         if rows := vectors.count():
             estimator.setParams(
                 regParam=penalty / rows, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-5
             )
             model = estimator.fit(vectors)
+            iterations = model.summary.totalIterations
 
     def write_model(folder: str) -> None:
         if model is not None:
@@ -86,6 +88,8 @@ def _fit(
         is_classifier=isinstance(estimator, LogisticRegression),
         features=asdict(features),
         training_rows=rows,
+        iterations=iterations,
+        converged=converged(f"the model of {label}", iterations, _MAX_ITERATIONS),
     )
 
 

@@ -1,154 +1,203 @@
 """How much an instalment plan or a promo code would change what each customer does.
 
-Every past shopping day is an observation: the customer's history before it, the offers used on it,
-what the orders cost, and whether the customer came back. Two regressions learn cost and return
-from history, offers and their interactions. Each customer is then scored on their history as of
-today, once without an offer and once with each.
-
-Customers chose their offers themselves. The history takes out lasting differences, such as big
-spenders preferring instalments, but not a one-off large basket that prompts a plan. The estimates
-are for ranking customers; confirm their size with a randomised trial.
+Effects come from the randomised trial alone. How people chose to pay says nothing about them, for a
+large basket prompts a plan just as a plan may prompt a large basket. Two outcomes are compared
+between the arms: whether a participant bought again, and if so the logarithm of their order cost.
+
+A customer's effect is the offer's overall effect plus, for each of their traits, by how much it
+differed among the participants who had that trait when they were assigned. Each term is shrunk by
+its noise (Efron and Morris, 1975), and to nothing where chance alone could explain it.
 """
 
-import operator
 from collections.abc import Mapping
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.concurrency import for_each_concurrently
-from ordermart.customers.purchases import purchases
-from ordermart.functions.numbers import flag
-from ordermart.functions.times import date_of
-from ordermart.mart.orders import item_totals, with_rating
-from ordermart.models.linear import Features, StoredModel, fit_classifier, fit_regressor
-from ordermart.operators.frames import overall
+from ordermart.customers.purchases import priced_purchases
+from ordermart.customers.trials import (
+    ARMS,
+    FOLLOW_UP_DAYS,
+    TRIAL_OFFERS,
+    in_follow_up,
+    participants,
+)
+from ordermart.functions.orders import LOW_RATING
+from ordermart.mart.orders import with_rating
+from ordermart.operators.frames import join_null_safe, overall
 from ordermart.sources.scratch import materialize
 from ordermart.sources.tables import Marketplace
+from ordermart.sources.versions import store_table
 
 # Each offer and the share of the order's cost that granting it is assumed to take.
 OFFER_COSTS = {"installments": 0.04, "promo": 0.10}
 
-# A customer's history: aggregates over their shopping days.
-_HISTORY = {
-    "visits": "count(*)",
-    "usual_log_cost": "avg(log_cost)",
-    "usual_rating": "avg(rating)",
-    "installments_share": "avg(installments)",
-    "promo_share": "avg(promo)",
-}
+_OUTCOMES = ("repeat", "log_cost")
 _TRAITS = {
-    "returning": "int(history.visits > 0)",
-    "visits": "log1p(history.visits)",
-    "spending": "history.usual_log_cost - typical_log_cost",
-    "rating": "history.usual_rating - 4",
-    "installments_share": "history.installments_share",
-    "promo_share": "history.promo_share",
+    "region": "history.region",
+    "returning": "history.orders > 1",
+    "spends_much": "history.log_cost > typical_log_cost",
+    "dissatisfied": f"history.rating <= {LOW_RATING}",
+    "used_installments": "history.installments = 1",
+    "used_promo": "history.promo = 1",
 }
-_FEATURES = Features(
-    numbers={
-        **_TRAITS,
-        **{offer: offer for offer in OFFER_COSTS},
-        **{
-            f"{offer}_by_{trait}": f"{offer} * ({sql})"
-            for offer in OFFER_COSTS
-            for trait, sql in _TRAITS.items()
-        },
-    },
-    categories={
-        "region": "region",
-        **{f"{offer}_by_region": f"if({offer} = 1, region, NULL)" for offer in OFFER_COSTS},
-    },
-)
+# Differences within so many standard errors are put down to chance.
+_CHANCE = 2
+# A customer's own order cost is blended with this many orders of the typical customer.
+_PRIOR_ORDERS = 2
 
 
 def offer_uplift(
     tables: Marketplace,
     location: str,
-    return_days: int = 180,
+    follow_up_days: int = FOLLOW_UP_DAYS,
     offer_costs: Mapping[str, float] = OFFER_COSTS,
 ) -> DataFrame:
-    """Per person: the next order's cost and return chance, each offer's effect, and the best offer.
+    """Per person: the next order's cost and chance, each offer's effect, and the best offer.
 
-    An offer's gain is the revenue of the next order, less the offer's cost, plus the expected
-    revenue of one more order, all against no offer. ``best_offer`` is 'none' if no offer gains.
+    An offer's gain is the expected revenue of the next order with it, less its cost, over that
+    without it. ``best_offer`` is 'none' if no offer gains, as for everyone without a trial. The
+    baseline chance is that of the control arms. The fitted effects are stored at ``location``.
     """
-    visits = materialize(_shopping_days(tables), "visits")
-    visits = visits.withColumn("typical_log_cost", overall(visits, F.avg("log_cost")))
-
-    observed = F.date_add("day", return_days) <= overall(visits, F.max("day"))
-    returned = F.when(observed, flag(F.col("days_to_next") <= return_days))
-    examples = visits.withColumns({"history": F.col("before"), "returned": returned})
-    fits = [
-        partial(fit_regressor, examples, _FEATURES, "log_cost", f"{location}/cost"),
-        partial(fit_classifier, examples, _FEATURES, "returned", f"{location}/return"),
-    ]
-    for_each_concurrently(operator.call, fits)
-
-    today = visits.where("days_to_next IS NULL").withColumn("history", F.col("after"))
-    return _choose_offers(_scenarios(today, location), offer_costs)
-
-
-def _shopping_days(tables: Marketplace) -> DataFrame:
-    """One row per person and day, which bounds the windows over a person by the calendar."""
-    orders = purchases(tables).join(item_totals(tables.items), "order_id", "left")
-    visits = (
-        with_rating(orders, tables.reviews)
-        .groupBy("user_id", date_of("order_purchase_ts").alias("day"))
-        .agg(
-            F.min("region").alias("region"),
-            F.ln(F.avg("total_price")).alias("log_cost"),
-            F.avg("avg_review_score").alias("rating"),
-            F.max("used_installments_in_order").alias("installments"),
-            F.max("used_promo_in_order").alias("promo"),
-        )
+    bought = with_rating(priced_purchases(tables), tables.reviews).select(
+        "user_id",
+        "region",
+        "order_purchase_ts",
+        F.ln("total_price").alias("log_cost"),
+        F.col("avg_review_score").alias("rating"),
+        F.col("used_installments_in_order").alias("installments"),
+        F.col("used_promo_in_order").alias("promo"),
+    )
+    bought = materialize(bought, "purchases")
+    typical = {"typical_log_cost": F.lit(bought.agg(F.zeroifnull(F.avg("log_cost"))).first()[0])}
+
+    trial = _trial_outcomes(participants(tables.offers), bought, follow_up_days)
+    trial = materialize(trial.withColumns(typical), "trial")
+    effects = store_table(_effect_terms(trial), location)
+
+    customers = bought.groupBy("user_id").agg(_history(F.lit(True))).withColumns(typical)
+    chance = trial.where("arm = 'control'").agg(F.zeroifnull(F.avg("repeat"))).first()[0]
+    return _choose_offers(_with_effects(customers, effects), chance, offer_costs)
+
+
+def _history(counts: Column) -> Column:
+    """Aggregate over a person's purchases: what those that ``counts`` marks say about them."""
+
+    def known(name: str) -> Column:
+        return F.when(counts, F.col(name))
+
+    return F.struct(
+        F.max(F.when(counts, F.struct("order_purchase_ts", "region"))).region.alias("region"),
+        F.count_if(counts).alias("orders"),
+        F.count(known("log_cost")).alias("priced_orders"),
+        *(F.avg(known(name)).alias(name) for name in ("log_cost", "rating")),
+        *(F.max(known(name)).alias(name) for name in ("installments", "promo")),
+    ).alias("history")
+
+
+def _trial_outcomes(enrolled: DataFrame, bought: DataFrame, follow_up_days: int) -> DataFrame:
+    """Each participant's history up to the assignment, and their outcomes after it."""
+    follows = in_follow_up(follow_up_days)
+    buyers = join_null_safe(bought, enrolled, ["user_id"]).groupBy("user_id")
+    buyers = buyers.agg(
+        _history(F.expr("order_purchase_ts <= assigned_at")),
+        F.bool_or(follows).alias("repeat"),
+        F.avg(F.when(follows, F.col("log_cost"))).alias("log_cost"),
     )
-    timeline = Window.partitionBy("user_id").orderBy("day")
-
-    def history(last_row: int) -> Column:
-        span = timeline.rowsBetween(Window.unboundedPreceding, last_row)
-        return F.struct(*(F.expr(sql).over(span).alias(name) for name, sql in _HISTORY.items()))
-
-    return visits.withColumns(
-        {
-            "before": history(-1),
-            "after": history(Window.currentRow),
-            "days_to_next": F.date_diff(F.lead("day").over(timeline), "day"),
-        }
+    trial = enrolled.join(buyers, "user_id", "left")
+    return trial.withColumn("repeat", F.expr("if(repeat, 1D, 0D)"))
+
+
+def _by_trait(people: DataFrame) -> DataFrame:
+    segments = ", ".join(f"'{trait}', string({sql})" for trait, sql in _TRAITS.items())
+    return people.selectExpr("*", f"stack({len(_TRAITS)}, {segments}) AS (trait, segment)")
+
+
+def _arm_differences(values: DataFrame, *keys: str) -> DataFrame:
+    """Test minus control per group, whose variance is the outcome's ``variance`` over ``size``."""
+    test, control = (F.when(F.col("arm") == arm, F.col("value")) for arm in ARMS)
+    compared = values.groupBy("offer", "outcome", *keys).agg(
+        (F.avg(test) - F.avg(control)).alias("difference"),
+        F.try_divide(F.count(test) * F.count(control).cast("double"), F.count("value")).alias("size"),
+        F.var_samp("value").alias("variance"),
     )
+    return compared.where("difference IS NOT NULL")
+
 
+def _effect_terms(trial: DataFrame) -> DataFrame:
+    """The ``term`` of each offer, outcome, trait and segment; the overall one has no trait."""
+    outcomes = ", ".join(f"'{name}', {name}" for name in _OUTCOMES)
+    values = trial.selectExpr("*", f"stack({len(_OUTCOMES)}, {outcomes}) AS (outcome, value)")
+    whole = materialize(_arm_differences(values), "effects")
+    believed = f"1 - least(1, try_divide({_CHANCE**2} * variance, size * difference * difference))"
 
-def _scenarios(customers: DataFrame, location: str) -> DataFrame:
-    """Add ``cost_X`` and ``return_X`` for each offer X and for 'none'."""
-    cost_model, return_model = (
-        StoredModel(customers.sparkSession, f"{location}/{name}") for name in ("cost", "return")
+    segments = _arm_differences(_by_trait(values), "trait", "segment").drop("variance")
+    of_whole = whole.selectExpr("offer", "outcome", "difference AS overall", "variance")
+    segments = segments.join(of_whole.where("variance > 0"), ["offer", "outcome"]).withColumns(
+        {"deviation": F.expr("difference - overall"), "precision": F.expr("size / variance")}
+    )
+    segments = materialize(segments, "segments")
+    # The variance of a trait's true effects (DerSimonian and Laird, 1986), beyond chance.
+    trait = ["offer", "outcome", "trait"]
+    spreads = segments.groupBy(trait).agg(
+        F.count("*").alias("segments"),
+        F.expr(
+            f"""greatest(0, try_divide(
+                sum(precision * deviation * deviation)
+                    - (count(*) - 1) - {_CHANCE} * sqrt(2 * (count(*) - 1)),
+                sum(precision) - sum(precision * precision) / sum(precision)
+            )) AS spread"""
+        ),
+    )
+    of_traits = segments.join(spreads.where("segments > 1"), trait).selectExpr(
+        *trait, "segment", "deviation * spread / (spread + 1 / precision) AS term"
     )
-    for scenario in ("none", *OFFER_COSTS):
-        granted = {offer: F.lit(int(offer == scenario)) for offer in OFFER_COSTS}
-        customers = return_model.predict(customers.withColumns(granted), f"return_{scenario}")
-        cost = f"cost_{scenario}"
-        customers = cost_model.predict(customers, cost).withColumn(cost, F.exp(cost))
-    return customers
-
-
-def _choose_offers(scenarios: DataFrame, offer_costs: Mapping[str, float]) -> DataFrame:
-    gains = ["struct(0D AS gain, 'none' AS offer)"]
-    effects = []
-    for offer in OFFER_COSTS:
-        revenue = f"cost_{offer} * {1 - offer_costs[offer]} - cost_none"
-        returns = f"return_{offer} - return_none"
-        gains.append(f"struct({revenue} + ({returns}) * cost_none AS gain, '{offer}' AS offer)")
-        effects += [
-            f"cost_{offer} - cost_none AS {offer}_cost_uplift",
-            f"{returns} AS {offer}_repeat_uplift",
+    of_all = whole.selectExpr("offer", "outcome", f"difference * ({believed}) AS term")
+    return of_traits.unionByName(of_all, allowMissingColumns=True)
+
+
+def _with_effects(customers: DataFrame, effects: DataFrame) -> DataFrame:
+    """Each customer's region and expected order ``cost``, with a column per offer and outcome."""
+    sums = {
+        f"{offer}_{outcome}": F.expr(
+            f"zeroifnull(sum(term) FILTER (WHERE offer = '{spelling}' AND outcome = '{outcome}'))"
+        )
+        for offer, spelling in TRIAL_OFFERS.items()
+        for outcome in _OUTCOMES
+    }
+    own_weight = f"history.priced_orders / (history.priced_orders + {_PRIOR_ORDERS})"
+    cost = f"exp(typical_log_cost + {own_weight} * zeroifnull(history.log_cost - typical_log_cost))"
+    traits = _by_trait(customers.selectExpr("*", "history.region", f"{cost} AS cost"))
+    of_all = effects.where("trait IS NULL")
+    return (
+        join_null_safe(traits, effects.where("term != 0"), ["trait", "segment"], "left")
+        .groupBy("user_id", "region", "cost")
+        .agg(*(total.alias(name) for name, total in sums.items()))
+        .withColumns({name: F.col(name) + overall(of_all, total) for name, total in sums.items()})
+    )
+
+
+def _choose_offers(
+    customers: DataFrame, chance: float, offer_costs: Mapping[str, float]
+) -> DataFrame:
+    cost = F.col("cost")
+    choices, uplifts = [F.struct(F.lit(0.0).alias("gain"), F.lit("none").alias("offer"))], []
+    for offer in TRIAL_OFFERS:
+        cost_with = cost * F.exp(f"{offer}_log_cost")
+        chance_with = F.least(F.greatest(chance + F.col(f"{offer}_repeat"), F.lit(0.0)), F.lit(1.0))
+        gain = chance_with * cost_with * (1 - offer_costs[offer]) - chance * cost
+        choices.append(F.when(gain > 0, F.struct(gain.alias("gain"), F.lit(offer).alias("offer"))))
+        uplifts += [
+            (cost_with - cost).alias(f"{offer}_cost_uplift"),
+            (chance_with - chance).alias(f"{offer}_repeat_uplift"),
         ]
-    return scenarios.withColumn("best", F.expr(f"greatest({', '.join(gains)})")).selectExpr(
+    best = F.greatest(*choices)
+    return customers.select(
         "user_id",
         "region",
-        "cost_none AS baseline_order_cost",
-        "return_none AS baseline_repeat_probability",
-        *effects,
-        "best.offer AS best_offer",
-        "best.gain AS expected_gain",
+        cost.alias("baseline_order_cost"),
+        F.lit(chance).alias("baseline_repeat_probability"),
+        *uplifts,
+        best.offer.alias("best_offer"),
+        best.gain.alias("expected_gain"),
     )

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.concurrency import for_each_concurrently
-from ordermart.config import STANDARD, MartConfig
+from ordermart.config import STANDARD, MartConfig, ReportSettings
+from ordermart.functions.numbers import money_total
+from ordermart.functions.times import seconds
 from ordermart.mart.customers import user_feature_mart
-from ordermart.mart.reports import PUBLISHED, Report
+from ordermart.mart.reports import WHOLE_MART, Report, standing_reports
 from ordermart.mart.storage import read_mart, write_mart
 from ordermart.operators.frames import stack
 from ordermart.sources.csv_files import read_result_csv
@@ -17,14 +19,18 @@ from ordermart.sources.versions import Version, VersionedOutput, store_table
 
 
 def publish_mart_and_reports(
-    spark: SparkSession, data_dir: str, output_dir: str, config: MartConfig = STANDARD
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    config: MartConfig = STANDARD,
+    settings: ReportSettings = ReportSettings(),
 ) -> DataFrame:
     """Store the mart, export it and the four reports, and return control totals of the exports.
 
     ``output_dir`` receives ``mart``, ``csv/NAME`` for each export, and ``control_totals``. Every
     output records which version of the mart it was made from, and the control totals come last.
     So a run that was stopped is recognised and only its missing outputs are made, whereas after a
-    finished run, or with other input or settings, everything is built anew.
+    finished run, or with other input files or settings, everything is built anew.
     """
     tables = load_tables(spark, data_dir)
     tables.verify()
@@ -33,7 +39,7 @@ def publish_mart_and_reports(
         version = VersionedOutput(spark, f"{output_dir}/{output}").current()
         return version is not None and version.properties.get("made_from") == mart.name
 
-    request = {"data_dir": str(data_dir), **asdict(config)}
+    request = {"input": tables.fingerprint(), **asdict(config), **asdict(settings)}
     marts = VersionedOutput(spark, f"{output_dir}/mart")
     last = marts.current()
     is_unfinished = (
@@ -53,10 +59,23 @@ def publish_mart_and_reports(
         records = read_result_csv(spark, f"{output_dir}/{output}", report.schema)
         return _control_totals(report, records)
 
-    totals = stack(for_each_concurrently(publish, PUBLISHED))
+    reports = [WHOLE_MART, *standing_reports(settings).values()]
+    totals = stack(for_each_concurrently(publish, reports))
     return store_table(totals, f"{output_dir}/control_totals", made_from=version.name)
 
 
+def regional_control_totals(mart: DataFrame) -> DataFrame:
+    """Figures per region by which two copies of a mart can be compared."""
+    return mart.groupBy("region").agg(
+        F.count("*").alias("mart_rows"),
+        F.count("user_id").alias("total_users"),
+        F.sum("total_orders").alias("total_orders"),
+        F.sum("num_canceled_orders").alias("num_canceled_orders"),
+        money_total("total_order_costs").alias("total_order_costs"),
+        seconds(F.max("lifetime")).alias("max_lifetime_seconds"),
+    )
+
+
 def _control_totals(report: Report, records: DataFrame) -> DataFrame:
     def total(column: str) -> Column:
         return F.zeroifnull(F.sum(column))

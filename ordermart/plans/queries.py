@@ -1,20 +1,24 @@
 """The publishing and maintenance jobs, each run from start to end over a folder of tables."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.mart.customers import user_feature_mart
-from ordermart.mart.storage import durations_as_seconds
+from ordermart.mart.storage import MART_TABLE, durations_as_seconds, publish_mart_table
+from ordermart.operators.frames import stack
 from ordermart.plans import diff, order_feed
-from ordermart.plans.publish import publish_mart_and_reports
+from ordermart.plans.erasure import erase_inactive_customers
+from ordermart.plans.publish import publish_mart_and_reports, regional_control_totals
 from ordermart.plans.refresh import RefreshedMart
 from ordermart.plans.snapshots import MartSnapshots, quarter_starts
-from ordermart.sources.scratch import scratch_path
+from ordermart.sources.scratch import cached, materialize, scratch_path
 from ordermart.sources.tables import load_tables
 from ordermart.sources.versions import store_table
 
 SNAPSHOT_DATES = quarter_starts(date(2023, 1, 1), date(2025, 1, 1))
+INACTIVE_BEFORE = date(2023, 1, 1)
 
 
 def mart_and_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +61,31 @@ def mart_snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshots = MartSnapshots(spark, scratch_path(spark, "snapshots"))
     snapshots.backfill(load_tables(spark, data_dir), SNAPSHOT_DATES)
     return durations_as_seconds(snapshots.read(*SNAPSHOT_DATES))
+
+
+def mart_catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals read through the mart's table name, when first published and once refreshed."""
+    tables = load_tables(spark, data_dir)
+    mart = RefreshedMart(spark, scratch_path(spark, "refreshed"))
+    location = scratch_path(spark, "published")
+    # The files last only as long as the application, so the name lives in a passing database.
+    database = f"ordermart_{uuid.uuid4().hex}"
+    table = f"{database}.{MART_TABLE}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch_path(spark, 'database')}'")
+    try:
+        stages = []
+        for stage, bring_about in (("initial", mart.create), ("refreshed", mart.refresh)):
+            bring_about(tables)
+            publish_mart_table(mart.read(), location, table)
+            totals = regional_control_totals(spark.table(table))
+            stages.append(materialize(totals.selectExpr(f"'{stage}' AS stage", "*"), stage))
+        return stack(stages)
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+
+
+def inactive_customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the tables and the mart lose when everyone inactive since 2023 is erased."""
+    tables = load_tables(spark, data_dir)
+    with cached(user_feature_mart(tables), eager=False) as mart:
+        return erase_inactive_customers(tables, mart, scratch_path(spark, "erased"), INACTIVE_BEFORE)

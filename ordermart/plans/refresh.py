@@ -1,12 +1,15 @@
 """Keeping the stored mart current from daily batches of order changes.
 
-Beside the mart lies a *ledger* with one row per order: whose it is and what it adds to that
-customer's totals. A change alters a ledger row, and only the customers who held or now hold that
-row are totalled again. Items, payments and reviews are looked up for changed orders alone.
-
-A refresh first works out the effect of all waiting days in one pass over the large tables, and
-stores this as a plan. It then applies the plan to the mart day by day. After a stop, the stored
-plan is taken up at the first day that is not yet applied.
+Three tables lie beside the mart. The *ledger*, laid out by customer, says what each order adds to
+its customer's totals. The *owners*, laid out by order, say whose each order is and which change it
+has seen last. The *regions* hold the order counts that decide the mart's scope. So a refresh prices
+only unapplied changes, opens only the affected customers' part of the ledger, and ranks the regions
+by adding differences to their counts. Only a region that enters or leaves the scope costs a pass
+over the ledger.
+
+A refresh first works out the effect of all waiting days together and stores this as a plan, which
+it then applies to the mart day by day. After a stop, the plan is taken up at the first batch that
+is not yet applied.
 """
 
 from dataclasses import asdict
@@ -15,6 +18,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordermart.concurrency import for_each_concurrently
 from ordermart.config import STANDARD, MartConfig
 from ordermart.functions.times import date_of
 from ordermart.mart.customers import (
@@ -26,10 +30,10 @@ from ordermart.mart.customers import (
     order_totals,
     paid_order_measures,
 )
-from ordermart.operators.frames import join_null_safe, stack
-from ordermart.plans.order_feed import as_unchanged, newest_changes
+from ordermart.operators.frames import join_null_safe, stack, sum_by
+from ordermart.plans.order_feed import as_unchanged, newest_changes, superseding
 from ordermart.sources.keyed_table import KeyedTable
-from ordermart.sources.scratch import materialize
+from ordermart.sources.scratch import materialize, release
 from ordermart.sources.tables import Marketplace
 from ordermart.sources.versions import Version, VersionedOutput
 
@@ -47,44 +51,53 @@ class RefreshedMart:
         self._spark = spark
         self._config = config
         self._mart = KeyedTable(spark, f"{location}/mart", MART_KEY)
-        self._ledger = KeyedTable(spark, f"{location}/ledger", ["order_id"])
+        self._ledger = KeyedTable(spark, f"{location}/ledger", ["user_id", "order_id"])
+        self._owners = KeyedTable(spark, f"{location}/owners", ["order_id"])
+        self._regions = KeyedTable(spark, f"{location}/regions", ["region"])
         self._plans = VersionedOutput(spark, f"{location}/plans")
 
     @property
     def applied_through(self) -> date | None:
-        """The day of the newest batch in the mart; every earlier batch is in it too."""
-        return date.fromisoformat(self._mart.last_batch) if self._mart.last_batch else None
+        """The latest day of which the mart holds changes. More of them may yet arrive."""
+        day = self._mart.notes.get("latest_day") if self._mart.exists() else None
+        return date.fromisoformat(day) if day else None
 
     def read(self) -> DataFrame:
         """The stored mart."""
         return self._mart.read()
 
-    def refresh(self, tables: Marketplace) -> None:
-        """Store the mart of ``tables.orders`` if there is none, then apply the new days' changes.
-
-        A change that arrives after its day has been applied is taken in with the next new day.
-        Changes that are applied may be dropped from the feed; leaving them in only costs time.
-        """
+    def create(self, tables: Marketplace) -> None:
+        """Store the mart of ``tables.orders``, unless there is one with these settings already."""
         tables.verify()
-        if not self._mart.exists():
-            self._create(tables)
-        if self._mart.notes["config"] != asdict(self._config):
-            raise ValueError(f"the stored mart has other settings: {self._mart.notes['config']}")
-        if interrupted := self._plans.current():
-            self._apply(interrupted)
-        while days := self._waiting_days(tables.changes):
-            self._apply(self._plan(tables, days))
-
-    def _create(self, tables: Marketplace) -> None:
+        if self._mart.exists():
+            if (stored := self._mart.notes["config"]) != asdict(self._config):
+                raise ValueError(f"the stored mart has other settings: {stored}")
+            return
         self._ledger.create(self._ledger_rows(as_unchanged(tables.orders), tables))
         ledger = self._ledger.read()
+        self._owners.create(ledger.select("order_id", "change_id", "user_id"))
+        self._regions.create(sum_by(ledger.select("region", "placed_orders"), "region"))
         scope = None
         if self._config.top_regions is not None:
-            busiest = busiest_by_totals(ledger, self._config).collect()
+            busiest = busiest_by_totals(self._regions.read(), self._config).collect()
             scope = [row.region for row in busiest if row.region is not None]
         mart = finish_mart(merge_totals(_within(ledger, scope)), self._config)
         self._mart.create(mart, scope=scope, config=asdict(self._config))
 
+    def refresh(self, tables: Marketplace) -> None:
+        """:meth:`create` the mart, then apply every change that is newer than its order's last.
+
+        That includes changes that arrive after their day has had a batch. Changes that are applied
+        may be dropped from the feed; leaving them in only costs looking up their orders.
+        """
+        self.create(tables)
+        if interrupted := self._plans.current():
+            self._apply(interrupted)
+        while plan := self._plan(tables):
+            self._apply(plan)
+            if len(plan.properties["scopes"]) < _MAX_DAYS_PER_PLAN:
+                break
+
     def _ledger_rows(self, orders: DataFrame, tables: Marketplace, *kept: str) -> DataFrame:
         """A deleted order, or one without a known buyer, has a row that belongs to no region."""
         buyers = tables.users.selectExpr("buyer_id", *MART_KEY, "1L AS has_buyer")
@@ -94,92 +107,124 @@ class RefreshedMart:
         placed = F.zeroifnull("has_buyer")
         return totals.withColumn("placed_orders", placed).select(*_LEDGER_COLUMNS, *kept)
 
-    def _waiting_days(self, changes: DataFrame) -> list[date]:
-        days = changes.select(date_of("changed_at").alias("day"))
-        if self.applied_through:
-            days = days.where(F.col("day") > self.applied_through)
-        return [row.day for row in days.distinct().orderBy("day").take(_MAX_DAYS_PER_PLAN)]
-
-    def _plan(self, tables: Marketplace, days: list[date]) -> Version:
-        """Store each day's scope and changed customer totals, and the final ledger rows."""
-        versions = materialize(self._order_versions(tables, days), "versions")
-        untouched = self._ledger.read().join(versions, "order_id", "left_anti")
-        history = stack([versions, untouched])
-        scopes = self._scopes(history, days)
-        affected = self._affected_customers(versions, history, scopes)
-        on_their_day = join_null_safe(history, affected, MART_KEY).where(_VALID_ON_DAY)
-        # The bare keys are stacked in so that a customer left without any order still has a row.
-        customers = merge_totals(stack([on_their_day, affected]), "day")
+    def _plan(self, tables: Marketplace) -> Version | None:
+        """Store the first waiting days' scopes and changed totals, and the final ledger rows."""
+        dated = tables.changes.withColumn("valid_from", date_of("changed_at"))
+        unapplied = superseding(newest_changes(dated, "valid_from"), self._owners)
+        unapplied = materialize(unapplied, "changes")
+        waiting_days = unapplied.select("valid_from").distinct().orderBy("valid_from")
+        days = [day for (day,) in waiting_days.take(_MAX_DAYS_PER_PLAN)]
+        if not days:
+            release(unapplied)
+            return None
+
+        changes = unapplied.where(F.col("valid_from") <= days[-1])
+        versions = materialize(self._order_versions(changes, tables), "versions")
+        moves = materialize(self._region_moves(versions), "region-moves")
+        scopes = self._scopes(moves, days)
+        affected = materialize(self._affected_customers(versions, scopes), "affected")
+        parts = {
+            "customers": self._daily_totals(affected, versions).sortWithinPartitions("day"),
+            "orders": versions.where("valid_from IS NULL OR valid_to IS NULL"),
+            "regions": sum_by(moves.drop("valid_from"), "region"),
+        }
 
         def write_plan(folder: str) -> None:
-            customers.sortWithinPartitions("day").write.parquet(f"{folder}/customers")
-            versions.where("valid_to IS NULL AND valid_from IS NOT NULL").write.parquet(
-                f"{folder}/orders"
-            )
+            for_each_concurrently(lambda name: parts[name].write.parquet(f"{folder}/{name}"), parts)
 
-        return self._plans.publish(
-            write_plan, scopes={day.isoformat(): scope for day, scope in scopes.items()}
+        previous = self._plans.current()
+        plan = self._plans.publish(
+            write_plan,
+            first_batch=_last_batch(previous) + 1 if previous else 0,
+            scopes={day.isoformat(): scope for day, scope in scopes.items()},
         )
+        release(unapplied, versions, moves, affected)
+        return plan
 
-    def _order_versions(self, tables: Marketplace, days: list[date]) -> DataFrame:
+    def _order_versions(self, changes: DataFrame, tables: Marketplace) -> DataFrame:
         """The ledger rows that the changed orders go through, from one day until another."""
-        batch_day = F.greatest(date_of("changed_at"), F.lit(days[0]))
-        waiting = tables.changes.withColumn("valid_from", batch_day).where(batch_day <= days[-1])
-        daily = materialize(newest_changes(waiting, "valid_from"), "changes")
-        incoming = self._ledger_rows(daily, tables.restricted_to(daily), "valid_from")
-        stored = self._ledger.read(matching=daily.select("order_id"))
+        incoming = self._ledger_rows(changes, tables.restricted_to(changes), "valid_from")
+        known = changes.where("stored IS NOT NULL").select("stored.user_id", "order_id")
 
         # An order has at most one row per day here, however often it was changed.
         by_day = Window.partitionBy("order_id").orderBy(F.asc_nulls_first("valid_from"))
         newest_before = F.max("change_id").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
         return (
-            stack([incoming, stored])
+            stack([incoming, self._ledger.read(matching=known)])
             .withColumn("newest_before", newest_before)
             .where("newest_before IS NULL OR change_id > newest_before")
             .withColumn("valid_to", F.lead("valid_from").over(by_day))
         )
 
-    def _scopes(self, history: DataFrame, days: list[date]) -> dict[date, Scope]:
+    def _region_moves(self, versions: DataFrame) -> DataFrame:
+        """Each region's stored count, and what it gains or loses from each day on."""
+        moves = versions.selectExpr(
+            "region",
+            """stack(2, valid_from, placed_orders, valid_to, -placed_orders)
+            AS (valid_from, placed_orders)""",
+        )
+        moves = stack([moves.where("valid_from IS NOT NULL"), self._regions.read()])
+        return sum_by(moves, "region", "valid_from")
+
+    def _scopes(self, moves: DataFrame, days: list[date]) -> dict[date, Scope]:
         """The regions in scope after each day: at most ``top_regions`` names per day."""
         if self._config.top_regions is None:
             return dict.fromkeys(days)
         ranking = Window.partitionBy("day").orderBy(F.desc("cnt"), F.asc_nulls_last("region"))
         leaders = (
-            history.groupBy("region", "valid_from", "valid_to")
-            .agg(F.sum("placed_orders").alias("cnt"))
-            .withColumn("day", F.explode(F.lit(days)))
-            .where(_VALID_ON_DAY)
+            moves.withColumn("day", F.explode(F.lit(days)))
+            .where("valid_from IS NULL OR valid_from <= day")
             .groupBy("day", "region")
-            .agg(F.sum("cnt").alias("cnt"))
+            .agg(F.sum("placed_orders").alias("cnt"))
             .withColumn("place", F.row_number().over(ranking))
             .where(f"place <= {self._config.top_regions} AND region IS NOT NULL")
             .collect()
         )
         return {day: [row.region for row in leaders if row.day == day] for day in days}
 
-    def _affected_customers(
-        self, versions: DataFrame, history: DataFrame, scopes: dict[date, Scope]
-    ) -> DataFrame:
+    def _affected_customers(self, versions: DataFrame, scopes: dict[date, Scope]) -> DataFrame:
         """Per day, who gains or loses an order, and everyone whose region enters or leaves."""
         affected = [versions.selectExpr(*MART_KEY, "explode(array(valid_from, valid_to)) AS day")]
         before = self._mart.notes["scope"]
         for day, scope in scopes.items():
             if moved := set(before or ()) ^ set(scope or ()):
-                everyone = _within(history, sorted(moved))
+                everyone = _within(stack([versions, self._ledger.read()]), sorted(moved))
                 affected.append(everyone.select(*MART_KEY, F.lit(day).alias("day")))
             before = scope
-        return materialize(stack(affected).dropna(subset=["region", "day"]).distinct(), "affected")
+        return stack(affected).dropna(subset=["region", "day"]).distinct()
+
+    def _daily_totals(self, affected: DataFrame, versions: DataFrame) -> DataFrame:
+        """The totals of each affected customer after their day."""
+        their_orders = self._ledger.read(matching=affected.select(*MART_KEY))
+        # A customer's unchanged orders are merged once, and not once for every day.
+        unchanged = merge_totals(their_orders.join(versions, "order_id", "left_anti"))
+        history = join_null_safe(stack([versions, unchanged]), affected, MART_KEY)
+        # The bare keys are stacked in so that a customer left without any order still has a row.
+        return merge_totals(stack([history.where(_VALID_ON_DAY), affected]), "day")
 
     def _apply(self, plan: Version) -> None:
-        scopes = plan.properties["scopes"]
-        if self._ledger.has_applied(max(scopes)):
+        last_batch = _last_batch(plan)
+        if self._ledger.has_applied(last_batch):
             return
-        customers = self._spark.read.parquet(f"{plan.path}/customers")
-        for day, scope in sorted(scopes.items()):
+        customers, orders, regions = (
+            self._spark.read.parquet(f"{plan.path}/{name}")
+            for name in ("customers", "orders", "regions")
+        )
+        days = sorted(plan.properties["scopes"].items())
+        for batch, (day, scope) in enumerate(days, start=plan.properties["first_batch"]):
             affected = customers.where(f"day = DATE '{day}'")
             rows = finish_mart(_within(affected, scope), self._config)
-            self._mart.upsert(rows, day, removing=affected, scope=scope)
-        self._ledger.upsert(self._spark.read.parquet(f"{plan.path}/orders"), max(scopes))
+            latest_day = max(day, self._mart.notes.get("latest_day", day))
+            self._mart.upsert(rows, batch, removing=affected, scope=scope, latest_day=latest_day)
+
+        current = orders.where("valid_to IS NULL")
+        self._regions.upsert(regions, last_batch)
+        self._owners.upsert(current, last_batch)
+        self._ledger.upsert(current, last_batch, removing=orders.where("valid_from IS NULL"))
+
+
+def _last_batch(plan: Version) -> int:
+    return plan.properties["first_batch"] + len(plan.properties["scopes"]) - 1
 
 
 def _within(rows: DataFrame, scope: Scope) -> DataFrame:

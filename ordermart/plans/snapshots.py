@@ -1,6 +1,7 @@
 """Snapshots of the mart as of past dates."""
 
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +45,7 @@ class MartSnapshots:
         self._config = config
 
     def backfill(self, tables: Marketplace, dates: Sequence[date]) -> None:
-        """Build those of the snapshots that are missing, for instance after a stop."""
+        """Build those of the snapshots that are missing or were made with other settings."""
         self.rebuild(tables, [day for day in dates if not self.exists(day)])
 
     def rebuild(self, tables: Marketplace, dates: Sequence[date]) -> None:
@@ -62,13 +63,15 @@ class MartSnapshots:
         def build(day: date) -> None:
             so_far = periods.where(F.col("first_seen") <= day)
             so_far = in_scope(so_far, busiest_by_totals(so_far, self._config), self._config)
-            write_mart(finish_mart(merge_totals(so_far), self._config), self._path(day))
+            mart = finish_mart(merge_totals(so_far), self._config)
+            write_mart(mart, self._path(day), config=asdict(self._config))
 
         for_each_concurrently(build, sorted(set(dates)))
 
     def exists(self, day: date) -> bool:
-        """Whether the snapshot of this date is complete."""
-        return VersionedOutput(self._spark, self._path(day)).current() is not None
+        """Whether the snapshot of this date is complete and has these settings."""
+        version = VersionedOutput(self._spark, self._path(day)).current()
+        return version is not None and version.properties.get("config") == asdict(self._config)
 
     def read(self, *dates: date) -> DataFrame:
         """The rows of the snapshots of these dates, each with its ``snapshot_date``."""

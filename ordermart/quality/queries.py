@@ -9,6 +9,7 @@ from ordermart.plans.snapshots import MartSnapshots
 from ordermart.quality import audit, drift, reconciliation, spellings
 from ordermart.quality.profile import source_profile
 from ordermart.quality.quarantine import quarantine_orders
+from ordermart.quality.regions import repair_regions
 from ordermart.sources.scratch import scratch_path
 from ordermart.sources.tables import load_tables
 
@@ -46,6 +47,11 @@ def category_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return spellings.category_near_misses(load_tables(spark, data_dir))
 
 
+def buyer_region_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each buyer's region, respelled or inferred from the postal prefix where it needs to be."""
+    return repair_regions(load_tables(spark, data_dir).users, scratch_path(spark, "buyers"))
+
+
 def mart_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the distributions of the mart's main features moved during 2024."""
     snapshots = MartSnapshots(spark, scratch_path(spark, "snapshots"))

@@ -18,22 +18,44 @@ _CATEGORY_COLUMNS = {"region": USERS, "order_status": ORDERS, "payment_type": PA
 # below, the plain Cyrillic letter that each is taken for.
 _LOOKALIKES = "abcehkmoptxyёй"
 _TAKEN_FOR = "авсенкмортхуеи"
+# A value that lacks one letter of another is a word of its own if it is short or not much rarer.
+_LEAST_LETTERS_LEFT = 5
+_TIMES_RARER = 10
 
 
 def category_near_misses(tables: Marketplace) -> DataFrame:
-    """Each value that reads like a more common one, with both spellings and their row counts."""
-    values = stack(
-        tables.table(table).selectExpr(f"'{column}' AS column_name", f"{column} AS value")
-        for column, table in _CATEGORY_COLUMNS.items()
+    """The :func:`near_misses` of the three category columns."""
+    return near_misses(
+        stack(
+            tables.table(table).selectExpr(f"'{column}' AS column_name", f"{column} AS value")
+            for column, table in _CATEGORY_COLUMNS.items()
+        )
     )
+
+
+def near_misses(values: DataFrame) -> DataFrame:
+    """Each ``value`` that reads like a more common one, or is a far more common one less a letter.
+
+    Values are compared within their ``column_name``. Both spellings come with their row counts.
+    """
     counts = values.dropna().groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
     spellings = materialize(counts.withColumn("reading", _reading(F.col("value"))), "spellings")
-    usual = spellings.groupBy("column_name", "reading").agg(
-        F.min(F.struct(-F.col("row_count"), "value"))["value"].alias("usual_value"),
-        F.max("row_count").alias("usual_row_count"),
+    alike = ["column_name", "reading"]
+    commonest = F.min(F.struct((-F.col("row_count")).alias("rarity"), "value"))
+    usual = spellings.groupBy(alike).agg(commonest.alias("usual"))
+
+    shortened = (
+        usual.where(f"-usual.rarity >= {_TIMES_RARER} AND length(reading) > {_LEAST_LETTERS_LEFT}")
+        .withColumn("place", F.expr("explode(sequence(1, length(reading)))"))
+        .where(F.expr("substring(reading, place, 1)").rlike(r"\p{L}"))
+        .groupBy("column_name", F.expr("overlay(reading, '', place, 1)").alias("reading"))
+        .agg(F.min("usual").alias("longer"))
     )
-    matched = join_null_safe(spellings, usual, ["column_name", "reading"])
-    return matched.where("value != usual_value").drop("reading")
+    matched = join_null_safe(join_null_safe(spellings, usual, alike), shortened, alike, "left")
+    meant = F.expr(f"if(longer.rarity <= {_TIMES_RARER} * usual.rarity, longer, usual)")
+    return matched.select(
+        *counts.columns, meant.value.alias("usual_value"), (-meant.rarity).alias("usual_row_count")
+    ).where("value != usual_value")
 
 
 def _reading(text: Column) -> Column:

@@ -1,11 +1,11 @@
 """Regional sales and activity over time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.numbers import money_total, ratio
 from ordermart.functions.orders import is_canceled, is_delivered
-from ordermart.functions.times import date_of, month_of, quarter_of
+from ordermart.functions.times import date_of, month_of, quarter_of, quarters_from
 from ordermart.mart.orders import with_buyer, with_delivered_cost
 from ordermart.operators.frames import overall, stack
 from ordermart.sources.scratch import materialize
@@ -92,28 +92,38 @@ def region_revenue_bridge(priced_purchases: DataFrame) -> DataFrame:
     """Each quarter's change in revenue on the year before, split by what brought it about.
 
     Revenue is customers times orders per customer times cost per order. These are changed from last
-    year's value to this year's in that order, so the three effects add up to the whole change. They
-    are null for a quarter without purchases a year earlier.
+    year's value to this year's in that order, so the three effects add up to the whole change. A
+    rise from no purchases, or a fall to none, is all customer effect. Every region has a row for
+    every quarter of the marketplace's history, in whose first year the effects are null.
     """
+    traded = priced_purchases.groupBy("region", quarter_of("order_purchase_ts").alias("quarter")).agg(
+        F.count_distinct("user_id").alias("customers"),
+        F.count("*").alias("orders"),
+        F.sum("total_price").alias("revenue"),
+    )
+    traded = materialize(traded, "quarters")
+    all_quarters = overall(traded, quarters_from(F.min("quarter"), F.max("quarter")))
+    calendar = traded.select("region").distinct().withColumn("quarter", F.explode(all_quarters))
     quarters = (
-        priced_purchases.groupBy("region", quarter_of("order_purchase_ts").alias("quarter"))
+        stack([traded, calendar])
+        .groupBy("region", "quarter")
         .agg(
-            F.count_distinct("user_id").alias("customers"),
-            F.count("*").alias("orders"),
-            money_total("total_price").alias("revenue"),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in ("customers", "orders")),
+            money_total("revenue").alias("revenue"),
         )
-        .selectExpr("*", "orders / customers AS frequency", "double(revenue) / orders AS cost")
+        .withColumns({"frequency": ratio("orders", "customers"), "cost": ratio("revenue", "orders")})
     )
-    same_season = Window.partitionBy("region", F.quarter("quarter")).orderBy(F.year("quarter"))
     figures = F.struct("customers", "frequency", "cost")
-    compared = quarters.withColumn("was", F.first(figures).over(same_season.rangeBetween(-1, -1)))
-    return compared.selectExpr(
-        "region",
-        "quarter",
-        "customers",
-        "orders",
-        "revenue",
-        "(customers - was.customers) * was.frequency * was.cost AS customer_effect",
-        "customers * (frequency - was.frequency) * was.cost AS frequency_effect",
-        "orders * (cost - was.cost) AS order_cost_effect",
+    was = F.lag(figures, 4).over(Window.partitionBy("region").orderBy("quarter"))
+
+    def effect(if_both_traded: str, otherwise: str = "0") -> Column:
+        chosen = F.expr(f"coalesce({if_both_traded}, double({otherwise}))")
+        return F.when(F.isnotnull("was"), chosen)
+
+    by_customers = "(customers - was.customers) * was.frequency * was.cost"
+    return quarters.withColumn("was", was).select(
+        *traded.columns,
+        effect(by_customers, otherwise="revenue").alias("customer_effect"),
+        effect("customers * (frequency - was.frequency) * was.cost").alias("frequency_effect"),
+        effect("orders * (cost - was.cost)").alias("order_cost_effect"),
     )

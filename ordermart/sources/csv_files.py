@@ -1,37 +1,45 @@
 """CSV exports of the mart and the reports, and reading them back with their types.
 
-The format: UTF-8 without a byte-order mark, commas, CRLF line ends (also for a line break inside
-a value) and a header in every file. Fields are quoted where needed, with inner quotes doubled. An
+The format: UTF-8 without a byte-order mark, commas, CRLF after each record and a header in every
+file. Fields are quoted where needed, with inner quotes doubled and line breaks left as they are. An
 empty unquoted field is null and ``""`` is empty text. Timestamps are cut to milliseconds, and
 durations read like ``3 days 01:02:03.25``.
+
+Spark's CSV writer would turn a line feed inside a value into CRLF, so records are spelled by
+expressions and written as text.
 """
 
 from typing import Any
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import (
+    DataType,
+    DayTimeIntervalType,
+    NumericType,
+    StringType,
+    StructType,
+    TimestampNTZType,
+)
 
 from ordermart.functions.times import interval_to_text, text_to_interval
+from ordermart.sources.files import Folder
 from ordermart.sources.schemas import duration_columns, schema_of
 from ordermart.sources.versions import VersionedOutput, store_table
 
-_FORMAT = {
+_RECORD_END = "\r\n"
+# A file that may hold quoted line breaks is read by a single task, so none may grow large. Spark
+# numbers each task's rows from a multiple of 2**33, which a power of two divides.
+_RECORDS_PER_FILE = 2**20
+_MAX_HEADER_BYTES = 2**16
+_READING = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSS",
-}
-_WRITING = {
-    "lineSep": "\r\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    # A file that may hold quoted line breaks is read by a single task, so none may grow large.
-    "maxRecordsPerFile": 1_000_000,
-}
-_READING = {
     "multiLine": True,
     "mode": "FAILFAST",
     "enforceSchema": False,
@@ -47,20 +55,42 @@ class CsvImportError(ValueError):
 
 def write_result_csv(frame: DataFrame, location: str, **properties: Any) -> str:
     """Replace the export at ``location``; return the folder that now holds its files."""
-    as_text = {name: interval_to_text(F.col(name)) for name in duration_columns(frame.schema)}
-    writer = frame.withColumns(as_text).write.options(**_FORMAT, **_WRITING)
-    return VersionedOutput(frame.sparkSession, location).publish(writer.csv, **properties).path
+    spark = frame.sparkSession
+    fields = (_field(frame[field.name], field.dataType) for field in frame.schema)
+    record = F.array_join(F.array(*fields), ",", "")
+    header = ",".join(map(_header_field, frame.columns)) + _RECORD_END
+    starts_file = F.monotonically_increasing_id() % _RECORDS_PER_FILE == 0
+    lines = frame.select(F.concat(F.when(starts_file, header).otherwise(""), record))
+
+    def write_files(path: str) -> None:
+        options = {"lineSep": _RECORD_END, "maxRecordsPerFile": _RECORDS_PER_FILE}
+        lines.write.options(**options, compression="none").text(path)
+        folder = Folder(spark, path)
+        for name in folder.names("part-*.txt"):
+            final_name = f"{name.removesuffix('.txt')}.csv"
+            if folder.size(name):
+                folder.rename(name, final_name)
+            else:
+                folder.remove(name)
+                folder.write_text(final_name, header)
+
+    return VersionedOutput(spark, location).publish(write_files, **properties).path
 
 
 def read_result_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """Read an export, or any CSV file or folder in the same format, into the declared types."""
+    """Read an export, or any CSV file or folder in the same format, into the declared types.
+
+    Records may end in LF instead, if they do so in all files; a mixture fails on a header.
+    """
     export = VersionedOutput(spark, location).current()
     durations = duration_columns(schema)
     in_file = schema_of(
         **{field.name: field.dataType for field in schema} | dict.fromkeys(durations, StringType())
     )
     reader = spark.read.schema(in_file).options(**_FORMAT, **_READING)
-    records = reader.csv(export.path if export else str(location))
+    path = export.path if export else str(location)
+    # Left to find the record end by itself, the reader also rewrites line breaks inside values.
+    records = reader.csv(path, lineSep=_record_end(spark, reader.csv(path).inputFiles()))
     return records.withColumns({name: text_to_interval(F.col(name)) for name in durations})
 
 
@@ -81,6 +111,32 @@ def import_csv(spark: SparkSession, source: str, schema: StructType, location: s
         raise CsvImportError(f"cannot load {source}: {_reasons(error)}") from error
 
 
+def _field(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, DayTimeIntervalType):
+        return interval_to_text(value)
+    text = value.cast("string")
+    if isinstance(kind, NumericType):
+        return text
+    if isinstance(kind, TimestampNTZType):
+        milliseconds = F.rpad(F.split_part(text, F.lit("."), F.lit(2)), 3, "0")
+        return F.concat(F.substring_index(text, ".", 1), F.lit("."), milliseconds)
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when((text == "") | text.rlike('[",\r\n]'), quoted).otherwise(text)
+
+
+def _header_field(name: str) -> str:
+    return name if name.isidentifier() else '"{}"'.format(name.replace('"', '""'))
+
+
+def _record_end(spark: SparkSession, files: list[str]) -> str:
+    """What ends the header of the first file that has any content."""
+    for file in sorted(files):
+        folder, _, name = unquote(file).rpartition("/")
+        if start := Folder(spark, folder).read_start(name, _MAX_HEADER_BYTES):
+            return _RECORD_END if start.partition(b"\n")[0].endswith(b"\r") else "\n"
+    return _RECORD_END
+
+
 def _reasons(error: Exception) -> str:
     """The messages along a JVM error's chain of causes, without the stack traces."""
     messages = []

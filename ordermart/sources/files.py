@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+_MAX_READ_BYTES = 2**31 - 1
+
 
 class Folder:
     """A folder on HDFS, an object store or the local disk."""
@@ -15,6 +17,10 @@ class Folder:
         """The path of an entry of this folder."""
         return f"{self.path}/{name}"
 
+    def qualified(self, name: str) -> str:
+        """The absolute path of an entry, with its file system."""
+        return self._files.makeQualified(self._entry(name)).toString()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob; none if the folder is missing."""
         matches = self._files.globStatus(self._entry(pattern)) or []
@@ -30,9 +36,13 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
+        return self.read_start(name, _MAX_READ_BYTES).decode()
+
+    def read_start(self, name: str, length: int) -> bytes:
+        """The first bytes of a file."""
         stream = self._files.open(self._entry(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readNBytes(length))
         finally:
             stream.close()
 
@@ -42,14 +52,18 @@ class Folder:
 
     def write_bytes(self, name: str, content: bytes) -> None:
         """Make a new small file, which appears whole or not at all."""
-        draft = self._entry(f"{name}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.draft"
+        stream = self._files.create(self._entry(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if not self._files.rename(draft, self._entry(name)):
-            raise OSError(f"could not create {self.child(name)}")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry that this application made its final name."""
+        if not self._files.rename(self._entry(name), self._entry(new_name)):
+            raise OSError(f"could not create {self.child(new_name)}")
 
     def make_temporary(self, name: str) -> str:
         """Make a new subfolder that goes away when this Spark application ends."""

@@ -4,15 +4,21 @@ from collections.abc import Sequence
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermart.operators.frames import join_null_safe
+from ordermart.sources.files import Folder
 from ordermart.sources.versions import Version, VersionedOutput
 
-Batch = int | str
+Batch = int
 
+# Session setting: the most bytes that a bucket of a table should hold.
+BUCKET_BYTES_SETTING = "spark.ordermart.bucketBytes"
+
+_DEFAULT_BUCKET_BYTES = 32 << 20
+_MAX_BUCKETS = 1 << 16
 _MAX_CHANGE_SETS = 16
 _MAX_CHANGE_SHARE = 0.25
 
@@ -25,6 +31,9 @@ class KeyedTable:
     change sets pile up they are folded into one, or into the base once they reach a quarter of its
     size; a large table is thus never rewritten for a small batch.
 
+    A base or change set that outgrows one bucket is laid out in folders by a hash of the first
+    key, and a lookup opens only the folders of the keys that it asks for.
+
     An instance sees the table as it first found it, together with its own writes.
     """
 
@@ -58,9 +67,7 @@ class KeyedTable:
     def create(self, rows: DataFrame, batch: Batch | None = None, **notes: Any) -> None:
         """Make ``rows`` the whole content of the table."""
         schema = rows.schema.jsonValue()
-        self._version = self._output.publish(
-            rows.write.parquet, schema=schema, builds_on=[], batch=batch, notes=notes
-        )
+        self._write_layer(rows, schema=schema, builds_on=[], buckets=[], batch=batch, notes=notes)
 
     def upsert(
         self, rows: DataFrame, batch: Batch, removing: DataFrame | None = None, **notes: Any
@@ -83,6 +90,7 @@ class KeyedTable:
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match a row of a frame of key columns."""
+        needed = self._needed_buckets(matching)
 
         def wanted(rows: DataFrame) -> DataFrame:
             if matching is None:
@@ -90,10 +98,10 @@ class KeyedTable:
             return join_null_safe(rows, matching, matching.columns, "left_semi")
 
         base_folder, *change_folders = self._layers
-        base = wanted(self._read_layers([base_folder], self._schema))
+        base = wanted(self._read_layers([base_folder], self._schema, needed))
         if not change_folders:
             return base
-        changes = wanted(self._read_changes(change_folders))
+        changes = wanted(self._read_changes(change_folders, needed))
         untouched = join_null_safe(base, changes.select(self.keys), self.keys, "left_anti")
         changed = self._newest(changes).where("_present").select(base.columns)
         return untouched.unionByName(changed)
@@ -110,24 +118,64 @@ class KeyedTable:
     def _layers(self) -> list[str]:
         """The folders of the base and of the change sets on top of it, oldest first."""
         version = self._current
-        return [*version.properties["builds_on"], version.name]
+        return [*version.properties.get("builds_on", []), version.name]
 
-    def _read_layers(self, layers: list[str], schema: StructType) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(*map(self._output.folder.child, layers))
-
-    def _read_changes(self, layers: list[str]) -> DataFrame:
+    @property
+    def _bucket_counts(self) -> list[int]:
+        """The number of buckets of each layer, a power of two."""
+        return self._current.properties.get("buckets", [1] * len(self._layers))
+
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(count))
+
+    def _needed_buckets(self, matching: DataFrame | None) -> list[int] | None:
+        """The buckets of the finest layer that hold these keys, or None if all must be read."""
+        finest = max(self._bucket_counts)
+        if finest == 1 or matching is None or self.keys[0] not in matching.columns:
+            return None
+        return [bucket for (bucket,) in matching.select(self._bucket(finest)).distinct().collect()]
+
+    def _read_layers(
+        self, layers: list[str], schema: StructType, needed: list[int] | None = None
+    ) -> DataFrame:
+        counts = dict(zip(self._layers, self._bucket_counts))
+        paths = []
+        for layer in layers:
+            path = self._output.folder.child(layer)
+            if counts[layer] == 1:
+                paths.append(path)
+                continue
+            names = set(Folder(self._spark, path).names("_bucket=*"))
+            if needed is not None:
+                names &= {f"_bucket={bucket % counts[layer]}" for bucket in needed}
+            paths += (f"{path}/{name}" for name in sorted(names))
+        return self._spark.read.schema(schema).parquet(*paths)
+
+    def _read_changes(self, layers: list[str], needed: list[int] | None = None) -> DataFrame:
         schema = self._schema.add("_step", "integer").add("_present", "boolean")
-        return self._read_layers(layers, schema)
+        return self._read_layers(layers, schema, needed)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         values = [name for name in changes.columns if name not in self.keys]
         newest = F.max_by(F.struct(*values), "_step").alias("newest")
         return changes.groupBy(self.keys).agg(newest).select(*self.keys, "newest.*")
 
-    def _write_changes(self, changes: DataFrame, **properties: Any) -> None:
-        self._version = self._output.publish(
-            changes.write.parquet, **{**self._current.properties, **properties}
-        )
+    def _write_changes(self, changes: DataFrame, builds_on: list[str], **properties: Any) -> None:
+        below = {"builds_on": builds_on, "buckets": self._bucket_counts[: len(builds_on)]}
+        self._write_layer(changes, **(self._current.properties | below | properties))
+
+    def _write_layer(self, rows: DataFrame, buckets: list[int], **properties: Any) -> None:
+        """Commit the rows as the top layer. Only then is their size known, to lay them out by."""
+        self._version = self._output.publish(rows.write.parquet, buckets=[*buckets, 1], **properties)
+        bucket_bytes = int(self._spark.conf.get(BUCKET_BYTES_SETTING, str(_DEFAULT_BUCKET_BYTES)))
+        full_buckets = self._output.folder.size(self._version.name) // bucket_bytes
+        if full_buckets:
+            count = min(1 << full_buckets.bit_length(), _MAX_BUCKETS)
+            stored = self._read_layers([self._version.name], rows.schema)
+            dealt = stored.withColumn("_bucket", self._bucket(count)).hint("rebalance", "_bucket")
+            self._version = self._output.publish(
+                dealt.write.partitionBy("_bucket").parquet, buckets=[*buckets, count], **properties
+            )
 
     def _compact(self) -> None:
         base_bytes, *change_bytes = map(self._output.folder.size, self._layers)

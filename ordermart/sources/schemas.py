@@ -20,6 +20,7 @@ ITEMS = "order_items"
 PAYMENTS = "order_payments"
 REVIEWS = "order_reviews"
 CHANGES = "order_changes"
+OFFERS = "offers"
 
 SOURCE_TABLES = (ORDERS, USERS, ITEMS, PAYMENTS, REVIEWS)
 
@@ -82,4 +83,11 @@ SCHEMAS = {
         is_deleted=BooleanType(),
         **_ORDER_FIELDS,
     ),
+    OFFERS: schema_of(
+        assignment_id=LongType(),
+        user_id=StringType(),
+        offer=StringType(),
+        arm=StringType(),
+        assigned_at=TimestampNTZType(),
+    ),
 }

@@ -1,6 +1,7 @@
 """The marketplace's tables as DataFrames, checked against their declared schemas."""
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ class SourceSchemaError(ValueError):
 
 
 class Marketplace:
-    """The five source tables and the change feed. Each is opened when a job first asks for it.
+    """The five source tables, the change feed and the trial log, each opened on first use.
 
     ``orders`` has one row per ``order_id`` and ``users`` one per ``buyer_id``, which stands for a
     person on one order. Anything else may be null, repeated or lead nowhere.
@@ -68,6 +69,14 @@ class Marketplace:
         """Open all five source tables now, so that a bad schema stops a job before it writes."""
         for_each_concurrently(self.table, schemas.SOURCE_TABLES)
 
+    def fingerprint(self) -> int | None:
+        """A hash of the names, sizes and times of the five source tables' files, if they have any."""
+        files = [unquote(file) for name in schemas.SOURCE_TABLES for file in self.table(name).inputFiles()]
+        if not files:
+            return None
+        listing = self.orders.sparkSession.read.format("binaryFile").load(files)
+        return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
     @property
     def orders(self) -> DataFrame:
         return self.table(schemas.ORDERS)
@@ -92,6 +101,10 @@ class Marketplace:
     def changes(self) -> DataFrame:
         return self.table(schemas.CHANGES)
 
+    @property
+    def offers(self) -> DataFrame:
+        return self.table(schemas.OFFERS)
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder, as one Parquet file or a folder of them."""

@@ -102,6 +102,8 @@ def read_table(spark: SparkSession, location: str) -> DataFrame:
 
 def read_version(spark: SparkSession, version: Version) -> DataFrame:
     """The rows of one version of a table written by :func:`store_table`."""
+    if "builds_on" in version.properties:
+        raise ValueError(f"{version.path} belongs to a table with upserts; read it as a KeyedTable")
     schema = StructType.fromJson(version.properties["schema"])
     return spark.read.schema(schema).parquet(version.path)
 

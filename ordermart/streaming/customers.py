@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.config import WHOLE_MARKETPLACE, MartConfig
@@ -30,6 +30,7 @@ class CustomerMartJob(MergingJob):
     """
 
     keys = MART_KEY
+    joins_static_tables = True
 
     def __init__(
         self,
@@ -66,11 +67,12 @@ class PurchaseSessionsJob(StreamJob):
 
     Spark's session windows emit a session only once a watermark has closed it for good, whereas a
     late order here must still extend or join stored sessions. New orders are first folded into
-    slots as long as the gap, so the walk through one person's time line is bounded by the clock
-    rather than by their number of orders.
+    slots as long as the gap, and only stored sessions beside a new slot are taken up, so the walk
+    through one person's time line is bounded by the time that the batch covers.
     """
 
     keys = ("user_id", "session_start")
+    joins_static_tables = True
 
     def __init__(
         self, spark: SparkSession, location: str, tables: Marketplace, gap_minutes: int = 30
@@ -85,7 +87,7 @@ class PurchaseSessionsJob(StreamJob):
         with cached(self._slots(batch)) as slots:
             pieces = [slots]
             if self.table.exists():
-                pieces.append(self.table.read(matching=slots.select("user_id").distinct()))
+                pieces.append(self._sessions_beside(slots))
             with cached(self._in_changed_sessions(stack(pieces))) as changed:
                 sessions = changed.groupBy("user_id", "session_no").agg(
                     F.min("session_start").alias("session_start"),
@@ -96,11 +98,19 @@ class PurchaseSessionsJob(StreamJob):
                 absorbed = changed.where("slot IS NULL")
                 self.table.upsert(sessions.drop("session_no"), batch_id, removing=absorbed)
 
+    def _slot(self, time: str) -> Column:
+        return F.floor(epoch_seconds(time) / (60 * self._gap_minutes)).cast("long")
+
+    def _sessions_beside(self, slots: DataFrame) -> DataFrame:
+        stored = self.table.read(matching=slots.select("user_id").distinct())
+        reach = F.sequence(self._slot("session_start") - 1, self._slot("session_end") + 1)
+        touched = stored.withColumn("slot", F.explode(reach))
+        return touched.join(slots, ["user_id", "slot"], "left_semi").drop("slot").distinct()
+
     def _slots(self, batch: DataFrame) -> DataFrame:
-        slot = F.floor(epoch_seconds("order_purchase_ts") / (60 * self._gap_minutes))
         return (
             dated_orders_of_people(self._tables.replacing(market_orders=batch))
-            .groupBy("user_id", slot.alias("slot"))
+            .groupBy("user_id", self._slot("order_purchase_ts").alias("slot"))
             .agg(
                 F.min("order_purchase_ts").alias("session_start"),
                 F.max("order_purchase_ts").alias("session_end"),

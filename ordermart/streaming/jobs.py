@@ -5,7 +5,9 @@ aggregation of its stream keeps its running values in Spark's state store. A job
 them in a table and works inside the micro-batch, because only there can Spark use adaptive
 execution, to split a hot join key and to avoid shuffling a static table for few rows.
 
-Static tables are read as they were when the job started; restart it to see their new rows.
+A job that joins takes buyers, items, payments and reviews as they were when it started, and counts
+each order once. So it is run after each load of those tables, on the orders that have landed by
+then, and refuses to keep running: nearly every later order would have a buyer unknown to it.
 """
 
 from abc import ABC, abstractmethod
@@ -30,6 +32,7 @@ class StreamJob(ABC):
     """Keeps the table at ``location`` current. Started there again, it resumes where it stopped."""
 
     keys: tuple[str, ...]
+    joins_static_tables = False
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -51,6 +54,11 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Process what has arrived and stop, or go on at an interval such as ``"1 minute"``."""
+        if every and self.joins_static_tables:
+            raise ValueError(
+                f"{type(self).__name__} would miss new buyers if it kept running; "
+                "run it after each load of the static tables instead"
+            )
         trigger = {"processingTime": every} if every else {"availableNow": True}
         checkpoints = f"{self.location}/checkpoints"
         return [

@@ -1,8 +1,5 @@
 """Order-level tables kept current from the streams of payments and reviews."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,36 +9,33 @@ from ordermart.functions.orders import is_delivered, repaired_score, score_is_in
 from ordermart.functions.times import date_of
 from ordermart.mart.orders import by_order, payment_rows, payment_traits
 from ordermart.operators.frames import stack
-from ordermart.sources.schemas import REVIEWS, SCHEMAS
-from ordermart.streaming.jobs import MergingJob, StatefulJob
+from ordermart.sources.keyed_table import KeyedTable
+from ordermart.sources.schemas import PAYMENTS, REVIEWS, SCHEMAS
+from ordermart.sources.scratch import cached
+from ordermart.streaming.jobs import MergingJob, StatefulJob, StreamJob
 
 _IS_IDENTIFIED = "review_id IS NOT NULL AND order_id IS NOT NULL"
 
 
-class PaymentProfileJob(StatefulJob):
-    """Each order's payment profile, while its payments arrive out of order or twice."""
-
-    keys = ("order_id",)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        payments = _without_local_copies(payment_rows(stream).where("order_id IS NOT NULL"))
-        distinct = by_order(payments.dropDuplicates())
-        return distinct.agg(*payment_traits(), F.count("*").alias("payments"))
+class PaymentProfileJob(StreamJob):
+    """Each order's payment profile, while its payments arrive out of order or twice.
 
-
-def _without_local_copies(stream: DataFrame) -> DataFrame:
-    """Drop the copies within each Arrow batch of each task.
-
-    Deduplication of a stream has no map-side step of its own, so a storm of retries of one payment
-    would otherwise be shuffled, copy by copy, to a single task.
+    Deduplication of a stream has no map-side step, so a storm of retries of one payment would be
+    shuffled, copy by copy, to a single task. Inside the micro-batch it is an ordinary aggregation.
     """
 
-    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
+    keys = ("order_id",)
 
-    return stream.mapInArrow(distinct_rows, stream.schema)
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        self._payments = KeyedTable(spark, f"{location}/payments", SCHEMAS[PAYMENTS].names)
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(payment_rows(batch).where("order_id IS NOT NULL").distinct()) as arrived:
+            self._payments.upsert(arrived, batch_id)
+            payments = self._payments.read(matching=arrived.select("order_id").distinct())
+            profiles = by_order(payments).agg(*payment_traits(), F.count("*").alias("payments"))
+            self.table.upsert(profiles, batch_id)
 
 
 class CleanReviewsJob(StatefulJob):

@@ -21,6 +21,7 @@ class DailyOrdersJob(StreamJob):
     """:func:`daily_orders` of a stream; a late order counts on its own date."""
 
     keys = ("region", "purchase_date")
+    joins_static_tables = True
 
     def __init__(self, spark: SparkSession, location: str, tables: Marketplace):
         super().__init__(spark, location)
@@ -38,6 +39,7 @@ class CancelRateAlertsJob(MergingJob):
     """
 
     keys = ("region", "window_start")
+    joins_static_tables = True
     withdraws_rows = True
 
     def __init__(
@@ -77,6 +79,7 @@ class StatusCountsJob(StreamJob):
     """
 
     keys = ("region", "order_status")
+    joins_static_tables = True
 
     def __init__(self, spark: SparkSession, location: str, tables: Marketplace):
         super().__init__(spark, location)

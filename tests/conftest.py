@@ -7,12 +7,13 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from ordermart import build_session
 from ordermart.catalog import all_queries
 from ordermart.operators.ordered import MIN_SLICE_ROWS_SETTING
 from tests.marketplaces import messy_marketplace, worked_example
-from tests.support import Shop, plan_of
+from tests.support import DOES_NOT_SCALE, Shop, plan_of, watching_writes
 
 
 @pytest.fixture(scope="session")
@@ -63,7 +64,10 @@ class Result(NamedTuple):
 
 @pytest.fixture(scope="module")
 def running_queries(request, spark, data_dirs):
-    """Start every query that the module's selected tests ask for, a few at a time."""
+    """Start every query that the module's selected tests ask for, a few at a time.
+
+    On the messy marketplace, a query fails if the plan of any step that it stores would not scale.
+    """
     queries = all_queries()
     # The messy marketplace is small, but its hot groups are to be cut up as if it were not.
     slicing = spark.newSession()
@@ -73,14 +77,19 @@ def running_queries(request, spark, data_dirs):
         frame = queries[name](slicing if data == "messy" else spark, data_dirs[data])
         return Result(name, data_dirs[data], frame.toArrow(), plan_of(frame))
 
+    def refuse_steps_that_do_not_scale(frame: DataFrame) -> None:
+        if frame.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, None):
+            assert not DOES_NOT_SCALE.findall(plan_of(frame))
+
     cases = dict.fromkeys(
         test.callspec.params["result"]
         for test in request.session.items
         if test.module is request.module and "result" in test.fixturenames
     )
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {case: pool.submit(run, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with watching_writes(refuse_steps_that_do_not_scale):
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture

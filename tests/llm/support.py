@@ -5,16 +5,14 @@ import string
 from collections.abc import Hashable, Iterable, Mapping
 from fractions import Fraction
 from itertools import combinations
-from pathlib import Path
 
-import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.definitions import sql_definition
 from ordermart.operators.frames import small_frame
-from tests.support import assert_same_table, rows_of
+from tests.support import assert_same_table, rows_of, run_sql
 
 # Names that the operators use for columns of their own, on the way or in their results.
 CLASHING_NAMES = (
@@ -53,10 +51,7 @@ def sample_rows(data_dir: str, table: str) -> list[dict]:
 
 def assert_agrees_with_sql(frame: DataFrame, definition: str, data_dir: str) -> None:
     """The frame's leading columns equal the result of a SQL definition."""
-    with duckdb.connect() as database:
-        for table in Path(data_dir).glob("*.parquet"):
-            database.read_parquet(str(table)).create_view(table.stem)
-        expected = database.sql(sql_definition(definition)).to_arrow_table()
+    expected = run_sql(sql_definition(definition), data_dir)
     assert_same_table(frame.select(frame.columns[: expected.num_columns]).toArrow(), expected)
 
 

@@ -3,8 +3,8 @@
 import random
 from datetime import datetime, timedelta
 
-from ordermart.sources.schemas import CHANGES, ITEMS, ORDERS, PAYMENTS, REVIEWS, USERS
-from tests.support import CANCELED, CARD, DELIVERED, PENDING, PROMO, TRANSFER, Shop
+from ordermart.sources.schemas import CHANGES, ITEMS, OFFERS, ORDERS, PAYMENTS, REVIEWS, USERS
+from tests.support import CANCELED, CARD, DELIVERED, INSTALLMENTS, PENDING, PROMO, TRANSFER, Shop
 
 
 def worked_example() -> Shop:
@@ -90,6 +90,11 @@ class _MessyShop(Shop):
             rows = self.rows[table]
             rows += self._random.choices(rows, k=len(rows) // 10)
             self._random.shuffle(rows)
+        for buyer in self.rows[USERS]:
+            offer = self._random.choice([INSTALLMENTS, INSTALLMENTS, PROMO, PROMO, PROMO.upper()])
+            arm = self._random.choice(["test", "control"])
+            self.assign(buyer["user_id"], *map(self._or_null, (offer, arm, self._instant())))
+        self.rows[OFFERS] += self.rows[OFFERS][::10]
 
     def _weighted(self, weights: dict):
         return self._random.choices(list(weights), list(weights.values()))[0]

@@ -1,7 +1,8 @@
 """Helpers to build small marketplaces and to compare results."""
 
 import math
-from collections.abc import Iterable
+import re
+from collections.abc import Callable, Iterable
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -15,13 +16,22 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ordermart import Marketplace, load_tables
 from ordermart.definitions import sql_definition, with_used_definitions
 from ordermart.sources.files import Folder
-from ordermart.sources.schemas import CHANGES, ITEMS, ORDERS, PAYMENTS, REVIEWS, SCHEMAS, USERS
+from ordermart.sources.schemas import (
+    CHANGES,
+    ITEMS,
+    OFFERS,
+    ORDERS,
+    PAYMENTS,
+    REVIEWS,
+    SCHEMAS,
+    USERS,
+)
 from ordermart.sources.tables import table_path
 
 DELIVERED = "Доставлено"
@@ -30,6 +40,9 @@ PENDING = "В процессе"
 CARD = "банковская карта"
 PROMO = "промокод"
 TRANSFER = "денежный перевод"
+INSTALLMENTS = "рассрочка"
+
+DOES_NOT_SCALE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas")
 
 # Makes adaptive execution treat a few megabytes as it would treat terabytes.
 SMALL_SKEW_THRESHOLDS = {
@@ -54,7 +67,7 @@ def money(amount) -> Decimal | None:
 
 
 class Shop:
-    """Rows of the six tables, gathered order by order."""
+    """Rows of the tables, gathered order by order."""
 
     def __init__(self):
         self.rows = {name: [] for name in SCHEMAS}
@@ -128,6 +141,10 @@ class Shop:
             CHANGES, change_id=change_id, changed_at=at(changed_at), is_deleted=deleted, **row
         )
 
+    def assign(self, user, offer, arm, assigned_at) -> "Shop":
+        row = {"user_id": user, "offer": offer, "arm": arm, "assigned_at": at(assigned_at)}
+        return self.add(OFFERS, assignment_id=len(self.rows[OFFERS]), **row)
+
     def write(self, folder: Path) -> str:
         folder.mkdir(parents=True, exist_ok=True)
         for name, rows in self.rows.items():
@@ -154,8 +171,8 @@ def tuples_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.read_parquet(table_path(data_dir, name)).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return database.sql(statement).to_arrow_table()
 
 
@@ -203,6 +220,19 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def watching_writes(watch: Callable[[DataFrame], None]):
+    """Show ``watch`` every frame before it is written, be it to scratch space or to an output."""
+    open_writer = DataFrameWriter.__init__
+
+    def watched(writer: DataFrameWriter, frame: DataFrame) -> None:
+        watch(frame)
+        open_writer(writer, frame)
+
+    with patch.object(DataFrameWriter, "__init__", watched):
+        yield
+
+
 def runs(names: str | Iterable[str], *data_sets: str):
     """Give a test the ``result`` of each named query on each of the data sets."""
     cases = product([names] if isinstance(names, str) else names, data_sets)

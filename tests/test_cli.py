@@ -1,5 +1,6 @@
 """The command line, from arguments to stored results."""
 
+import csv
 from datetime import date
 
 import pytest
@@ -15,7 +16,7 @@ from ordermart.sources.tables import load_tables
 from ordermart.sources.versions import read_table
 from ordermart.streaming.regions import DailyOrdersJob
 from tests.marketplaces import worked_example
-from tests.support import tuples_of, write_rows
+from tests.support import tuples_of, watching_writes, write_rows
 
 
 @pytest.fixture
@@ -62,6 +63,42 @@ def test_publish_takes_the_mart_settings(spark, command, tmp_path):
     assert (mart.count(), mart.where("avg_order_rating IS NULL").count()) == (6, 2)
 
 
+def test_reports_run_on_a_stored_mart_without_the_source_tables(spark, command, tmp_path):
+    def exported(location: str, column: str) -> list[str]:
+        (file,) = max((tmp_path / location).iterdir()).glob("*.csv")
+        return [row[column] for row in csv.DictReader(file.read_text().splitlines())]
+
+    command("publish", "--year", "2022")
+    assert exported("csv/monthly_cohorts", "month") == ["12"]
+
+    mart, opened = str(tmp_path / "mart"), set()
+    with watching_writes(lambda frame: opened.update(frame.inputFiles())):
+        main(["register", "--mart", mart, "--table", "named", "--output", str(tmp_path / "named")])
+        for source in (["--mart", mart], ["--table", "named"]):
+            settings = ["--min-orders", "1", "--k", "2", "--output", str(tmp_path / "top")]
+            main(["report", "top_customers", *source, *settings])
+            assert exported("top", "avg_order_cost") == ["250.00", "100.01"]
+    assert opened and all(str(tmp_path) in file for file in opened)
+
+
+@pytest.mark.parametrize(
+    "option, name, reason",
+    [("--mart", "missing", "no mart has"), ("--mart", "ids", "lacks user_id"), ("--table", "x", "no table")],
+)
+def test_a_report_without_a_mart_writes_nothing(spark, tmp_path, capsys, option, name, reason):
+    spark.range(1).write.parquet(str(tmp_path / "ids"))
+    source = name if option == "--table" else str(tmp_path / name)
+    with pytest.raises(SystemExit):
+        main(["report", "region_stats", option, source, "--output", str(tmp_path / "out")])
+    assert reason in capsys.readouterr().err
+    assert not (tmp_path / "out").exists()
+
+
+def test_repaired_buyers_can_stand_in_for_the_source_table(spark, command, data_dirs, tmp_path):
+    command("repair-regions")
+    assert tuples_of(read_table(spark, tmp_path)) == tuples_of(load_tables(spark, data_dirs["example"]).users)
+
+
 def test_refresh_stores_the_first_mart(spark, command, tmp_path):
     command("refresh", "--top-regions", "1")
     assert tuples_of(RefreshedMart(spark, tmp_path).read(), "user_id") == [("u1",), ("u2",)]

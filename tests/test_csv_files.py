@@ -11,6 +11,7 @@ from ordermart import load_tables, user_feature_mart
 from ordermart.functions.times import interval_to_text, text_to_interval
 from ordermart.mart.storage import MART_SCHEMA, durations_as_seconds, import_mart_csv
 from ordermart.operators.frames import small_frame
+from ordermart.sources import csv_files
 from ordermart.sources.csv_files import (
     CsvImportError,
     import_csv,
@@ -79,6 +80,42 @@ def test_awkward_text_comes_back_unchanged(spark, tmp_path):
     assert tuples_of(read_result_csv(spark, tmp_path, frame.schema)) == tuples_of(frame)
 
 
+LINE_BREAKS = [["a\nb", "\n"], ["a\r\nb", "\r\n"], ["a\rb", "\r"], ["\n\r", "\r\r\n"]]
+
+
+def test_another_reader_finds_line_breaks_unchanged(spark, tmp_path):
+    frame = small_frame(spark, LINE_BREAKS, "first string, last string")
+    (file,) = Path(write_result_csv(frame.coalesce(1), tmp_path)).glob("part-*")
+    with file.open(encoding="utf-8", newline="") as lines:
+        assert list(csv.reader(lines)) == [frame.columns, *LINE_BREAKS]
+
+
+@pytest.mark.parametrize("record_end", ["\r\n", "\n"])
+def test_another_writers_line_breaks_load_unchanged(spark, tmp_path, record_end):
+    frame = small_frame(spark, LINE_BREAKS, "first string, last string")
+    source = tmp_path / "from elsewhere.csv"
+    with source.open("w", encoding="utf-8", newline="") as lines:
+        csv.writer(lines, lineterminator=record_end).writerows([frame.columns, *LINE_BREAKS])
+    assert tuples_of(import_csv(spark, source, frame.schema, tmp_path / "table")) == tuples_of(frame)
+
+
+@pytest.mark.parametrize("ends", [("\r\n", "\n"), ("\n", "\r\n")])
+def test_files_with_different_record_ends_fail_the_load(spark, tmp_path, ends):
+    (tmp_path / "files").mkdir()
+    for number, end in enumerate(ends):
+        (tmp_path / "files" / f"{number}.csv").write_bytes(f"first,last{end}a,b{end}".encode())
+    schema = small_frame(spark, [], "first string, last string").schema
+    with pytest.raises(CsvImportError, match="header"):
+        import_csv(spark, tmp_path / "files", schema, tmp_path / "table")
+
+
+def test_every_file_of_a_long_task_has_a_header(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "_RECORDS_PER_FILE", 2)
+    files = sorted(Path(write_result_csv(spark.range(0, 6, 1, 2), tmp_path)).glob("part-*"))
+    contents = [" ".join(file.read_text().split()) for file in files]
+    assert contents == ["id 0 1", "id 2", "id 3 4", "id 5"]
+
+
 def test_a_rerun_replaces_the_export_even_by_an_empty_one(spark, tmp_path):
     frame = spark.range(5)
     write_result_csv(frame, tmp_path)

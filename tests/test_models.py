@@ -12,15 +12,31 @@ from pyspark.sql import functions as F
 
 from ordermart import load_tables
 from ordermart.customers.purchases import priced_purchases
-from ordermart.models import clusters, orders, recommendations
+from ordermart.customers.trials import ARMS
+from ordermart.models import clusters, linear, orders, recommendations
+from ordermart.models.convergence import ConvergenceWarning
 from ordermart.models.cost_regression import order_cost_regression
 from ordermart.models.demand import region_demand_forecast
 from ordermart.models.lifetime_value import lifetime_value_forecast
 from ordermart.models.linear import Features, StoredModel, fit_classifier, fit_regressor
 from ordermart.models.uplift import offer_uplift
 from ordermart.operators.frames import small_frame
-from ordermart.sources.versions import read_table
-from tests.support import CARD, PROMO, Shop, assert_same_rows, rows_of, runs, select, tuples_of
+from ordermart.products.baskets import Baskets
+from ordermart.sources.versions import VersionedOutput, read_table
+from tests.support import (
+    CARD,
+    DELIVERED,
+    INSTALLMENTS,
+    PROMO,
+    Shop,
+    assert_same_rows,
+    rows_of,
+    runs,
+    select,
+    tuples_of,
+)
+
+pytestmark = pytest.mark.filterwarnings("error::ordermart.models.convergence.ConvergenceWarning")
 
 CUTOFF = date(2024, 7, 1)
 LATER = f"order_purchase_ts >= DATE '{CUTOFF}'"
@@ -229,6 +245,40 @@ def test_the_outcomes_of_scored_orders_do_not_affect_their_scores(spark, tmp_pat
     assert {row[0]: row[-1] for row in tuples_of(scored)} == pytest.approx(before, abs=1e-6)
 
 
+@runs("repeat_purchase_model", "messy")
+def test_what_scored_customers_buy_later_does_not_affect_their_scores(spark, tmp_path, result):
+    tables = load_tables(spark, result.data_dir)
+    scored = spark.createDataFrame(result.table).select("user_id", "first_order_id")
+    later = tables.orders.join(tables.users, "buyer_id").join(scored, "user_id")
+    later = later.where("order_id != first_order_id").select("order_id")
+    altered = tables.replacing(market_orders=tables.orders.join(later, "order_id", "left_anti"))
+    rescored = rows_of(orders.repeat_purchase_chance(altered, date(2024, 1, 1), CUTOFF, tmp_path))
+
+    assert any(row["label"] for row in result.rows) and not any(row["label"] for row in rescored)
+    before = {row["user_id"]: row["probability"] for row in result.rows}
+    after = {row["user_id"]: row["probability"] for row in rescored}
+    assert after == pytest.approx(before, abs=1e-6)
+
+
+@runs("product_recommendations", "messy")
+def test_later_orders_do_not_affect_the_suggestions(spark, result):
+    tables = load_tables(spark, result.data_dir)
+    earlier = tables.replacing(market_orders=tables.orders.where(f"NOT ({LATER})"))
+    history = recommendations.bought_before(earlier, date(9999, 1, 1))
+    suggestions = tuples_of(recommendations.product_recommendations(history))
+    assert_same_rows(suggestions, [tuple(row.values()) for row in result.rows])
+
+
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, tmp_path, monkeypatch):
+    rows, features = spark.range(200), Features({"id": "id"}, {"digit": "id % 10"})
+    fit_classifier(rows, features, "int(id % 7 < id % 10)", tmp_path)
+    assert VersionedOutput(spark, tmp_path).current().properties["converged"]
+    monkeypatch.setattr(linear, "_MAX_ITERATIONS", 1)
+    with pytest.warns(ConvergenceWarning):
+        fit_classifier(rows, features, "int(id % 7 < id % 10)", tmp_path)
+    assert not VersionedOutput(spark, tmp_path).current().properties["converged"]
+
+
 def test_a_stored_model_brings_its_features_and_copes_with_the_unseen(spark, tmp_path):
     training = spark.range(20_000).selectExpr(
         "id % 10 AS size", "if(id % 3 = 0, 'far', 'near') AS place"
@@ -302,6 +352,34 @@ def test_suggestions_run_out_when_a_person_owns_almost_everything(spark):
     assert suggestions == {"ann": "e", "bob": "cde", "cyd": "bcd"}
 
 
+def test_a_distant_neighbour_is_suggested_before_any_best_seller(spark):
+    near = [f"near-{number}" for number in range(70)]
+    baskets = [("bob", ["hub", product]) for product in near * 3 + ["far"] * 2]
+    baskets += [(f"fan-{number}", ["best seller"]) for number in range(5)]
+    baskets += [("ann", [product]) for product in ["hub", *near]]
+    rows = [(str(at), product, user) for at, (user, own) in enumerate(baskets) for product in own]
+    history = small_frame(spark, rows, "order_id string, product_id string, user_id string")
+    suggestions = recommendations.product_recommendations(history, count=1)
+    assert tuples_of(suggestions.where("user_id = 'ann'"), "product_id") == [("far",)]
+
+
+def test_bulk_baskets_make_links_in_proportion_to_their_size(spark):
+    baskets = Baskets(spark.range(4000).selectExpr("id % 2 AS basket", "id div 2 AS item"))
+    assert recommendations.anchor_links(baskets, anchors=4).count() == 2 * (4 * 1996 + 6)
+
+
+def test_a_day_more_of_history_hardly_moves_the_forecast(spark):
+    start = date(2024, 10, 1)
+
+    def last_forecast(known_days: int) -> float:
+        line = [("North", start - timedelta(ago), 800 - 9 * ago) for ago in range(1, known_days + 1)]
+        daily = small_frame(spark, line, "region string, purchase_date date, orders bigint")
+        return max(tuples_of(region_demand_forecast(daily, start)))[-1]
+
+    assert last_forecast(55) == pytest.approx(last_forecast(56), rel=0.01)
+    assert last_forecast(55) == pytest.approx(800 + 9 * 27, rel=0.1)
+
+
 def test_the_forecast_continues_trend_and_weekdays_whatever_follows(spark):
     start = date(2024, 10, 1)
 
@@ -337,32 +415,70 @@ def test_lifetime_value_foresees_the_following_year(spark, data_dirs):
     assert best_tenth.later_spend.sum() >= 0.5 * both.later_spend.sum()
 
 
-def test_uplift_recovers_effects_that_were_planted(spark, tmp_path):
-    """Instalments raise the cost by half in the North only; a promo code brings people back."""
+def test_lifetime_value_sees_all_of_a_long_history(spark):
+    today = date(2024, 12, 31)
+    days_ago = {"regular": [0, *range(1000, 2800, 30)], "rare": [0, 2770]}
+    days_ago |= {"silent": [940, 970], "long silent": [3300, 3330], "constant": range(0, 12_000, 15)}
+    days_ago |= {f"u{number}": range(number * 17, 3650, 200 + number * 9) for number in range(200)}
+    rows = [(user, today - timedelta(days=ago)) for user in days_ago for ago in days_ago[user]]
+    purchases = small_frame(spark, rows, "user_id string, order_purchase_ts date")
+    forecast = lifetime_value_forecast(purchases.withColumn("total_price", F.lit(50.0)))
+    forecast = forecast.toPandas().set_index("user_id")
+    assert np.isfinite(forecast).all(axis=None)
+    orders_to_come, active = forecast.expected_orders_next_year, forecast.probability_active
+    assert orders_to_come["constant"] > orders_to_come["regular"] > 5 * orders_to_come["rare"]
+    assert active["silent"] > 5 * active["long silent"]
+
+
+def test_lifetime_value_follows_a_steep_but_certain_price_trend(spark):
+    purchases = spark.range(730).selectExpr(
+        "string(id) AS user_id",
+        "date_sub(DATE '2024-12-31', int(id)) AS order_purchase_ts",
+        "100 * pow(2, -id / 360) AS total_price",
+    )
+    costs = lifetime_value_forecast(purchases).toPandas().expected_order_cost
+    assert list(costs) == pytest.approx([100 * math.sqrt(2)] * 730, rel=0.05)
+
+
+def uplift_in_a_trial(spark, folder, cost_factor, return_chance) -> pd.DataFrame:
+    """The estimates for a made-up trial in which dear baskets are also the ones that get financed."""
     pick = random.Random(11)
-    shop = Shop().order("last", purchased="2024-12-31 00:00")
-    for person in range(6000):
-        region = pick.choice(["North", "South"])
-        for visit in range(12):
-            financed, promo = pick.random() < 0.5, pick.random() < 0.5
-            usual_cost = 150 if financed and region == "North" else 100
-            cost = usual_cost * pick.lognormvariate(0, 0.2)
-            shop.order(
-                f"o{person}-{visit}",
-                f"u{person}",
-                region,
-                purchased=datetime(2023, 1, 1) + timedelta(days=20 * visit),
-                payments=[(1, PROMO if promo else CARD, 6 if financed else 1)],
-                items=[(round(cost, 2), 0)],
-            )
-            if pick.random() > (0.45 if promo else 0.15):
-                break
+    shop = Shop()
 
-    estimates = pd.DataFrame(rows_of(offer_uplift(shop.load(spark, tmp_path), tmp_path / "models")))
+    def buy(person: str, region: str, day: int, usual_cost: float) -> None:
+        cost = round(usual_cost * pick.lognormvariate(0, 0.3), 2)
+        purchased = datetime(2023, 1, 1) + timedelta(days=day)
+        payments = [(1, CARD, 6 if cost > 100 else 1)]
+        shop.order(f"{person}-{day}", person, region, DELIVERED, purchased, payments, [(cost, 0)])
+
+    for person in map(str, range(16_000)):
+        region, offer, arm = map(pick.choice, (["North", "South"], [INSTALLMENTS, PROMO], ARMS))
+        granted = offer if arm == "test" else None
+        buy(person, region, 0, 100)
+        shop.assign(person, offer, arm, "2023-01-01")
+        if pick.random() < return_chance(granted):
+            buy(person, region, 30, 100 * cost_factor(granted, region))
+    return offer_uplift(shop.load(spark, folder), folder / "effects").toPandas()
+
+
+def test_uplift_recovers_effects_that_were_planted(spark, tmp_path):
+    """Instalments raise the cost by half in the North only; a promo code brings people back."""
+    estimates = uplift_in_a_trial(
+        spark,
+        tmp_path,
+        cost_factor=lambda offer, region: 1.5 if (offer, region) == (INSTALLMENTS, "North") else 1,
+        return_chance=lambda offer: 0.7 if offer == PROMO else 0.5,
+    )
     by_region = estimates.groupby("region")
     effects = by_region.mean(numeric_only=True)
     assert list(effects.installments_cost_uplift) == pytest.approx([50, 0], abs=5)
     assert list(effects.promo_cost_uplift) == pytest.approx([0, 0], abs=5)
     assert list(effects.installments_repeat_uplift) == pytest.approx([0, 0], abs=0.05)
-    assert list(effects.promo_repeat_uplift) == pytest.approx([0.3, 0.3], abs=0.05)
+    assert list(effects.promo_repeat_uplift) == pytest.approx([0.2, 0.2], abs=0.05)
     assert list(by_region.best_offer.agg(pd.Series.mode)) == ["installments", "promo"]
+
+
+def test_uplift_is_not_fooled_by_dear_baskets_choosing_instalments(spark, tmp_path):
+    estimates = uplift_in_a_trial(spark, tmp_path, lambda offer, region: 1, lambda offer: 0.3)
+    assert estimates.filter(like="cost_uplift").abs().mean().max() < 2
+    assert (estimates.best_offer == "none").mean() > 0.9

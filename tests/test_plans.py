@@ -2,24 +2,29 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
-from ordermart import MartConfig, load_tables, user_feature_mart
+from ordermart import Marketplace, MartConfig, load_tables, user_feature_mart
 from ordermart.config import WHOLE_MARKETPLACE
 from ordermart.mart.reports import PUBLISHED
-from ordermart.mart.storage import durations_as_seconds
+from ordermart.mart.storage import MART_SCHEMA, durations_as_seconds, publish_mart_table, read_mart
 from ordermart.plans import refresh
+from ordermart.plans.erasure import MART, erase_inactive_customers
 from ordermart.plans.order_feed import StoredOrders, apply_changes
 from ordermart.plans.publish import publish_mart_and_reports
 from ordermart.plans.refresh import RefreshedMart
 from ordermart.plans.snapshots import MartSnapshots, quarter_starts
-from ordermart.sources.schemas import ORDERS, REVIEWS
+from ordermart.sources.keyed_table import BUCKET_BYTES_SETTING
+from ordermart.sources.schemas import ITEMS, ORDERS, PAYMENTS, REVIEWS, USERS
 from ordermart.sources.tables import SourceSchemaError, table_path
+from ordermart.sources.versions import read_table
 from tests.marketplaces import worked_example
 from tests.support import (
     CANCELED,
     DELIVERED,
     PENDING,
+    Shop,
     assert_matches_definition,
     assert_same_rows,
     committed_versions,
@@ -27,6 +32,7 @@ from tests.support import (
     runs,
     stopped_before_commit,
     tuples_of,
+    watching_writes,
     write_rows,
 )
 
@@ -58,6 +64,59 @@ def test_a_stopped_publication_is_not_resumed_with_other_input(spark, data_dirs,
     assert_matches_definition(totals, "mart_and_reports_run", data_dirs["example"])
 
 
+def test_a_stopped_publication_is_not_resumed_on_new_files_at_the_same_path(spark, tmp_path):
+    data_dir = Shop().order("o1").write(tmp_path / "tables")
+    with stopped_before_commit("control_totals"):
+        publish_mart_and_reports(spark, data_dir, tmp_path / "out")
+    worked_example().write(tmp_path / "tables")
+    totals = publish_mart_and_reports(spark, data_dir, tmp_path / "out")
+    assert_matches_definition(totals, "mart_and_reports_run", data_dir)
+
+
+def test_a_table_name_shows_the_last_mart_that_was_written_whole(spark, data_dirs, tmp_path):
+    mart = user_feature_mart(load_tables(spark, data_dirs["example"]))
+    northern, location = mart.where("region = 'North'"), tmp_path / "analysts' mart"
+    publish_mart_table(mart, location, "default.features")
+    with stopped_before_commit(location.name):
+        publish_mart_table(northern, location, "default.features")
+    assert spark.table("features").schema == MART_SCHEMA
+    assert tuples_of(spark.table("features")) == tuples_of(mart)
+    publish_mart_table(northern, location, "default.features")
+    assert tuples_of(spark.newSession().sql("SELECT * FROM features")) == tuples_of(northern)
+    with pytest.raises(ValueError, match="was not published from"):
+        publish_mart_table(mart, tmp_path / "elsewhere", "features")
+
+
+def test_an_erasure_leaves_no_trace_resumes_and_is_complete(spark, tmp_path):
+    shop = Shop().order("gone-1", "gone", purchased="2022-12-31 23:59:59", scores=[5, 5])
+    shop.order("gone-2", "gone", "South", CANCELED, "2022-01-01", payments=[])
+    shop.add(USERS, buyer_id="idle", user_id="gone").add(USERS, buyer_id="new", user_id="no order")
+    shop.order("a", "recent", purchased="2023-01-01").order("b", None, purchased="2022-01-01")
+    shop.order("c", "open", status=None, purchased="2022-01-01").item("unknown").item(None)
+    shop.order("d", "undated", purchased=None).order("e", "undated", purchased="2022-01-01")
+    tables, cutoff, out = shop.load(spark, tmp_path), date(2023, 1, 1), tmp_path / "out"
+    mart = user_feature_mart(tables)
+
+    with stopped_before_commit(ITEMS):
+        erase_inactive_customers(tables, mart, out, cutoff)
+    account = {row[0]: row[1:] for row in tuples_of(erase_inactive_customers(tables, mart, out, cutoff))}
+    assert account == {
+        USERS: (9, 3, 6, 1),
+        ORDERS: (7, 2, 5, 1),
+        ITEMS: (9, 2, 7, 1),
+        PAYMENTS: (6, 1, 5, 1),
+        REVIEWS: (2, 2, 0, 1),
+        MART: (4, 1, 3, 1),
+    }
+    assert not any("gone" in str(pq.read_table(file).to_pylist()) for file in out.rglob("*.parquet"))
+    with pytest.raises(ValueError, match="another erasure"):
+        erase_inactive_customers(tables, mart, out, date(2024, 1, 1))
+
+    left = Marketplace(lambda name: read_table(spark, out / name))
+    again = erase_inactive_customers(left, read_mart(spark, out / MART), tmp_path / "again", cutoff)
+    assert tuples_of(again, "rows_erased") == [(0,)] * 6
+
+
 def test_changes_can_be_merged_newest_first_and_twice(spark, data_dirs, tmp_path):
     tables = load_tables(spark, data_dirs["messy"])
     StoredOrders(spark, tmp_path).create(tables.orders)
@@ -119,6 +178,35 @@ def test_the_refreshed_mart_follows_the_regions_and_takes_in_late_changes(spark,
         other.refresh(load_tables(spark, data_dir))
 
 
+def test_a_change_later_on_an_applied_day_is_not_skipped(spark, tmp_path):
+    shop = Shop().order("o1").order("o2", "bob").order("o3", "cyd")
+    mart = RefreshedMart(spark, tmp_path / "out")
+    mart.refresh(shop.change(2, "2025-01-02 10:00", "o1", CANCELED).load(spark, tmp_path / "first"))
+    shop.change(3, "2025-01-02 18:00", "o2", deleted=True).change(1, "2025-01-01", "o3", CANCELED)
+    mart.refresh(shop.load(spark, tmp_path / "second"))
+    assert mart.applied_through == date(2025, 1, 2)
+    for rows in (mart.read(), read_mart(spark, tmp_path / "out/mart")):
+        assert tuples_of(rows, "user_id", "used_cancel") == [("ann", 1), ("cyd", 1)]
+
+
+def test_a_small_refresh_opens_a_small_part_of_the_stored_orders(spark, data_dirs, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BUCKET_BYTES_SETTING, "20000")
+    tables = load_tables(session, data_dirs["sf0.01"])
+    mart = RefreshedMart(session, tmp_path)
+    mart.create(tables)
+    stored = {file.name for file in tmp_path.glob("*/*/_bucket=*/*.parquet")}
+
+    known = tables.changes.join(tables.orders, "order_id", "left_semi")
+    few = known.orderBy("change_id").limit(2)
+    opened = set()
+    with watching_writes(lambda frame: opened.update(frame.inputFiles())):
+        mart.refresh(tables.replacing(order_changes=few))
+    assert 0 < len(stored & {file.rpartition("/")[2] for file in opened}) <= len(stored) / 8
+    changed = tables.replacing(market_orders=apply_changes(tables.orders, few))
+    assert_same_rows(tuples_of(mart.read()), tuples_of(user_feature_mart(changed)))
+
+
 def test_a_long_backlog_is_refreshed_in_several_plans(spark, data_dirs, tmp_path, monkeypatch):
     monkeypatch.setattr(refresh, "_MAX_DAYS_PER_PLAN", 2)
     tables = load_tables(spark, data_dirs["messy"])
@@ -157,3 +245,8 @@ def test_a_backfill_keeps_finished_snapshots_and_each_can_be_rebuilt(spark, data
     assert version_counts() == [1, 1, 1, 1, 2]
     sizes = dict(tuples_of(snapshots.read(*dates).groupBy("snapshot_date").count()))
     assert sizes == {date(2023, 1, 1): 1, date(2023, 4, 1): 4}
+
+    everywhere = MartSnapshots(spark, tmp_path, WHOLE_MARKETPLACE)
+    everywhere.backfill(tables, dates[-1:])
+    assert version_counts() == [1, 1, 1, 1, 3]
+    assert everywhere.read(dates[-1]).where("avg_order_rating IS NULL").count() == 2

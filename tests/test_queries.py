@@ -4,13 +4,11 @@ import re
 
 from ordermart.catalog import all_queries
 from ordermart.definitions import defined_names, sql_definition
-from tests.support import assert_same_table, run_sql, runs
+from tests.support import DOES_NOT_SCALE, assert_same_table, run_sql, runs
 
 DEFINED = [name for name in all_queries() if name in defined_names()]
 UNDEFINED = [name for name in all_queries() if name not in defined_names()]
 
-DOES_NOT_SCALE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|ExistingRDD")
-
 
 @runs(DEFINED, "sf0.01", "messy", "empty")
 def test_query_equals_its_definition(result):
@@ -21,6 +19,7 @@ def test_query_equals_its_definition(result):
 def test_query_has_rows_to_compare_and_a_plan_that_scales(result):
     assert result.table.num_rows > 0
     assert not DOES_NOT_SCALE.findall(result.plan)
+    assert "ExistingRDD" not in result.plan
 
 
 @runs(UNDEFINED, "empty")

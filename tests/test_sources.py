@@ -14,9 +14,9 @@ from ordermart.config import WHOLE_MARKETPLACE
 from ordermart.operators.frames import small_frame
 from ordermart.session import session_settings
 from ordermart.sources import keyed_table
-from ordermart.sources.keyed_table import KeyedTable
+from ordermart.sources.keyed_table import BUCKET_BYTES_SETTING, KeyedTable
 from ordermart.sources.schemas import ITEMS, ORDERS, PAYMENTS, SCHEMAS
-from ordermart.sources.scratch import materialize, shared_folder
+from ordermart.sources.scratch import materialize, release, shared_folder
 from ordermart.sources.tables import SourceSchemaError, store_bucketed_tables, table_path
 from ordermart.sources.versions import VersionedOutput, read_table, store_table
 from tests.marketplaces import worked_example
@@ -93,6 +93,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    scratch, kept = materialize(spark.range(3)), store_table(spark.range(3), tmp_path)
+    folder = Path(scratch.inputFiles()[0].removeprefix("file:")).parent
+    release(kept, scratch.where("id > 0"))
+    assert folder.exists()
+    release(scratch)
+    assert not folder.exists() and kept.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -153,3 +162,25 @@ def test_a_replayed_batch_is_ignored(spark, tmp_path):
         rows = small_frame(spark, [("a", value)], "key string, value string")
         KeyedTable(spark, tmp_path, ["key"]).upsert(rows, batch)
     assert tuples_of(KeyedTable(spark, tmp_path, ["key"]).read()) == [("a", "second")]
+
+
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BUCKET_BYTES_SETTING, "40000")
+
+    def rows(ids, sign: int):
+        return ids.selectExpr("nullif(id, 0) AS key", f"{sign} * id AS value")
+
+    table = KeyedTable(session, tmp_path, ["key"])
+    table.create(rows(session.range(60_000), 1))
+    table.upsert(rows(session.range(0, 60_000, 2), -1), 1, removing=rows(session.range(3, 4), 1))
+    table.upsert(rows(session.range(4, 5), 10), 2)
+
+    found = table.read(matching=rows(session.range(5), 1).select("key"))
+    assert dict(tuples_of(found)) == {None: 0, 1: 1, 2: -2, 4: 40}
+    one = table.read(matching=rows(session.range(1), 1).select("key"))
+    assert len(one.inputFiles()) <= len(table.read().inputFiles()) / 4
+    assert table.read(matching=rows(session.range(0), 1).select("key")).count() == 0
+    assert table.read().count() == 59_999
+    with pytest.raises(ValueError, match="upserts"):
+        read_table(session, tmp_path)
