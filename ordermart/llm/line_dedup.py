@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ordermart.llm.expressions import once
 from ordermart.llm.linking import Similarity, linked_components, shared_buckets
-from ordermart.llm.storage import spread, store
+from ordermart.llm.storage import broadcast_if_small, spread, store
 from ordermart.operators.frames import join_null_safe
 from ordermart.sources.scratch import release
 
@@ -25,6 +25,7 @@ _UNIT_BYTES = {"UTF-16BE": 2, "UTF-32": 4}
 # Shingles that are reduced in generated code before an aggregation buffer is touched.
 _SHINGLES_PER_ROW = 16
 _DOCUMENT = ["doc_id", "text_hash"]
+_PLACE = [*_DOCUMENT, "line_number", "id"]
 
 
 @dataclass(frozen=True)
@@ -47,13 +48,14 @@ def deduplicate_lines(docs: DataFrame, settings: LineSettings = LineSettings())
     A document that loses all its non-blank lines is left out. Null, empty and blank texts pass
     unchanged. ``n_chars``, where present, follows a changed text.
     """
-    gone = redundant_lines(docs, settings).groupBy(*_DOCUMENT)
-    gone = gone.agg(F.collect_list("line_number").alias("gone"))
+    redundant = redundant_lines(docs, settings)
+    gone = redundant.groupBy(*_DOCUMENT).agg(F.collect_list("line_number").alias("gone"))
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("doc"))
-    joined = join_null_safe(keyed, gone, _DOCUMENT, "left")
-    joined = joined.withColumn("lines", once(F.when(F.isnotnull("gone"), F.split("doc.text", "\n"))))
-    staying = F.expr("transform(array_except(sequence(0, array_size(lines) - 1), gone), i -> lines[i])")
-    joined = joined.select("doc", once(F.array_join(staying, "\n")).alias("shortened"))
+    joined = join_null_safe(keyed, broadcast_if_small(gone, redundant), _DOCUMENT, "left")
+    lines = F.when(F.isnotnull("gone"), F.split("doc.text", "\n"))
+    staying = "transform(array_except(sequence(0, array_size(lines) - 1), gone), at -> lines[at])"
+    shortened = once(F.array_join(F.expr(staying), "\n")).alias("shortened")
+    joined = joined.withColumn("lines", once(lines)).select("doc", shortened)
 
     doc = F.col("doc").withField("text", F.coalesce("shortened", "doc.text"))
     if "n_chars" in docs.columns:
@@ -76,12 +78,14 @@ def redundant_lines(docs: DataFrame, settings: LineSettings = LineSettings()) ->
     lines = _lines(docs)
     signatures = store(_signatures(lines, settings), "line-signatures")
     members = shared_buckets(signatures)
+    repeated = signatures.where("copies > 1").selectExpr("id", "false AS candidate")
+    suspects = repeated.union(members.selectExpr("id", "true")).groupBy("id")
+    suspects = store(suspects.agg(F.bool_or("candidate").alias("candidate")), "suspect-lines")
     release(signatures)
 
-    # One more pass over the corpus yields both the places of all lines and the candidates' texts.
-    candidates = members.select("id", F.lit(True).alias("candidate")).distinct()
-    places = join_null_safe(lines, candidates, ["id"], "left")
-    places = places.select(*_DOCUMENT, "line_number", "id", F.expr("if(candidate, line, NULL) AS content"))
+    # One more pass over the corpus yields the places of those lines and the candidates' texts.
+    places = join_null_safe(lines, broadcast_if_small(suspects, suspects), ["id"])
+    places = places.selectExpr(*_PLACE, "if(candidate, line, NULL) AS content")
     places = store(places, "line-places")
     contents = places.where("content IS NOT NULL").select("id", "content").distinct()
     contents = store(contents, "line-texts")
@@ -89,18 +93,19 @@ def redundant_lines(docs: DataFrame, settings: LineSettings = LineSettings()) ->
     similarity = Similarity(settings.threshold, partial(_shingled, settings=settings))
     components = linked_components(members, contents, similarity)
     redundant = store(_all_but_earliest(places, components), "redundant-lines")
-    release(members, places, contents)
+    release(members, suspects, places, contents)
     return redundant
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    split = keyed.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
+    numbered = F.posexplode(F.split("text", "\n")).alias("line_number", "line")
     # Trimming by a set of characters walks the whole line, so it is done only where needed.
     line = F.col("line")
     padded = reduce(or_, (line.startswith(space) | line.endswith(space) for space in _WHITE_SPACE))
     trimmed = F.when(padded, F.btrim(line, F.lit(_WHITE_SPACE))).otherwise(line)
-    return split.withColumn("line", trimmed).where("line != ''").withColumn("id", F.xxhash64("line"))
+    lines = keyed.select(*_DOCUMENT, numbered).withColumn("line", trimmed).where("line != ''")
+    return lines.withColumn("id", F.xxhash64("line"))
 
 
 def _shingle_blocks(
@@ -135,18 +140,19 @@ def _shingled(rows: DataFrame, names: list[str], settings: LineSettings) -> Data
     hashes = {name: ", ".join(f"xxhash64({one})" for one in shingles[name]) for name in names}
     # The aggregation may sort its input, which therefore must not hold the lines any more.
     hashed = blocks.selectExpr(*keys, *(f"array({hashes[name]}) AS {name}" for name in names))
-    return hashed.groupBy(*keys).agg(*(F.flatten(F.collect_list(name)).alias(name) for name in names))
+    gathered = (F.flatten(F.collect_list(name)).alias(name) for name in names)
+    return hashed.groupBy(*keys).agg(*gathered)
 
 
 def _signatures(lines: DataFrame, settings: LineSettings) -> DataFrame:
-    """The ``bands`` of each distinct line, over all of its shingles.
+    """The ``bands`` of each distinct line, over all of its shingles, and its ``copies``.
 
     UTF-16 halves the bytes to hash. A character that it spells in two units merely makes a shingle
     shorter here, where candidates are proposed; links are confirmed on whole characters.
     """
     blocks, shingles = _shingle_blocks(lines.select("id", "line"), ["line"], settings, "UTF-16BE")
     hashes = {f"hash_{place}": f"hash({one})" for place, one in enumerate(shingles["line"])}
-    hashed = blocks.selectExpr("id", *(f"{value} AS {name}" for name, value in hashes.items()))
+    hashed = blocks.selectExpr("id", "start", *(f"{hashes[name]} AS {name}" for name in hashes))
 
     def minimum(mask: int) -> Column:
         return F.expr(f"min(least({', '.join(f'{name} ^ {mask}' for name in hashes)}))")
@@ -154,7 +160,8 @@ def _signatures(lines: DataFrame, settings: LineSettings) -> DataFrame:
     bands = (
         F.xxhash64(F.lit(band), *map(minimum, masks)) for band, masks in enumerate(_masks(settings))
     )
-    return hashed.groupBy("id").agg(F.array(*bands).alias("bands"))
+    copies = F.expr("count_if(start = 1) AS copies")
+    return hashed.groupBy("id").agg(F.array(*bands).alias("bands"), copies)
 
 
 def _masks(settings: LineSettings) -> list[list[int]]:
@@ -173,10 +180,7 @@ def _masks(settings: LineSettings) -> list[list[int]]:
 def _all_but_earliest(places: DataFrame, components: DataFrame) -> DataFrame:
     places = places.drop("content").join(components, "id", "left")
     places = places.withColumns(
-        {
-            "component": F.coalesce("component", "id"),
-            "place": F.struct(*_DOCUMENT, "line_number", "id"),
-        }
+        {"component": F.coalesce("component", "id"), "place": F.struct(*_PLACE)}
     )
     groups = places.groupBy("component").agg(F.min("place").alias("kept"), F.count("*").alias("n"))
     repeats = join_null_safe(places, groups.where("n > 1"), ["component"]).where("place != kept")

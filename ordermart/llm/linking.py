@@ -4,13 +4,14 @@ Two items are linked if the Jaccard similarity of their shingle sets reaches a t
 items that share a bucket end up compared, connected through others, or proved too different:
 
 1. Each member is compared with one central member, the pivot. That joins up a family of near
-   copies of any size in linear work. How the member differs from the pivot is stored, and gives
-   its exact overlap with any other member, so no content is fetched a second time.
+   copies of any size in linear work. The shingles that a member adds to or drops from the pivot
+   are stored, and give its exact distance to any other member without fetching a content again.
 2. What remains are pairs across the resulting components. Where few members lie outside a bucket's
    main component, these few are compared with the rest.
-3. A bucket of many outsiders, as boilerplate makes them, is replaced by buckets on its members'
-   rarest shingles. Prefix and position filters (Xiao et al., 2008) lose no link, and the shared
-   boilerplate pairs nothing up.
+3. Two members that are linked although one is too far from the pivot must differ from it in part
+   alike. So a bucket of many outsiders is replaced by buckets on its members' rarest differences.
+   Prefix and position filters (Xiao et al., 2008) lose no link, and what the members share with
+   the pivot, be it boilerplate or a common original, pairs nothing up.
 """
 
 from collections.abc import Callable
@@ -20,13 +21,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.llm.storage import store, stored_steps
+from ordermart.llm.storage import broadcast_if_small, store, stored_steps
 from ordermart.operators.blocks import crowded_keys, join_in_blocks, with_blocks
 from ordermart.operators.frames import join_null_safe, stack
 from ordermart.operators.graph import connected_components
+from ordermart.operators.ordered import scan_groups
 from ordermart.sources.scratch import release
 
-# Beyond so many comparisons per member, ranking its shingles is cheaper. No link depends on it.
+# Beyond so many comparisons per member, ranking its differences is cheaper. No link depends on it.
 _FEW_OUTSIDERS = 8
 
 
@@ -47,19 +49,23 @@ class Similarity:
         if not 0 < self.threshold <= 1:
             raise ValueError(f"the threshold must be above 0 and at most 1, not {self.threshold}")
 
-    def reached(self, common: Column, first_size: Column, second_size: Column) -> Column:
-        """Whether two sets with so much in common are similar, in exact integer arithmetic."""
-        ratio = Fraction(self.threshold).limit_denominator(1_000_000)
-        union = first_size.cast("long") + second_size - common
-        return common.cast("long") * ratio.denominator >= union * ratio.numerator
+    def excess(self, distance: Column, both_sizes: Column) -> Column:
+        """An integer that is positive if two sets that differ in ``distance`` shingles are no link.
+
+        Their Jaccard similarity is ``(both_sizes - distance) / (both_sizes + distance)``. The
+        excess is linear, so each set's part of it can be worked out alone.
+        """
+        part, whole = Fraction(self.threshold).limit_denominator(1_000_000).as_integer_ratio()
+        return distance.cast("long") * (whole + part) - both_sizes.cast("long") * (whole - part)
 
 
 def shared_buckets(signatures: DataFrame) -> DataFrame:
-    """Store (``id``, ``bucket``) for those of each item's ``bands`` that another item has too."""
+    """Store (``id``, ``bucket``, ``bucket_size``) for the ``bands`` that several items have."""
     members = signatures.select("id", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").count().where("count > 1")
-    shared = store(shared.select("bucket"), "buckets")
-    members = store(members.join(shared, "bucket", "left_semi").hint("rebalance"), "members")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
+    shared = store(sizes.where("bucket_size > 1"), "buckets")
+    members = members.join(broadcast_if_small(shared, shared), "bucket")
+    members = store(members.hint("rebalance"), "members")
     release(shared)
     return members
 
@@ -81,15 +87,16 @@ def linked_components(members: DataFrame, contents: DataFrame, similarity: Simil
     """
     members = _with_pivots(members)
     differences = _differences(members, contents, similarity)
-    is_link = similarity.reached(F.col("core"), F.col("size"), F.col("pivot_size"))
-    components = _components(differences.where(is_link).select("id", "pivot"))
+    components = _components(differences.where("linked").select("id", "pivot"))
 
-    unsettled = store(_mixed_buckets(_labelled(members, components)), "unsettled")
+    # The two members of a bucket have been compared already.
+    labelled = _labelled(members.where("bucket_size > 2"), components)
+    unsettled = store(_mixed_buckets(labelled), "unsettled")
     if most_outsiders := unsettled.agg(F.max("outsiders")).first()[0]:
         pairs = _outsider_pairs(unsettled.where(F.col("outsiders") <= _FEW_OUTSIDERS))
         if most_outsiders > _FEW_OUTSIDERS:
             crowd = unsettled.where(F.col("outsiders") > _FEW_OUTSIDERS)
-            pairs = stack([pairs, _rare_shingle_pairs(crowd, differences, similarity)])
+            pairs = stack([pairs, _pairs_that_differ_alike(crowd, differences, similarity)])
         links = _confirmed(pairs, differences, similarity)
         if not links.isEmpty():
             components = _components(components.union(links))
@@ -99,22 +106,20 @@ def linked_components(members: DataFrame, contents: DataFrame, similarity: Simil
 
 
 def _with_pivots(members: DataFrame) -> DataFrame:
-    """The members but one of each bucket, with that ``pivot``: the one in most shared buckets."""
-    ranked = members.withColumn("reach", F.count("*").over(Window.partitionBy("id")))
-    pivots = ranked.groupBy("bucket").agg(
-        F.expr("min_by(id, struct(-reach, id)) AS pivot"), F.expr("count(*) = 2 AS is_pair")
-    )
+    """The members but one of each bucket, with that ``pivot``: the one in the fullest buckets."""
+    ranked = members.withColumn("reach", F.sum("bucket_size").over(Window.partitionBy("id")))
+    pivots = ranked.groupBy("bucket").agg(F.expr("min_by(id, struct(-reach, id)) AS pivot"))
     return store(join_null_safe(members, pivots, ["bucket"]).where("id != pivot"), "pivots")
 
 
 def _differences(members: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Store what each ``id`` has ``added`` to and ``dropped`` from a ``pivot``'s set, and sizes.
+    """Store each ``id``'s symmetric ``difference`` from a ``pivot``, and if the two are ``linked``.
 
     A member that is hopelessly far from its pivot may still resemble a third, so it can be screened
     out only where there is none.
     """
     spokes = members.groupBy(F.col("id").alias("a"), F.col("pivot").alias("b"))
-    spokes = spokes.agg(F.bool_and("is_pair").alias("is_pair"))
+    spokes = spokes.agg(F.expr("max(bucket_size) = 2 AS is_pair"))
     spokes = stack([similarity.screen(spokes.where("is_pair")), spokes.where("NOT is_pair")])
     sets = with_both_sides(spokes.select("a", "b"), contents)
     sets = similarity.shingled(sets, ["content_a", "content_b"]).selectExpr(
@@ -124,19 +129,24 @@ def _differences(members: DataFrame, contents: DataFrame, similarity: Similarity
         "array_except(content_a, content_b) AS added",
         "array_except(content_b, content_a) AS dropped",
     )
-    core = F.col("size") - F.size("added")
-    sized = sets.withColumns({"core": core, "pivot_size": core + F.size("dropped")})
-    return store(sized, "differences")
+    sets = sets.selectExpr(
+        "id",
+        "pivot",
+        "size",
+        "size - array_size(added) + array_size(dropped) AS pivot_size",
+        "concat(added, dropped) AS difference",
+    )
+    linked = similarity.excess(F.size("difference"), F.expr("size + pivot_size")) <= 0
+    return store(sets.withColumn("linked", linked), "differences")
 
 
 def _confirmed(pairs: DataFrame, differences: DataFrame, similarity: Similarity) -> DataFrame:
     """Store the pairs whose whole shingle sets are similar enough."""
-    compared = with_both_sides(similarity.screen(pairs.distinct()), differences, "pivot")
-    common = F.expr(
-        """core_a - size(array_except(dropped_b, dropped_a))
-        + size(array_intersect(added_a, added_b))"""
-    )
-    links = compared.where(similarity.reached(common, F.col("size_a"), F.col("size_b")))
+    sets = differences.select("id", "pivot", "size", "difference")
+    compared = with_both_sides(similarity.screen(pairs.distinct()), sets, "pivot")
+    alike = F.size(F.array_intersect("difference_a", "difference_b"))
+    distance = F.size("difference_a") + F.size("difference_b") - 2 * alike
+    links = compared.where(similarity.excess(distance, F.expr("size_a + size_b")) <= 0)
     return store(links.select("a", "b").distinct(), "links")
 
 
@@ -150,12 +160,18 @@ def _labelled(items: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "id"))
 
 
-def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """Members of buckets that span components, with the ``main`` one and its ``outsiders``."""
-    sizes = members.groupBy("bucket", "component").count()
+def _mixed_buckets(members: DataFrame, **least: str) -> DataFrame:
+    """Members of buckets that span components, with the ``main`` one and its ``outsiders``.
+
+    Under each name in ``least`` stands the bucket's least value of that expression.
+    """
+    sizes = members.groupBy("bucket", "component").agg(
+        F.expr("count(*) AS count"), *(F.expr(f"min({least[name]}) AS {name}") for name in least)
+    )
     buckets = sizes.groupBy("bucket").agg(
         F.expr("max_by(component, struct(count, component)) AS main"),
         F.expr("sum(count) - max(count) AS outsiders"),
+        *(F.min(name).alias(name) for name in least),
     )
     return join_null_safe(members, buckets.where("outsiders > 0"), ["bucket"])
 
@@ -171,54 +187,54 @@ def _across_components(met: DataFrame) -> DataFrame:
     return apart.selectExpr("least(id, other) AS a", "greatest(id, other) AS b", "pivot")
 
 
-def _rare_shingle_pairs(
+def _pairs_that_differ_alike(
     crowd: DataFrame, differences: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """Pairs across components whose rarest common shingle leaves room for enough overlap."""
+    """Pairs across components whose rarest common difference leaves room for a link."""
     prefixes = _prefixes(crowd, differences, similarity)
-    members = store(_mixed_buckets(prefixes), "prefix-members")
+    members = _mixed_buckets(prefixes, best_within="if(early, within, NULL)")
+    members = store(members.where("around + best_within <= 0"), "prefix-members")
     release(prefixes)
 
-    # The smaller set of a link holds that shingle so early that an equally large partner would do.
-    # So each bucket has an early and a late lane, and two late members never meet.
-    early = similarity.reached(F.col("rest"), F.col("size"), F.col("size"))
+    # Each bucket has an early and a late lane, so that two late members never meet.
     outsiders = members.where("component != main").select(
         "bucket",
-        F.explode(F.array_distinct(F.array(F.lit(True), ~early))).alias("meets_early"),
+        F.expr("explode(array_distinct(array(true, NOT early))) AS meets_early"),
         F.col("id").alias("other"),
-        *(F.col(name).alias(f"other_{name}") for name in ("component", "size", "rest")),
+        *(F.col(name).alias(f"other_{name}") for name in ("component", "around", "within")),
     )
     outsiders = outsiders.withColumn("lane", F.xxhash64("bucket", "meets_early")).drop("bucket")
-    members = members.withColumn("lane", F.xxhash64("bucket", early))
+    members = members.withColumn("lane", F.xxhash64("bucket", "early"))
 
     crowded = crowded_keys(outsiders, "lane")
     members, outsiders = (with_blocks(side, crowded, "lane") for side in (members, outsiders))
-    possible = similarity.reached(F.least("rest", "other_rest"), F.col("size"), F.col("other_size"))
+    possible = F.expr("around + other_within <= 0 AND other_around + within <= 0")
     return _across_components(join_in_blocks(members, outsiders, "lane", "other").where(possible))
 
 
 def _prefixes(crowd: DataFrame, differences: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each member's rarest shared shingles as ``bucket``s, with the ``rest`` of its set from there.
+    """As ``bucket``s, the differences that can be the first which a member shares with a partner.
 
-    The members around one pivot put their shingles in one order: first those that the pivot lacks,
-    by frequency, and then the core that they share with it. The first shingle that two linked sets
-    have in common is followed by the rest of their overlap, so it lies near the start of both. The
-    core is what made the crowd; it is never spelled out, but stands as a single, null shingle.
+    The members of one pivot put their differences in one order, the rarest first. Those before the
+    first common one set a pair apart for certain, and at best the rest of one member lies within
+    the rest of the other. ``within`` and ``around`` are a member's parts of the excess in those two
+    roles. Of two linked members, the one nearer to the pivot is ``early``: it could link with its
+    own like, and with a member that the pivot only just fails to reach.
     """
     sets = crowd.select("id", "pivot", "component").distinct().join(differences, ["id", "pivot"])
-    shingles = F.explode(F.array_append("added", None)).alias("shingle")
-    held = sets.select("id", "pivot", "component", "size", "core", shingles)
-    held = store(held.withColumn("bucket", F.xxhash64("pivot", "shingle")), "shingles")
-
-    shared = held.groupBy("bucket").count().where("count > 1")
-    from_the_core = Window.partitionBy("id", "pivot").orderBy(
-        F.isnotnull("shingle"), F.desc("count"), "bucket"
-    )
-    rest = F.col("core") + F.count("shingle").over(from_the_core)
-    ranked = join_null_safe(held, shared, ["bucket"])
-    ranked = ranked.select("id", "pivot", "component", "size", "bucket", rest.alias("rest"))
-    # At best, the partner consists of that rest and nothing else.
-    in_prefix = similarity.reached(F.col("rest"), F.col("size"), F.col("rest"))
-    prefixes = store(ranked.where(in_prefix), "prefixes")
-    release(held)
-    return prefixes
+    held = sets.withColumns({"distance": F.size("difference"), "bucket": F.explode("difference")})
+    held = held.withColumn("bucket", F.xxhash64("pivot", "bucket")).drop("difference")
+    with stored_steps(crowd.sparkSession):
+        held = scan_groups(held, ["bucket"], ["id"], sum_overall={"holders": F.lit(1)})
+
+    commonest_first = Window.partitionBy("id", "pivot").orderBy(F.desc("holders"), "bucket")
+    ranked = held.where("holders > 1").withColumn("rest", F.row_number().over(commonest_first))
+    size, passed = F.col("size"), F.expr("distance - rest")
+    around = similarity.excess(F.col("distance"), size)
+    within = similarity.excess(passed - F.col("rest"), size)
+    early = (around + within <= 0) & (within <= similarity.excess(F.lit(0), F.col("pivot_size")))
+    # A late member's best partner has all that it has, and the passed shingles besides.
+    late = ~F.col("linked") & (similarity.excess(passed, 2 * size + passed) <= 0)
+    roles = {"around": around, "within": within, "early": early}
+    prefixes = ranked.where(early | late).withColumns(roles)
+    return store(prefixes.select("id", "pivot", "component", "bucket", *roles), "prefixes")

@@ -4,12 +4,15 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermart.session import session_settings
 from ordermart.sources.files import Folder
 from ordermart.sources.scratch import materialize
 
 _SMALL_FILE_BYTES = 64 << 20
+# So many rows of a few numbers make a hash table of under 100 MB.
+_BROADCAST_ROWS = 1_000_000
 _STEP_SETTINGS = {
     # Once a step is stored, nothing can need its shuffle files again, not even a lost executor.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -40,6 +43,15 @@ def store(frame: DataFrame, label: str) -> DataFrame:
         return materialize(frame, label)
 
 
+def broadcast_if_small(keys: DataFrame, made_from: DataFrame) -> DataFrame:
+    """Broadcast a few numbers per row of the stored table ``made_from``, if its count allows.
+
+    That spares the other side of a join, which may hold the texts, its shuffle. Beyond the limit
+    both sides are shuffled, with the same result.
+    """
+    return F.broadcast(keys) if made_from.count() <= _BROADCAST_ROWS else keys
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` for work that costs far more than its bytes, and must not be coalesced."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -45,6 +45,21 @@ def reworded(text: str, seed: int, changes: int) -> str:
     return " ".join(words)
 
 
+def link_one_bucket(spark, sets: dict[int, set[int]]) -> tuple[dict[int, int], int]:
+    """The component of each set if all share a bucket, and the number of comparisons made."""
+    rows = [(key, list(content)) for key, content in sets.items()]
+    contents = small_frame(spark, rows, "id long, content array<long>")
+    members = contents.selectExpr("id", "7 AS bucket", f"{len(sets)} AS bucket_size")
+    compared = []
+
+    def counting(pairs):
+        compared.append(pairs.count())
+        return pairs
+
+    found = dict(tuples_of(linked_components(members, contents, Similarity(0.8, screen=counting))))
+    return {key: found.get(key, key) for key in sets}, sum(compared)
+
+
 def test_one_crowded_bucket_loses_no_link_and_compares_few_pairs(spark):
     boilerplate = set(range(70))
 
@@ -56,19 +71,27 @@ def test_one_crowded_bucket_loses_no_link_and_compares_few_pairs(spark):
     sets |= {400 + number: boilerplate | own(number, 30) for number in range(0, 100, 25)}
     sets |= {500 + number: boilerplate | own(number, 31) for number in range(100, 200, 25)}
     sets |= {800 + step: set(range(-200 + 8 * step, -120 + 8 * step)) for step in range(12)}
-    contents = small_frame(spark, [(key, list(sets[key])) for key in sets], "id long, content array<long>")
+    found, comparisons = link_one_bucket(spark, sets)
+    assert found == least_reachable(sets)
+    assert (found[425], found[811], found[625]) == (25, 800, 625)
+    assert comparisons < 1.2 * len(sets)
 
-    compared = []
 
-    def counting(pairs):
-        compared.append(pairs.count())
-        return pairs
+def test_a_family_around_the_threshold_loses_no_link_and_compares_few_pairs(spark):
+    pick = random.Random(5)
 
-    members = contents.select("id", F.lit(7).alias("bucket"))
-    found = dict(tuples_of(linked_components(members, contents, Similarity(0.8, screen=counting))))
-    assert {key: found.get(key, key) for key in sets} == least_reachable(sets)
-    assert (found[425], found[811], found.get(625)) == (25, 800, None)
-    assert sum(compared) < 1.2 * len(sets)
+    def variant() -> set[int]:
+        """Forty runs of five shingles, of which some are dropped or replaced by shorter or longer."""
+        runs = {run: (0, 5) for run in range(40)}
+        for run in pick.sample(range(40), pick.randint(1, 8)):
+            runs[run] = (pick.randint(1, 4), pick.randrange(8))
+        return {100 * run + 10 * kind + at for run, (kind, size) in runs.items() for at in range(size)}
+
+    sets = {number: variant() for number in range(600)}
+    found, comparisons = link_one_bucket(spark, sets)
+    assert found == least_reachable(sets)
+    assert 50 < len(set(found.values())) < 400
+    assert comparisons < 0.3 * len(sets) ** 2 / 2
 
 
 def test_packed_bits_estimate_the_similarity(spark):
@@ -114,7 +137,7 @@ def test_the_document_query_equals_its_definition(spark, data_dirs):
     assert_agrees_with_sql(groups, "near_duplicate_documents", folder)
 
 
-@pytest.mark.parametrize("few_outsiders", [0, 10**6], ids=["rare shingles", "direct"])
+@pytest.mark.parametrize("few_outsiders", [0, 10**6], ids=["rare differences", "direct"])
 def test_redundant_lines_equal_a_comparison_of_all_pairs(spark, few_outsiders):
     pick = random.Random(3)
     bases = [prose(seed, 40, "abcdefghijé😀") for seed in range(6)]
