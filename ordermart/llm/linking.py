@@ -11,7 +11,8 @@ items that share a bucket end up compared, connected through others, or proved t
 3. Two members that are linked although one is too far from the pivot must differ from it in part
    alike. So a bucket of many outsiders is replaced by buckets on its members' rarest differences.
    Prefix and position filters (Xiao et al., 2008) lose no link, and what the members share with
-   the pivot, be it boilerplate or a common original, pairs nothing up.
+   the pivot, be it boilerplate or a common original, pairs nothing up. A family that lies far
+   from the pivot crowds such a bucket too, and is first joined up around a member of its own.
 """
 
 from collections.abc import Callable
@@ -30,6 +31,8 @@ from ordermart.sources.scratch import release
 
 # Beyond so many comparisons per member, ranking its differences is cheaper. No link depends on it.
 _FEW_OUTSIDERS = 8
+# So many outsiders with the same rare difference are a family. No link depends on this either.
+_FAMILY_OUTSIDERS = 64
 
 
 @dataclass(frozen=True)
@@ -60,8 +63,11 @@ class Similarity:
 
 
 def shared_buckets(signatures: DataFrame) -> DataFrame:
-    """Store (``id``, ``bucket``, ``bucket_size``) for the ``bands`` that several items have."""
-    members = signatures.select("id", F.explode("bands").alias("bucket"))
+    """Store each ``bucket`` among an item's ``bands`` that others share, with its ``bucket_size``.
+
+    An item has an ``id`` and stands for a number of exact ``copies``; both are carried along.
+    """
+    members = signatures.select("id", "copies", F.explode("bands").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
     shared = store(sizes.where("bucket_size > 1"), "buckets")
     members = members.join(broadcast_if_small(shared, shared), "bucket")
@@ -96,19 +102,23 @@ def linked_components(members: DataFrame, contents: DataFrame, similarity: Simil
         pairs = _outsider_pairs(unsettled.where(F.col("outsiders") <= _FEW_OUTSIDERS))
         if most_outsiders > _FEW_OUTSIDERS:
             crowd = unsettled.where(F.col("outsiders") > _FEW_OUTSIDERS)
-            pairs = stack([pairs, _pairs_that_differ_alike(crowd, differences, similarity)])
-        links = _confirmed(pairs, differences, similarity)
-        if not links.isEmpty():
-            components = _components(components.union(links))
-        release(links)
+            prefixes = _prefixes(crowd, differences, similarity)
+            components, hopeful = _join_families(components, prefixes, differences, similarity)
+            pairs = stack([pairs, _pairs_that_differ_alike(hopeful)])
+        components = _extended(components, pairs, differences, similarity)
     release(members, differences, unsettled)
     return components
 
 
 def _with_pivots(members: DataFrame) -> DataFrame:
-    """The members but one of each bucket, with that ``pivot``: the one in the fullest buckets."""
+    """The members but one of each bucket, with that ``pivot``.
+
+    The original of a family lies in its fullest buckets and is copied most, and no other member is
+    as near to all the rest.
+    """
     ranked = members.withColumn("reach", F.sum("bucket_size").over(Window.partitionBy("id")))
-    pivots = ranked.groupBy("bucket").agg(F.expr("min_by(id, struct(-reach, id)) AS pivot"))
+    most_central = F.expr("min_by(id, struct(-double(reach) * copies, id)) AS pivot")
+    pivots = ranked.groupBy("bucket").agg(most_central)
     return store(join_null_safe(members, pivots, ["bucket"]).where("id != pivot"), "pivots")
 
 
@@ -140,14 +150,20 @@ def _differences(members: DataFrame, contents: DataFrame, similarity: Similarity
     return store(sets.withColumn("linked", linked), "differences")
 
 
-def _confirmed(pairs: DataFrame, differences: DataFrame, similarity: Similarity) -> DataFrame:
-    """Store the pairs whose whole shingle sets are similar enough."""
+def _extended(
+    components: DataFrame, pairs: DataFrame, differences: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Merge components along the pairs whose whole sets are similar; with none, return them."""
     sets = differences.select("id", "pivot", "size", "difference")
     compared = with_both_sides(similarity.screen(pairs.distinct()), sets, "pivot")
     alike = F.size(F.array_intersect("difference_a", "difference_b"))
     distance = F.size("difference_a") + F.size("difference_b") - 2 * alike
     links = compared.where(similarity.excess(distance, F.expr("size_a + size_b")) <= 0)
-    return store(links.select("a", "b").distinct(), "links")
+    links = store(links.select("a", "b").distinct(), "links")
+    if not links.isEmpty():
+        components = _components(components.union(links))
+    release(links)
+    return components
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -187,15 +203,36 @@ def _across_components(met: DataFrame) -> DataFrame:
     return apart.selectExpr("least(id, other) AS a", "greatest(id, other) AS b", "pivot")
 
 
-def _pairs_that_differ_alike(
-    crowd: DataFrame, differences: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Pairs across components whose rarest common difference leaves room for a link."""
-    prefixes = _prefixes(crowd, differences, similarity)
-    members = _mixed_buckets(prefixes, best_within="if(early, within, NULL)")
-    members = store(members.where("around + best_within <= 0"), "prefix-members")
-    release(prefixes)
+def _join_families(
+    components: DataFrame, prefixes: DataFrame, differences: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame]:
+    """Link each bucket full of early outsiders to its most promising member, while that helps.
 
+    Returns the components, and the prefixes that can still lead to a link between two of them.
+    """
+    columns = prefixes.drop("component").columns
+    while True:
+        members = _mixed_buckets(prefixes, best_within="if(early, within, NULL)")
+        members = store(members.where("around + best_within <= 0"), "prefix-members")
+        release(prefixes)
+        families = members.groupBy("bucket").agg(
+            F.expr("count_if(early AND component != main) AS strays"),
+            F.expr("min(struct(within, id AS other, component AS other_component)) AS centre"),
+        )
+        centres = families.where(F.col("strays") > _FAMILY_OUTSIDERS)
+        if centres.isEmpty():
+            return components, members
+        centres = centres.select("bucket", "centre.other", "centre.other_component")
+        spokes = _across_components(join_null_safe(members, centres, ["bucket"]))
+        earlier, components = components, _extended(components, spokes, differences, similarity)
+        if components is earlier:
+            return components, members
+        prefixes = store(_labelled(members.select(columns), components), "prefixes")
+        release(members)
+
+
+def _pairs_that_differ_alike(members: DataFrame) -> DataFrame:
+    """Pairs across components whose rarest common difference leaves room for a link."""
     # Each bucket has an early and a late lane, so that two late members never meet.
     outsiders = members.where("component != main").select(
         "bucket",
@@ -220,15 +257,21 @@ def _prefixes(crowd: DataFrame, differences: DataFrame, similarity: Similarity)
     the rest of the other. ``within`` and ``around`` are a member's parts of the excess in those two
     roles. Of two linked members, the one nearer to the pivot is ``early``: it could link with its
     own like, and with a member that the pivot only just fails to reach.
+
+    One edit changes many shingles, so differences with the same holders form a single bucket.
     """
     sets = crowd.select("id", "pivot", "component").distinct().join(differences, ["id", "pivot"])
-    held = sets.withColumns({"distance": F.size("difference"), "bucket": F.explode("difference")})
-    held = held.withColumn("bucket", F.xxhash64("pivot", "bucket")).drop("difference")
+    member = ["id", "pivot", "component", "size", "pivot_size", "linked", "distance"]
+    held = sets.withColumns({"distance": F.size("difference"), "shingle": F.explode("difference")})
+    held = held.select(*member, F.xxhash64("pivot", "shingle").alias("shingle"))
+    totals = {"holders": F.lit(1), "holders_hash": F.hash("id")}
     with stored_steps(crowd.sparkSession):
-        held = scan_groups(held, ["bucket"], ["id"], sum_overall={"holders": F.lit(1)})
+        held = scan_groups(held, ["shingle"], ["id"], sum_overall=totals).where("holders > 1")
 
+    bucket = F.xxhash64("pivot", *totals).alias("bucket")
+    ranked = held.groupBy(*member, "holders", bucket).count()
     commonest_first = Window.partitionBy("id", "pivot").orderBy(F.desc("holders"), "bucket")
-    ranked = held.where("holders > 1").withColumn("rest", F.row_number().over(commonest_first))
+    ranked = ranked.withColumn("rest", F.sum("count").over(commonest_first))
     size, passed = F.col("size"), F.expr("distance - rest")
     around = similarity.excess(F.col("distance"), size)
     within = similarity.excess(passed - F.col("rest"), size)

@@ -63,7 +63,7 @@ def near_duplicate_groups(
     sketch = map_texts(partial(_sketches, settings=settings), "text", _SKETCH)
     sketches = store(docs.select("doc_id", sketch.alias("s")).select("doc_id", "s.*"), "sketches")
     copies = _representatives(sketches)
-    originals = copies.where("doc_id = id").select("id", "fingerprint")
+    originals = copies.where("doc_id = id").select("id", "fingerprint", "copies")
     signatures = sketches.withColumnRenamed("doc_id", "id").join(originals, ["id", "fingerprint"])
     signatures = store(signatures.dropDuplicates(["id", "fingerprint"]), "signatures")
 
@@ -108,10 +108,12 @@ def estimated_similarity(first: Column, second: Column, settings: MinHashSetting
 
 
 def _representatives(sketches: DataFrame) -> DataFrame:
-    """Each ``doc_id`` with shingles, and the least ``id`` that has the same set."""
+    """Each ``doc_id`` with shingles, the least ``id`` with the same set, and their ``copies``."""
     sets = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     sets = sets.groupBy("doc_id").agg(F.min("fingerprint").alias("fingerprint"))
-    least = sets.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
+    least = sets.groupBy("fingerprint").agg(
+        F.min("doc_id").alias("id"), F.count("*").alias("copies")
+    )
     return store(join_null_safe(sets, least, ["fingerprint"]), "copies")
 
 

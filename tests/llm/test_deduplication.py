@@ -49,7 +49,7 @@ def link_one_bucket(spark, sets: dict[int, set[int]]) -> tuple[dict[int, int], i
     """The component of each set if all share a bucket, and the number of comparisons made."""
     rows = [(key, list(content)) for key, content in sets.items()]
     contents = small_frame(spark, rows, "id long, content array<long>")
-    members = contents.selectExpr("id", "7 AS bucket", f"{len(sets)} AS bucket_size")
+    members = contents.selectExpr("id", "1 AS copies", "7 AS bucket", f"{len(sets)} AS bucket_size")
     compared = []
 
     def counting(pairs):
@@ -94,6 +94,14 @@ def test_a_family_around_the_threshold_loses_no_link_and_compares_few_pairs(spar
     assert comparisons < 0.3 * len(sets) ** 2 / 2
 
 
+def test_a_family_far_from_the_pivot_is_joined_in_linear_work(spark):
+    stranger = {0: set(range(1000, 1100))}
+    family = {number: set(range(100)) | {-number} for number in range(1, 500)}
+    found, comparisons = link_one_bucket(spark, stranger | family)
+    assert found == {0: 0} | dict.fromkeys(family, 1)
+    assert comparisons < 2 * len(found)
+
+
 def test_packed_bits_estimate_the_similarity(spark):
     settings = MinHashSettings(permutations=1024, bits=2)
     base = prose("base", 400)
