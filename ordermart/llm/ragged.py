@@ -20,6 +20,12 @@ class Ragged:
         """Cut ``values`` into consecutive rows of the given lengths."""
         return cls(values, np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]))
 
+    @classmethod
+    def stacked(cls, parts: "list[Ragged]") -> "Ragged":
+        """The rows of all parts, one part after another."""
+        values = np.concatenate([part.values for part in parts])
+        return cls.of_lengths(values, np.concatenate([part.lengths for part in parts]))
+
     @property
     def starts(self) -> np.ndarray:
         """Where each row begins."""

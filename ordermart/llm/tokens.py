@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -24,6 +25,9 @@ _ENCODER_CHUNK_BYTES = 1 << 18
 _WORDS_PER_ENCODER_INPUT = 256
 # First bytes of the UTF-8 sequences that may be white space.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+# After a letter, each of these always begins a new token.
+_WORD_ENDS = ".,\n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -58,8 +62,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 class _Encoder:
     """A tokenizer that encodes each distinct word of a batch once, where that changes no id.
 
-    Byte-level BPE never merges across the space that starts a word, and the bytes of its tokens
-    add up to the text. Any other kind of tokenizer is given whole texts.
+    Byte-level BPE merges neither across the space that starts a word nor from a letter into
+    punctuation, and the bytes of its tokens add up to the text. Any other kind of tokenizer is
+    given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -76,22 +81,22 @@ class _Encoder:
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, Ragged]]:
         """The ids of the texts, a few rows at a time."""
         if not self._by_word:
-            yield from ((rows, self._encode_whole(texts[rows])) for rows in chunks(texts))
+            for rows in chunks(texts, _ENCODER_CHUNK_BYTES):
+                yield rows, self._encode_whole(texts[rows])
             return
-        data = _utf8(texts)
-        starts_word = np.append(_starts_word(data.values), False)
-        starts_word[data.bounds] = True
-        cuts = np.flatnonzero(starts_word)
-        coded = _strings(data.values, cuts).dictionary_encode()
-        word_ids = self._encode_words(coded.dictionary)
+        words = [(rows, _cut_into_words(texts[rows])) for rows in chunks(texts)]
+        # One more word leaves a vocabulary even where all texts are empty.
+        parts = [*(own.values for _, own in words), pa.array([" "], pa.large_string())]
+        coded = pa.chunked_array(parts).dictionary_encode().combine_chunks()
+        distinct, numbers = coded.dictionary, coded.indices.to_numpy()
+        batches = chunks(distinct, _ENCODER_CHUNK_BYTES)
+        word_ids = Ragged.stacked([self._encode_words(distinct[rows]) for rows in batches])
         id_counts = word_ids.lengths
-        words = Ragged(coded.indices.to_numpy(), np.searchsorted(cuts, data.bounds))
-        for rows in chunks(texts):
-            bounds = words.bounds[rows.start : rows.stop + 1]
-            own = Ragged(words.values[bounds[0] : bounds[-1]], bounds - bounds[0])
-            counts = id_counts[own.values]
-            ids = word_ids.values[ranges(word_ids.starts[own.values], counts)]
-            yield rows, Ragged.of_lengths(ids, own.sums(counts))
+        for rows, own in words:
+            own_numbers, numbers = np.split(numbers, [len(own.values)])
+            counts = id_counts[own_numbers]
+            ids = word_ids.values[ranges(word_ids.starts[own_numbers], counts)]
+            yield rows, Ragged.of_lengths(ids, Ragged(counts, own.offsets.to_numpy()).sums(counts))
 
     def _encode_words(self, words: pa.Array) -> Ragged:
         """Encode words many to an input, and tell their ids apart by the bytes that they cover."""
@@ -103,13 +108,9 @@ class _Encoder:
         return Ragged(ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), data.bounds, "right"))
 
     def _encode_whole(self, texts: pa.Array) -> Ragged:
-        ids, lengths = [], []
-        for rows in chunks(texts, _ENCODER_CHUNK_BYTES):
-            inputs = texts[rows].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(inputs, add_special_tokens=False)
-            ids.append(np.fromiter(chain.from_iterable(one.ids for one in encodings), TOKEN_TYPE))
-            lengths += map(len, encodings)
-        return Ragged.of_lengths(np.concatenate(ids), np.array(lengths, np.int64))
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(one.ids for one in encodings), TOKEN_TYPE)
+        return Ragged.of_lengths(ids, np.fromiter(map(len, encodings), np.int64))
 
 
 @lru_cache(maxsize=2)
@@ -121,7 +122,7 @@ def _keeps_words_apart(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     plain_additions = all(
         token["content"].isascii()
-        and " " not in token["content"]
+        and set(token["content"]).isdisjoint(f" {_WORD_ENDS}")
         and not (token["lstrip"] or token["rstrip"])
         for token in definition["added_tokens"]
     )
@@ -136,10 +137,24 @@ def _keeps_words_apart(definition: dict) -> bool:
     )
 
 
+def _cut_into_words(texts: pa.Array) -> pa.LargeListArray:
+    """Each text as consecutive parts that give the same ids whether encoded apart or together."""
+    data = _utf8(texts)
+    is_cut = np.append(_starts_word(data.values), False)
+    for end in _WORD_ENDS.encode():
+        before = np.flatnonzero(data.values[1:] == end)
+        is_cut[before + 1] = _IS_LETTER[data.values[before]]
+    is_cut[data.bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    words = _strings(data.values, cuts)
+    return pa.LargeListArray.from_arrays(np.searchsorted(cuts, data.bounds), words)
+
+
 def _starts_word(data: np.ndarray) -> np.ndarray:
     """Marks each space that is certainly followed by something other than white space."""
     marks = np.zeros(len(data), bool)
-    marks[:-1] = (data[:-1] == ord(" ")) & ~_MAY_BE_SPACE[data[1:]]
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    marks[spaces] = ~_MAY_BE_SPACE[data[spaces + 1]]
     return marks
 
 
@@ -150,7 +165,9 @@ def _utf8(texts: pa.Array) -> Ragged:
     return Ragged(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
 
-def _strings(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType = pa.large_string()) -> pa.Array:
+def _strings(
+    data: np.ndarray, bounds: np.ndarray, kind: pa.DataType = pa.large_string()
+) -> pa.Array:
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
     return pa.Array.from_buffers(kind, len(bounds) - 1, buffers)
 
