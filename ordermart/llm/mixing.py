@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.storage import store
+from ordermart.llm.storage import broadcast_if_small, store
 from ordermart.operators.frames import join_null_safe, overall, stack
 from ordermart.operators.ordered import scan_groups
 
@@ -94,7 +94,9 @@ def plan_mixture(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFra
 def apply_mixture(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row of ``docs``, unchanged, as many times as its plan says."""
     copies = plan.where("copies > 0").groupBy("key").agg(F.min("copies").alias("copies"))
-    taken = join_null_safe(docs.select(_key().alias("key"), F.struct("*").alias("doc")), copies, ["key"])
+    copies = store(copies, "copies")
+    keyed = docs.select(_key().alias("key"), F.struct("*").alias("doc"))
+    taken = join_null_safe(keyed, broadcast_if_small(copies, copies), ["key"])
     return taken.select("doc", F.expr("explode(sequence(1, copies))")).select("doc.*")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ordermart.llm.kernels import map_texts
 from ordermart.llm.linking import Similarity, linked_components, shared_buckets, with_both_sides
 from ordermart.llm.ragged import Ragged, matrix_rows, ranges, words
-from ordermart.llm.storage import store
+from ordermart.llm.storage import broadcast_if_small, store
 from ordermart.operators.frames import join_null_safe
 from ordermart.sources.scratch import release
 
@@ -87,6 +87,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows of ``docs`` that :func:`near_duplicate_groups` keeps, with all their columns."""
     losers = near_duplicate_groups(docs, settings).where("NOT kept").select("doc_id")
+    losers = broadcast_if_small(losers, losers)
     return docs.join(losers, docs["doc_id"] == losers["doc_id"], "left_anti")
 
 
@@ -118,11 +119,15 @@ def _representatives(sketches: DataFrame) -> DataFrame:
 
 
 def _candidate_sets(docs: DataFrame, members: DataFrame, settings: MinHashSettings) -> DataFrame:
-    texts = docs.selectExpr("doc_id AS id", "text").join(members.select("id").distinct(), "id")
+    candidates = store(members.select("id").distinct(), "candidates")
+    texts = docs.selectExpr("doc_id AS id", "text")
+    texts = texts.join(broadcast_if_small(candidates, candidates), "id")
     content = map_texts(
         lambda chunk: _shingle_sets(chunk, settings.shingle_words).to_arrow(), "text", "array<long>"
     )
-    return store(texts.select("id", content.alias("content")), "shingle-sets")
+    sets = store(texts.select("id", content.alias("content")), "shingle-sets")
+    release(candidates)
+    return sets
 
 
 def _plausible_pairs(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.statistics import text_statistics
-from ordermart.llm.storage import store
+from ordermart.llm.storage import broadcast_if_small, store
 from ordermart.operators.frames import join_null_safe
 from ordermart.sources.scratch import release
 from ordermart.workers import supply_workers
@@ -115,7 +115,8 @@ def drop_low_quality(
     rejected = score_quality(docs, labels, settings).where("NOT kept")
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("doc"))
     key = ["doc_id", "text_hash"]
-    return join_null_safe(keyed, rejected.select(key).distinct(), key, "left_anti").select("doc.*")
+    rejected_keys = broadcast_if_small(rejected.select(key).distinct(), rejected)
+    return join_null_safe(keyed, rejected_keys, key, "left_anti").select("doc.*")
 
 
 def fit_quality_model(
