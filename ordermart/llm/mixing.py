@@ -13,18 +13,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.llm.expressions import once
 from ordermart.llm.storage import broadcast_if_small, store
 from ordermart.operators.frames import join_null_safe, overall, stack
 from ordermart.operators.ordered import scan_groups
 
 _FAN_IN = 32
-_WORD = r"[^\x20\x09-\x0D]+"
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """Store each row's ``doc_id``, ``source``, ``size`` in words (0 for null) and identifying ``key``."""
-    size = F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).cast("long")
-    return store(docs.select("doc_id", "source", size.alias("size"), _key().alias("key")), "sizes")
+    """Store each row's ``doc_id``, ``source``, identifying ``key`` and ``size``.
+
+    That is its number of words, the runs between ASCII white space; a null text has none.
+    """
+    # Counting the single spaces around the words spares making a string of each.
+    padded = F.concat(F.lit(" "), F.coalesce("text", F.lit("")), F.lit(" "))
+    spaced = once(F.regexp_replace(padded, r"\s{2,}|[\t-\r]", " ")).alias("spaced")
+    size = "bigint(octet_length(spaced) - octet_length(replace(spaced, ' ')) - 1) AS size"
+    sizes = docs.select("doc_id", "source", _key().alias("key"), spaced)
+    return store(sizes.selectExpr("doc_id", "source", size, "key"), "sizes")
 
 
 def cyclic_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
