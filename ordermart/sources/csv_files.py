@@ -60,7 +60,9 @@ def write_result_csv(frame: DataFrame, location: str, **properties: Any) -> str:
     record = F.array_join(F.array(*fields), ",", "")
     header = ",".join(map(_header_field, frame.columns)) + _RECORD_END
     starts_file = F.monotonically_increasing_id() % _RECORDS_PER_FILE == 0
-    lines = frame.select(F.concat(F.when(starts_file, header).otherwise(""), record))
+    # The one-row explode keeps the optimizer from numbering local rows before it deals them out.
+    records = frame.select(F.explode(F.array(record)).alias("record"))
+    lines = records.select(F.concat(F.when(starts_file, header).otherwise(""), "record"))
 
     def write_files(path: str) -> None:
         options = {"lineSep": _RECORD_END, "maxRecordsPerFile": _RECORDS_PER_FILE}
@@ -87,7 +89,7 @@ def read_result_csv(spark: SparkSession, location: str, schema: StructType) -> D
     in_file = schema_of(
         **{field.name: field.dataType for field in schema} | dict.fromkeys(durations, StringType())
     )
-    reader = spark.read.schema(in_file).options(**_FORMAT, **_READING)
+    reader = spark.read.schema(in_file).options(**_READING)
     path = export.path if export else str(location)
     # Left to find the record end by itself, the reader also rewrites line breaks inside values.
     records = reader.csv(path, lineSep=_record_end(spark, reader.csv(path).inputFiles()))
