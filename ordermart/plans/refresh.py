@@ -195,7 +195,7 @@ class RefreshedMart:
 
     def _daily_totals(self, affected: DataFrame, versions: DataFrame) -> DataFrame:
         """The totals of each affected customer after their day."""
-        their_orders = self._ledger.read(matching=affected.select(*MART_KEY))
+        their_orders = self._ledger.read(matching=affected.select("user_id"))
         # A customer's unchanged orders are merged once, and not once for every day.
         unchanged = merge_totals(their_orders.join(versions, "order_id", "left_anti"))
         history = join_null_safe(stack([versions, unchanged]), affected, MART_KEY)

@@ -90,6 +90,9 @@ class KeyedTable:
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match a row of a frame of key columns."""
+        # A removal holds only its key, so matching on another column would bring its row back.
+        if matching is not None and not set(matching.columns) <= set(self.keys):
+            raise ValueError(f"rows can be looked up only by {self.keys}, not {matching.columns}")
         needed = self._needed_buckets(matching)
 
         def wanted(rows: DataFrame) -> DataFrame:

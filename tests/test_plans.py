@@ -195,14 +195,14 @@ def test_a_small_refresh_opens_a_small_part_of_the_stored_orders(spark, data_dir
     tables = load_tables(session, data_dirs["sf0.01"])
     mart = RefreshedMart(session, tmp_path)
     mart.create(tables)
-    stored = {file.name for file in tmp_path.glob("*/*/_bucket=*/*.parquet")}
+    stored = {file.parts[-2:] for file in tmp_path.glob("*/*/_bucket=*/*.parquet")}
 
     known = tables.changes.join(tables.orders, "order_id", "left_semi")
     few = known.orderBy("change_id").limit(2)
     opened = set()
     with watching_writes(lambda frame: opened.update(frame.inputFiles())):
         mart.refresh(tables.replacing(order_changes=few))
-    assert 0 < len(stored & {file.rpartition("/")[2] for file in opened}) <= len(stored) / 8
+    assert 0 < len(stored & {tuple(file.split("/")[-2:]) for file in opened}) <= len(stored) / 8
     changed = tables.replacing(market_orders=apply_changes(tables.orders, few))
     assert_same_rows(tuples_of(mart.read()), tuples_of(user_feature_mart(changed)))
 
