@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ordermart.llm.expressions import once
 from ordermart.llm.linking import Similarity, linked_components, shared_buckets
 from ordermart.llm.storage import broadcast_if_small, spread, store
+from ordermart.llm.union_find import with_components
 from ordermart.operators.frames import join_null_safe
 from ordermart.sources.scratch import release
 
@@ -93,7 +94,7 @@ def redundant_lines(docs: DataFrame, settings: LineSettings = LineSettings()) ->
     similarity = Similarity(settings.threshold, partial(_shingled, settings=settings))
     components = linked_components(members, contents, similarity)
     redundant = store(_all_but_earliest(places, components), "redundant-lines")
-    release(members, suspects, places, contents)
+    release(members, suspects, places, contents, components)
     return redundant
 
 
@@ -178,10 +179,7 @@ def _masks(settings: LineSettings) -> list[list[int]]:
 
 
 def _all_but_earliest(places: DataFrame, components: DataFrame) -> DataFrame:
-    places = places.drop("content").join(components, "id", "left")
-    places = places.withColumns(
-        {"component": F.coalesce("component", "id"), "place": F.struct(*_PLACE)}
-    )
+    places = with_components(places.select(*_PLACE, F.struct(*_PLACE).alias("place")), components)
     groups = places.groupBy("component").agg(F.min("place").alias("kept"), F.count("*").alias("n"))
     repeats = join_null_safe(places, groups.where("n > 1"), ["component"]).where("place != kept")
     return repeats.selectExpr(

@@ -23,9 +23,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.llm.storage import broadcast_if_small, store, stored_steps
+from ordermart.llm.union_find import unite, with_components
 from ordermart.operators.blocks import crowded_keys, join_in_blocks, with_blocks
 from ordermart.operators.frames import join_null_safe, stack
-from ordermart.operators.graph import connected_components
 from ordermart.operators.ordered import scan_groups
 from ordermart.sources.scratch import release
 
@@ -86,17 +86,17 @@ def with_both_sides(pairs: DataFrame, items: DataFrame, *shared_keys: str) -> Da
 
 
 def linked_components(members: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``id`` that has a link, with its ``component``, the least id that it reaches.
+    """Each ``id`` that reaches a lesser one over links, with the least as its ``component``.
 
     ``members`` comes from :func:`shared_buckets`, and ``contents`` is a stored table with the
     ``content`` of every ``id`` in it. The result reads neither of them.
     """
     members = _with_pivots(members)
     differences = _differences(members, contents, similarity)
-    components = _components(differences.where("linked").select("id", "pivot"))
+    components = unite(differences.where("linked").select("id", "pivot"))
 
     # The two members of a bucket have been compared already.
-    labelled = _labelled(members.where("bucket_size > 2"), components)
+    labelled = with_components(members.where("bucket_size > 2"), components)
     unsettled = store(_mixed_buckets(labelled), "unsettled")
     if most_outsiders := unsettled.agg(F.max("outsiders")).first()[0]:
         pairs = _outsider_pairs(unsettled.where(F.col("outsiders") <= _FEW_OUTSIDERS))
@@ -154,28 +154,18 @@ def _extended(
     components: DataFrame, pairs: DataFrame, differences: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """Merge components along the pairs whose whole sets are similar; with none, return them."""
-    sets = differences.select("id", "pivot", "size", "difference")
-    compared = with_both_sides(similarity.screen(pairs.distinct()), sets, "pivot")
+    pairs = store(similarity.screen(pairs.distinct()), "pairs")
+    paired = broadcast_if_small(pairs.selectExpr("explode(array(a, b)) AS id"), pairs)
+    sets = differences.select("id", "pivot", "size", "difference").join(paired, "id", "left_semi")
+    compared = with_both_sides(pairs, sets, "pivot")
     alike = F.size(F.array_intersect("difference_a", "difference_b"))
     distance = F.size("difference_a") + F.size("difference_b") - 2 * alike
     links = compared.where(similarity.excess(distance, F.expr("size_a + size_b")) <= 0)
-    links = store(links.select("a", "b").distinct(), "links")
-    if not links.isEmpty():
-        components = _components(components.union(links))
-    release(links)
+    components = unite(links.select("a", "b"), components)
+    release(pairs)
     return components
 
 
-def _components(links: DataFrame) -> DataFrame:
-    with stored_steps(links.sparkSession):
-        return connected_components(links.toDF("a", "b")).selectExpr("node AS id", "component")
-
-
-def _labelled(items: DataFrame, components: DataFrame) -> DataFrame:
-    labelled = items.join(components, "id", "left")
-    return labelled.withColumn("component", F.coalesce("component", "id"))
-
-
 def _mixed_buckets(members: DataFrame, **least: str) -> DataFrame:
     """Members of buckets that span components, with the ``main`` one and its ``outsiders``.
 
@@ -227,7 +217,7 @@ def _join_families(
         earlier, components = components, _extended(components, spokes, differences, similarity)
         if components is earlier:
             return components, members
-        prefixes = store(_labelled(members.select(columns), components), "prefixes")
+        prefixes = store(with_components(members.select(columns), components), "prefixes")
         release(members)
 
 
@@ -260,7 +250,8 @@ def _prefixes(crowd: DataFrame, differences: DataFrame, similarity: Similarity)
 
     One edit changes many shingles, so differences with the same holders form a single bucket.
     """
-    sets = crowd.select("id", "pivot", "component").distinct().join(differences, ["id", "pivot"])
+    spokes = broadcast_if_small(crowd.select("id", "pivot", "component").distinct(), crowd)
+    sets = differences.join(spokes, ["id", "pivot"])
     member = ["id", "pivot", "component", "size", "pivot_size", "linked", "distance"]
     held = sets.withColumns({"distance": F.size("difference"), "shingle": F.explode("difference")})
     held = held.select(*member, F.xxhash64("pivot", "shingle").alias("shingle"))

@@ -21,6 +21,7 @@ from ordermart.llm.kernels import map_texts
 from ordermart.llm.linking import Similarity, linked_components, shared_buckets, with_both_sides
 from ordermart.llm.ragged import Ragged, matrix_rows, ranges, words
 from ordermart.llm.storage import broadcast_if_small, store
+from ordermart.llm.union_find import with_components
 from ordermart.operators.frames import join_null_safe
 from ordermart.sources.scratch import release
 
@@ -72,13 +73,11 @@ def near_duplicate_groups(
     screen = partial(_plausible_pairs, signatures=signatures, settings=settings)
     components = linked_components(members, contents, Similarity(settings.threshold, screen=screen))
 
-    labels = copies.join(components, "id", "left").select("doc_id", "id", "component")
+    labels = with_components(copies, components).select("doc_id", "component")
     groups = sketches.select("doc_id", "n_shingles").join(labels, "doc_id", "left")
-    groups = groups.select(
-        "doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id")
-    )
+    groups = groups.selectExpr("doc_id", "n_shingles", "nvl(component, doc_id) AS component_id")
     groups = store(groups.withColumn("kept", F.expr("doc_id <=> component_id")), "groups")
-    release(sketches, copies, signatures, members, contents)
+    release(sketches, copies, signatures, members, contents, components)
     return groups
 
 
