@@ -13,6 +13,7 @@ items that share a bucket end up compared, connected through others, or proved t
    Prefix and position filters (Xiao et al., 2008) lose no link, and what the members share with
    the pivot, be it boilerplate or a common original, pairs nothing up. A family that lies far
    from the pivot crowds such a bucket too, and is first joined up around a member of its own.
+   Crowded buckets whose pivots are linked are handled together, around the busiest of these.
 """
 
 from collections.abc import Callable
@@ -98,14 +99,18 @@ def linked_components(members: DataFrame, contents: DataFrame, similarity: Simil
     # The two members of a bucket have been compared already.
     labelled = with_components(members.where("bucket_size > 2"), components)
     unsettled = store(_mixed_buckets(labelled), "unsettled")
-    if most_outsiders := unsettled.agg(F.max("outsiders")).first()[0]:
-        pairs = _outsider_pairs(unsettled.where(F.col("outsiders") <= _FEW_OUTSIDERS))
-        if most_outsiders > _FEW_OUTSIDERS:
-            crowd = unsettled.where(F.col("outsiders") > _FEW_OUTSIDERS)
-            prefixes = _prefixes(crowd, differences, similarity)
-            components, hopeful = _join_families(components, prefixes, differences, similarity)
-            pairs = stack([pairs, _pairs_that_differ_alike(hopeful)])
+    few = F.col("outsiders") <= _FEW_OUTSIDERS
+    any_few, any_crowd = unsettled.agg(F.bool_or(few), F.bool_or(~few)).first()
+    if any_few:
+        pairs = _outsider_pairs(unsettled.where(few))
         components = _extended(components, pairs, differences, similarity)
+    if any_crowd:
+        crowd = _around_hubs(unsettled.where(~few), differences, similarity)
+        components = unite(crowd.where("linked").select("id", "pivot"), components)
+        prefixes = _prefixes(with_components(crowd, components), similarity)
+        components, hopeful = _join_families(components, prefixes, crowd, similarity)
+        components = _extended(components, _pairs_that_differ_alike(hopeful), crowd, similarity)
+        release(crowd, hopeful)
     release(members, differences, unsettled)
     return components
 
@@ -146,8 +151,39 @@ def _differences(members: DataFrame, contents: DataFrame, similarity: Similarity
         "size - array_size(added) + array_size(dropped) AS pivot_size",
         "concat(added, dropped) AS difference",
     )
-    linked = similarity.excess(F.size("difference"), F.expr("size + pivot_size")) <= 0
-    return store(sets.withColumn("linked", linked), "differences")
+    return store(_with_verdicts(sets, similarity), "differences")
+
+
+def _with_verdicts(differences: DataFrame, similarity: Similarity) -> DataFrame:
+    excess = similarity.excess(F.size("difference"), F.expr("size + pivot_size"))
+    return differences.withColumn("linked", excess <= 0)
+
+
+def _around_hubs(crowd: DataFrame, differences: DataFrame, similarity: Similarity) -> DataFrame:
+    """Store the differences of the crowd's members, taken from fewer pivots.
+
+    A family fills many buckets with nearly the same pivot, and would be ranked anew around each.
+    So a pivot hands its members on to a hub, the linked pivot with most members. A member differs
+    from the hub in the shingles in which either it or the hub, but not both, differs from the pivot.
+    """
+    spokes = store(crowd.select("id", "pivot").distinct(), "spokes")
+    counts = broadcast_if_small(spokes.groupBy("pivot").count(), spokes)
+    steps = differences.where("linked").join(counts.toDF("id", "own_count"), "id")
+    steps = join_null_safe(steps, counts, ["pivot"]).where("count > own_count")
+    hub = F.expr("max_by(struct(pivot, pivot_size, difference), struct(count, pivot)) AS hub")
+    hubs = steps.groupBy("id").agg(hub).toDF("pivot", "hub")
+
+    sets = differences.join(broadcast_if_small(spokes, spokes), ["id", "pivot"])
+    own, hubs_own = F.col("difference"), F.col("hub.difference")
+    either = F.concat(F.array_except(own, hubs_own), F.array_except(hubs_own, own))
+    sets = join_null_safe(sets, hubs, ["pivot"], "left").select(
+        "id",
+        F.coalesce("hub.pivot", "pivot").alias("pivot"),
+        "size",
+        F.coalesce("hub.pivot_size", "pivot_size").alias("pivot_size"),
+        F.coalesce(either, own).alias("difference"),
+    )
+    return store(_with_verdicts(sets.dropDuplicates(["id", "pivot"]), similarity), "crowd")
 
 
 def _extended(
@@ -239,7 +275,7 @@ def _pairs_that_differ_alike(members: DataFrame) -> DataFrame:
     return _across_components(join_in_blocks(members, outsiders, "lane", "other").where(possible))
 
 
-def _prefixes(crowd: DataFrame, differences: DataFrame, similarity: Similarity) -> DataFrame:
+def _prefixes(crowd: DataFrame, similarity: Similarity) -> DataFrame:
     """As ``bucket``s, the differences that can be the first which a member shares with a partner.
 
     The members of one pivot put their differences in one order, the rarest first. Those before the
@@ -250,10 +286,8 @@ def _prefixes(crowd: DataFrame, differences: DataFrame, similarity: Similarity)
 
     One edit changes many shingles, so differences with the same holders form a single bucket.
     """
-    spokes = broadcast_if_small(crowd.select("id", "pivot", "component").distinct(), crowd)
-    sets = differences.join(spokes, ["id", "pivot"])
     member = ["id", "pivot", "component", "size", "pivot_size", "linked", "distance"]
-    held = sets.withColumns({"distance": F.size("difference"), "shingle": F.explode("difference")})
+    held = crowd.withColumns({"distance": F.size("difference"), "shingle": F.explode("difference")})
     held = held.select(*member, F.xxhash64("pivot", "shingle").alias("shingle"))
     totals = {"holders": F.lit(1), "holders_hash": F.hash("id")}
     with stored_steps(crowd.sparkSession):

@@ -102,6 +102,35 @@ def test_a_family_far_from_the_pivot_is_joined_in_linear_work(spark):
     assert comparisons < 2 * len(found)
 
 
+def test_crowds_with_linked_pivots_are_ranked_once_and_lose_no_link(spark):
+    pick = random.Random(8)
+    original = set(range(100))
+
+    def variant() -> set[int]:
+        changed = {5 * run + at for run in pick.sample(range(20), pick.randint(2, 6)) for at in range(5)}
+        return (original - changed) | {-1 - shingle for shingle in changed}
+
+    sets = {0: original, 1: original | set(range(-10, 0))}
+    sets |= {number: variant() for number in range(2, 120)}
+    # The pivots 0 and 1 meet only in the larger bucket, and every other pair in one or both.
+    buckets = [(key, 1000 if key == 0 else 50 if key == 1 else 1, 7, len(sets)) for key in sets]
+    buckets += [(key, 50 if key == 1 else 1, 8, 79) for key in range(1, 80)]
+    members = small_frame(spark, buckets, "id long, copies long, bucket long, bucket_size long")
+    rows = [(key, list(content)) for key, content in sets.items()]
+    contents = small_frame(spark, rows, "id long, content array<long>")
+    ranked, prefixes = [], linking._prefixes
+
+    def recording(crowd, similarity):
+        ranked.extend(rows_of(crowd))
+        return prefixes(crowd, similarity)
+
+    with patch.object(linking, "_prefixes", recording):
+        found = dict(tuples_of(linked_components(members, contents, Similarity(0.8))))
+    assert {key: found.get(key, key) for key in sets} == least_reachable(sets)
+    assert sorted((row["id"], row["pivot"]) for row in ranked) == [(key, 0) for key in range(1, 120)]
+    assert all(set(row["difference"]) == sets[row["id"]] ^ original for row in ranked)
+
+
 def test_packed_bits_estimate_the_similarity(spark):
     settings = MinHashSettings(permutations=1024, bits=2)
     base = prose("base", 400)
