@@ -33,7 +33,8 @@ _PLACE = [*_DOCUMENT, "line_number", "id"]
 class LineSettings:
     """Lines are linked if their sets of ``shingle_chars`` characters have ``threshold`` Jaccard.
 
-    The default bands find 98.5% of the links at a similarity of 0.8 and 99.98% at 0.9.
+    The default bands find 98.5% of the links at a similarity of 0.8 and 99.98% at 0.9, in short
+    lines as in long ones.
     """
 
     threshold: float = 0.8
@@ -155,27 +156,24 @@ def _signatures(lines: DataFrame, settings: LineSettings) -> DataFrame:
     hashes = {f"hash_{place}": f"hash({one})" for place, one in enumerate(shingles["line"])}
     hashed = blocks.selectExpr("id", "start", *(f"{hashes[name]} AS {name}" for name in hashes))
 
-    def minimum(mask: int) -> Column:
-        return F.expr(f"min(least({', '.join(f'{name} ^ {mask}' for name in hashes)}))")
+    def minimum(seed: int) -> Column:
+        return F.expr(f"min(least({', '.join(f'hash({seed}, {name})' for name in hashes)}))")
 
     bands = (
-        F.xxhash64(F.lit(band), *map(minimum, masks)) for band, masks in enumerate(_masks(settings))
+        F.xxhash64(F.lit(band), *map(minimum, seeds)) for band, seeds in enumerate(_seeds(settings))
     )
     copies = F.expr("count_if(start = 1) AS copies")
     return hashed.groupBy("id").agg(F.array(*bands).alias("bands"), copies)
 
 
-def _masks(settings: LineSettings) -> list[list[int]]:
-    """For each band, the XOR masks that permute the 32-bit shingle hashes.
+def _seeds(settings: LineSettings) -> list[list[int]]:
+    """For each band, the seeds under which the 32-bit shingle hashes are hashed again.
 
-    Masks with equal leading bits would pick the same shingle, so they are spread evenly over the
-    range, and those of one band lie as far apart as they can.
+    Every minimum needs an order of the shingles that is independent of the others. With related
+    orders, the bands of a short line pick the same few shingles and miss a link together.
     """
-    count = settings.bands * settings.band_rows
-    spacing = 2**32 // count
-    jitter = random.Random(settings.seed)
-    masks = [place * spacing + jitter.randrange(1, spacing) - 2**31 for place in range(count)]
-    return [masks[band :: settings.bands] for band in range(settings.bands)]
+    seeds = random.Random(settings.seed).sample(range(2**31), settings.bands * settings.band_rows)
+    return [seeds[band :: settings.bands] for band in range(settings.bands)]
 
 
 def _all_but_earliest(places: DataFrame, components: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ordermart.llm import linking, near_duplicates, queries
-from ordermart.llm.line_dedup import deduplicate_lines, redundant_lines
+from ordermart.llm import line_dedup, linking, near_duplicates, queries
+from ordermart.llm.line_dedup import LineSettings, deduplicate_lines, redundant_lines
 from ordermart.llm.linking import Similarity, linked_components
 from ordermart.llm.near_duplicates import (
     MinHashSettings,
@@ -181,6 +181,9 @@ def test_redundant_lines_equal_a_comparison_of_all_pairs(spark, few_outsiders):
     pool = [reworded(pick.choice(bases), seed, pick.randrange(5)) for seed in range(200)]
     pool += [prose(seed, 1 + seed % 9) for seed in range(100)]
     texts = [pick.choices(pool, k=4) for _ in range(120)]
+    # Made-up headings of 10 shingles, each with a near copy that lacks the last one.
+    headings = [prose(("heading", seed), 9).replace(" ", "-")[:17] for seed in range(80)]
+    texts += [[heading, heading[:-1]] for heading in headings]
     sets = {
         (doc_id, number): character_shingles(line)
         for doc_id, lines in enumerate(texts)
@@ -193,6 +196,18 @@ def test_redundant_lines_equal_a_comparison_of_all_pairs(spark, few_outsiders):
     assert {exact for (exact,) in tuples_of(found, "exact")} == {True, False}
 
 
+@pytest.mark.parametrize("shingles", [5, 10, 20, 100])
+def test_bands_find_links_at_the_threshold_in_lines_of_any_length(spark, shingles):
+    pairs = 2000
+    originals = [prose(seed, 40) for seed in range(pairs)]
+    lines = [line[: size + 7] for line in originals for size in (shingles, shingles * 4 // 5)]
+    frame = small_frame(spark, list(enumerate(lines)), "id long, line string")
+    signatures = by_id(line_dedup._signatures(frame, LineSettings()), "id")
+    bands = [set(signatures[number]["bands"]) for number in range(len(lines))]
+    found = sum(bool(whole & part) for whole, part in zip(bands[::2], bands[1::2]))
+    assert found / pairs >= 0.975
+
+
 def test_odd_documents_lose_only_their_repeated_lines(spark):
     line, long, many = prose("line", 40), prose("long", 100_000), sentences("many", 5_000)
     texts_before_and_after = [
