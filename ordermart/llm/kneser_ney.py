@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.llm.kernels import chunks, kernel_text
@@ -112,9 +112,9 @@ def count_ngrams(texts: DataFrame, order: int) -> DataFrame:
 def estimate_models(counts: DataFrame, order: int, max_ngrams: int) -> CharacterModels:
     """The models for the counts of :func:`count_ngrams`.
 
-    An n-gram is kept if it has at least one ``max_ngrams``-th of the counts of its language and
-    order, as at most ``max_ngrams`` can. The others' mass moves to the back-off weight, so every
-    distribution still sums to 1.
+    A language and order with up to ``max_ngrams`` distinct n-grams keeps them all. One with more
+    loses the rarest until the rest fit, those of equal count together. Their mass moves to the
+    back-off weight, so every distribution still sums to 1.
     """
     levels = [counts.groupBy("language", "ngram").agg(F.sum("count").alias("count"))]
     for _ in range(order - 1):
@@ -125,10 +125,13 @@ def estimate_models(counts: DataFrame, order: int, max_ngrams: int) -> Character
     )
     ngrams = store(ngrams, "ngram-levels")
 
+    by_count = ngrams.groupBy("language", "length", "count").agg(F.count("*").alias("n"))
+    commonest_first = Window.partitionBy("language", "length").orderBy(F.desc("count"))
+    by_count = by_count.withColumn("fits", F.sum("n").over(commonest_first) <= max_ngrams)
     # Ney's estimate from the n-grams seen once and twice, kept away from 0 and 1 in small data.
-    orders = ngrams.groupBy("language", "length").agg(
-        F.expr("(count_if(count = 1) + 1) / (sum(if(count <= 2, count, 0)) + 2) AS discount"),
-        (F.sum("count") / max_ngrams).alias("least_count"),
+    discount = "(sum(if(count = 1, n, 0)) + 1) / (sum(if(count <= 2, count * n, 0)) + 2)"
+    orders = by_count.groupBy("language", "length").agg(
+        F.expr(discount).alias("discount"), F.expr("min(if(fits, count, NULL)) AS least_count")
     )
     is_kept = F.col("count") >= F.col("least_count")
     ngrams_left = join_null_safe(ngrams, orders, ["language", "length"]).withColumn(

@@ -64,6 +64,19 @@ def test_a_pruned_model_is_bounded_and_still_sums_to_one(counts):
         assert models.probabilities(ngrams).sum() == pytest.approx(1)
 
 
+def test_only_a_table_that_overflows_loses_its_rarest_ngrams(spark):
+    fitting = {"aaa": 10**7, "baa": 3, "caa": 2, "daa": 1}
+    tables = {"fits": fitting, "overflows": fitting | {"eaa": 4}}
+    rows = [(language, *entry) for language in tables for entry in tables[language].items()]
+    counts = small_frame(spark, rows, "language string, ngram string, count long")
+    whole, bounded = (estimate_models(counts, ORDER, limit) for limit in (10**9, 4))
+    # Each language also has the endings "aa" and "a".
+    assert [len(table.hashes) for table in bounded.shares] == [4 + 2, 4 + 2]
+    ngrams = np.array([list(map(ord, ngram)) for ngram in fitting], np.uint32)
+    unchanged = bounded.probabilities(ngrams) == whole.probabilities(ngrams)
+    assert unchanged.tolist() == [[True] * 4, [True, True, True, False]]
+
+
 def test_odd_texts_are_identified_or_rejected(spark):
     training = [
         (number, prose(number, 20 + number % 90, letters), language)
