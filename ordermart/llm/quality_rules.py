@@ -18,6 +18,7 @@ from ordermart.llm.storage import store
 from ordermart.operators.frames import join_null_safe
 
 _GROUP = ["lang", "source"]
+_QUANTILES = {"q1": 0.25, "q3": 0.75, "tail": 0.95}
 
 
 class Signal(NamedTuple):
@@ -25,20 +26,25 @@ class Signal(NamedTuple):
 
     Many signals are 0 in most documents. ``least_spread`` stands in for a narrower distance between
     the quartiles, so that a single symbol makes no outlier.
+
+    Where both quartiles of a count ``per_word`` are 0, the group's 95th percentile gives the spread.
+    It may itself be junk, so it can only narrow the fence, and one occurrence in a text of the least
+    length always passes.
     """
 
     ratio: str
     least_spread: float
     low: bool = False
     high: bool = False
+    per_word: bool = False
 
 
 SIGNALS = {
     "word_length": Signal("try_divide(word_chars, n_words)", 0.6, low=True, high=True),
     "letters": Signal("try_divide(n_letters, word_chars)", 0.06, low=True),
-    "symbols": Signal("try_divide(n_symbols, n_words)", 0.025, high=True),
+    "symbols": Signal("try_divide(n_symbols, n_words)", 0.025, high=True, per_word=True),
     "capitals": Signal("try_divide(n_capitals, word_chars)", 0.05, high=True),
-    "exclamations": Signal("try_divide(n_exclamations, n_words)", 0.05, high=True),
+    "exclamations": Signal("try_divide(n_exclamations, n_words)", 0.05, high=True, per_word=True),
     "duplicate_lines": Signal("try_divide(dup_line_chars, word_chars + n_words)", 0.1, high=True),
     "repeated_words": Signal("try_divide(n_repeat_words, n_words)", 0.1, high=True),
 }
@@ -100,8 +106,8 @@ def thresholds(sketched: DataFrame, settings: RuleSettings = RuleSettings()) ->
     """
 
     def quartiles(keys: list[str], name: str, least: int) -> DataFrame:
-        found = sketches.quantiles(sketches.merge(sketched, keys), keys, {"q1": 0.25, "q3": 0.75})
-        return found.select(*keys, F.when(F.col("count") >= least, F.struct("q1", "q3")).alias(name))
+        found = sketches.quantiles(sketches.merge(sketched, keys), keys, _QUANTILES)
+        return found.select(*keys, F.when(F.col("count") >= least, F.struct(*_QUANTILES)).alias(name))
 
     least = settings.min_group_documents
     levels = quartiles([*_GROUP, "signal"], "own", least)
@@ -114,6 +120,9 @@ def thresholds(sketched: DataFrame, settings: RuleSettings = RuleSettings()) ->
 
     usual = F.coalesce("own", "language", "corpus")
     reach = settings.fence * F.greatest(usual.q3 - usual.q1, of_signal("least_spread"))
+    tail_reach = F.greatest(settings.fence * usual.tail, F.lit(1 / max(settings.min_words, 1)))
+    usually_absent = of_signal("per_word") & (usual.q3 == 0)
+    reach = F.when(usually_absent, F.least(tail_reach, reach)).otherwise(reach)
     return levels.select(
         *_GROUP,
         "signal",

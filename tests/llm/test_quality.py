@@ -101,6 +101,28 @@ def test_fences_follow_each_source_and_small_ones_borrow_them(spark):
     assert by_id(judged)[1004]["failed_signals"] == ["capitals"]
 
 
+def test_a_source_that_usually_has_no_symbols_is_fenced_by_its_own_tail(spark):
+    def text(seed: int, symbols: int, words: int = 100) -> str:
+        # Made up for the test, with stray symbols added on purpose.
+        return prose(seed, words).replace(" ", "# ", symbols)
+
+    every_tenth = {"plain": 0, "technical": 4, "spammed": 90}
+    rows = [
+        (None, text(number, 0 if number % 10 else symbols), "en", source)
+        for source, symbols in every_tenth.items()
+        for number in range(120)
+    ]
+    cases = [
+        (1, text(1, 9), "en", "plain", True),
+        (2, text(2, 1, words=50), "en", "plain", False),
+        (3, text(3, 9), "en", "technical", False),
+        (4, text(4, 90), "en", "spammed", True),
+    ]
+    judged = by_id(judge_quality(documents(spark, rows + [case[:4] for case in cases])))
+    failed = ["symbols" in judged[case[0]]["failed_signals"] for case in cases]
+    assert failed == [case[4] for case in cases]
+
+
 def test_the_rules_equal_their_definition_and_tell_junk_from_prose(spark, data_dirs):
     folder = data_dirs["sf0.01"]
     verdicts = queries.quality_verdicts(spark, folder)
