@@ -25,6 +25,8 @@ _MODEL = "feature string, mean double, deviation double, centres array<double>,
 # Sums differ in their last bits from run to run; the stored model must not.
 _DECIMALS = 10
 _CUSTOMERS_PER_TASK = 500_000
+# Fixed rather than taken from the session, so that a seed draws the same start on any cluster.
+_MIN_TASKS = 8
 _MAX_ITERATIONS = 300
 
 Scales = dict[str, tuple[float, float]]
@@ -54,7 +56,7 @@ def fit_clusters(customers: DataFrame, k: int, starts: int = 3) -> DataFrame:
         return small_frame(spark, [], _MODEL)
 
     # The seeded start draws by position, so the points are put in an order of their own.
-    tasks = math.ceil(customers.count() / _CUSTOMERS_PER_TASK)
+    tasks = max(_MIN_TASKS, math.ceil(customers.count() / _CUSTOMERS_PER_TASK))
     distinct = customers.groupBy(*_FEATURES).agg(F.count("*").alias("weight"))
     distinct = distinct.repartition(tasks, F.xxhash64(*_FEATURES)).sortWithinPartitions(*_FEATURES)
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")

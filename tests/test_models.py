@@ -342,6 +342,21 @@ def test_clusters_repeat_and_can_be_assigned_from_the_stored_centres(spark, tmp_
     assert tuples_of(clusters.assign_clusters(features, read_table(spark, tmp_path))) == first
 
 
+def test_a_small_mart_is_clustered_whole_in_several_tasks(spark, monkeypatch):
+    fit, weights = clusters.KMeans.fit, []
+
+    def recording(learner, points):
+        by_task = points.groupBy(F.spark_partition_id()).sum("weight")
+        weights.extend(weight for _, weight in by_task.collect())
+        return fit(learner, points)
+
+    monkeypatch.setattr(clusters.KMeans, "fit", recording)
+    customers = clusters.behaviour_features(made_up_mart(spark, 600))
+    clusters.fit_clusters(customers, k=5, starts=1)
+    assert sum(weights) == customers.count()
+    assert max(weights) < sum(weights) / 4
+
+
 def test_suggestions_run_out_when_a_person_owns_almost_everything(spark):
     owned = {"ann": "abcd", "bob": "ab", "cyd": "a", "dee": "abcde"}
     rows = [(f"order-{user}", product, user) for user in owned for product in owned[user]]
