@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermart.operators.frames import join_null_safe
-from ordermart.sources.files import Folder
+from ordermart.operators.frames import join_null_safe, stack
 from ordermart.sources.versions import Version, VersionedOutput
 
 Batch = int
@@ -142,17 +141,17 @@ class KeyedTable:
         self, layers: list[str], schema: StructType, needed: list[int] | None = None
     ) -> DataFrame:
         counts = dict(zip(self._layers, self._bucket_counts))
-        paths = []
-        for layer in layers:
-            path = self._output.folder.child(layer)
-            if counts[layer] == 1:
-                paths.append(path)
-                continue
-            names = set(Folder(self._spark, path).names("_bucket=*"))
-            if needed is not None:
-                names &= {f"_bucket={bucket % counts[layer]}" for bucket in needed}
-            paths += (f"{path}/{name}" for name in sorted(names))
-        return self._spark.read.schema(schema).parquet(*paths)
+        paths = {self._output.folder.child(layer): counts[layer] for layer in layers}
+        plain = [path for path, count in paths.items() if count == 1]
+        scans = [self._spark.read.schema(schema).parquet(*plain)] if plain else []
+        partitioned = StructType(list(schema)).add("_bucket", "integer")
+        for path, count in paths.items():
+            if count > 1:
+                rows = self._spark.read.schema(partitioned).parquet(path)
+                if needed is not None:
+                    rows = rows.where(F.col("_bucket").isin({bucket % count for bucket in needed}))
+                scans.append(rows.drop("_bucket"))
+        return stack(scans)
 
     def _read_changes(self, layers: list[str], needed: list[int] | None = None) -> DataFrame:
         schema = self._schema.add("_step", "integer").add("_present", "boolean")

@@ -233,6 +233,21 @@ def watching_writes(watch: Callable[[DataFrame], None]):
         yield
 
 
+def scanned_files(frame: DataFrame) -> set[str]:
+    """The files that the frame's scans open; ``inputFiles`` also lists pruned partitions."""
+
+    def items(sequence) -> list:
+        return [sequence.apply(at) for at in range(sequence.size())]
+
+    return {
+        file.urlEncodedPath()
+        for leaf in items(frame._jdf.queryExecution().sparkPlan().collectLeaves())
+        if leaf.getClass().getSimpleName() == "FileSourceScanExec"
+        for partition in items(leaf.inputRDD().filePartitions())
+        for file in partition.files()
+    }
+
+
 def runs(names: str | Iterable[str], *data_sets: str):
     """Give a test the ``result`` of each named query on each of the data sets."""
     cases = product([names] if isinstance(names, str) else names, data_sets)

@@ -30,6 +30,7 @@ from tests.support import (
     committed_versions,
     mart_before,
     runs,
+    scanned_files,
     stopped_before_commit,
     tuples_of,
     watching_writes,
@@ -200,7 +201,7 @@ def test_a_small_refresh_opens_a_small_part_of_the_stored_orders(spark, data_dir
     known = tables.changes.join(tables.orders, "order_id", "left_semi")
     few = known.orderBy("change_id").limit(2)
     opened = set()
-    with watching_writes(lambda frame: opened.update(frame.inputFiles())):
+    with watching_writes(lambda frame: opened.update(scanned_files(frame))):
         mart.refresh(tables.replacing(order_changes=few))
     assert 0 < len(stored & {tuple(file.split("/")[-2:]) for file in opened}) <= len(stored) / 8
     changed = tables.replacing(market_orders=apply_changes(tables.orders, few))

@@ -20,7 +20,7 @@ from ordermart.sources.scratch import materialize, release, shared_folder
 from ordermart.sources.tables import SourceSchemaError, store_bucketed_tables, table_path
 from ordermart.sources.versions import VersionedOutput, read_table, store_table
 from tests.marketplaces import worked_example
-from tests.support import assert_same_rows, plan_of, stopped_before_commit, tuples_of
+from tests.support import assert_same_rows, plan_of, scanned_files, stopped_before_commit, tuples_of
 
 
 def example_with(folder: Path, table: str, column: str, stored_as: pa.DataType | None) -> str:
@@ -179,8 +179,21 @@ def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path):
     found = table.read(matching=rows(session.range(5), 1).select("key"))
     assert dict(tuples_of(found)) == {None: 0, 1: 1, 2: -2, 4: 40}
     one = table.read(matching=rows(session.range(1), 1).select("key"))
-    assert len(one.inputFiles()) <= len(table.read().inputFiles()) / 4
+    assert 0 < len(scanned_files(one)) <= len(scanned_files(table.read())) / 4
     assert table.read(matching=rows(session.range(0), 1).select("key")).count() == 0
     assert table.read().count() == 59_999
     with pytest.raises(ValueError, match="upserts"):
         read_table(session, tmp_path)
+
+
+def test_spark_prunes_the_buckets_of_a_lookup_even_under_an_empty_layer(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BUCKET_BYTES_SETTING, "300")
+    rows = session.range(0, 100, 1, 1).selectExpr("id AS key", "-id AS value")
+    table = KeyedTable(session, tmp_path, ["key"])
+    table.create(rows)
+    table.upsert(rows.limit(0), 1)
+
+    found = table.read(matching=rows.where("key = 7").select("key"))
+    assert (found.columns, tuples_of(found)) == (["key", "value"], [(7, -7)])
+    assert len(scanned_files(found)) == 1 < len(found.inputFiles())
