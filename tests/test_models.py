@@ -378,6 +378,21 @@ def test_a_distant_neighbour_is_suggested_before_any_best_seller(spark):
     assert tuples_of(suggestions.where("user_id = 'ann'"), "product_id") == [("far",)]
 
 
+def test_more_candidates_are_ranked_by_more_tasks_with_the_same_result(spark, monkeypatch):
+    history = spark.range(3000).selectExpr(
+        "id div 3 AS order_id",
+        "pmod(hash(id), 120) AS product_id",
+        "if(id < 150, -1, id div 6) AS user_id",
+    )
+    expected = tuples_of(recommendations.product_recommendations(history))
+    monkeypatch.setattr(recommendations, "_CANDIDATES_PER_TASK", 1000)
+    monkeypatch.setattr(recommendations, "_RANKS_PER_SHARE", 7)
+    suggestions = recommendations.product_recommendations(history)
+    rows = tuples_of(suggestions.withColumn("task", F.spark_partition_id()))
+    assert_same_rows([row[:-1] for row in rows], expected)
+    assert max(Counter(row[-1] for row in rows).values()) <= 500
+
+
 def test_bulk_baskets_make_links_in_proportion_to_their_size(spark):
     baskets = Baskets(spark.range(4000).selectExpr("id % 2 AS basket", "id div 2 AS item"))
     assert recommendations.anchor_links(baskets, anchors=4).count() == 2 * (4 * 1996 + 6)
