@@ -13,7 +13,8 @@ from ordermart.concurrency import for_each_concurrently
 from ordermart.functions.orders import is_closed
 from ordermart.functions.times import date_of
 from ordermart.mart.orders import with_buyer
-from ordermart.operators.frames import join_null_safe, small_frame
+from ordermart.operators.frames import small_frame
+from ordermart.operators.screening import left_join_sparse, possible_matches
 from ordermart.sources.schemas import ORDERS, SOURCE_TABLES, USERS
 from ordermart.sources.scratch import cached
 from ordermart.sources.tables import Marketplace
@@ -28,9 +29,10 @@ _ACCOUNT = (
 
 def inactive_people(tables: Marketplace, cutoff: date) -> DataFrame:
     """Everyone who has orders, all of them closed and known to be purchased before ``cutoff``."""
-    orders = with_buyer(tables.orders, tables.users).where("user_id IS NOT NULL")
     is_past = F.coalesce(is_closed() & (date_of("order_purchase_ts") < cutoff), F.lit(False))
-    people = orders.groupBy("user_id").agg(F.bool_and(is_past).alias("inactive"))
+    orders = tables.orders.select("buyer_id", is_past.alias("is_past"))
+    orders = with_buyer(orders, tables.users).where("user_id IS NOT NULL")
+    people = orders.groupBy("user_id").agg(F.bool_and("is_past").alias("inactive"))
     return people.where("inactive").select("user_id")
 
 
@@ -53,8 +55,8 @@ def erase_inactive_customers(
 
     with (
         cached(inactive_people(tables, cutoff)) as people,
-        cached(tables.users.join(people, "user_id").select("buyer_id", "user_id")) as buyers,
-        cached(tables.orders.join(buyers, "buyer_id").select("order_id", "user_id")) as orders,
+        cached(_keys_linked_to(people, tables.users, "buyer_id")) as buyers,
+        cached(_keys_linked_to(buyers, tables.orders, "order_id")) as orders,
     ):
         linked = {USERS: people, MART: people, ORDERS: buyers}
 
@@ -68,9 +70,15 @@ def erase_inactive_customers(
         return small_frame(spark, for_each_concurrently(erase, sources), _ACCOUNT)
 
 
+def _keys_linked_to(doomed: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The ``key`` and the person of each row that matches ``doomed`` in that frame's first column."""
+    link = doomed.columns[0]
+    return possible_matches(rows, doomed.select(link)).join(doomed, link).select(key, "user_id")
+
+
 def _store_without(rows: DataFrame, doomed: DataFrame, location: str) -> None:
     """Store the rows whose key, the first column of ``doomed``, is not in it, with the counts."""
     key = doomed.columns[0]
-    marked = join_null_safe(rows, doomed.selectExpr(key, "user_id AS erased"), [key], "left")
+    marked = left_join_sparse(rows, doomed.selectExpr(key, "user_id AS erased"), key)
     counts = marked.agg(F.count("*"), F.count("erased"), F.count_distinct("erased")).first()
     store_table(marked.where("erased IS NULL").drop("erased"), location, counts=list(counts))

@@ -220,6 +220,32 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(frame: DataFrame, column: str) -> int:
+    """Run the frame and give the most rows that one of its shuffles with this column has moved."""
+    execution = frame._jdf.queryExecution()
+    execution.toRdd().count()
+    most, steps = 0, [execution.executedPlan()]
+    while steps:
+        step = steps.pop()
+        kind = step.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec" and column in step.schema().fieldNames():
+            most = max(most, step.metrics().apply("shuffleRecordsWritten").value())
+        if kind == "AdaptiveSparkPlanExec":
+            steps.append(step.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            steps.append(step.plan())
+        else:
+            steps.extend(step.children().apply(at) for at in range(step.children().size()))
+    return most
+
+
+def without_broadcasts(spark: SparkSession) -> SparkSession:
+    """A session that joins small tables as it would join large ones."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @contextmanager
 def watching_writes(watch: Callable[[DataFrame], None]):
     """Show ``watch`` every frame before it is written, be it to scratch space or to an output."""

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ordermart.operators import blocks
+from ordermart.operators import blocks, screening
 from ordermart.operators.frames import join_null_safe, small_frame
 from ordermart.operators.graph import connected_components, pagerank
 from ordermart.operators.ordered import MIN_SLICE_ROWS_SETTING, scan_groups
@@ -187,3 +187,14 @@ def test_pagerank_of_a_hub_a_chain_and_a_lone_pair(spark):
     assert {node: count for node, count, _ in found} == Counter(n for e in edges for n in e[:2])
     assert {node: score for node, _, score in found} == pytest.approx(expected, rel=5e-4)
     assert sum(score for *_, score in found) == pytest.approx(1, abs=1e-9)
+
+
+@pytest.mark.parametrize("words", [1, 1 << 20])
+def test_a_screened_join_is_exact_however_full_its_filter(spark, monkeypatch, words):
+    monkeypatch.setattr(screening, "_WORDS", words)
+    left = spark.range(600).selectExpr("nullif(id % 300, 0) AS key", "id")
+    right = spark.range(40).selectExpr("int(nullif(id % 30 * 11, 0)) AS key", "id AS partner")
+    assert_same_rows(
+        tuples_of(screening.left_join_sparse(left, right, "key")),
+        tuples_of(join_null_safe(left, right, ["key"], "left")),
+    )

@@ -31,9 +31,11 @@ from tests.support import (
     mart_before,
     runs,
     scanned_files,
+    shuffled_rows,
     stopped_before_commit,
     tuples_of,
     watching_writes,
+    without_broadcasts,
     write_rows,
 )
 
@@ -251,3 +253,19 @@ def test_a_backfill_keeps_finished_snapshots_and_each_can_be_rebuilt(spark, data
     everywhere.backfill(tables, dates[-1:])
     assert version_counts() == [1, 1, 1, 1, 3]
     assert everywhere.read(dates[-1]).where("avg_order_rating IS NULL").count() == 2
+
+
+def test_an_erasure_does_not_shuffle_the_rows_that_stay(spark, tmp_path):
+    shop = Shop()
+    for number in range(50):
+        shop.order(f"o{number}", f"u{number}", purchased="2022-01-01" if number < 5 else "2023-06-01")
+    tables, moved = shop.load(without_broadcasts(spark), tmp_path), []
+
+    def watch(frame):
+        if "price" in frame.columns:
+            moved.append(shuffled_rows(frame, "price"))
+
+    with watching_writes(watch):
+        erase_inactive_customers(tables, user_feature_mart(tables), tmp_path / "out", date(2023, 1, 1))
+    assert moved == [5]
+    assert read_table(spark, tmp_path / "out" / ITEMS).count() == 45
