@@ -17,6 +17,7 @@ from ordermart.mart.customers import (
 )
 from ordermart.mart.orders import dated_orders_of_people, with_buyer
 from ordermart.operators.frames import stack
+from ordermart.operators.screening import possible_matches
 from ordermart.sources.scratch import cached, materialize
 from ordermart.sources.tables import Marketplace
 from ordermart.streaming.jobs import MergingJob, StreamJob
@@ -51,8 +52,8 @@ class CustomerMartJob(MergingJob):
         return materialize(paid_order_measures(self._tables, self._config), "measures")
 
     def totals_of(self, batch: DataFrame) -> DataFrame:
-        measures = self._measures.join(batch.select("order_id"), "order_id", "left_semi")
-        orders = with_buyer(batch, self._tables.users)
+        measures = possible_matches(self._measures, batch.select("order_id"))
+        orders = with_buyer(batch, possible_matches(self._tables.users, batch.select("buyer_id")))
         return merge_totals(order_totals(orders, measures, self._config))
 
     def merge(self, totals: DataFrame) -> DataFrame:
@@ -108,8 +109,9 @@ class PurchaseSessionsJob(StreamJob):
         return touched.join(slots, ["user_id", "slot"], "left_semi").drop("slot").distinct()
 
     def _slots(self, batch: DataFrame) -> DataFrame:
+        buyers = possible_matches(self._tables.users, batch.select("buyer_id"))
         return (
-            dated_orders_of_people(self._tables.replacing(market_orders=batch))
+            dated_orders_of_people(self._tables.replacing(market_orders=batch, market_users=buyers))
             .groupBy("user_id", self._slot("order_purchase_ts").alias("slot"))
             .agg(
                 F.min("order_purchase_ts").alias("session_start"),
