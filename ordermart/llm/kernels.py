@@ -26,11 +26,18 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
+def return_freed_memory() -> None:
+    """Hand back what Arrow has freed, which a worker would otherwise keep while it is idle."""
+    pa.default_memory_pool().release_unused()
+
+
 def map_texts(kernel: Callable[[pa.Array], pa.Array], text: Column | str, returns: str) -> Column:
     """The column that ``kernel`` computes from chunks of whole texts, one value per text."""
     supply_workers(SparkSession.active())
 
     def by_chunk(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[rows]) for rows in chunks(texts)])
+        values = pa.concat_arrays([kernel(texts[rows]) for rows in chunks(texts)])
+        return_freed_memory()
+        return values
 
     return F.arrow_udf(by_chunk, returns)(kernel_text(text))

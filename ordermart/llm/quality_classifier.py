@@ -200,12 +200,14 @@ def _normal_equations(examples: DataFrame, fourier: FourierMap, folds: int) -> n
             for fold in range(folds):
                 own = rows[batch["fold"].to_numpy() == fold]
                 equations[fold] += own[:, :-1].T @ own
-        yield pa.record_batch({"equations": [equations.tobytes()]})
+        yield pa.record_batch({"cell": np.arange(equations.size), "amount": equations.ravel()})
 
     # Fewer, longer tasks send fewer matrices: their number follows the cluster, not the data.
     tasks = examples.sparkSession.sparkContext.defaultParallelism
-    sums = examples.coalesce(tasks).mapInArrow(partition_sum, "equations binary")
-    return sums.rdd.map(lambda row: np.frombuffer(row.equations)).treeReduce(np.add).reshape(shape)
+    parts = examples.coalesce(tasks).mapInArrow(partition_sum, "cell long, amount double")
+    # Adding them up as an RDD would leave a second set of Python workers on every executor.
+    sums = parts.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()
+    return sums.sort_by("cell")["amount"].to_numpy().reshape(shape)
 
 
 def _pooled_scores(examples: DataFrame, fourier: FourierMap, fold_weights: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from ordermart.llm.kernels import chunks, kernel_text
+from ordermart.llm.kernels import chunks, kernel_text, return_freed_memory
 from ordermart.llm.ragged import Ragged, ranges
 from ordermart.workers import supply_workers
 
@@ -54,6 +54,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
                 part = batch[rows]
                 for own, ids in _encoder(definition.value).encode(part["text"]):
                     yield _pieces(part["doc_id"][own], ids, capacity, end_id)
+                return_freed_memory()
 
     texts = docs.select(docs["doc_id"].cast("long"), kernel_text("text").alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
