@@ -246,3 +246,11 @@ def test_the_line_query_leaves_no_line_twice_and_invents_none(spark, data_dirs):
 def test_empty_tables_give_no_rows(spark):
     assert rows_of(near_duplicate_groups(documents(spark, []))) == []
     assert rows_of(deduplicate_lines(documents(spark, []))) == []
+
+
+def test_a_signature_hashes_each_shingle_only_once(spark):
+    lines = spark.range(1).selectExpr("id", "string(id) AS line")
+    settings = LineSettings()
+    plan = line_dedup._signatures(lines, settings)._jdf.queryExecution().optimizedPlan().toJSON()
+    hashes = re.findall(r"expressions\.(?:Murmur3Hash|XxHash64)", plan)
+    assert len(hashes) == line_dedup._SHINGLES_PER_ROW + settings.bands

@@ -153,5 +153,9 @@ def test_the_three_effects_add_up_to_the_change_in_revenue(run):
     effects = ("customer_effect", "frequency_effect", "order_cost_effect")
     assert_same_rows(
         run("region_revenue_bridge", shop, "revenue", *effects),
-        [(money(100), None, None, None), (money(270), 100.0, 100.0, -30.0)],
+        [
+            (money(100), None, None, None),
+            *[(money(0), None, None, None)] * 3,
+            (money(270), 100.0, 100.0, -30.0),
+        ],
     )
