@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from ordermart.workers import supply_workers
 
 CHUNK_BYTES = 1 << 21
+# A kernel needs dozens of times its chunk, and its worker keeps part of that for later steps.
+SMALL_CHUNK_BYTES = 1 << 18
 
 
 def kernel_text(text: Column | str) -> Column:
@@ -31,12 +33,17 @@ def return_freed_memory() -> None:
     pa.default_memory_pool().release_unused()
 
 
-def map_texts(kernel: Callable[[pa.Array], pa.Array], text: Column | str, returns: str) -> Column:
+def map_texts(
+    kernel: Callable[[pa.Array], pa.Array],
+    text: Column | str,
+    returns: str,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> Column:
     """The column that ``kernel`` computes from chunks of whole texts, one value per text."""
     supply_workers(SparkSession.active())
 
     def by_chunk(texts: pa.Array) -> pa.Array:
-        values = pa.concat_arrays([kernel(texts[rows]) for rows in chunks(texts)])
+        values = pa.concat_arrays([kernel(texts[rows]) for rows in chunks(texts, chunk_bytes)])
         return_freed_memory()
         return values
 

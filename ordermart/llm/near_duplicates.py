@@ -17,10 +17,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.kernels import map_texts
+from ordermart.llm.kernels import SMALL_CHUNK_BYTES, map_texts
 from ordermart.llm.linking import Similarity, linked_components, shared_buckets, with_both_sides
 from ordermart.llm.ragged import Ragged, matrix_rows, ranges, words
-from ordermart.llm.storage import broadcast_if_small, store
+from ordermart.llm.storage import broadcast_if_small, store, store_in_small_batches
 from ordermart.llm.union_find import with_components
 from ordermart.operators.frames import join_null_safe
 from ordermart.sources.scratch import release
@@ -61,8 +61,9 @@ def near_duplicate_groups(
     is its own. Rows with the same id share one verdict, reached on one of their texts. A row
     without an id is linked with nothing and kept.
     """
-    sketch = map_texts(partial(_sketches, settings=settings), "text", _SKETCH)
-    sketches = store(docs.select("doc_id", sketch.alias("s")).select("doc_id", "s.*"), "sketches")
+    sketch = map_texts(partial(_sketches, settings=settings), "text", _SKETCH, SMALL_CHUNK_BYTES)
+    sketches = docs.select("doc_id", sketch.alias("s")).select("doc_id", "s.*")
+    sketches = store_in_small_batches(sketches, "sketches")
     copies = _representatives(sketches)
     originals = copies.where("doc_id = id").select("id", "fingerprint", "copies")
     signatures = sketches.withColumnRenamed("doc_id", "id").join(originals, ["id", "fingerprint"])
@@ -122,9 +123,12 @@ def _candidate_sets(docs: DataFrame, members: DataFrame, settings: MinHashSettin
     texts = docs.selectExpr("doc_id AS id", "text")
     texts = texts.join(broadcast_if_small(candidates, candidates), "id")
     content = map_texts(
-        lambda chunk: _shingle_sets(chunk, settings.shingle_words).to_arrow(), "text", "array<long>"
+        lambda chunk: _shingle_sets(chunk, settings.shingle_words).to_arrow(),
+        "text",
+        "array<long>",
+        SMALL_CHUNK_BYTES,
     )
-    sets = store(texts.select("id", content.alias("content")), "shingle-sets")
+    sets = store_in_small_batches(texts.select("id", content.alias("content")), "shingle-sets")
     release(candidates)
     return sets
 

@@ -8,9 +8,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from ordermart.llm.kernels import map_texts
+from ordermart.llm.kernels import SMALL_CHUNK_BYTES, map_texts
 from ordermart.llm.ragged import Ragged, characters, numbered_parts, ranges, words
-from ordermart.llm.storage import store
+from ordermart.llm.storage import store_in_small_batches
 
 _CHARACTER_CLASSES = {
     "n_symbols": lambda character: character in "#*$%&|<>",
@@ -42,8 +42,10 @@ def text_statistics(docs: DataFrame, *carried: str) -> DataFrame:
     ``n_repeat_words`` lie in a window of three words that the text has twice or more. A null text
     counts as empty, and all its statistics are 0.
     """
-    counts = map_texts(_statistics, "text", ", ".join(f"{name} long" for name in STATISTICS))
-    return store(docs.select(*carried, counts.alias("s")).select(*carried, "s.*"), "statistics")
+    fields = ", ".join(f"{name} long" for name in STATISTICS)
+    counts = map_texts(_statistics, "text", fields, SMALL_CHUNK_BYTES)
+    rows = docs.select(*carried, counts.alias("s")).select(*carried, "s.*")
+    return store_in_small_batches(rows, "statistics")
 
 
 def _statistics(texts: pa.Array) -> pa.StructArray:

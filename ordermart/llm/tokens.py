@@ -14,14 +14,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from ordermart.llm.kernels import chunks, kernel_text, return_freed_memory
+from ordermart.llm.kernels import SMALL_CHUNK_BYTES, chunks, kernel_text, return_freed_memory
 from ordermart.llm.ragged import Ragged, ranges
 from ordermart.workers import supply_workers
 
 TOKEN_TYPE = np.dtype("<u4")
 
-_VOCABULARY_CHUNK_BYTES = 1 << 25
-_ENCODER_CHUNK_BYTES = 1 << 18
+# A worker lives outside the executor's heap, and needs many times these sizes while it encodes.
+_VOCABULARY_CHUNK_BYTES = 1 << 22
+_KNOWN_WORDS_BYTES = 1 << 22
+_ENCODER_CHUNK_BYTES = 1 << 15
 _WORDS_PER_ENCODER_INPUT = 256
 # First bytes of the UTF-8 sequences that may be white space.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -61,11 +63,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 
 
 class _Encoder:
-    """A tokenizer that encodes each distinct word of a batch once, where that changes no id.
+    """A tokenizer that remembers the ids of the words that it has met, where that changes no id.
 
     Byte-level BPE merges neither across the space that starts a word nor from a letter into
     punctuation, and the bytes of its tokens add up to the text. Any other kind of tokenizer is
-    given whole texts.
+    given whole texts. Once the known words outgrow a fixed size, they are forgotten.
     """
 
     def __init__(self, definition: str):
@@ -78,6 +80,7 @@ class _Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._forget_words()
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, Ragged]]:
         """The ids of the texts, a few rows at a time."""
@@ -85,13 +88,8 @@ class _Encoder:
             for rows in chunks(texts, _ENCODER_CHUNK_BYTES):
                 yield rows, self._encode_whole(texts[rows])
             return
-        words = [(rows, _cut_into_words(texts[rows])) for rows in chunks(texts)]
-        # One more word leaves a vocabulary even where all texts are empty.
-        parts = [*(own.values for _, own in words), pa.array([" "], pa.large_string())]
-        coded = pa.chunked_array(parts).dictionary_encode().combine_chunks()
-        distinct, numbers = coded.dictionary, coded.indices.to_numpy()
-        batches = chunks(distinct, _ENCODER_CHUNK_BYTES)
-        word_ids = Ragged.stacked([self._encode_words(distinct[rows]) for rows in batches])
+        words = [(rows, _cut_into_words(texts[rows])) for rows in chunks(texts, SMALL_CHUNK_BYTES)]
+        numbers, word_ids = self._look_up([own.values for _, own in words])
         id_counts = word_ids.lengths
         for rows, own in words:
             own_numbers, numbers = np.split(numbers, [len(own.values)])
@@ -99,6 +97,24 @@ class _Encoder:
             ids = word_ids.values[ranges(word_ids.starts[own_numbers], counts)]
             yield rows, Ragged.of_lengths(ids, Ragged(counts, own.offsets.to_numpy()).sums(counts))
 
+    def _look_up(self, words: list[pa.Array]) -> tuple[np.ndarray, Ragged]:
+        """Each word's row in a table of ids, and that table. Only unknown words are encoded."""
+        known, known_ids = self._known
+        # The known words are distinct and come first, so they keep their rows.
+        coded = pa.chunked_array([known, *words]).dictionary_encode().combine_chunks()
+        unknown = coded.dictionary[len(known) :]
+        batches = chunks(unknown, _ENCODER_CHUNK_BYTES)
+        ids = Ragged.stacked([known_ids, *(self._encode_words(unknown[rows]) for rows in batches)])
+        self._known = coded.dictionary, ids
+        if coded.dictionary.nbytes > _KNOWN_WORDS_BYTES:
+            self._forget_words()
+        return coded.indices.to_numpy()[len(known) :], ids
+
+    def _forget_words(self) -> None:
+        # One word stays, which leaves a vocabulary even where all texts are empty.
+        space = pa.array([" "], pa.large_string())
+        self._known = space, self._encode_whole(space)
+
     def _encode_words(self, words: pa.Array) -> Ragged:
         """Encode words many to an input, and tell their ids apart by the bytes that they cover."""
         data = _utf8(words)
