@@ -254,3 +254,21 @@ def test_a_signature_hashes_each_shingle_only_once(spark):
     plan = line_dedup._signatures(lines, settings)._jdf.queryExecution().optimizedPlan().toJSON()
     hashes = re.findall(r"expressions\.(?:Murmur3Hash|XxHash64)", plan)
     assert len(hashes) == line_dedup._SHINGLES_PER_ROW + settings.bands
+
+
+def test_copies_of_a_line_are_counted_but_shingled_only_once(spark):
+    lines = spark.range(0, 300, 1, 4).selectExpr("id % 3 AS id", "repeat(string(id % 3), 50) AS line")
+    with patch.object(line_dedup, "_shingle_blocks", wraps=line_dedup._shingle_blocks) as shingle:
+        signatures = line_dedup._signatures(lines, LineSettings())
+    assert shingle.call_args.args[0].count() == 3
+    assert_same_rows(tuples_of(signatures, "id", "copies"), [(0, 100), (1, 100), (2, 100)])
+
+
+@pytest.mark.parametrize("modulus", [2**30, 1_752_769_331, 2**31 - 1])
+def test_floating_point_remainders_follow_the_exact_ones(spark, modulus):
+    pick = random.Random(9)
+    rows = [(value,) for value in (0, 1, 2**63 - 1, *(pick.getrandbits(63) for _ in range(2000)))]
+    remainder = line_dedup._remainder("double(hash)", modulus)
+    for value, steps in small_frame(spark, rows, "hash long").selectExpr("hash", remainder).collect():
+        error = abs(steps / line_dedup._FRACTION_STEPS - value % modulus / modulus)
+        assert min(error, 1 - error) < 2e-6
