@@ -17,7 +17,7 @@ from ordermart.llm.near_duplicates import (
     estimated_similarity,
     near_duplicate_groups,
 )
-from ordermart.operators.frames import small_frame
+from ordermart.operators.frames import small_frame, stack
 from tests.llm.support import (
     assert_agrees_with_sql,
     by_id,
@@ -272,3 +272,29 @@ def test_floating_point_remainders_follow_the_exact_ones(spark, modulus):
     for value, steps in small_frame(spark, rows, "hash long").selectExpr("hash", remainder).collect():
         error = abs(steps / line_dedup._FRACTION_STEPS - value % modulus / modulus)
         assert min(error, 1 - error) < 2e-6
+
+
+def test_the_ceiling_settles_most_lines_and_changes_no_signature(spark):
+    varied = [prose(seed, 1 + seed % 120, "abcdefghijé") for seed in range(300)]
+    # Made-up rulers and filler, whose few distinct shingles leave minima above the ceiling.
+    repetitive = ["-" * 500, "ab " * 300, f"{'=' * 2000} {prose('tail', 5)}"]
+    rows = list(enumerate(repetitive + varied))
+    lines = small_frame(spark, [*rows, rows[0]], "id long, line string")
+    settings, ansi = LineSettings(), spark.conf.get("spark.sql.ansi.enabled")
+    most, rest = line_dedup._stored_signatures(lines, settings)
+    assert spark.conf.get("spark.sql.ansi.enabled") == ansi
+    signed_again = set(by_id(rest, "id"))
+    assert signed_again >= {0, 1, 2} and len(signed_again) <= 6
+
+    def minimum(modulus: int):
+        return F.min(F.floor(F.col("hash") * (2**30 / modulus)) % 2**30)
+
+    shingles = [(key, one) for key, line in rows for one in character_shingles(line)]
+    hashed = small_frame(spark, shingles, "id long, shingle string").selectExpr(
+        "id", "shiftrightunsigned(xxhash64(encode(shingle, 'UTF-16BE')), 1) AS hash"
+    )
+    moduli = line_dedup._moduli(settings)
+    bands = (F.xxhash64(F.lit(band), *map(minimum, own)) for band, own in enumerate(moduli))
+    expected = hashed.groupBy("id").agg(F.expr("if(id = 0, 2, 1)"), F.array(*bands))
+    found = stack([most, rest]).where("complete").select("id", "copies", "bands")
+    assert sorted(found.collect()) == sorted(expected.collect())
