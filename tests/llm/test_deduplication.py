@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from unittest.mock import patch
 
 import pyarrow as pa
@@ -298,3 +299,54 @@ def test_the_ceiling_settles_most_lines_and_changes_no_signature(spark):
     expected = hashed.groupBy("id").agg(F.expr("if(id = 0, 2, 1)"), F.array(*bands))
     found = stack([most, rest]).where("complete").select("id", "copies", "bands")
     assert sorted(found.collect()) == sorted(expected.collect())
+
+
+def test_a_repetitive_line_is_fetched_again_from_one_document_and_keeps_its_count(spark):
+    # A made-up ruler in many documents, and made-up filler in one without an id.
+    rows = [(doc_id, 0, "-" * 500) for doc_id in range(50)]
+    rows += [(None, 1, "ab " * 300), (3, 2, "short")]
+    lines = small_frame(spark, rows, "doc_id long, id long, line string")
+    fetched, signatures = [], line_dedup._signatures
+
+    def counting(lines, *args, **options):
+        fetched.append(lines.count())
+        return signatures(lines, *args, **options)
+
+    with patch.object(line_dedup, "_signatures", counting):
+        parts = line_dedup._stored_signatures(lines, LineSettings())
+    found = tuples_of(stack(parts).where("complete"), "id", "copies")
+    assert_same_rows(found, [(0, 50), (1, 1), (2, 1)])
+    assert fetched == [52, 2]
+
+
+@pytest.mark.parametrize("buckets_per_task", [0, 900, 10**6], ids=["all", "some", "none"])
+def test_bucket_sizes_are_exact_whichever_lists_are_crowded(spark, buckets_per_task):
+    bands = "array(id div 3, 1000 + id % 400, if(id % 2 = 0, -7, -100 - id)) AS bands"
+    signatures = spark.range(0, 700, 1, 5).selectExpr("id", "1 AS copies", bands)
+    members = [(row.id, bucket) for row in signatures.collect() for bucket in row.bands]
+    sizes = Counter(bucket for _, bucket in members)
+    expected = [(key, bucket, sizes[bucket]) for key, bucket in members if sizes[bucket] > 1]
+    with patch.multiple(linking, _ITEMS_PER_LANE=80, _BUCKETS_PER_TASK=buckets_per_task):
+        found = linking.shared_buckets(signatures)
+    assert_same_rows(tuples_of(found, "id", "bucket", "bucket_size"), expected)
+
+
+def test_members_at_very_unequal_distances_from_the_pivot_are_not_compared(spark):
+    family = {number: set(range(100)) | {-number} for number in range(50)}
+    # The first is linked to the pivot, and the second only to the first, both at the threshold.
+    chain = {50: set(range(80)), 51: set(range(64))}
+    sets = family | chain | {52: set(range(1000, 1100))}
+    found, comparisons = link_one_bucket(spark, sets)
+    assert found == least_reachable(sets)
+    assert (found[51], found[52]) == (0, 52)
+    assert comparisons == 1
+
+
+def test_differences_are_those_of_sets_whatever_repeats_in_the_contents(spark):
+    rows = list(enumerate([[1, 2, 2, 3], [3, 9, 3, 9, 0], [7, 7], [2, 1, 3, 2], []]))
+    contents = small_frame(spark, rows, "id long, content array<long>")
+    members = contents.selectExpr("id", "0L AS pivot", "5 AS bucket_size").where("id > 0")
+    found = by_id(linking._differences(members, contents, Similarity(0.8)), "id")
+    for key, content in rows[1:]:
+        assert (found[key]["size"], found[key]["pivot_size"]) == (len(set(content)), 3)
+        assert sorted(found[key]["difference"]) == sorted(set(content) ^ {1, 2, 3})
